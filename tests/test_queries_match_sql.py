@@ -11,6 +11,8 @@ from tidemark.plans.daily import queries as daily
 from tidemark.plans.daily import sql as daily_sql
 from tidemark.plans.dashboard import queries as dashboard
 from tidemark.plans.dashboard import sql as dashboard_sql
+from tidemark.plans.forecasts import queries as forecasts
+from tidemark.plans.forecasts import sql as forecasts_sql
 from tidemark.plans.gold import queries as gold
 from tidemark.plans.gold import sql as gold_sql
 from tidemark.plans.ingest import queries as ingest
@@ -23,6 +25,8 @@ from tidemark.plans.quality import queries as quality
 from tidemark.plans.quality import sql as quality_sql
 from tidemark.plans.staging import queries as staging
 from tidemark.plans.staging import sql as staging_sql
+from tidemark.streaming import queries as streaming
+from tidemark.streaming import sql as streaming_sql
 
 SQL_OF_QUERY = {
     ingest.ingest_sweep: ingest_sql.SWEEP,
@@ -87,6 +91,16 @@ SQL_OF_QUERY = {
     quality.staging_key_conflicts: quality_sql.KEY_CONFLICTS,
     quality.value_range_checks: quality_sql.RANGE_VIOLATIONS,
     quality.unit_scale_check: quality_sql.WRONGLY_SCALED_AMOUNTS,
+    forecasts.ml_lag_features: forecasts_sql.LAG_FEATURES,
+    forecasts.flow_return_regression: forecasts_sql.FLOW_REGRESSION,
+    streaming.stream_ingest_landing: streaming_sql.LANDED_FETCHES,
+    streaming.stream_bronze_daily_close: streaming_sql.BRONZE_DAILY_CLOSES,
+    streaming.stream_hourly_candles: streaming_sql.HOURLY_CANDLES,
+    streaming.stream_absorption: streaming_sql.ABSORPTION,
+    streaming.stream_latest_table: streaming_sql.RANKED_NEWEST_RECORDS,
+    streaming.stream_flow_daily_totals: streaming_sql.DISTINCT_FLOW_TOTALS,
+    streaming.stream_flow_alerts: streaming_sql.FLOW_ALERTS,
+    streaming.stream_owner_sell: streaming_sql.OWNER_DEPOSITS,
 }
 
 each_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)

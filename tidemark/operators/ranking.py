@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_summary
 from tidemark.operators.ranges import RANGE, with_range_number
 from tidemark.sources.scratch import materialize
 
@@ -45,6 +46,21 @@ def with_rank(
     return ranked.join(offsets, same_piece).select(*rows.columns, *added)
 
 
+def with_mid_rank(
+    rows: DataFrame,
+    value: str,
+    name: str,
+    within: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add the rank that statistics use, in which tied rows share the mean of their positions."""
+    ranked = with_rank(rows, [F.col(value)], rank=name, within=within, spread_by=spread_by)
+    ties = rows.groupBy(*within, value).count().where(F.col("count") > 1)
+    return join_summary(ranked, ties, [*within, value], "left").select(
+        *rows.columns, (F.col(name) + F.zeroifnull(F.col("count") - 1) / 2).alias(name)
+    )
+
+
 def exact_median(
     rows: DataFrame, value: str, *, within: Sequence[str], unique_by: Sequence[str], name: str
 ) -> DataFrame:

@@ -156,11 +156,19 @@ class TableStore:
         )
 
     def replace_keys(
-        self, table: Table, rows: DataFrame, keys: DataFrame, partitions: Collection[Partition]
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: DataFrame,
+        partitions: Collection[Partition] | None = None,
     ) -> None:
-        """Within ``partitions``, swap all stored rows that match ``keys`` for those of ``rows``."""
-        others = self.read(table, partitions).join(keys, keys.columns, "left_anti")
-        self.replace(table, rows.where(table.holds(partitions)).unionByName(others), partitions)
+        """Swap the stored rows that match ``keys`` for ``rows``, in all or the given partitions."""
+        if partitions is not None:
+            rows = rows.where(table.holds(partitions))
+        if table in self:
+            others = self.read(table, partitions).join(keys, keys.columns, "left_anti")
+            rows = rows.unionByName(others)
+        self.replace(table, rows, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without rewriting any."""

@@ -94,12 +94,15 @@ def read_history(spark: SparkSession, data_dir: str) -> History:
     return History(*read_tables(spark, data_dir, *HISTORY_TABLES))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow an input table as a stream, taking at most ``files_per_batch`` new files at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_tables(
+    spark: SparkSession, data_dir: str, *names: str, files_per_batch: int | None = None
+) -> list[DataFrame]:
+    """Follow input tables as streams, taking at most ``files_per_batch`` new files at a time."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A file stream refuses the path of a single file, but accepts a glob that matches it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return [
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**options)
+        .parquet(table_path(data_dir, "{" + name + "}"))
+        for name in names
+    ]
