@@ -34,6 +34,8 @@ SQL_OF_QUERY = {
     ingest.ingest_resume_plan: ingest_sql.RESUME_PLAN,
     ingest.api_page_audit: ingest_sql.PAGE_AUDIT,
     ingest.api_rate_audit: ingest_sql.RATE_AUDIT,
+    ingest.api_retry_audit: ingest_sql.RETRY_AUDIT,
+    ingest.api_quota_usage: ingest_sql.QUOTA_USAGE,
     bronze.bronze_reconcile: bronze_sql.FILE_STATUS,
     bronze.bronze_rejected_records: bronze_sql.REJECTED_RECORDS,
     bronze.bronze_repeated_files: bronze_sql.REPEATED_FILES,
@@ -43,6 +45,7 @@ SQL_OF_QUERY = {
     staging.stage_pool_snapshots: staging_sql.STAGED_POOLS,
     staging.stage_flow_records: staging_sql.STAGED_FLOWS,
     staging.stage_subnet_snapshots: staging_sql.STAGED_SUBNETS,
+    staging.stage_dereg_standings: staging_sql.STAGED_STANDINGS,
     staging.staging_null_rates: staging_sql.NULL_RATES,
     gold.pool_daily_close: gold_sql.COUNTED_CLOSES,
     gold.flow_daily_totals: gold_sql.FLOW_TOTALS,
@@ -51,6 +54,7 @@ SQL_OF_QUERY = {
     gold.subnet_daily_metrics: gold_sql.DAILY_FACT,
     gold.subnet_latest_ranked: gold_sql.RANKED_LATEST,
     gold.gold_build: gold_sql.GOLD_FROM_BRONZE,
+    gold.gold_build_from_archive: gold_sql.GOLD_FROM_BRONZE,
     gold.gold_data_tests: gold_sql.DATA_TESTS,
     gold.gold_incremental_merge: gold_sql.MERGED_FACT,
     gold.gold_rebuild_range: gold_sql.REBUILT_RANGE,
@@ -69,6 +73,7 @@ SQL_OF_QUERY = {
     alerts.alert_history: alerts_sql.PAST_ALERTS,
     alerts.alert_episodes: alerts_sql.EPISODES,
     alerts.alert_threshold_backtest: alerts_sql.THRESHOLD_BACKTEST,
+    alerts.alert_repeat_effects: alerts_sql.REPEAT_EFFECTS,
     alerts.subnet_yield_history: alerts_sql.YIELD_HISTORY,
     alerts.alert_yield_trap: alerts_sql.YIELD_TRAPS,
     owners.emission_by_owner: owners_sql.EMISSION_BY_OWNER,

@@ -1,13 +1,16 @@
 """Tolerant casts from text: a value that can't be read gives null, never an error.
 
 Spark's own ``try_cast`` is too generous for API data. It reads ``0.5d`` and ``NaN`` as doubles and
-``2026`` as a timestamp, so each cast here first matches the text against the accepted spelling.
+``2026`` as a timestamp, so each cast here also checks how the text is spelled.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+from tidemark.functions.sharing import computed_once
+
+# Letters of the type suffixes and hexadecimal numbers that Java reads as doubles.
+_JAVA_NUMBER_LETTER = "[dDfFxX]"
 _ISO_TIME = (
     r"\A\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?"
     r"(?=(?:Z|[+-]\d{2}(?::?\d{2})?)?\z)"
@@ -20,18 +23,21 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 def read_number(text: Column) -> Column:
     """Read decimal text, padded or with an exponent, as a finite double."""
-    number = F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = text.try_cast("double")
+    return F.when(~text.rlike(_JAVA_NUMBER_LETTER) & (F.abs(number) < float("inf")), number)
 
 
 def read_integer(text: Column) -> Column:
     """Read decimal text as a 64-bit integer, rounding halves away from zero."""
-    decimal_text = F.regexp_substr(text, F.lit(_DECIMAL))
-    # Zero is settled as a double, because a decimal cast spells out every digit of 1e-999999999.
-    rounded = F.when(decimal_text.try_cast("double") == 0, 0).otherwise(
-        decimal_text.try_cast("decimal(20,0)").try_cast("bigint")
-    )
-    return F.coalesce(text.try_cast("bigint"), rounded)
+
+    def rounded(number: Column) -> Column:
+        # Zero is settled as a double, as a decimal cast spells out every digit of 1e-999999999.
+        exact = text.try_cast("decimal(20,0)").try_cast("bigint")
+        return F.when(number == 0, 0).when(number.isNotNull(), exact)
+
+    # The lambda also keeps a row of many casts out of whole-stage code generation, where it would
+    # become one method too long for the JVM to compile.
+    return F.coalesce(text.try_cast("bigint"), computed_once(read_number(text), rounded))
 
 
 def read_time(text: Column) -> Column:

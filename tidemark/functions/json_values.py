@@ -1,15 +1,18 @@
-"""Strict JSON parsing and inspection, on top of Spark's variant type."""
+"""Strict JSON parsing and inspection."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.sharing import computed_once
+
 # Reading a value with this type only tells objects (not null) from the rest, and copies nothing.
 ANY_OBJECT = "struct<>"
 
 _END_MARK = "end of document"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON type names, by the first letters of the SQL type that Spark reports for a variant.
-_JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+_JSON_TYPES = {"ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^",:\[\]{}]+|.'
 _DOUBLE_SPELLING = r"-?\d+\.(?:0|\d+E-?\d+)"
@@ -29,15 +32,38 @@ def parse_json(text: Column, schema: str = "variant") -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema))
 
-    # Passing the parsed value through a lambda keeps Spark from parsing once for each use.
-    return F.transform(F.array(marked), first_element)[0]
+    return computed_once(marked, first_element)
+
+
+def parse_fitting_json(text: Column, schema: str) -> Column:
+    """Like :func:`parse_json` and about twice as fast, but null unless all parts fit the schema."""
+    marked = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit(",null]}")),
+        f"struct<values: array<{schema}>, misfit: string>",
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"},
+    )
+
+    def first_element(parsed: Column) -> Column:
+        values = parsed["values"]
+        is_whole = (F.array_size(values) == 2) & F.get(values, 1).isNull()
+        return F.when(parsed["misfit"].isNull() & is_whole, F.get(values, 0))
+
+    return computed_once(marked, first_element)
 
 
-def json_type(value: Column) -> Column:
+def variant_type(value: Column) -> Column:
     """Name a variant's JSON type: object, array, string, number, boolean or null (as text)."""
     names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
     name = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
+    # Objects are told apart first, because spelling out their SQL type is costly.
+    return F.when(is_object(value), "object").when(
+        value.isNotNull(), F.coalesce(name, F.lit("number"))
+    )
+
+
+def is_object(value: Column) -> Column:
+    """Say whether a variant is a JSON object."""
+    return F.try_variant_get(value, "$", ANY_OBJECT).isNotNull()
 
 
 def json_integer(value: Column) -> Column:
@@ -47,7 +73,7 @@ def json_integer(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """Return a variant that is a JSON number as a double; numbers in quotes give null."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.to_json(value).try_cast("double")
 
 
 def array_length(value: Column, path: str) -> Column:
@@ -63,7 +89,9 @@ def canonical_json(value: Column) -> Column:
     """
 
     def in_full(token: Column) -> Column:
-        digits = F.call_function("format_number", token.cast("double"), F.lit(_ALL_DIGITS_FORMAT))
+        # Adding zero turns a negative zero into a plain one.
+        number = token.cast("double") + 0.0
+        digits = F.call_function("format_number", number, F.lit(_ALL_DIGITS_FORMAT))
         return F.when(token.rlike(rf"\A{_DOUBLE_SPELLING}\z"), digits).otherwise(token)
 
     def respelled(text: Column) -> Column:
@@ -71,4 +99,4 @@ def canonical_json(value: Column) -> Column:
         has_double = text.rlike(rf"[:,\[]{_DOUBLE_SPELLING}[,\]}}]")
         return F.when(has_double, F.array_join(tokens, "")).otherwise(text)
 
-    return F.transform(F.array(F.to_json(value)), respelled)[0]
+    return computed_once(F.to_json(value), respelled)

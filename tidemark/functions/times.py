@@ -27,6 +27,11 @@ def epoch_micros(time: Column) -> Column:
     return whole_seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """Return the time that lies ``micros`` microseconds after 1970-01-01."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def iso_utc(time: Column) -> Column:
     """Write a UTC time as ISO text with its offset, like ``2026-06-16T05:23:07.5+00:00``."""
     return F.concat(F.translate(time.cast("string"), " ", "T"), F.lit("+00:00"))

@@ -6,9 +6,13 @@ are a *piece*: a small group is a single piece, and a hot one is many. Windows r
 and one summary row per piece carries the result across the cuts.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.scratch import materialize
+
 RANGE = "_range"
 
 
@@ -19,3 +23,61 @@ def with_range_number(rows: DataFrame, *order: Column | str) -> DataFrame:
     it, before using it twice.
     """
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+
+
+def join_piece_summaries(rows: DataFrame, summaries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Give each row the other columns of its piece's summary. Null is a group like any other."""
+    piece = [RANGE, *within]
+    summaries = summaries.withColumnsRenamed({name: f"_of{name}" for name in piece})
+    if not within:
+        # Without groups there is one piece per shuffle partition, whatever the size of the data.
+        summaries = F.broadcast(summaries)
+    return rows.join(summaries, [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in piece])
+
+
+def with_running_totals(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    *,
+    sums: Sequence[str],
+    minima: Sequence[str] = (),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Accumulate columns along ``order``, up to and including each row, in each group ``within``.
+
+    Each column in ``sums`` adds ``<name>_so_far`` and the whole group's ``<name>_in_all``, which
+    count nulls as 0. Each in ``minima`` adds ``<name>_so_far``. Rows that tie in ``order`` come in
+    any order and stay in one task, so add columns that tell them apart.
+    """
+    piece = Window.partitionBy(RANGE, *within).orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    accumulated = F.struct(
+        *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in sums],
+        *[F.min(name).over(so_far).alias(name) for name in minima],
+    )
+    pieces = materialize(
+        with_range_number(rows, *within, *order).withColumns(
+            {"_local": accumulated, "_ends_piece": F.lead(RANGE).over(piece).isNull()}
+        )
+    )
+
+    local, group = F.col("_local"), Window.partitionBy(*within).orderBy(RANGE)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = F.struct(
+        *[F.coalesce(F.sum(local[name]).over(earlier), F.lit(0)).alias(name) for name in sums],
+        *[F.min(local[name]).over(earlier).alias(name) for name in minima],
+    )
+    summaries = pieces.where("_ends_piece").select(
+        RANGE,
+        *within,
+        carried.alias("_carried"),
+        *[F.sum(local[name]).over(whole).alias(f"{name}_in_all") for name in sums],
+    )
+    before = F.col("_carried")
+    return join_piece_summaries(pieces, summaries, within).select(
+        *rows.columns,
+        *[(before[name] + local[name]).alias(f"{name}_so_far") for name in sums],
+        *[F.least(before[name], local[name]).alias(f"{name}_so_far") for name in minima],
+        *[f"{name}_in_all" for name in sums],
+    )

@@ -1,12 +1,11 @@
-"""Exact ranks and medians that never gather a group, or a run of ties, in one task."""
+"""Exact ranks that never gather a group, or a run of ties, in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_summary
-from tidemark.operators.ranges import RANGE, with_range_number
+from tidemark.operators.ranges import RANGE, join_piece_summaries, with_range_number
 from tidemark.sources.scratch import materialize
 
 
@@ -33,51 +32,12 @@ def with_rank(
     values = {f"_order{index}": value for index, value in enumerate(order)}
     ranked = materialize(_rank_in_pieces(rows.withColumns(values), list(values), within, spread_by))
     offsets = _piece_offsets(ranked, within)
-    if not within:
-        # Without groups there is one piece per shuffle partition, whatever the size of the data.
-        offsets = F.broadcast(offsets)
-
     local_rank = F.col("_rank")
     global_rank = F.when(local_rank == 1, F.col("_first_rank")).otherwise(
         F.col("_rows_before") + local_rank
     )
     added = [global_rank.alias(rank), *([F.col("_rows").alias(count)] if count else [])]
-    same_piece = [ranked[name].eqNullSafe(offsets[f"_of{name}"]) for name in (RANGE, *within)]
-    return ranked.join(offsets, same_piece).select(*rows.columns, *added)
-
-
-def with_mid_rank(
-    rows: DataFrame,
-    value: str,
-    name: str,
-    within: Sequence[str] = (),
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add the rank that statistics use, in which tied rows share the mean of their positions."""
-    ranked = with_rank(rows, [F.col(value)], rank=name, within=within, spread_by=spread_by)
-    ties = rows.groupBy(*within, value).count().where(F.col("count") > 1)
-    return join_summary(ranked, ties, [*within, value], "left").select(
-        *rows.columns, (F.col(name) + F.zeroifnull(F.col("count") - 1) / 2).alias(name)
-    )
-
-
-def exact_median(
-    rows: DataFrame, value: str, *, within: Sequence[str], unique_by: Sequence[str], name: str
-) -> DataFrame:
-    """Return each group's median of its non-null values; of an even number, the middle two's mean.
-
-    Spark's own ``median`` holds all of a group's values in the memory of one task.
-    ``unique_by`` are columns that identify a row within its group.
-    """
-    numbered = with_rank(
-        rows.where(F.col(value).isNotNull()).select(*within, value, *unique_by),
-        [F.col(column) for column in (value, *unique_by)],
-        rank="_position",
-        count="_size",
-        within=within,
-    )
-    in_middle = (2 * F.col("_position") - F.col("_size")).between(0, 2)
-    return numbered.where(in_middle).groupBy(*within).agg(F.avg(value).alias(name))
+    return join_piece_summaries(ranked, offsets, within).select(*rows.columns, *added)
 
 
 def _rank_in_pieces(
@@ -120,7 +80,8 @@ def _piece_offsets(ranked: DataFrame, within: Sequence[str]) -> DataFrame:
     last_rank = F.when(last_value_begins_here, F.col("_rows_before") + F.col("_rank"))
     tie_rank = F.max(last_rank).over(group.rowsBetween(Window.unboundedPreceding, -1))
     return pieces.select(
-        *[F.col(name).alias(f"_of{name}") for name in (RANGE, *within)],
+        RANGE,
+        *within,
         "_rows",
         "_rows_before",
         F.when(F.col("_tied"), tie_rank).otherwise(F.col("_rows_before") + 1).alias("_first_rank"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.alerts import outbox, replay, yields
+from tidemark.plans.alerts import outbox, repeats, replay, yields
 from tidemark.plans.alerts.rules import alert_messages
 from tidemark.plans.gold.build import publish_gold
 from tidemark.plans.gold.fact import ranked_latest
@@ -48,6 +48,14 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.threshold_backtest(stored_price_metrics(spark, data_dir))
 
 
+def alert_repeat_effects(
+    spark: SparkSession, data_dir: str, thresholds: AlertThresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Find the flow alerts that double-counted records have caused or hidden."""
+    pools, flows = read_tables(spark, data_dir, "pool_snapshots", "flow_records")
+    return repeats.alerts_changed_by_repeats(pools, flows, thresholds)
+
+
 def subnet_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up validator yields per subnet and day."""
     return yields.yield_history(read_table(spark, data_dir, "validator_yields"))

@@ -6,7 +6,7 @@ All functions take rows of the daily fact, of which they need the price and the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import exact_median
+from tidemark.operators.order_statistics import exact_median
 from tidemark.plans.alerts.rules import findings, standard_rules
 from tidemark.plans.gold.fact import subnet_timeline
 from tidemark.plans.gold.rollups import PRICE, SUBNET_DAY
@@ -68,7 +68,7 @@ def threshold_backtest(daily: DataFrame) -> DataFrame:
         daily.withColumn("outcome", F.lead("price_7d_pct", WEEK_ROWS).over(subnet_timeline()))
         .select("*", _each_setting())
         .where(fires)
-        .select(*setting, *SUBNET_DAY, outcome)
+        .select(*setting, "netuid", outcome)
     )
     counts = alerts.groupBy(*setting).agg(
         F.count("*").alias("alerts"),
@@ -76,9 +76,7 @@ def threshold_backtest(daily: DataFrame) -> DataFrame:
         F.count(outcome).alias("scored"),
         F.avg((outcome < 0).cast("double")).alias("share_falling"),
     )
-    medians = exact_median(
-        alerts, "outcome", within=setting, unique_by=SUBNET_DAY, name="median_outcome"
-    )
+    medians = exact_median(alerts, "outcome", setting, "median_outcome")
     return (
         daily.sparkSession.range(1)
         .select(_each_setting())

@@ -89,6 +89,19 @@ FROM settings LEFT JOIN outcomes
         WHEN 'flow_out' THEN flow_zscore <= threshold ELSE price_7d_pct <= threshold END
 GROUP BY rule, threshold"""
 
+REPEAT_EFFECTS = f"""
+SELECT netuid, as_of_date, raw.net_flow_tao, clean.net_flow_tao AS clean_net_flow_tao,
+    raw.flow_zscore, clean.flow_zscore AS clean_flow_zscore,
+    if(abs(raw.flow_zscore) >= 2.5, 'spurious', 'masked') AS effect
+FROM ({DAILY_FACT}) AS raw JOIN (
+    WITH flow_records AS (
+        SELECT DISTINCT ON (netuid, flow_at) * FROM main.flow_records
+        ORDER BY fetched_at DESC, record_id DESC
+    )
+    FROM ({DAILY_FACT})
+) AS clean USING (netuid, as_of_date)
+WHERE ((abs(raw.flow_zscore) >= 2.5) IS true) <> ((abs(clean.flow_zscore) >= 2.5) IS true)"""
+
 DAILY_LISTINGS = """
 SELECT *, fetched_at::DATE AS yield_date, apy IS NOT NULL AND stake_alpha > 0 AS usable
 FROM validator_yields

@@ -2,12 +2,25 @@
 
 import datetime as dt
 import logging
+import operator
 from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.casts import read_time
 from tidemark.functions.json_values import ANY_OBJECT
+from tidemark.plans.staging.models import GOLD_MODELS, StagingModel
+from tidemark.plans.staging.stage import (
+    StagedBronze,
+    is_staged_by,
+    record_type,
+    typed_files,
+    typed_records,
+)
+from tidemark.session import run_together
 from tidemark.sources.bronze import with_envelope
 from tidemark.sources.scratch import materialize, scratch_scope
 from tidemark.sources.store import Partition, Table, TableStore
@@ -17,7 +30,8 @@ log = logging.getLogger(__name__)
 _BY_ENDPOINT_AND_MONTH = {"endpoint": "endpoint_name", "month": "trunc(dt, 'month')"}
 _DAY = ["endpoint_name", "dt"]
 
-ARCHIVE = Table("records", _BY_ENDPOINT_AND_MONTH, ("object_key", "position"))
+# Each task reads files of one month, so it can write its records without a shuffle.
+ARCHIVE = Table("records", _BY_ENDPOINT_AND_MONTH, rebalance=False)
 UNUSABLE_FILES = Table("unusable_files", _BY_ENDPOINT_AND_MONTH)
 DAY_COUNTS = Table("day_counts", _BY_ENDPOINT_AND_MONTH)
 
@@ -35,12 +49,8 @@ def compact_bronze(bronze: DataFrame, archive_root: str, cutoff_month: dt.date)
     store = TableStore(bronze.sparkSession, archive_root)
     old_files = bronze.where(F.col("dt") < cutoff_month.replace(day=1))
     for month, file_counts in sorted(_unfinished_months(old_files, store).items()):
-        first_day = F.lit(dt.date.fromisoformat(month))
-        files = old_files.where(
-            F.col("dt").between(first_day, F.last_day(first_day))
-            & F.col("endpoint_name").isin(*file_counts)
-        )
-        _archive(store, files, {(endpoint, month) for endpoint in file_counts})
+        partitions = {(endpoint, month) for endpoint in file_counts}
+        _archive(store, old_files.where(_lies_in(partitions)), partitions)
         store.commit(**{month: store.notes.get(month, {}) | file_counts})
         log.info("Archived %d files of %s", sum(file_counts.values()), month)
     if ARCHIVE not in store:
@@ -49,6 +59,43 @@ def compact_bronze(bronze: DataFrame, archive_root: str, cutoff_month: dt.date)
     return store
 
 
+def stage_with_archive(
+    bronze: DataFrame, archive_root: str, models: Sequence[StagingModel] = GOLD_MODELS
+) -> StagedBronze:
+    """Stage all of ``bronze``, but take the archived months from the archive.
+
+    Their files are listed and never opened. A month in which files have landed since it was
+    archived is read from JSON again, so the result is always that of staging every file.
+    """
+    store = TableStore(bronze.sparkSession, archive_root)
+    unfinished = _unfinished_months(bronze, store)
+    archived = {
+        (endpoint, month)
+        for endpoint, month in store.partitions(DAY_COUNTS)
+        if endpoint not in unfinished[month]
+    }
+    files = bronze.where(~_lies_in(archived)).unionByName(store.read(UNUSABLE_FILES, archived))
+    records = store.read(ARCHIVE, archived).where(is_staged_by(models))
+    parsed = {
+        "record": F.from_json("record", record_type(models)),
+        "fetched_at": read_time(F.col("fetched_at")),
+        "unreadable_body": F.lit(None).cast("string"),
+    }
+    return StagedBronze.of(
+        typed_files(files, models).unionByName(typed_records(records.withColumns(parsed), models))
+    )
+
+
+def _lies_in(partitions: Collection[Partition]) -> Column:
+    """Return a condition on files that a scan can use to skip folders and row groups."""
+    conditions = [
+        (F.col("endpoint_name") == endpoint)
+        & F.col("dt").between(F.to_date(F.lit(month)), F.last_day(F.lit(month)))
+        for endpoint, month in sorted(partitions)
+    ]
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def _unfinished_months(files: DataFrame, store: TableStore) -> dict[str, dict[str, int]]:
     """Count the files per month and endpoint, where there are more than have been archived."""
     months: dict[str, dict[str, int]] = defaultdict(dict)
@@ -62,15 +109,18 @@ def _unfinished_months(files: DataFrame, store: TableStore) -> dict[str, dict[st
 def _archive(store: TableStore, files: DataFrame, partitions: set[Partition]) -> None:
     """Write the records, unusable files and counts of some partitions."""
     with scratch_scope():
-        source = materialize(_measure_files(files))
+        source, _ = run_together(
+            store.spark,
+            lambda: materialize(_measure_files(files)),
+            lambda: store.replace(ARCHIVE, _archive_rows(files), partitions),
+        )
         store.replace_all(
             {
-                ARCHIVE: _archive_rows(files),
                 UNUSABLE_FILES: source.where(F.col("elements").isNull()).drop("elements"),
+                DAY_COUNTS: _day_counts(source, store.read(ARCHIVE, partitions)),
             },
             partitions,
         )
-        store.replace(DAY_COUNTS, _day_counts(source, store.read(ARCHIVE, partitions)), partitions)
     wrong_days = store.read(DAY_COUNTS, partitions).where("records != source_records")
     if (day := wrong_days.first()) is not None:
         raise CompactionError(f"The archive differs from its source: {day}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_values import ANY_OBJECT, json_type, parse_json
+from tidemark.functions.json_values import ANY_OBJECT, parse_json, variant_type
 from tidemark.sources.bronze import with_records
 
 
@@ -17,7 +17,7 @@ def field_drift(bronze: DataFrame) -> DataFrame:
     # Every record has one leading row, if only a null one, so these count the records on the way.
     is_leading = F.zeroifnull("nth") == 0
     profile = fields.groupBy(
-        "endpoint_name", "field", json_type(F.col("value")).alias("json_type")
+        "endpoint_name", "field", variant_type(F.col("value")).alias("json_type")
     ).agg(
         F.count("*").alias("records"),
         F.count_if(is_leading).alias("leading"),

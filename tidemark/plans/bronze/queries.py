@@ -7,44 +7,44 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.bronze import profile, validation
 from tidemark.plans.bronze.compaction import DAY_COUNTS, compact_bronze
+from tidemark.sources.bronze import read_bronze_table
 from tidemark.sources.scratch import new_workspace
-from tidemark.sources.tables import read_table
 
 CUTOFF_MONTH = dt.date(2026, 6, 1)
 
 
 def bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bronze file a status, and quarantine those that are not ok."""
-    bronze = read_table(spark, data_dir, "bronze_files")
+    bronze = read_bronze_table(spark, data_dir)
     return validation.quarantine_files(bronze, new_workspace(spark, "quarantine"))
 
 
 def bronze_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that staging drops, and list their places and reasons."""
-    bronze = read_table(spark, data_dir, "bronze_files")
+    bronze = read_bronze_table(spark, data_dir)
     return validation.quarantine_records(bronze, new_workspace(spark, "quarantine")).drop("record")
 
 
 def bronze_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that land the same data again, as these make flows count twice."""
-    return validation.repeated_files(read_table(spark, data_dir, "bronze_files"))
+    return validation.repeated_files(read_bronze_table(spark, data_dir))
 
 
 def bronze_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the field names and JSON types of each endpoint, and when they came and went."""
-    return profile.field_drift(read_table(spark, data_dir, "bronze_files"))
+    return profile.field_drift(read_bronze_table(spark, data_dir))
 
 
 def bronze_first_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the field names of the first record of each endpoint and day."""
-    return profile.first_records(read_table(spark, data_dir, "bronze_files"))
+    return profile.first_records(read_bronze_table(spark, data_dir))
 
 
 def bronze_compaction(
     spark: SparkSession, data_dir: str, cutoff_month: dt.date = CUTOFF_MONTH
 ) -> DataFrame:
     """Archive the months before ``cutoff_month`` as Parquet, and count files and records by day."""
-    bronze = read_table(spark, data_dir, "bronze_files")
+    bronze = read_bronze_table(spark, data_dir)
     archive = compact_bronze(bronze, new_workspace(spark, "archive"), cutoff_month)
     return archive.read(DAY_COUNTS).select(
         "endpoint_name",

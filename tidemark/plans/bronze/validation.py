@@ -8,11 +8,13 @@ from tidemark.functions.json_values import (
     ANY_OBJECT,
     array_length,
     canonical_json,
+    is_object,
     json_integer,
     parse_json,
 )
 from tidemark.operators.joins import join_summary
-from tidemark.plans.staging.models import MODELS
+from tidemark.plans.staging.models import GOLD_MODELS
+from tidemark.plans.staging.stage import is_staged_by
 from tidemark.sources.bronze import with_envelope, with_records
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Table, TableStore
@@ -55,15 +57,14 @@ def quarantine_files(bronze: DataFrame, quarantine_root: str) -> DataFrame:
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
     """Return the elements that staging drops for lack of a readable netuid, each with a reason."""
-    staged_files = bronze.where(F.col("endpoint_name").isin([m.endpoint_name for m in MODELS]))
     netuid_text = F.try_variant_get("record", "$.netuid", "string")
     reason = (
-        F.when(F.try_variant_get("record", "$", ANY_OBJECT).isNull(), "not_object")
+        F.when(~is_object(F.col("record")), "not_object")
         .when(netuid_text.isNull(), "no_netuid")
         .otherwise("bad_netuid")
     )
     return (
-        with_records(staged_files, "variant")
+        with_records(bronze.where(is_staged_by(GOLD_MODELS)), "variant")
         .where(F.col("position").isNotNull() & read_integer(netuid_text).isNull())
         .select(
             "object_key",

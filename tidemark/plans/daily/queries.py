@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.daily.run import run_day, subnet_summary
+from tidemark.sources.bronze import read_bronze_table
 from tidemark.sources.scratch import new_workspace
-from tidemark.sources.tables import CALL_LOG_TABLES, read_table, read_tables
+from tidemark.sources.tables import CALL_LOG_TABLES, read_tables
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,6 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_day(
         *read_tables(spark, data_dir, *CALL_LOG_TABLES),
         new_workspace(spark, "lake"),
-        earlier_bronze=read_table(spark, data_dir, "bronze_files"),
+        earlier_bronze=read_bronze_table(spark, data_dir),
     )
     return subnet_summary(run.gold)

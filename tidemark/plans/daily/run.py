@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.plans.alerts.outbox import raise_alerts, write_digest
 from tidemark.plans.alerts.rules import fired_rule_names
 from tidemark.plans.dashboard.export import export_dashboard
-from tidemark.plans.gold.build import DAILY, LATEST, build_gold_from_files
+from tidemark.plans.gold.build import DAILY, LATEST, publish_staged
 from tidemark.plans.ingest.sweep import run_sweep
+from tidemark.plans.staging.stage import stage_once
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
 from tidemark.sources.bronze import read_bronze
-from tidemark.sources.scratch import materialize
 from tidemark.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -67,9 +67,8 @@ def run_day(
 
     bronze = read_bronze(spark, bronze_root)
     if earlier_bronze is not None:
-        bronze = materialize(bronze)
         bronze = bronze.unionByName(earlier_bronze.join(bronze, "object_key", "left_anti"))
-    gold = build_gold_from_files(bronze, f"{lake_root}/gold", settings)
+    gold = publish_staged(stage_once(bronze), f"{lake_root}/gold", settings)
 
     alert_error = None
     try:

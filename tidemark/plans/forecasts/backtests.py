@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.forecasts import models, scores
-from tidemark.plans.forecasts.features import FEATURES, settled_before
+from tidemark.plans.forecasts.features import settled_before
 from tidemark.plans.gold.rollups import SUBNET_DAY
 from tidemark.session import run_together
 from tidemark.sources.store import Table, TableStore
@@ -39,10 +39,10 @@ def backtest_drop_model(features: DataFrame, root: str, holdout_from: dt.date) -
     """Do for the price-drop model what :func:`backtest_return_model` does for returns."""
     model = models.fit_drop_model(settled_before(features, holdout_from))
     held_out = features.where(F.col("as_of_date") >= holdout_from)
-    forecasts = models.with_drop_probability(held_out, model)
+    forecasts = held_out.select(*SUBNET_DAY, "dropped", models.drop_probability(model))
     store = TableStore(features.sparkSession, root)
     model.save(store)
-    store.replace(PREDICTIONS, forecasts.select(*SUBNET_DAY, "dropped", "drop_probability"))
+    store.replace(PREDICTIONS, forecasts)
     return _commit_scores(store, scores.drop_scores(store.read(PREDICTIONS)))
 
 
@@ -82,42 +82,44 @@ def feature_importance(features: DataFrame, holdout_from: dt.date) -> DataFrame:
     a sum of one term per feature, so one scan measures them all.
     """
     model = models.fit_return_model(settled_before(features, holdout_from))
-    if model.pipeline is None:
-        raise ValueError(f"No outcome is known before {holdout_from}, so no model can be fitted")
+    terms = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.lit(weight).alias("weight"),
+            model.term(name).alias("term"),
+        )
+        for name, weight in model.weights.items()
+    ]
 
     def mean_error(log_return: Column) -> Column:
         return F.avg(F.abs(F.expm1(log_return) - F.col("target_return")))
 
-    prediction, effects = F.col("prediction"), []
-    for name, weight in zip(FEATURES, model.pipeline.stages[-1].coefficients.toArray().tolist()):
-        term = F.col(models.model_input(name)) * weight
-        effects.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.lit(weight).alias("weight"),
-                F.avg(F.abs(term)).alias("effect"),
-                (mean_error(prediction - term) - mean_error(prediction)).alias("error_increase"),
-            )
-        )
+    score, term = F.col("score"), F.col("term")
+    # These windows see one row per feature.
     by_effect = Window.orderBy(F.desc("effect"), "feature")
+    all_features = by_effect.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        model.pipeline.transform(features.where(F.col("as_of_date") >= holdout_from))
-        .agg(F.array(*effects).alias("effects"))
-        .select(F.inline("effects"))
+        features.where(F.col("as_of_date") >= holdout_from)
+        .withColumn("score", model.score())
+        .select(score, "target_return", F.inline(F.array(*terms)))
+        .groupBy("feature", "weight")
+        .agg(
+            F.avg(F.abs(term)).alias("effect"),
+            (mean_error(score - term) - mean_error(score)).alias("error_increase"),
+        )
         .select(
             F.row_number().over(by_effect).cast("bigint").alias("position"),
             "feature",
             "weight",
-            F.try_divide("effect", F.sum("effect").over(Window.partitionBy())).alias("importance"),
+            F.try_divide("effect", F.sum("effect").over(all_features)).alias("importance"),
             "error_increase",
         )
     )
 
 
 def _forecast_returns(features: DataFrame, model: models.Model) -> DataFrame:
-    return models.with_predicted_return(features, model).select(
-        *SUBNET_DAY, F.col("target_return").alias("actual_return"), "predicted_return"
-    )
+    actual = F.col("target_return").alias("actual_return")
+    return features.select(*SUBNET_DAY, actual, models.predicted_return(model))
 
 
 def _commit_scores(store: TableStore, measured: DataFrame) -> TableStore:

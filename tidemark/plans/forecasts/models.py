@@ -2,21 +2,21 @@
 
 Both are linear in features that are first squashed into -1 to 1. Flows and z-scores have spikes of
 a thousand times their usual size, which would otherwise decide the whole fit. A linear fit needs
-only sums over the rows, so it trains on all of them at the cost of a few scans.
+only sums over the rows, so it trains on all of them, and applying it is plain column arithmetic.
 """
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.forecasts.features import FEATURES
+from tidemark.sources import files
 from tidemark.sources.store import TableStore
 
 # A week's log return is cut off here for training, so that one wrong price can't tilt the fit.
@@ -26,24 +26,37 @@ REGULARIZATION = 1e-3
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted pipeline and the number of rows it learnt from; without rows there is none."""
-
-    pipeline: PipelineModel | None
+    """A fitted linear model. One that had no rows to learn from scores everything as 0.
+
+    Attributes:
+        scales: for each feature, the size at which squashing sets in.
+        weights: the coefficient of each squashed feature.
+        intercept: the score of a row without any feature.
+        train_rows: the number of rows it was fitted on.
+    """
+
+    scales: dict[str, float]
+    weights: dict[str, float]
+    intercept: float
     train_rows: int
 
+    def term(self, feature: str) -> Column:
+        """Return what one feature adds to a row's score."""
+        return _squashed(feature, self.scales[feature]) * self.weights[feature]
+
+    def score(self) -> Column:
+        """Return a row's log return or log odds, depending on what was fitted."""
+        return sum(map(self.term, self.weights), F.lit(self.intercept))
+
     def save(self, store: TableStore) -> None:
-        """Write the model to a new folder of the store, to be published by its next commit."""
-        folder = self.pipeline and f"models/{uuid.uuid4().hex}"
-        if self.pipeline:
-            self.pipeline.save(f"{store.root}/{folder}")
-        store.notes["model"] = {"folder": folder, "train_rows": self.train_rows}
+        """Write the model to a new file of the store, to be published by its next commit."""
+        store.notes["model"] = f"models/{uuid.uuid4().hex}.json"
+        files.create_text(store.spark, _model_path(store), json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, store: TableStore) -> "Model":
         """Read the model that a version of a store was committed with."""
-        saved = store.notes["model"]
-        pipeline = saved["folder"] and PipelineModel.load(f"{store.root}/{saved['folder']}")
-        return cls(pipeline, saved["train_rows"])
+        return cls(**json.loads(files.read_text(store.spark, _model_path(store))))
 
 
 def fit_return_model(features: DataFrame) -> Model:
@@ -55,47 +68,41 @@ def fit_return_model(features: DataFrame) -> Model:
 
 
 def fit_drop_model(features: DataFrame) -> Model:
-    """Fit the odds of a price drop on all rows that have a label."""
+    """Fit the log odds of a price drop on all rows that have a label."""
     dropped = F.col("dropped")
     examples = features.where(dropped.isNotNull()).withColumn("label", dropped.cast("double"))
     return _fit(examples, LogisticRegression(regParam=REGULARIZATION, tol=1e-4))
 
 
-def with_predicted_return(features: DataFrame, model: Model) -> DataFrame:
-    """Add ``predicted_return``. A model that had nothing to learn from predicts no change."""
-    if model.pipeline is None:
-        return features.withColumn("predicted_return", F.lit(0.0))
-    predicted = F.expm1("prediction").alias("predicted_return")
-    return model.pipeline.transform(features).select(*features.columns, predicted)
-
-
-def with_drop_probability(features: DataFrame, model: Model) -> DataFrame:
-    """Add ``drop_probability``. A model that had nothing to learn from gives even odds."""
-    if model.pipeline is None:
-        return features.withColumn("drop_probability", F.lit(0.5))
-    probability = vector_to_array(F.col("probability"))[1].alias("drop_probability")
-    return model.pipeline.transform(features).select(*features.columns, probability)
+def predicted_return(model: Model) -> Column:
+    """Return the next week's return that a return model expects for a row of features."""
+    return F.expm1(model.score()).alias("predicted_return")
 
 
-def model_input(feature: str) -> str:
-    """Name the column in which a pipeline puts a feature's squashed value."""
-    return f"{feature}_input"
+def drop_probability(model: Model) -> Column:
+    """Return the probability that a drop model gives to a row of features."""
+    return (1 / (1 + F.exp(-model.score()))).alias("drop_probability")
 
 
-def _fit(examples: DataFrame, estimator: Estimator) -> Model:
-    """Fit a pipeline that squashes the features, with 0 for a missing one, and then estimates."""
+def _fit(examples: DataFrame, estimator: LinearRegression | LogisticRegression) -> Model:
     # The geometric mean of a feature's magnitudes gives its usual size, whatever its spikes.
     sizes = [F.exp(F.avg(F.log(F.abs(name)))).alias(name) for name in FEATURES]
     summary = examples.agg(F.count("*").alias("train_rows"), *sizes).first()
+    # Rounding keeps the order in which tasks finish out of the model.
+    scales = {name: float(f"{2 * (summary[name] or 1):.4g}") for name in FEATURES}
     if not summary.train_rows:
-        return Model(None, 0)
-    inputs = ", ".join(
-        f"coalesce(tanh({name} / {2 * (summary[name] or 1):.3e}), 0) AS {model_input(name)}"
-        for name in FEATURES
-    )
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-        VectorAssembler(inputCols=[model_input(name) for name in FEATURES], outputCol="features"),
-        estimator,
-    ]
-    return Model(Pipeline(stages=stages).fit(examples), summary.train_rows)
+        return Model(scales, dict.fromkeys(FEATURES, 0.0), 0.0, 0)
+
+    inputs = F.array(*[_squashed(name, scales[name]) for name in FEATURES])
+    fitted = estimator.fit(examples.select("label", array_to_vector(inputs).alias("features")))
+    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
+    return Model(scales, weights, fitted.intercept, summary.train_rows)
+
+
+def _squashed(feature: str, scale: float) -> Column:
+    """Map a feature into -1 to 1, keeping its order; a missing value counts as 0."""
+    return F.coalesce(F.tanh(F.col(feature) / scale), F.lit(0.0))
+
+
+def _model_path(store: TableStore) -> str:
+    return f"{store.root}/{store.notes['model']}"

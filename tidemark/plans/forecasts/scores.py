@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import with_mid_rank
-from tidemark.plans.gold.rollups import SUBNET_DAY
+from tidemark.operators.order_statistics import mid_ranks
+from tidemark.operators.ranges import with_running_totals
+from tidemark.session import run_together
 
 
 def return_scores(forecasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -15,14 +16,22 @@ def return_scores(forecasts: DataFrame, within: Sequence[str] = ()) -> DataFrame
     Gives the mean absolute error, that of always predicting 0, and Spearman's rank correlation.
     """
     actual, predicted = F.col("actual_return"), F.col("predicted_return")
-    ranked = forecasts.where(actual.isNotNull()).select(*within, *SUBNET_DAY, actual, predicted)
-    for side in ("actual", "predicted"):
-        ranked = with_mid_rank(ranked, f"{side}_return", f"{side}_rank", within, SUBNET_DAY)
-    return ranked.groupBy(*within).agg(
-        F.count("*").alias("scored_rows"),
-        F.avg(F.abs(predicted - actual)).alias("mean_error"),
-        F.avg(F.abs(actual)).alias("mean_error_of_zero"),
-        _correlation("actual_rank", "predicted_rank").alias("rank_correlation"),
+    scored = forecasts.where(actual.isNotNull())
+    actual_ranks, predicted_ranks = run_together(
+        forecasts.sparkSession,
+        lambda: mid_ranks(scored, "actual_return", within, "actual_rank"),
+        lambda: mid_ranks(scored, "predicted_return", within, "predicted_rank"),
+    )
+    return (
+        scored.join(actual_ranks, [*within, "actual_return"])
+        .join(predicted_ranks, [*within, "predicted_return"])
+        .groupBy(*within)
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.avg(F.abs(predicted - actual)).alias("mean_error"),
+            F.avg(F.abs(actual)).alias("mean_error_of_zero"),
+            _correlation("actual_rank", "predicted_rank").alias("rank_correlation"),
+        )
     )
 
 
@@ -30,17 +39,21 @@ def drop_scores(forecasts: DataFrame) -> DataFrame:
     """Judge ``drop_probability`` on the rows whose label ``dropped`` is known.
 
     The area under the ROC curve is the chance that a drop got a higher probability than a row
-    without one, which follows from the mean rank of the drops.
+    without one, with ties counting half.
     """
-    dropped = F.col("dropped")
-    labelled = forecasts.where(dropped.isNotNull())
-    drops, others = F.count_if(dropped), F.count_if(~dropped)
-    others_below_a_drop = F.avg(F.when(dropped, F.col("rank"))) - (drops + 1) / 2
-    return with_mid_rank(labelled, "drop_probability", "rank", spread_by=SUBNET_DAY).agg(
-        F.count("*").alias("scored_rows"),
-        F.avg(dropped.cast("double")).alias("share_dropped"),
-        F.avg("drop_probability").alias("mean_probability"),
-        F.try_divide(others_below_a_drop, others).alias("area_under_roc"),
+    dropped, drops, others = F.col("dropped"), F.col("drops"), F.col("others")
+    outcomes = (
+        forecasts.where(dropped.isNotNull())
+        .groupBy("drop_probability")
+        .agg(F.count_if(dropped).alias("drops"), F.count_if(~dropped).alias("others"))
+    )
+    rows = F.sum(drops + others)
+    share_below = F.try_divide(F.col("others_so_far") - others / 2, F.col("others_in_all"))
+    return with_running_totals(outcomes, ["drop_probability"], sums=["others"]).agg(
+        F.zeroifnull(rows).alias("scored_rows"),
+        (F.sum(drops) / rows).alias("share_dropped"),
+        (F.sum(F.col("drop_probability") * (drops + others)) / rows).alias("mean_probability"),
+        F.try_divide(F.sum(drops * share_below), F.sum(drops)).alias("area_under_roc"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.forecasts.features import lag_features
-from tidemark.plans.forecasts.models import Model, fit_return_model, with_predicted_return
+from tidemark.plans.forecasts.models import Model, fit_return_model, predicted_return
 from tidemark.plans.gold.fact import subnet_timeline
 from tidemark.plans.gold.rollups import SUBNET_DAY
 from tidemark.sources.scratch import materialize, scratch_scope
@@ -35,10 +35,10 @@ def score_latest(
         features = materialize(lag_features(dated).withColumn("is_latest", is_latest))
         today = features.agg(F.max("as_of_date")).first()[0] or dt.date.min
         model, fitted_on = _current_model(store, features, today, refit_after_days)
-        forecasts = with_predicted_return(features.where("is_latest"), model).select(
+        forecasts = features.where("is_latest").select(
             *SUBNET_DAY,
             F.lit(today).alias("scored_on"),
-            "predicted_return",
+            predicted_return(model),
             F.lit(fitted_on).alias("model_fitted_on"),
             F.lit(model.train_rows).cast("bigint").alias("train_rows"),
         )

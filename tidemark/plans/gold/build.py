@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.key_tests import KeyTests
+from tidemark.plans.bronze.compaction import stage_with_archive
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
-from tidemark.plans.staging.stage import stage_once
+from tidemark.plans.staging.stage import StagedBronze, stage_once
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.bronze import read_bronze
+from tidemark.sources.scratch import scratch_scope
 from tidemark.sources.store import Table, TableStore, weekly_table
 from tidemark.sources.tables import History
 
@@ -33,21 +35,27 @@ def build_gold(
     bronze_root: str,
     gold_root: str,
     settings: MetricSettings = DEFAULT_METRICS,
+    archive_root: str | None = None,
 ) -> TableStore:
-    """Rebuild gold from all files under ``bronze_root``, as :func:`build_gold_from_files` does."""
-    return build_gold_from_files(read_bronze(spark, bronze_root), gold_root, settings)
+    """Rebuild gold from all files under ``bronze_root``, as :func:`publish_staged` describes.
+
+    With an ``archive_root``, the months that were compacted into it are read from there.
+    """
+    bronze = read_bronze(spark, bronze_root)
+    with scratch_scope():
+        staged = stage_with_archive(bronze, archive_root) if archive_root else stage_once(bronze)
+        return publish_staged(staged, gold_root, settings)
 
 
-def build_gold_from_files(
-    bronze: DataFrame, gold_root: str, settings: MetricSettings = DEFAULT_METRICS
+def publish_staged(
+    staged: StagedBronze, gold_root: str, settings: MetricSettings = DEFAULT_METRICS
 ) -> TableStore:
-    """Stage bronze files, build and test both gold tables, and publish them in one commit.
+    """Build and test both gold tables from staged bronze, and publish them in one commit.
 
     Unreadable files are set aside in ``UNREADABLE_FILES``. Neither they nor a failed test stop the
     build: ask :func:`failed_tests` whether to trust it.
     """
-    gold = TableStore.blank(bronze.sparkSession, gold_root)
-    staged = stage_once(bronze)
+    gold = TableStore.blank(staged.rows.sparkSession, gold_root)
     if staged.unreadable_count:
         log.warning("%d unreadable bronze files were set aside", staged.unreadable_count)
     history = staged.history()

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
+from tidemark.plans.bronze.compaction import compact_bronze
+from tidemark.plans.bronze.queries import CUTOFF_MONTH
 from tidemark.plans.gold import backfill, build, incremental, rollups
 from tidemark.plans.gold.build import DAILY, LATEST, TEST_RESULTS
 from tidemark.plans.gold.fact import price_metrics
 from tidemark.plans.gold.rollups import SUBNET_DAY
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
+from tidemark.sources.bronze import read_bronze, read_bronze_table
 from tidemark.sources.scratch import new_workspace
 from tidemark.sources.tables import (
     STORED_LOAD_ORDER,
@@ -84,6 +87,16 @@ def gold_build(
     return build.daily_with_ranks(gold)
 
 
+def gold_build_from_archive(
+    spark: SparkSession, data_dir: str, cutoff_month: dt.date = CUTOFF_MONTH
+) -> DataFrame:
+    """Compact old bronze, then build the same gold from the archive and the newer JSON alone."""
+    workspace, bronze_root = new_workspace(spark, "lake"), table_path(data_dir, "bronze_files")
+    archive = compact_bronze(read_bronze(spark, bronze_root), f"{workspace}/archive", cutoff_month)
+    gold = build.build_gold(spark, bronze_root, f"{workspace}/gold", archive_root=archive.root)
+    return build.daily_with_ranks(gold)
+
+
 def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from all bronze JSON, and return the results of its data tests."""
     bronze_root = table_path(data_dir, "bronze_files")
@@ -94,7 +107,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start gold from the stored history, merge bronze into it, and mark the rows it gained."""
     gold_root = new_workspace(spark, "gold")
     before = incremental.start_gold(read_history(spark, data_dir), gold_root)
-    after = incremental.merge_bronze(read_table(spark, data_dir, "bronze_files"), gold_root)
+    after = incremental.merge_bronze(read_bronze_table(spark, data_dir), gold_root)
     old_days = before.read(DAILY).select(*SUBNET_DAY, F.lit(False).alias("is_new"))
     return after.read(DAILY).join(old_days, SUBNET_DAY, "left").fillna({"is_new": True})
 

@@ -1,14 +1,9 @@
-"""Reports for whoever operates the collectors: what failed, where to resume, who calls too fast."""
+"""Reports for whoever operates the collectors: what failed, why, and where to resume."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import epoch_micros
-from tidemark.plans.ingest.pages import CALL, FETCH, HTTP_THROTTLED, PAGE, join_walked, walk_ends
-
-CALLS_PER_MINUTE_LIMIT = 5
-
-_MINUTE_MICROS = 60_000_000
+from tidemark.plans.ingest.pages import FETCH, PAGE, join_walked, walk_ends
 
 
 def run_status(runs: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -49,64 +44,3 @@ def page_audit(pages: DataFrame) -> DataFrame:
     return join_walked(fetches, pages.where(F.col("attempts") > 0), "right").select(
         *PAGE, "attempts", "outcome", "record_count", "basis", "has_next", reached
     )
-
-
-def rate_audit(responses: DataFrame, limit: int = CALLS_PER_MINUTE_LIMIT) -> DataFrame:
-    """Give each run its calls, retries, busiest 60 seconds and least gap between two calls.
-
-    The work is split by clock minute, so that even the longest run has no window over all calls.
-    """
-    gap_to_earlier_minute = F.col("first_call") - F.lag("last_call").over(
-        Window.partitionBy("run_id").orderBy("minute")
-    )
-    return (
-        _call_minutes(responses)
-        .withColumn("min_gap", F.least("min_gap", gap_to_earlier_minute))
-        .groupBy("run_id")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("calls", "retries", "throttled")],
-            F.max("peak").alias("peak_per_minute"),
-            (F.max("peak") > limit).alias("over_limit"),
-            (F.min("min_gap") / 1e6).alias("min_gap_seconds"),
-        )
-    )
-
-
-def _call_minutes(responses: DataFrame) -> DataFrame:
-    """Sum up each clock minute in which a run made calls.
-
-    A call counts against the limit until it expires, 60 seconds later. The calls of one minute all
-    expire in the next, so the load at any instant is found within its own minute: the calls made
-    so far, plus the expiries that are still to come.
-    """
-    at, is_call = F.col("at"), F.col("is_call")
-    events = (
-        responses.select(*CALL, "status", "received_at")
-        .distinct()
-        .withColumn("at", epoch_micros(F.col("received_at")))
-        .withColumn("is_call", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("at", F.when(is_call, at).otherwise(at + _MINUTE_MICROS))
-        .withColumn("minute", at - F.pmod(at, F.lit(_MINUTE_MICROS)))
-    )
-    so_far = Window.partitionBy("run_id", "minute").orderBy("at")
-    whole_minute = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    expiries_to_come = F.count_if(~is_call).over(whole_minute) - F.count_if(~is_call).over(so_far)
-    previous_call = F.max(F.when(is_call, at)).over(
-        so_far.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        events.withColumns(
-            {"load": F.count_if(is_call).over(so_far) + expiries_to_come, "gap": at - previous_call}
-        )
-        .where(is_call)
-        .groupBy("run_id", "minute")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-            F.count_if(F.col("status") == HTTP_THROTTLED).alias("throttled"),
-            F.max("load").alias("peak"),
-            F.min("gap").alias("min_gap"),
-            F.min(at).alias("first_call"),
-            F.max(at).alias("last_call"),
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.ingest import audits
+from tidemark.plans.ingest import audits, limits
 from tidemark.plans.ingest.pages import FETCH, page_outcomes
 from tidemark.plans.ingest.sweep import records_in_order, run_sweep, select_targets, walk_fetches
 from tidemark.sources.scratch import materialize, new_workspace
@@ -49,7 +49,19 @@ def api_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each run's calls against the API's limit per minute."""
-    return audits.rate_audit(read_table(spark, data_dir, "api_responses"))
+    return limits.rate_audit(read_table(spark, data_dir, "api_responses"))
+
+
+def api_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that calls were repeated only when the policy says so, and not before their backoff."""
+    return limits.retry_audit(read_table(spark, data_dir, "api_responses"))
+
+
+def api_quota_usage(
+    spark: SparkSession, data_dir: str, quota: int = limits.CALLS_PER_MONTH
+) -> DataFrame:
+    """Track the calls of each day against the monthly quota, and warn before it runs out."""
+    return limits.quota_usage(read_table(spark, data_dir, "api_responses"), quota)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,32 @@ SELECT run_id, count(*) AS calls, count(*) FILTER (attempt > 1) AS retries,
     max(last_minute) > 5 AS over_limit, min(gap) / 1e6 AS min_gap_seconds
 FROM calls
 GROUP BY run_id"""
+
+RETRY_AUDIT = """
+WITH calls AS (SELECT DISTINCT * FROM api_responses)
+SELECT c.run_id, c.endpoint_name, c.page, c.attempt, p.status AS previous_status,
+    date_diff('microsecond', p.received_at, c.received_at) / 1e6 AS waited_seconds,
+    CASE c.attempt WHEN 2 THEN 15 WHEN 3 THEN 30 WHEN 4 THEN 60 ELSE 120 END::DOUBLE
+        AS backoff_seconds,
+    CASE WHEN p.attempt IS NULL THEN 'unlogged'
+        WHEN (p.status = 429 OR p.status >= 500) IS NOT true THEN 'needless'
+        WHEN c.attempt > 5 THEN 'too_many'
+        WHEN waited_seconds < backoff_seconds THEN 'too_early' ELSE 'ok' END AS verdict
+FROM calls AS c LEFT JOIN calls AS p
+    ON (c.run_id, c.endpoint_name, c.page, c.attempt - 1)
+        = (p.run_id, p.endpoint_name, p.page, p.attempt)
+WHERE c.attempt > 1"""
+
+QUOTA_USAGE = """
+WITH days AS (
+    SELECT received_at::DATE AS call_date, count(*) AS calls,
+        count(*) FILTER (status IS DISTINCT FROM 200) AS wasted_calls
+    FROM (SELECT DISTINCT * FROM api_responses) GROUP BY call_date
+)
+SELECT d.*, sum(e.calls)::BIGINT AS month_to_date, month_to_date / 10000 AS share_of_quota,
+    month_to_date * (last_day(d.call_date) - min(e.call_date) + 1)
+        / (d.call_date - min(e.call_date) + 1) AS projected_calls,
+    projected_calls > 10000 AS will_exceed
+FROM days AS d JOIN days AS e
+    ON e.call_date BETWEEN date_trunc('month', d.call_date) AND d.call_date
+GROUP BY d.call_date, d.calls, d.wasted_calls"""

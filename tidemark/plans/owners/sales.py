@@ -2,14 +2,16 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import relative_change
 from tidemark.functions.times import midnight
 from tidemark.operators.joins import join_as_of, join_summary
+from tidemark.operators.ranges import with_running_totals
 from tidemark.plans.gold.rollups import PRICE, daily_closes
 from tidemark.plans.market.attributes import attribute_versions
+from tidemark.session import run_together
 from tidemark.settings import RAO_PER_TAO
 from tidemark.sources.scratch import materialize
 
@@ -25,15 +27,6 @@ def in_rao(amount_tao: float) -> int:
     return int(Decimal(str(amount_tao)) * RAO_PER_TAO)
 
 
-def exchange_list(exchanges: DataFrame) -> DataFrame:
-    """Return each exchange wallet once, under its least name.
-
-    The list is kept by hand and doesn't grow with the data, so it is broadcast.
-    """
-    wallets = exchanges.groupBy("coldkey").agg(F.min("exchange_name").alias("exchange_name"))
-    return F.broadcast(wallets)
-
-
 def owner_sales(
     transfers: DataFrame,
     exchanges: DataFrame,
@@ -47,14 +40,17 @@ def owner_sales(
     puts two marks among the wallet's deposits of a day, and reads off running totals there.
     """
     threshold = in_rao(threshold_tao)
-    deposits = materialize(_deposits(transfers, exchanges))
+    deposits, ownership = run_together(
+        transfers.sparkSession,
+        lambda: materialize(_deposits(transfers, exchanges)),
+        lambda: attribute_versions(attributes, ["owner_coldkey"]),
+    )
     busy_days = (
         deposits.groupBy(*_WALLET_DAY)
         # The list of exchange wallets bounds the set of receivers.
         .agg(F.sum("amount").alias("total"), F.collect_set("receiver").alias("receivers"))
         .where(F.col("total") > threshold)
     )
-    ownership = attribute_versions(attributes, ["owner_coldkey"])
     return (
         _deposits_between_marks(deposits, _ownership_marks(ownership, busy_days))
         .groupBy(*_SALE)
@@ -101,10 +97,11 @@ def _deposits(transfers: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Return each transfer to an exchange once. Amounts are decimals, whose sums can't overflow."""
     return (
         transfers.where((F.col("amount_rao") > 0) & F.col("from_coldkey").isNotNull())
-        .join(exchange_list(exchanges), F.col("to_coldkey") == F.col("coldkey"), "left_semi")
+        .join(exchanges, F.col("to_coldkey") == F.col("coldkey"), "left_semi")
         .select("transfer_id", "transferred_at", "from_coldkey", "to_coldkey", "amount_rao")
         .distinct()
         .select(
+            "transfer_id",
             F.col("from_coldkey").alias("owner_coldkey"),
             F.col("transferred_at").cast("date").alias("sell_date"),
             F.col("to_coldkey").alias("receiver"),
@@ -131,24 +128,24 @@ def _ownership_marks(ownership: DataFrame, busy_days: DataFrame) -> DataFrame:
 
 
 def _deposits_between_marks(deposits: DataFrame, marks: DataFrame) -> DataFrame:
-    """Total the deposits of each stretch: those from its first mark on, less those from its last."""
-    sign, amount = F.col("sign"), F.col("amount")
-    from_here_on = Window.partitionBy(*_WALLET_DAY, "receiver").orderBy(F.desc("at"))
+    """Total a stretch's deposits: those from its first mark on, less those from its second on."""
+    sign = F.col("sign")
+    deposits = deposits.withColumns({"deposits": F.lit(1), "first_at": F.col("at")})
+    # Walking back in time, a mark follows the deposits of its own instant and so includes them.
+    backwards = with_running_totals(
+        deposits.unionByName(marks, allowMissingColumns=True),
+        [F.desc("at"), F.asc_nulls_first("netuid"), "transfer_id"],
+        sums=["amount", "deposits"],
+        minima=["first_at"],
+        within=[*_WALLET_DAY, "receiver"],
+    )
     return (
-        deposits.unionByName(marks, allowMissingColumns=True)
-        .withColumns(
-            {
-                "later_amount": F.sum(amount).over(from_here_on),
-                "later_deposits": F.count(amount).over(from_here_on),
-                "next_at": F.min(F.when(amount.isNotNull(), F.col("at"))).over(from_here_on),
-            }
-        )
-        .where(sign.isNotNull())
+        backwards.where(sign.isNotNull())
         .groupBy(*_SALE, "receiver", "version")
         .agg(
-            F.sum(sign * F.col("later_amount")).alias("amount"),
-            F.sum(sign * F.col("later_deposits")).alias("deposits"),
-            F.min("next_at").alias("first_at"),
+            F.sum(sign * F.col("amount_so_far")).alias("amount"),
+            F.sum(sign * F.col("deposits_so_far")).alias("deposits"),
+            F.min("first_at_so_far").alias("first_at"),
         )
         .where(F.col("deposits") > 0)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.graph import component_roots, nearest_goal
 from tidemark.operators.joins import join_summary
 from tidemark.plans.owners.holdings import current_owners
-from tidemark.plans.owners.sales import LARGE_AMOUNT_TAO, exchange_list, in_rao
+from tidemark.plans.owners.sales import LARGE_AMOUNT_TAO, in_rao
 from tidemark.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def wallet_clusters(
     """
     ties = _large_links(transfers, threshold_tao)
     for end in ("source", "target"):
-        ties = ties.join(exchange_list(exchanges), F.col(end) == F.col("coldkey"), "left_anti")
+        ties = ties.join(exchanges, F.col(end) == F.col("coldkey"), "left_anti")
     roots = component_roots(ties)
 
     owners = materialize(

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_summary
-from tidemark.operators.ranking import exact_median
+from tidemark.operators.order_statistics import exact_median
 from tidemark.settings import RAO_PER_TAO
 from tidemark.sources.scratch import materialize
 
@@ -53,42 +52,58 @@ def key_conflicts(pools: DataFrame, flows: DataFrame, attributes: DataFrame) ->
     """List each subnet and time with several rows in a table, and say whether they disagree.
 
     The ``kind`` is ``redelivered`` for copies of one record, ``refetched`` for records that agree
-    on the table's main measure, and otherwise ``conflict``.
+    on the table's main measure, and otherwise ``conflict``. Most keys have a single row, so a plain
+    count finds the others first, and only these go through the distinct counts.
     """
-    repeats = [
-        _repeated_keys(pools, "pool_snapshots", "snapshot_at", "alpha_price_tao"),
-        _repeated_keys(flows, "flow_records", "flow_at", "net_flow_tao"),
-        _repeated_keys(attributes, "subnet_snapshots", "fetched_at", "emission_share"),
-    ]
+    key = ["table_name", "netuid", "key_time"]
+    records = (
+        _keyed(pools, "pool_snapshots", "snapshot_at", "alpha_price_tao")
+        .union(_keyed(flows, "flow_records", "flow_at", "net_flow_tao"))
+        .union(_keyed(attributes, "subnet_snapshots", "fetched_at", "emission_share"))
+    )
+    repeated = materialize(records.groupBy(*key).count().where(F.col("count") > 1))
     kind = (
         F.when(F.col("record_ids") == 1, "redelivered")
         .when(F.col("distinct_values") == 1, "refetched")
         .otherwise("conflict")
     )
-    return reduce(DataFrame.union, repeats).withColumn("kind", kind)
+    # Copies agree, so each record is counted under exactly one value.
+    return (
+        records.join(repeated, key, "left_semi")
+        .groupBy(*key, "value")
+        .agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
+        .groupBy(*key)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("records").alias("record_ids"),
+            F.count("*").alias("distinct_values"),
+        )
+        .withColumn("kind", kind)
+    )
 
 
 def wrongly_scaled_amounts(pools: DataFrame) -> DataFrame:
     """Find amounts that came in whole units and were still divided as if they were rao.
 
     These are under a millionth of their subnet's median. The exact median needs a sort, so it is
-    taken only where a subnet's least value is that far below its greatest.
+    taken only for subnets with a value that is so far below their greatest.
     """
+    record = ["record_id", "netuid", "snapshot_at"]
     series, value = ["netuid", "column_name"], F.col("value")
-    amounts = pools.unpivot(
-        ["record_id", "netuid", "snapshot_at"], list(AMOUNT_COLUMNS), "column_name", "value"
-    ).where(value > 0)
-    suspect_series = (
-        amounts.groupBy(*series)
-        .agg((F.min(value) < F.max(value) * WRONG_UNIT_RATIO).alias("is_suspect"))
-        .where("is_suspect")
-    )
-    suspects = materialize(join_summary(amounts, suspect_series, series, "left_semi").distinct())
-    medians = exact_median(
-        suspects, "value", within=series, unique_by=["record_id"], name="typical_value"
+    spans = [
+        F.try_divide(F.min(F.when(F.col(name) > 0, F.col(name))), F.max(name))
+        for name in AMOUNT_COLUMNS
+    ]
+    widest_spans = pools.groupBy("netuid").agg(F.least(*spans).alias("span"))
+    suspects = materialize(widest_spans.where(F.col("span") <= WRONG_UNIT_RATIO))
+    snapshots = pools.join(suspects, "netuid", "left_semi").select(*record, *AMOUNT_COLUMNS)
+    amounts = (
+        materialize(snapshots.distinct())
+        .unpivot(record, list(AMOUNT_COLUMNS), "column_name", "value")
+        .where(value > 0)
     )
     return (
-        join_summary(suspects, medians, series)
+        amounts.join(materialize(exact_median(amounts, "value", series, "typical_value")), series)
         .where(value < F.col("typical_value") * WRONG_UNIT_RATIO)
         .select("record_id", "column_name", "netuid", "snapshot_at", value, "typical_value")
         .withColumn("corrected_value", value * RAO_PER_TAO)
@@ -111,18 +126,11 @@ def _violations(records: DataFrame, table_name: str, checks: Mapping[str, Check]
     )
 
 
-def _repeated_keys(records: DataFrame, table_name: str, time: str, measure: str) -> DataFrame:
-    """Count rows, records and values per key. Copies agree, so each record has one value."""
-    key = ["netuid", "key_time"]
-    return (
-        records.groupBy("netuid", F.col(time).alias("key_time"), measure)
-        .agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
-        .groupBy(*key)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("records").alias("record_ids"),
-            F.count("*").alias("distinct_values"),
-        )
-        .where(F.col("row_count") > 1)
-        .select(F.lit(table_name).alias("table_name"), "*")
+def _keyed(records: DataFrame, table_name: str, time: str, measure: str) -> DataFrame:
+    return records.select(
+        F.lit(table_name).alias("table_name"),
+        "netuid",
+        F.col(time).alias("key_time"),
+        "record_id",
+        F.col(measure).alias("value"),
     )

@@ -117,4 +117,16 @@ SUBNETS = StagingModel(
     measures=("subnet_name", "owner_coldkey", "emission_share", "emission_enabled"),
 )
 
-MODELS = (POOLS, FLOWS, SUBNETS)
+STANDINGS = StagingModel(
+    endpoint_name="dereg_ranking",
+    view_name="staged_dereg_standings",
+    columns={
+        "netuid": _sources(read_integer, "netuid"),
+        "standing": _sources(read_number, "standing"),
+        "is_immune": _sources(read_flag, "is_immune"),
+    },
+    event_time=None,
+    measures=("standing", "is_immune"),
+)
+
+GOLD_MODELS = (POOLS, FLOWS, SUBNETS)

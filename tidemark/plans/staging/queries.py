@@ -2,26 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.staging.models import FLOWS, POOLS, SUBNETS
+from tidemark.plans.staging.models import FLOWS, POOLS, STANDINGS, SUBNETS
 from tidemark.plans.staging.stage import null_rates, stage_as_view
-from tidemark.sources.tables import read_table
+from tidemark.sources.bronze import read_bronze_table
 
 
 def stage_pool_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the pool envelopes into typed snapshots, also as view ``staged_pool_snapshots``."""
-    return stage_as_view(read_table(spark, data_dir, "bronze_files"), POOLS)
+    return stage_as_view(read_bronze_table(spark, data_dir), POOLS)
 
 
 def stage_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the flow envelopes into typed flows, also as view ``staged_flow_records``."""
-    return stage_as_view(read_table(spark, data_dir, "bronze_files"), FLOWS)
+    return stage_as_view(read_bronze_table(spark, data_dir), FLOWS)
 
 
 def stage_subnet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the subnet envelopes into attributes, also as view ``staged_subnet_snapshots``."""
-    return stage_as_view(read_table(spark, data_dir, "bronze_files"), SUBNETS)
+    return stage_as_view(read_bronze_table(spark, data_dir), SUBNETS)
+
+
+def stage_dereg_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the deregistration feed into standings, also as view ``staged_dereg_standings``."""
+    return stage_as_view(read_bronze_table(spark, data_dir), STANDINGS)
 
 
 def staging_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot schema drift that staging hides: sudden jumps in a measure's daily null rate."""
-    return null_rates(read_table(spark, data_dir, "bronze_files"))
+    return null_rates(read_bronze_table(spark, data_dir))

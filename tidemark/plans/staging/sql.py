@@ -29,6 +29,11 @@ def _time(text: str) -> str:
     return f"try_cast(regexp_extract({text}, '{_TIME}', 1) AS TIMESTAMP)"
 
 
+def _flag(path: str) -> str:
+    return f"""CASE WHEN lower({text_at(path)}) IN ('true', 't', 'yes', 'y', '1') THEN true
+        WHEN lower({text_at(path)}) IN ('false', 'f', 'no', 'n', '0') THEN false END"""
+
+
 ENVELOPES = """
 SELECT *,
     CASE WHEN json_type(envelope, '$.data') = 'ARRAY'
@@ -85,15 +90,20 @@ SELECT object_key, position,
     {_time(text_at("registered_at"))} AS registered_at,
     {integer_at("registration_block")} AS registration_block,
     coalesce({_number("emission")}, {_number("emission_percentage")} / 100) AS emission_share,
-    CASE WHEN lower({text_at("subnet_emission_enabled")}) IN ('true', 't', 'yes', 'y', '1')
-            THEN true
-        WHEN lower({text_at("subnet_emission_enabled")}) IN ('false', 'f', 'no', 'n', '0')
-            THEN false
-    END AS emission_enabled,
+    {_flag("subnet_emission_enabled")} AS emission_enabled,
     fetched_at
 FROM ({ELEMENTS})
 WHERE endpoint_name = 'subnets' AND netuid IS NOT NULL"""
 
+STAGED_STANDINGS = f"""
+SELECT object_key, position,
+    {integer_at("netuid")} AS netuid,
+    {_number("standing")} AS standing,
+    {_flag("is_immune")} AS is_immune,
+    fetched_at
+FROM ({ELEMENTS})
+WHERE endpoint_name = 'dereg_ranking' AND netuid IS NOT NULL"""
+
 NULL_RATES = f"""
 WITH cells AS (
     SELECT object_key, column_name, value IS NULL AS is_null FROM ({STAGED_POOLS})

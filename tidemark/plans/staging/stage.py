@@ -1,12 +1,12 @@
 """Applying the staging models to bronze files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.staging.models import MODELS, StagingModel
+from tidemark.plans.staging.models import GOLD_MODELS, StagingModel
 from tidemark.sources.bronze import with_records
 from tidemark.sources.scratch import materialize_and_count
 from tidemark.sources.tables import History
@@ -27,13 +27,18 @@ class StagedBronze:
     rows: DataFrame
     unreadable_count: int
 
+    @classmethod
+    def of(cls, typed: DataFrame) -> "StagedBronze":
+        """Compute and keep a result of :func:`typed_records`."""
+        return cls(*materialize_and_count(typed, F.col("unreadable_body").isNotNull()))
+
     def records(self, model: StagingModel) -> DataFrame:
         """Return the staged records of one model."""
         return _accepted(self.rows.where(F.col("endpoint_name") == model.endpoint_name), model)
 
     def history(self) -> History:
-        """Return the records of all three models."""
-        return History(*map(self.records, MODELS), load_order=STAGED_LOAD_ORDER)
+        """Return the records that gold is built from."""
+        return History(*map(self.records, GOLD_MODELS), load_order=STAGED_LOAD_ORDER)
 
     def unreadable_files(self) -> DataFrame:
         """Return the files that could not be read, with their bodies."""
@@ -45,7 +50,7 @@ class StagedBronze:
 
 def stage(bronze: DataFrame, model: StagingModel) -> DataFrame:
     """Return one typed row per record with a readable ``netuid``. Repeats stay."""
-    return _accepted(_typed_files(bronze, model), model)
+    return _accepted(typed_files(bronze, [model]), model)
 
 
 def stage_as_view(bronze: DataFrame, model: StagingModel) -> DataFrame:
@@ -55,13 +60,9 @@ def stage_as_view(bronze: DataFrame, model: StagingModel) -> DataFrame:
     return staged
 
 
-def stage_once(bronze: DataFrame, models: tuple[StagingModel, ...] = MODELS) -> StagedBronze:
+def stage_once(bronze: DataFrame, models: Sequence[StagingModel] = GOLD_MODELS) -> StagedBronze:
     """Parse each file once, for jobs that use the records several times or need the bad files."""
-    rows = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (_typed_files(bronze, model) for model in models),
-    )
-    return StagedBronze(*materialize_and_count(rows, F.col("unreadable_body").isNotNull()))
+    return StagedBronze.of(typed_files(bronze, models))
 
 
 def null_rates(bronze: DataFrame, jump: float = DRIFT_JUMP) -> DataFrame:
@@ -69,25 +70,52 @@ def null_rates(bronze: DataFrame, jump: float = DRIFT_JUMP) -> DataFrame:
 
     A renamed field doesn't fail staging. It shows here, as a column that suddenly turns null.
     """
+    day = ["endpoint_name", "dt"]
+    nulls = {
+        name: F.when(F.col("endpoint_name") == model.endpoint_name, F.count("*") - F.count(name))
+        for model in GOLD_MODELS
+        for name in model.measures
+    }
     by_day = Window.partitionBy("endpoint_name", "column_name").orderBy("dt")
     rise = F.col("null_rate") - F.col("previous_rate")
     return (
-        reduce(DataFrame.unionByName, (_null_counts(bronze, model) for model in MODELS))
+        typed_files(bronze, GOLD_MODELS)
+        .where(F.col("netuid").isNotNull())
+        .groupBy(*day)
+        .agg(F.count("*").alias("staged_rows"), *[nulls[name].alias(name) for name in nulls])
+        .unpivot([*day, "staged_rows"], list(nulls), "column_name", "null_rows")
+        .where(F.col("null_rows").isNotNull())
+        .select(*day, "column_name", "staged_rows", "null_rows")
         .withColumn("null_rate", F.col("null_rows") / F.col("staged_rows"))
         .withColumn("previous_rate", F.lag("null_rate").over(by_day))
         .withColumn("drifted", F.coalesce(rise >= jump, F.lit(False)))
     )
 
 
-def record_type(model: StagingModel) -> str:
-    """Return the type that a model reads records as: text, or variant where it looks inside."""
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in _field_types(model).items())
+def is_staged_by(models: Sequence[StagingModel]) -> Column:
+    """Return the condition that a file or record belongs to the endpoint of one of ``models``."""
+    return F.col("endpoint_name").isin([model.endpoint_name for model in models])
+
+
+def record_type(models: Sequence[StagingModel]) -> str:
+    """Return the type that models read records as: text, or variant where they look inside."""
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in _field_types(models).items())
     return f"struct<{fields}>"
 
 
-def typed_columns(model: StagingModel, record: Column, fetched_at: Column) -> list[Column]:
-    """Return a model's columns, given a record of its :func:`record_type` and the fetch time."""
-    field_types = _field_types(model)
+def typed_files(bronze: DataFrame, models: Sequence[StagingModel]) -> DataFrame:
+    """Apply :func:`typed_records` to the files of all ``models``, in a single scan of bronze."""
+    files = bronze.where(is_staged_by(models))
+    return typed_records(with_records(files, record_type(models)), models)
+
+
+def typed_records(records: DataFrame, models: Sequence[StagingModel]) -> DataFrame:
+    """Swap each ``record`` of :func:`record_type` for the columns of all ``models``.
+
+    No row is dropped yet, not even that of an unreadable file. Models that have a column in common
+    must read it in the same way.
+    """
+    record, field_types = F.col("record"), _field_types(models)
 
     def text_at(path: str) -> Column:
         name = path.partition(".")[0]
@@ -95,47 +123,25 @@ def typed_columns(model: StagingModel, record: Column, fetched_at: Column) -> li
             return record[name]
         return F.try_variant_get(record[name], "$" + path.removeprefix(name), "string")
 
-    columns = []
-    for name, sources in model.columns.items():
-        candidates = [source.read(text_at(source.path)) for source in sources]
-        if name == model.event_time:
-            candidates.append(fetched_at)
-        columns.append(F.coalesce(*candidates).alias(name))
-    return [*columns, fetched_at.alias("fetched_at")]
+    columns = {}
+    for model in models:
+        for name, sources in model.columns.items():
+            if name not in columns:
+                readings = [source.read(text_at(source.path)) for source in sources]
+                fallback = ["fetched_at"] if name == model.event_time else []
+                columns[name] = F.coalesce(*readings, *fallback)
+    return records.withColumns(columns).select(
+        *STAGED_LOAD_ORDER, "endpoint_name", "dt", "unreadable_body", *columns, "fetched_at"
+    )
 
 
-def _field_types(model: StagingModel) -> dict[str, str]:
-    paths = [source.path for sources in model.columns.values() for source in sources]
+def _field_types(models: Sequence[StagingModel]) -> dict[str, str]:
+    paths = [each.path for model in models for sources in model.columns.values() for each in sources]
     flat = {path: "string" for path in paths if "." not in path}
     return flat | {path.partition(".")[0]: "variant" for path in paths if "." in path}
 
 
-def _typed_files(bronze: DataFrame, model: StagingModel) -> DataFrame:
-    """Type every element of the model's files, still with rejected elements and unreadable files."""
-    files = bronze.where(F.col("endpoint_name") == model.endpoint_name)
-    return with_records(files, record_type(model)).select(
-        *STAGED_LOAD_ORDER,
-        "endpoint_name",
-        "dt",
-        "unreadable_body",
-        *typed_columns(model, F.col("record"), F.col("fetched_at")),
-    )
-
-
 def _accepted(typed: DataFrame, model: StagingModel) -> DataFrame:
     return typed.where(F.col("netuid").isNotNull()).select(
         *STAGED_LOAD_ORDER, *model.columns, "fetched_at"
     )
-
-
-def _null_counts(bronze: DataFrame, model: StagingModel) -> DataFrame:
-    day = ["endpoint_name", "dt"]
-    nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in model.measures]
-    return (
-        _typed_files(bronze, model)
-        .where(F.col("netuid").isNotNull())
-        .groupBy(*day)
-        .agg(F.count("*").alias("staged_rows"), *nulls)
-        .unpivot([*day, "staged_rows"], list(model.measures), "column_name", "null_rows")
-        .select(*day, "column_name", "staged_rows", "null_rows")
-    )

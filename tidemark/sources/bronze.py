@@ -14,14 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import read_time
-from tidemark.functions.json_values import parse_json
+from tidemark.functions.json_values import parse_fitting_json, parse_json
+from tidemark.functions.times import from_epoch_micros
 from tidemark.sources import files
-from tidemark.sources.tables import SCHEMAS
+from tidemark.sources.tables import SCHEMAS, table_path
 
 KEY_PREFIX = "bronze"
 
-_TEXT_FILE_SCHEMA = "value string, dt date"
-_TEXT_FILE_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*.json"}
+# Unlike the text source, this one doesn't open a file unless its content is asked for.
+_JSON_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary, dt date",
+    "pathGlobFilter": "*.json",
+}
 
 
 def envelope_schema(record_type: str) -> str:
@@ -45,7 +50,9 @@ def with_envelope(bronze: DataFrame, record_type: str) -> DataFrame:
     It is null unless the body is one valid JSON object, and its ``data`` is null unless that is an
     array. Ask for no more of the records than is needed: only that much is copied out.
     """
-    return bronze.withColumn("envelope", parse_json(F.col("body"), envelope_schema(record_type)))
+    body, schema = F.col("body"), envelope_schema(record_type)
+    envelope = F.coalesce(parse_fitting_json(body, schema), parse_json(body, schema))
+    return bronze.withColumn("envelope", envelope)
 
 
 def with_records(bronze: DataFrame, record_type: str) -> DataFrame:
@@ -74,32 +81,48 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     Filters on ``endpoint_name`` and ``dt`` skip whole folders.
     """
     if root.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS["bronze_files"]).parquet(root)
-    reader = spark.read.format("text").schema(_TEXT_FILE_SCHEMA).options(**_TEXT_FILE_OPTIONS)
+        return spread_files(spark.read.schema(SCHEMAS["bronze_files"]).parquet(root))
     endpoints = files.list_names(spark, root)
-    contents = [_as_bronze(reader.load(f"{root}/{name}"), name) for name in endpoints]
+    contents = [
+        _as_bronze(spark.read.load(f"{root}/{name}", **_JSON_FILES), name) for name in endpoints
+    ]
     return reduce(DataFrame.unionByName, contents, _empty_files(spark, root, endpoints))
 
 
+def read_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the table of bronze files that lies among the input tables."""
+    return read_bronze(spark, table_path(data_dir, "bronze_files"))
+
+
+def spread_files(scan: DataFrame) -> DataFrame:
+    """Deal the files of a scan out to all cores if it would leave half of them idle.
+
+    JSON compresses so well that a single split can take long to parse. A large scan has enough
+    splits of its own, and is never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, "object_key") if is_narrow else scan
+
+
 def stream_bronze(
     spark: SparkSession, root: str, endpoint_name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow one endpoint's folder of JSON files as a stream."""
-    reader = spark.readStream.format("text").schema(_TEXT_FILE_SCHEMA).options(**_TEXT_FILE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_bronze(reader.load(f"{root}/{endpoint_name}"), endpoint_name)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    new_files = spark.readStream.load(f"{root}/{endpoint_name}", **_JSON_FILES, **limit)
+    return _as_bronze(new_files, endpoint_name)
 
 
-def _as_bronze(text_files: DataFrame, endpoint_name: str) -> DataFrame:
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return text_files.select(
+def _as_bronze(json_files: DataFrame, endpoint_name: str) -> DataFrame:
+    file_name = F.substring_index("path", "/", -1)
+    modified_at = from_epoch_micros(F.unix_micros("modificationTime"))
+    return json_files.select(
         object_key(F.lit(endpoint_name), F.col("dt"), file_name).alias("object_key"),
         F.lit(endpoint_name).alias("endpoint_name"),
         "dt",
-        F.convert_timezone(None, F.lit("UTC"), modified_at).alias("landed_at"),
-        F.col("value").alias("body"),
+        modified_at.alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 

@@ -41,12 +41,15 @@ class Table:
         partition_by: name and SQL expression of each level of subfolders.
         sort_by: order of the rows; in a partitioned table, the order within each file.
         file_format: a Spark data source name.
+        rebalance: whether rows are first shuffled by partition, which splits a large one over many
+            tasks and keeps small ones from being written as many tiny files.
     """
 
     name: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    rebalance: bool = True
 
     def partition_columns(self) -> dict[str, Column]:
         """Return the expressions that place a row in its subfolder."""
@@ -209,6 +212,26 @@ class TableStore:
         self.commit(**notes)
         return self.read(table)
 
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """List the written folders that none of the last ``keep_versions`` versions uses.
+
+        Whoever looks after the storage may remove these while no job is writing to the store.
+        """
+        oldest = max(self.version - keep_versions + 1, 1)
+        kept = [TableStore(self.spark, self.root, number) for number in range(oldest, self.version)]
+        in_use = {
+            tuple(folder.split("/")[:2])
+            for store in (*kept, self)
+            for table in store._tables.values()
+            for folder in table["folders"]
+        }
+        return [
+            f"{self.root}/{name}/{write_id}"
+            for name in sorted(self._tables)
+            for write_id in files.list_names(self.spark, f"{self.root}/{name}")
+            if (name, write_id) not in in_use
+        ]
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
@@ -219,8 +242,8 @@ class TableStore:
         """Write rows to a new folder, and return its leaf folders with their partitions."""
         levels = list(table.partition_by)
         if levels:
-            # Rebalancing splits a large partition over many tasks and joins small ones.
-            rows = rows.withColumns(table.partition_columns()).hint("rebalance", *levels)
+            rows = rows.withColumns(table.partition_columns())
+            rows = rows.hint("rebalance", *levels) if table.rebalance else rows
             rows = rows.sortWithinPartitions(*levels, *table.sort_by)
         elif table.sort_by:
             rows = rows.orderBy(*table.sort_by)
