@@ -1,4 +1,4 @@
-"""The Spark session and the folders of sample tables that all tests share."""
+"""The Spark session and the sets of input tables that all tests share."""
 
 import os
 from collections.abc import Iterator
@@ -7,15 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.awkward import awkward_tables
+from tests.support.rows import deliver
 from tidemark.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tidemark.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -26,15 +29,55 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The folder of realistic sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list[dict]]:
+    """The rows of small, made-up tables full of ties, nulls, repeats and damage."""
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory, awkward_rows: dict) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_rows.items():
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        deliver(folder, name, [])
+    return str(folder)
 
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+    """Treat tiny inputs like large ones: spread over all partitions, and too big to broadcast."""
+    yield from _with_settings(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        },
+    )
+
+
+@pytest.fixture
+def new_york_session(spark: SparkSession) -> Iterator[None]:
+    """Use a session time zone in which 2026-03-08 02:30 doesn't exist."""
+    yield from _with_settings(spark, {"spark.sql.session.timeZone": "America/New_York"})
+
+
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(setting)
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its independent statement in SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -108,10 +110,28 @@ SQL_OF_QUERY = {
     streaming.stream_owner_sell: streaming_sql.OWNER_DEPOSITS,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+TABLE_SETS = ("sample", "awkward", "empty")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons a few at a time, since each leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(f"{case['tables']}_dir")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+@pytest.mark.parametrize("tables", TABLE_SETS)
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Keep, for each key, the whole row that is greatest in ``order``; null is the least value.
 

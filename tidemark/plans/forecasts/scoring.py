@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 FORECASTS = Table("forecasts", {"day": "scored_on"}, ("netuid",))
 REFIT_AFTER_DAYS = 7
 
+_BEFORE_ALL_DATA = dt.date(1970, 1, 1)
+
 
 def score_latest(
     daily: DataFrame, root: str, refit_after_days: int = REFIT_AFTER_DAYS
@@ -33,7 +35,7 @@ def score_latest(
         is_latest = F.lead("as_of_date").over(subnet_timeline()).isNull()
         dated = daily.where(F.col("as_of_date").isNotNull())
         features = materialize(lag_features(dated).withColumn("is_latest", is_latest))
-        today = features.agg(F.max("as_of_date")).first()[0] or dt.date.min
+        today = features.agg(F.max("as_of_date")).first()[0] or _BEFORE_ALL_DATA
         model, fitted_on = _current_model(store, features, today, refit_after_days)
         forecasts = features.where("is_latest").select(
             *SUBNET_DAY,

@@ -1,6 +1,7 @@
 """Landing bronze continuously: pages are held until their fetch is complete."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.plans.ingest.pages import FETCH, page_outcomes
 from tidemark.plans.ingest.sweep import land, landed_payloads, select_targets, walk_fetches
@@ -52,3 +53,9 @@ def landing_job(
         )
 
     return StreamJob(responses, apply)
+
+
+def read_landed(store: TableStore) -> DataFrame:
+    """List the landed fetches with their pages, records and key, and when the last page came."""
+    pages = F.col("last_page").cast("bigint").alias("pages")
+    return store.read(LANDED_FETCHES).select(*FETCH, pages, "row_count", "object_key", "completed_at")

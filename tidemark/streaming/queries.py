@@ -1,9 +1,7 @@
 """The streaming jobs over the tables in ``data_dir``, each run until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.plans.ingest.pages import FETCH
 from tidemark.sources.scratch import new_workspace
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_tables, stream_tables
@@ -18,9 +16,7 @@ def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         *read_tables(spark, data_dir, "ingest_runs", "endpoints"),
         new_workspace(spark, "bronze"),
     )
-    pages = F.col("last_page").cast("bigint").alias("pages")
-    landed = _caught_up(spark, job).read(landing.LANDED_FETCHES)
-    return landed.select(*FETCH, pages, "row_count", "object_key", "completed_at")
+    return landing.read_landed(_caught_up(spark, job))
 
 
 def stream_bronze_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
