@@ -17,6 +17,7 @@ NAMES = (None, "", " padded ", "Alpha", "alpha", "two\nlines\n", "\U0001f30a" *
 WALLETS = (None, "", "Z", "～", "\U0001f600", "ex1", *[f"w{number}" for number in range(22)])
 EXCHANGES = ("ex1", "ex2", "ex3")
 
+JSON_NAMES = (*NAMES[:6], 12, [1, "a"], False)
 NUMBERS = (None, 0, "0", -0.5, " 2.5 ", "1e3", "", "N/A", "NaN", "1,250", "0.5d", "1e999", True, {})
 BAD_NETUIDS = (None, " 7 ", "10.5", -2.5, "1.1e1", 2**63, "9223372036854775807.4", "SN7", True, [7])
 TIMES = (None, "", "2026", "2026-02-30", 1777000000, "2026-05-06", "2026-05-06T23:59:59.5-08:00")
@@ -98,7 +99,8 @@ def _flows(random: Random) -> Iterator[dict]:
     for netuid, time in _moments(random, 0.85):
         if netuid != 13:
             net = random.randint(-9999, 9999) / 8 * random.choice((1, 1, 1, 1, 1, 30))
-            parts = {"inflow_tao": _maybe(random, net + 50), "outflow_tao": _maybe(random, 50.0, -1)}
+            inflow, outflow = _maybe(random, net + 50), _maybe(random, 50.0, -1)
+            parts = {"inflow_tao": inflow, "outflow_tao": outflow}
             late = {"fetched_at": _fetched(random, time)}
             yield rows.flow(netuid, time, _maybe(random, net, 0.0), **parts, **late)
     yield from (rows.flow(13, at(day), 0.1 if day < 60 else 7.3) for day in DAYS)
@@ -173,7 +175,7 @@ def _api_record(random: Random, endpoint_name: str, day: int) -> object:
             "buy_volume": number(rao),
         },
         "subnets": {
-            random.choice(("subnet_name", "name")): random.choice((*NAMES[:6], 12, [1, "a"], False)),
+            random.choice(("subnet_name", "name")): random.choice(JSON_NAMES),
             "identity": random.choice((None, "text", {"subnet_name": "Inner"})),
             "owner": random.choice((None, "w1", {"ss58": "w2"}, {"ss58": None}, {"hex": "0x1"})),
             random.choice(("emission", "emission_percentage")): number(25),
@@ -220,7 +222,8 @@ def _payload(random: Random, endpoint_name: str, page: int, last_page: int) -> s
 
 
 def _responses(random: Random, run_ids: list[str]) -> Iterator[dict]:
-    endings = [[200]] * 14 + [[429, 503, 200], [200, 200], [200, 500], [500] * 6, [None], [429, 404]]
+    odd_endings = [[429, 503, 200], [200, 200], [200, 500], [500] * 6, [None], [429, 404]]
+    endings = [[200]] * 14 + odd_endings
     for run_id in run_ids:
         time = at(random.choice((89, 90, 106, 107)), 23.97)
         for name in ("pools", "tao_flow", "subnets", "dereg_ranking"):

@@ -114,11 +114,12 @@ def history(
     )
 
 
-def deliver(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
+def deliver(data_dir: Path, name: str, rows: Iterable[dict]) -> Path:
     """Add rows to the input table ``name`` under ``data_dir`` as one more Parquet file."""
-    folder = data_dir / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_arrow(name, rows), folder / f"part-{next(_ids)}.parquet")
+    file = data_dir / f"{name}.parquet" / f"part-{next(_ids)}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_as_arrow(name, rows), file)
+    return file
 
 
 def write_bronze(lake: Path, files: Iterable[dict]) -> str:

@@ -1,4 +1,4 @@
-"""Reading, checking and compacting bronze. The files, damaged ones too, are made up for the tests."""
+"""Reading, checking and compacting bronze. All files here are made up for the tests."""
 
 import datetime as dt
 import json
@@ -11,7 +11,7 @@ from tidemark.plans.bronze import compaction, validation
 from tidemark.plans.bronze.compaction import ARCHIVE, compact_bronze, stage_with_archive
 from tidemark.plans.staging.models import POOLS
 from tidemark.plans.staging.stage import stage, stage_as_view
-from tidemark.sources.bronze import read_bronze
+from tidemark.sources.bronze import read_bronze, read_bronze_over
 from tidemark.sources.store import TableStore
 
 MAY = dt.date(2026, 5, 1)
@@ -32,6 +32,22 @@ def test_a_folder_of_files_reads_like_a_table_of_them(spark, tmp_path):
     assert_same_rows(from_folder.drop("landed_at"), from_table.drop("landed_at"))
 
 
+def test_files_of_other_endpoints_and_days_are_not_scanned(spark, tmp_path):
+    bronze = read_bronze(spark, write_bronze(tmp_path, FILES))
+    splits = {
+        condition: bronze.where(condition).rdd.getNumPartitions()
+        for condition in ("true", "dt >= '2026-05-01'", "endpoint_name = 'subnets'")
+    }
+    assert list(splits.values()) == sorted(set(splits.values()), reverse=True)
+
+
+def test_a_landed_file_replaces_an_earlier_one_with_its_key(spark, tmp_path):
+    landed = [FILES[0] | {"body": "{}"}, bronze_file("pools", "june", "[]", 100)]
+    bronze = read_bronze_over(table(spark, "bronze_files", FILES), write_bronze(tmp_path, landed))
+    expected = table(spark, "bronze_files", landed + FILES[1:])
+    assert_same_rows(bronze.drop("landed_at"), expected.drop("landed_at"))
+
+
 def test_staged_records_are_offered_to_sql(spark):
     stage_as_view(table(spark, "bronze_files", FILES), POOLS)
     staged = spark.sql("SELECT netuid, alpha_price_tao FROM staged_pool_snapshots")
@@ -82,5 +98,6 @@ def test_staging_skips_archived_files_but_not_a_month_with_late_ones(spark, tmp_
     write_bronze(tmp_path, [late, FILES[0] | {"body": "must not be read again"}])
 
     staged = stage_with_archive(read_bronze(spark, root), archive_root)
-    assert_same_rows(staged.records(POOLS), stage(table(spark, "bronze_files", [*FILES, late]), POOLS))
+    from_json = stage(table(spark, "bronze_files", [*FILES, late]), POOLS)
+    assert_same_rows(staged.records(POOLS), from_json)
     assert staged.unreadable_count == 2

@@ -74,11 +74,13 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, command, tmp_pat
 def test_gold_is_maintained_from_the_command_line(spark, command, tmp_path, capsys):
     command("sweep --data DATA --bronze LAKE/bronze")
     assert command("merge --data DATA --bronze LAKE/bronze --gold LAKE/gold") == 0
-    assert command("backfill --data DATA --gold LAKE/gold --first 2026-03-01 --last 2026-03-01") == 0
+    dates = "--first 2026-03-01 --last 2026-03-01"
+    assert command(f"backfill --data DATA --gold LAKE/gold {dates}") == 0
     assert command("obsolete --store LAKE/gold --keep 1") == 0
 
     gold = TableStore(spark, f"{tmp_path}/gold")
-    assert_same_rows(gold.read(LATEST).select("netuid", "dereg_risk_rank"), [(2, 1), (1, 2), (3, 3)])
+    ranks = gold.read(LATEST).select("netuid", "dereg_risk_rank")
+    assert_same_rows(ranks, [(2, 1), (1, 2), (3, 3)])
     obsolete = tuple(capsys.readouterr().out.splitlines())
     assert obsolete
     assert not any(path.startswith(obsolete) for path in gold.paths(DAILY) + gold.paths(LATEST))

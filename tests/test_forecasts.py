@@ -12,7 +12,7 @@ from tidemark.plans.forecasts.backtests import PREDICTIONS, SCORES
 from tidemark.plans.forecasts.features import FEATURES, lag_features
 from tidemark.plans.forecasts.queries import FIRST_FOLD, HOLDOUT_FROM
 from tidemark.plans.forecasts.scoring import FORECASTS, score_latest
-from tidemark.plans.gold.queries import stored_price_metrics
+from tidemark.plans.gold.fact import stored_price_metrics
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import TableStore
 
@@ -48,7 +48,8 @@ def test_the_return_model_beats_no_change_and_is_kept(features, sample_dir, tmp_
         FROM ({sql.LAG_FEATURES}) WHERE as_of_date >= DATE '{HOLDOUT_FROM}'"""
     assert_matches_sql(forecasts.drop("predicted_return"), targets, sample_dir)
     kept = models.Model.load(TableStore(store.spark, store.root))
-    again = features.where(F.col("as_of_date") >= HOLDOUT_FROM).select(models.predicted_return(kept))
+    held_out = features.where(F.col("as_of_date") >= HOLDOUT_FROM)
+    again = held_out.select(models.predicted_return(kept))
     assert_same_rows(again, forecasts.select("predicted_return"))
 
 
@@ -82,12 +83,14 @@ def test_each_month_is_forecast_from_the_time_before_it(features, sample_dir, tm
         assert_useful(folds[start], reported[start])
 
 
-@pytest.mark.parametrize("backtest", [backtests.backtest_return_model, backtests.backtest_drop_model])
+@pytest.mark.parametrize(
+    "backtest", [backtests.backtest_return_model, backtests.backtest_drop_model]
+)
 def test_a_forecast_is_the_same_without_the_days_after_it(daily, features, tmp_path, backtest):
-    first_day = F.col("as_of_date") <= HOLDOUT_FROM
+    first_day, outcomes = F.col("as_of_date") <= HOLDOUT_FROM, ("actual_return", "dropped")
     known_then = materialize(lag_features(daily.where(first_day)))
     with_future, without_future = (
-        backtest(rows, str(tmp_path), HOLDOUT_FROM).read(PREDICTIONS).drop("actual_return", "dropped")
+        backtest(rows, str(tmp_path), HOLDOUT_FROM).read(PREDICTIONS).drop(*outcomes)
         for rows in (features, known_then)
     )
     assert not without_future.isEmpty()
@@ -141,7 +144,8 @@ def test_scores_count_ties_as_half_and_are_null_where_undefined(spark, many_part
     )
     assert scores.drop_scores(odds).first() == (4, 0.5, 0.5, 0.875)
     assert scores.drop_scores(odds.where("dropped")).first().area_under_roc is None
-    constant = spark.createDataFrame([(1.0, 0.0), (-3.0, 0.0)], ["actual_return", "predicted_return"])
+    columns = ["actual_return", "predicted_return"]
+    constant = spark.createDataFrame([(1.0, 0.0), (-3.0, 0.0)], columns)
     assert scores.return_scores(constant).first() == (2, 2.0, 2.0, None)
 
 

@@ -21,8 +21,8 @@ def evaluate(spark):
 
 def test_only_finite_decimal_text_is_a_number(evaluate):
     readable = {"1": 1.0, " -2.5\t": -2.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "1e-999": 0.0}
-    unreadable = ["", "NaN", "inf", "-Infinity", "1e999", "0.5d", "2F", "0x1p3", "1,250", "1_0", None]
-    expected = readable | dict.fromkeys(unreadable)
+    unreadable = ["", "NaN", "inf", "-Infinity", "1e999", "0.5d", "2F", "0x1p3", "1,250", "1_0"]
+    expected = readable | dict.fromkeys([*unreadable, None])
     assert evaluate(casts.read_number, expected) == expected
 
 
@@ -81,8 +81,8 @@ def test_time_helpers_ignore_the_session_zone(evaluate, new_york_session):
 
 @pytest.mark.parametrize("parse", [json_values.parse_json, json_values.parse_fitting_json])
 def test_a_document_must_be_exactly_one_json_value(evaluate, parse):
-    damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', ""]
-    expected = {' {\n"b": [], "a": 1}\n': "1"} | dict.fromkeys(damaged)
+    damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}']
+    expected = {' {\n"b": [], "a": 1}\n': "1"} | dict.fromkeys([*damaged, ""])
     assert evaluate(lambda text: parse(text, "struct<a: string>")["a"], expected) == expected
 
 

@@ -4,7 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.rows import at, bronze_file, day, envelope, flow, history, pool, table, write_bronze
+from tests.support.rows import (
+    at,
+    bronze_file,
+    day,
+    envelope,
+    flow,
+    history,
+    pool,
+    table,
+    write_bronze,
+)
 from tidemark.plans.gold import backfill, build, incremental, sql
 from tidemark.plans.gold.build import DAILY, LATEST
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
@@ -78,8 +88,9 @@ def test_merging_in_overlapping_batches_with_a_stop_equals_a_full_build(
 ):
     root, files = str(tmp_path), awkward_rows["bronze_files"]
     recent = [file for file in files if file["dt"] > day(90) and file["endpoint_name"] != "subnets"]
+    older = [file for file in files if file not in recent]
     incremental.start_gold(read_history(spark, awkward_dir), root)
-    incremental.merge_bronze(table(spark, "bronze_files", [f for f in files if f not in recent]), root)
+    incremental.merge_bronze(table(spark, "bronze_files", older), root)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(TableStore, "commit", stop)
         incremental.merge_bronze(table(spark, "bronze_files", recent), root)

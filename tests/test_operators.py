@@ -60,11 +60,14 @@ def test_a_hot_tie_is_shared_among_tasks(spark, skewed):
 
 def test_running_totals_continue_across_the_cuts(spark, skewed):
     def expected(row):
-        so_far = values_of(skewed[row[0] :], row[1])
-        return (*row, row[2], sum(so_far, 0.0), min(so_far, default=None), sum(values_of(skewed, row[1])))
+        number, group, value = row
+        so_far, in_all = values_of(skewed[number:], group), values_of(skewed, group)
+        return (*row, value, sum(so_far, 0.0), min(so_far, default=None), sum(in_all))
 
     rows = spark.createDataFrame(skewed, SKEWED_SCHEMA).withColumn("low", F.col("value"))
-    totals = with_running_totals(rows, [F.desc("id")], sums=["value"], minima=["low"], within=["grp"])
+    totals = with_running_totals(
+        rows, [F.desc("id")], sums=["value"], minima=["low"], within=["grp"]
+    )
     assert_same_rows(totals, map(expected, skewed))
 
 
@@ -101,7 +104,8 @@ def test_versions_are_stitched_across_the_cuts(spark):
         start = 0
         for version, (name, run) in enumerate(groupby(names), 1):
             end = start + len(list(run))
-            expected.append((key, version, name, start, end if end < len(names) else None, end - start))
+            valid_to = end if end < len(names) else None
+            expected.append((key, version, name, start, valid_to, end - start))
             start = end
 
     observations = [(key, *each) for key, names in states.items() for each in enumerate(names)]
@@ -157,7 +161,7 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_cycle(spark):
 
 
 def test_key_tests_count_nulls_and_repeated_keys(spark):
-    rows = spark.createDataFrame([(1, 1), (1, 1), (1, 1), (2, None), (2, None), (3, 1)], "a int, b int")
+    rows = spark.createDataFrame([(1, 1)] * 3 + [(2, None)] * 2 + [(3, 1)], "a int, b int")
     tests = KeyTests("model", {"a": "a", "b": "b"})
     assert_same_rows(
         tests.run(rows).drop("model"),

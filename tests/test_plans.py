@@ -44,8 +44,8 @@ def test_a_subnet_page_filters_every_scan(spark, sample_dir, plan_of):
 
 def test_the_headline_figures_read_only_their_columns(spark, sample_dir, plan_of):
     plan = plan_of(dashboard.dashboard_kpis(spark, sample_dir), "formatted")
-    columns = {name for scan in re.findall("ReadSchema: .*", plan) for name in re.findall(r"(\w+):\w", scan)}
-    assert columns == {
+    scans = " ".join(re.findall("ReadSchema: (.*)", plan))
+    assert set(re.findall(r"(\w+):", scans)) == {
         *("record_id", "netuid", "snapshot_at", "alpha_price_tao", "market_cap_tao"),
         *("flow_at", "net_flow_tao"),
     }

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order, the batches and the stops."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +72,12 @@ def test_a_batch_that_was_stopped_counts_once(catch_up, monkeypatch, committed):
     assert catch_up("flow_alerts").read(flows.NET_FLOWS).first().net_flow_tao == 11.0
 
 
+def test_a_file_with_an_old_time_still_counts(catch_up, tmp_path):
+    catch_up("flow_totals", flow_records=[flow(1, at(0), 1.0)])
+    os.utime(deliver(tmp_path, "flow_records", [flow(1, at(0), 2.0)]), (1, 1))
+    assert catch_up("flow_totals").read(flows.FLOW_TOTALS).first().net_flow_tao == 3.0
+
+
 def test_tables_and_checkpoint_of_different_streams_are_refused(catch_up, tmp_path):
     catch_up("flow_totals", flow_records=[flow(1, at(0), 1.0)])
     (tmp_path / "store" / "checkpoint").rename(tmp_path / "lost")

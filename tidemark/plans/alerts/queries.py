@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans.alerts import outbox, repeats, replay, yields
 from tidemark.plans.alerts.rules import alert_messages
 from tidemark.plans.gold.build import publish_gold
-from tidemark.plans.gold.fact import ranked_latest
-from tidemark.plans.gold.queries import stored_price_metrics
+from tidemark.plans.gold.fact import ranked_latest, stored_price_metrics
 from tidemark.settings import DEFAULT_THRESHOLDS, AlertThresholds
 from tidemark.sources.scratch import new_workspace
 from tidemark.sources.tables import read_history, read_table, read_tables

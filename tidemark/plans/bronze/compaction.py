@@ -21,7 +21,7 @@ from tidemark.plans.staging.stage import (
     typed_records,
 )
 from tidemark.session import run_together
-from tidemark.sources.bronze import with_envelope
+from tidemark.sources.envelopes import with_envelope
 from tidemark.sources.scratch import materialize, scratch_scope
 from tidemark.sources.store import Partition, Table, TableStore
 

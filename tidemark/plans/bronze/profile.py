@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_values import ANY_OBJECT, parse_json, variant_type
-from tidemark.sources.bronze import with_records
+from tidemark.sources.envelopes import with_records
 
 
 def field_drift(bronze: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tidemark.functions.json_values import (
 from tidemark.operators.joins import join_summary
 from tidemark.plans.staging.models import GOLD_MODELS
 from tidemark.plans.staging.stage import is_staged_by
-from tidemark.sources.bronze import with_envelope, with_records
+from tidemark.sources.envelopes import with_envelope, with_records
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Table, TableStore
 

@@ -14,7 +14,7 @@ from tidemark.plans.gold.build import DAILY, LATEST, publish_staged
 from tidemark.plans.ingest.sweep import run_sweep
 from tidemark.plans.staging.stage import stage_once
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
-from tidemark.sources.bronze import read_bronze
+from tidemark.sources.bronze import read_bronze, read_bronze_over
 from tidemark.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -65,9 +65,10 @@ def run_day(
     bronze_root, outbox_root = f"{lake_root}/bronze", f"{lake_root}/outbox"
     sweep = run_sweep(runs, endpoints, responses, bronze_root)
 
-    bronze = read_bronze(spark, bronze_root)
-    if earlier_bronze is not None:
-        bronze = bronze.unionByName(earlier_bronze.join(bronze, "object_key", "left_anti"))
+    if earlier_bronze is None:
+        bronze = read_bronze(spark, bronze_root)
+    else:
+        bronze = read_bronze_over(earlier_bronze, bronze_root)
     gold = publish_staged(stage_once(bronze), f"{lake_root}/gold", settings)
 
     alert_error = None
@@ -83,7 +84,7 @@ def run_day(
 
 
 def subnet_summary(gold: TableStore, thresholds: AlertThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Sum a run up per subnet: its latest metrics, the length of its history, the rules it fires."""
+    """Sum a run up per subnet: its latest metrics, its number of days, and the rules it fires."""
     lengths = gold.read(DAILY).groupBy("netuid").agg(F.count("*").alias("history_rows"))
     return (
         gold.read(LATEST)

@@ -1,4 +1,4 @@
-"""Judging the models on dates that they have not seen.
+"""Scoring the models on dates that they have not seen.
 
 All functions take the feature table, which they scan several times: pass it as written.
 """

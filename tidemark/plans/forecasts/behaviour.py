@@ -21,7 +21,7 @@ TRAITS = ("mean_return", "volatility", "mean_absorption")
 def flow_regression(daily: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Fit, per subnet, the line from a day's absorption ratio to the next calendar day's return.
 
-    The line is null with fewer than ``min_pairs`` such pairs of days, or if absorption never varies.
+    The line is null with fewer than ``min_pairs`` such pairs, or if absorption never varies.
     """
     timeline = subnet_timeline()
     is_followed = F.lead("as_of_date").over(timeline) == F.date_add("as_of_date", 1)
@@ -74,5 +74,5 @@ def segments(daily: DataFrame, count: int = SEGMENTS) -> DataFrame:
     pipeline = Pipeline(stages=stages).fit(subnets)
     centres = pipeline.stages[-1].clusterCenters()
     by_trend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
-    segment = F.array_position(F.lit(by_trend), F.col("prediction")) - 1
-    return pipeline.transform(subnets).select(*subnets.columns, segment.cast("int").alias("segment"))
+    segment = (F.array_position(F.lit(by_trend), F.col("prediction")) - 1).cast("int")
+    return pipeline.transform(subnets).select(*subnets.columns, segment.alias("segment"))

@@ -40,6 +40,10 @@ def lag_features(daily: DataFrame, price_drop: float = DEFAULT_THRESHOLDS.price_
         "absorption": F.col("absorption_ratio"),
     }
 
+    def lagged(series: str, lag: int) -> Column:
+        earlier = F.lag(series, lag).over(timeline) if lag else F.col(series)
+        return earlier.alias(f"{series}_lag{lag}")
+
     def week_later(column: str) -> Column:
         return F.lead(column, WEEK_ROWS).over(timeline)
 
@@ -47,11 +51,7 @@ def lag_features(daily: DataFrame, price_drop: float = DEFAULT_THRESHOLDS.price_
         *SUBNET_DAY,
         "flow_zscore",
         "price_7d_pct",
-        *[
-            (F.lag(series, lag).over(timeline) if lag else F.col(series)).alias(f"{series}_lag{lag}")
-            for series in LAGGED_SERIES
-            for lag in LAGS
-        ],
+        *[lagged(series, lag) for series in LAGGED_SERIES for lag in LAGS],
         week_later("as_of_date").alias("target_date"),
         price_return(week_later(PRICE), F.col(PRICE)).alias("target_return"),
         (week_later("price_7d_pct") <= price_drop).alias("dropped"),
@@ -64,5 +64,5 @@ def publish_features(daily: DataFrame, root: str) -> DataFrame:
 
 
 def settled_before(features: DataFrame, day: dt.date) -> DataFrame:
-    """Keep the rows whose outcome was known before ``day``: all that a model of that day may see."""
+    """Keep the rows whose outcome was known before ``day``: all that a model then may see."""
     return features.where(F.col("target_date") < day)

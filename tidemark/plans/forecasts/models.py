@@ -71,7 +71,7 @@ def fit_drop_model(features: DataFrame) -> Model:
     """Fit the log odds of a price drop on all rows that have a label."""
     dropped = F.col("dropped")
     examples = features.where(dropped.isNotNull()).withColumn("label", dropped.cast("double"))
-    return _fit(examples, LogisticRegression(regParam=REGULARIZATION, tol=1e-4))
+    return _fit(examples, LogisticRegression(regParam=REGULARIZATION, tol=1e-3))
 
 
 def predicted_return(model: Model) -> Column:

@@ -8,7 +8,7 @@ from tidemark.plans.forecasts import backtests, behaviour
 from tidemark.plans.forecasts.backtests import PREDICTIONS
 from tidemark.plans.forecasts.features import publish_features
 from tidemark.plans.forecasts.scoring import score_latest
-from tidemark.plans.gold.queries import stored_price_metrics
+from tidemark.plans.gold.fact import stored_price_metrics
 from tidemark.sources.scratch import new_workspace
 
 HOLDOUT_FROM = dt.date(2026, 4, 6)
@@ -23,7 +23,7 @@ def ml_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_return_forecast(
     spark: SparkSession, data_dir: str, holdout_from: dt.date = HOLDOUT_FROM
 ) -> DataFrame:
-    """Fit, judge and keep a model of the next week's return, and return its held-out forecasts."""
+    """Fit, score and keep a model of the next week's return, and return its held-out forecasts."""
     features, root = _features(spark, data_dir), new_workspace(spark, "return-model")
     return backtests.backtest_return_model(features, root, holdout_from).read(PREDICTIONS)
 
@@ -31,7 +31,7 @@ def ml_return_forecast(
 def ml_price_drop_classifier(
     spark: SparkSession, data_dir: str, holdout_from: dt.date = HOLDOUT_FROM
 ) -> DataFrame:
-    """Fit, judge and keep a model of next week's price drops, and return its held-out odds."""
+    """Fit, score and keep a model of next week's price drops, and return its held-out odds."""
     features, root = _features(spark, data_dir), new_workspace(spark, "drop-model")
     return backtests.backtest_drop_model(features, root, holdout_from).read(PREDICTIONS)
 
@@ -39,7 +39,7 @@ def ml_price_drop_classifier(
 def ml_walk_forward(
     spark: SparkSession, data_dir: str, first_month: dt.date = FIRST_FOLD
 ) -> DataFrame:
-    """Judge the return model as it would be run: refit each month, then forecast that month."""
+    """Score the return model as it would be run: refit each month, then forecast that month."""
     features, root = _features(spark, data_dir), new_workspace(spark, "walk-forward")
     return backtests.walk_forward(features, root, first_month).read(PREDICTIONS)
 

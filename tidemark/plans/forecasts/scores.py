@@ -11,7 +11,7 @@ from tidemark.session import run_together
 
 
 def return_scores(forecasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Judge ``predicted_return`` on the rows with an ``actual_return``, overall or per group.
+    """Score ``predicted_return`` on the rows with an ``actual_return``, overall or per group.
 
     Gives the mean absolute error, that of always predicting 0, and Spearman's rank correlation.
     """
@@ -36,7 +36,7 @@ def return_scores(forecasts: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 
 def drop_scores(forecasts: DataFrame) -> DataFrame:
-    """Judge ``drop_probability`` on the rows whose label ``dropped`` is known.
+    """Score ``drop_probability`` on the rows whose label ``dropped`` is known.
 
     The area under the ROC curve is the chance that a drop got a higher probability than a row
     without one, with ties counting half.

@@ -1,4 +1,4 @@
-"""Looking back: rebuilding past dates, what late records changed, and the latest table as it was."""
+"""Looking back: rebuilding past dates, what late records changed, and earlier latest tables."""
 
 import datetime as dt
 from collections.abc import Iterable

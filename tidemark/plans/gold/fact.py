@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import absorption_ratio, relative_change, zscore
@@ -20,7 +20,7 @@ from tidemark.plans.gold.rollups import (
     last_fetched,
 )
 from tidemark.settings import DEFAULT_METRICS, MONTH_ROWS, WEEK_ROWS, MetricSettings
-from tidemark.sources.tables import History
+from tidemark.sources.tables import History, read_tables
 
 METRIC_COLUMNS = ("price_7d_pct", "price_30d_pct", "flow_zscore", "absorption_ratio")
 
@@ -97,6 +97,11 @@ def price_metrics(
     return with_metrics(days, settings).select(*SUBNET_DAY, PRICE, "net_flow_tao", *METRIC_COLUMNS)
 
 
+def stored_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply :func:`price_metrics` to the stored history in ``data_dir``."""
+    return price_metrics(*read_tables(spark, data_dir, "pool_snapshots", "flow_records"))
+
+
 def latest_rows(daily: DataFrame) -> DataFrame:
     """Keep each subnet's newest row of a daily fact. One that stopped reporting keeps its last."""
     return latest_per_key(daily, ["netuid"], ["as_of_date"])

@@ -12,7 +12,6 @@ from tidemark.plans.bronze.compaction import compact_bronze
 from tidemark.plans.bronze.queries import CUTOFF_MONTH
 from tidemark.plans.gold import backfill, build, incremental, rollups
 from tidemark.plans.gold.build import DAILY, LATEST, TEST_RESULTS
-from tidemark.plans.gold.fact import price_metrics
 from tidemark.plans.gold.rollups import SUBNET_DAY
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.bronze import read_bronze, read_bronze_table
@@ -30,11 +29,6 @@ BACKFILL_LAST = dt.date(2026, 4, 15)
 VERSION_DAYS = (dt.date(2026, 3, 1), dt.date(2026, 4, 1), dt.date(2026, 5, 1))
 
 
-def stored_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return price, net flow and metrics per subnet day: what replays and models start from."""
-    return price_metrics(*read_tables(spark, data_dir, "pool_snapshots", "flow_records"))
-
-
 def pool_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all pool snapshots to the last one of each subnet and day."""
     return rollups.counted_closes(read_table(spark, data_dir, "pool_snapshots"))

@@ -61,8 +61,8 @@ SELECT netuid, as_of_date, subnet_name, owner_coldkey, emission_share, emission_
     if(alpha_price_tao <> 0, net_flow_tao / (14400 * alpha_price_tao), NULL) AS absorption_ratio,
     emission_share - shares[-7] AS emission_share_7d_delta
 FROM (
-    SELECT *, list(alpha_price_tao) OVER earlier AS prices, list(net_flow_tao) OVER earlier AS flows,
-        list(emission_share) OVER earlier AS shares
+    SELECT *, list(alpha_price_tao) OVER earlier AS prices,
+        list(net_flow_tao) OVER earlier AS flows, list(emission_share) OVER earlier AS shares
     FROM ({DAILY_CLOSES})
     LEFT JOIN ({FLOW_DAYS}) USING (netuid, as_of_date)
     LEFT JOIN ({CURRENT_ATTRIBUTES}) USING (netuid)

@@ -44,7 +44,7 @@ def ema_rank(pools: DataFrame, span: int = EMA_SPAN) -> DataFrame:
 def feed_rank(
     pools: DataFrame, standings: DataFrame, at_risk_within: int = DEFAULT_THRESHOLDS.dereg_within
 ) -> DataFrame:
-    """Judge each subnet by the network's own feed, or by its price where the feed lacks it.
+    """Rank each subnet by the network's own feed, or by its price where the feed lacks it.
 
     Immune subnets are never at risk and take no place in the feed's ranking.
     """

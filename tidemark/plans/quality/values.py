@@ -26,7 +26,7 @@ class Check(NamedTuple):
 
 
 def range_violations(pools: DataFrame, flows: DataFrame, attributes: DataFrame) -> DataFrame:
-    """List each record and check that fails: a value out of its range, or parts that don't add up."""
+    """List each record and check that fails: a value out of range, or parts that don't add up."""
     price, inflow, outflow = F.col("alpha_price_tao"), F.col("inflow_tao"), F.col("outflow_tao")
     mismatch = F.col("net_flow_tao") - (inflow - outflow)
     pool_checks = {

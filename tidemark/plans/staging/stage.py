@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.staging.models import GOLD_MODELS, StagingModel
-from tidemark.sources.bronze import with_records
+from tidemark.sources.envelopes import with_records
 from tidemark.sources.scratch import materialize_and_count
 from tidemark.sources.tables import History
 
@@ -136,7 +136,8 @@ def typed_records(records: DataFrame, models: Sequence[StagingModel]) -> DataFra
 
 
 def _field_types(models: Sequence[StagingModel]) -> dict[str, str]:
-    paths = [each.path for model in models for sources in model.columns.values() for each in sources]
+    columns = [sources for model in models for sources in model.columns.values()]
+    paths = [source.path for sources in columns for source in sources]
     flat = {path: "string" for path in paths if "." not in path}
     return flat | {path.partition(".")[0]: "variant" for path in paths if "." in path}
 

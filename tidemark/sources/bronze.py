@@ -1,4 +1,4 @@
-"""Reading bronze: raw JSON envelopes, one file per endpoint and run.
+"""Reading bronze: raw JSON, one file per endpoint and run.
 
 Bronze is either a folder, ``<root>/<endpoint>/dt=<day>/<file>.json``, or a Parquet table with one
 row per file. Both are read into the same columns: ``object_key``, ``endpoint_name``, ``dt``,
@@ -6,37 +6,27 @@ row per file. Both are read into the same columns: ``object_key``, ``endpoint_na
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.casts import read_time
-from tidemark.functions.json_values import parse_fitting_json, parse_json
 from tidemark.functions.times import from_epoch_micros
 from tidemark.sources import files
-from tidemark.sources.tables import SCHEMAS, table_path
+from tidemark.sources.tables import SCHEMAS, file_stream_options, table_path
 
 KEY_PREFIX = "bronze"
 
 # Unlike the text source, this one doesn't open a file unless its content is asked for.
 _JSON_FILES = {
     "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary, dt date",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
     "pathGlobFilter": "*.json",
+    "recursiveFileLookup": True,
 }
 
 
-def envelope_schema(record_type: str) -> str:
-    """Return the declared schema of an envelope whose records are read as ``record_type``."""
-    return (
-        "struct<fetched_at: string, endpoint: string, run_id: string, row_count: variant, "
-        f"data: array<{record_type}>>"
-    )
-
-
 def object_key(endpoint_name: Column, day: Column, file_name: Column) -> Column:
     """Return the key of a bronze file."""
     return F.format_string(
@@ -44,49 +34,18 @@ def object_key(endpoint_name: Column, day: Column, file_name: Column) -> Column:
     )
 
 
-def with_envelope(bronze: DataFrame, record_type: str) -> DataFrame:
-    """Parse each body into the column ``envelope``.
-
-    It is null unless the body is one valid JSON object, and its ``data`` is null unless that is an
-    array. Ask for no more of the records than is needed: only that much is copied out.
-    """
-    body, schema = F.col("body"), envelope_schema(record_type)
-    envelope = F.coalesce(parse_fitting_json(body, schema), parse_json(body, schema))
-    return bronze.withColumn("envelope", envelope)
-
-
-def with_records(bronze: DataFrame, record_type: str) -> DataFrame:
-    """Give each element of each envelope's data a row, with ``position`` (from 0) and ``record``.
-
-    The envelope's ``fetched_at`` is added as a time. A file without elements keeps one row with a
-    null position, so no file vanishes here; if it is unreadable, that row has ``unreadable_body``.
-    """
-    return (
-        with_envelope(bronze, record_type)
-        .withColumns(
-            {
-                "fetched_at": read_time(F.col("envelope.fetched_at")),
-                "unreadable_body": F.when(F.col("envelope").isNull(), F.col("body")),
-            }
-        )
-        .select("*", F.posexplode_outer("envelope.data").alias("position", "record"))
-        .withColumn("position", F.col("position").cast("bigint"))
-        .drop("body", "envelope")
-    )
-
-
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Read all bronze files under ``root``; a root that ends in ``.parquet`` is a table of files.
 
-    Filters on ``endpoint_name`` and ``dt`` skip whole folders.
+    Files that a filter on ``endpoint_name`` or ``dt`` rules out are never opened.
     """
     if root.rstrip("/").endswith(".parquet"):
         return spread_files(spark.read.schema(SCHEMAS["bronze_files"]).parquet(root))
-    endpoints = files.list_names(spark, root)
-    contents = [
-        _as_bronze(spark.read.load(f"{root}/{name}", **_JSON_FILES), name) for name in endpoints
-    ]
-    return reduce(DataFrame.unionByName, contents, _empty_files(spark, root, endpoints))
+    folders = _day_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], SCHEMAS["bronze_files"])
+    contents = _as_bronze(spark.read.load(root, **_JSON_FILES))
+    return contents.unionByName(_empty_files(spark, root, folders))
 
 
 def read_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +53,27 @@ def read_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, table_path(data_dir, "bronze_files"))
 
 
+def read_bronze_over(earlier: DataFrame, root: str) -> DataFrame:
+    """Add the folder ``root`` to ``earlier`` files, replacing those that have the same key.
+
+    A key names its day, so only the days that both have are compared.
+    """
+    spark, day = earlier.sparkSession, F.col("dt").cast("string")
+    later = read_bronze(spark, root)
+    earlier_days = {value for (value,) in earlier.select(day).distinct().collect()}
+    in_both = day.isin(sorted(earlier_days & {value for _, value in _day_folders(spark, root)}))
+    not_replaced = earlier.where(in_both).join(later.where(in_both), "object_key", "left_anti")
+    return later.unionByName(earlier.where(~in_both)).unionByName(not_replaced)
+
+
+def stream_bronze(
+    spark: SparkSession, root: str, endpoint_name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow one endpoint's folder of JSON files as a stream."""
+    options = _JSON_FILES | file_stream_options(files_per_batch)
+    return _as_bronze(spark.readStream.load(f"{root}/{endpoint_name}", **options))
+
+
 def spread_files(scan: DataFrame) -> DataFrame:
     """Deal the files of a scan out to all cores if it would leave half of them idle.
 
@@ -105,40 +85,40 @@ def spread_files(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, "object_key") if is_narrow else scan
 
 
-def stream_bronze(
-    spark: SparkSession, root: str, endpoint_name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow one endpoint's folder of JSON files as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    new_files = spark.readStream.load(f"{root}/{endpoint_name}", **_JSON_FILES, **limit)
-    return _as_bronze(new_files, endpoint_name)
-
-
-def _as_bronze(json_files: DataFrame, endpoint_name: str) -> DataFrame:
-    file_name = F.substring_index("path", "/", -1)
-    modified_at = from_epoch_micros(F.unix_micros("modificationTime"))
-    return json_files.select(
-        object_key(F.lit(endpoint_name), F.col("dt"), file_name).alias("object_key"),
-        F.lit(endpoint_name).alias("endpoint_name"),
-        "dt",
-        modified_at.alias("landed_at"),
+def _as_bronze(json_files: DataFrame) -> DataFrame:
+    """Take a file's place from its metadata, on which Spark evaluates filters before it reads."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    endpoint_name, day_folder, file_name = (
+        F.split_part(path, F.lit("/"), F.lit(step)) for step in (-3, -2, -1)
+    )
+    day = F.substring_index(day_folder, "dt=", -1).try_cast("date")
+    return json_files.where(day.isNotNull()).select(
+        object_key(endpoint_name, day, file_name).alias("object_key"),
+        endpoint_name.alias("endpoint_name"),
+        day.alias("dt"),
+        from_epoch_micros(F.unix_micros("modificationTime")).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def _empty_files(spark: SparkSession, root: str, endpoints: list[str]) -> DataFrame:
-    """Find files of zero bytes, which Spark's readers skip. Tasks list one day folder each."""
-    root_uri = files.task_uri(spark, root)
-    days = [
+def _day_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """List the endpoint and day of each folder of files."""
+    return [
         (endpoint, folder.removeprefix("dt="))
-        for endpoint in endpoints
+        for endpoint in files.list_names(spark, root)
         for folder in files.list_names(spark, f"{root}/{endpoint}")
+        if folder.startswith("dt=")
     ]
 
+
+def _empty_files(spark: SparkSession, root: str, folders: list[tuple[str, str]]) -> DataFrame:
+    """Find files of zero bytes, which Spark's readers skip. The tasks share out the folders."""
+    root_uri = files.task_uri(spark, root)
+
     def list_empty(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
         for batch in batches:
-            for endpoint, day in (days[index] for index in batch["id"]):
+            for endpoint, day in (folders[index] for index in batch["id"]):
                 folder = pyarrow.fs.FileSelector(f"{base}/{endpoint}/dt={day}")
                 found = [
                     (endpoint, day, info.base_name, info.mtime.replace(tzinfo=None))
@@ -150,7 +130,7 @@ def _empty_files(spark: SparkSession, root: str, endpoints: list[str]) -> DataFr
 
     schema = "endpoint_name string, dt string, name string, landed_at timestamp_ntz"
     return (
-        spark.range(len(days))
+        spark.range(len(folders))
         .mapInPandas(list_empty, schema)
         .select(
             object_key(F.col("endpoint_name"), F.col("dt"), F.col("name")).alias("object_key"),

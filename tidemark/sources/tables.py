@@ -98,11 +98,19 @@ def stream_tables(
     spark: SparkSession, data_dir: str, *names: str, files_per_batch: int | None = None
 ) -> list[DataFrame]:
     """Follow input tables as streams, taking at most ``files_per_batch`` new files at a time."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A file stream refuses the path of a single file, but accepts a glob that matches it.
     return [
         spark.readStream.schema(SCHEMAS[name])
-        .options(**options)
+        .options(**file_stream_options(files_per_batch))
         .parquet(table_path(data_dir, "{" + name + "}"))
         for name in names
     ]
+
+
+def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Return the options of a file stream that takes every new file.
+
+    By default, Spark would pass over a file whose time is a week behind the newest it has seen.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **limit}

@@ -19,7 +19,7 @@ LANDED_FETCHES = Table("landed_fetches", _BY_DAY_OF_RUN)
 def landing_job(
     responses: DataFrame, runs: DataFrame, endpoints: DataFrame, bronze_root: str
 ) -> StreamJob:
-    """Write each fetch to bronze as soon as all its pages are in, and list it in ``LANDED_FETCHES``.
+    """Write each fetch to bronze once all its pages are in, and list it in ``LANDED_FETCHES``.
 
     The calls of a landed fetch are let go, unless an earlier attempt at one of its pages is still
     outstanding. In the rare case that this turns out to have been answered as well, it takes
@@ -41,7 +41,7 @@ def landing_job(
         fetches = materialize(walk_fetches(touched, pages))
         landed = unwritten = fetches.where("landed")
         if landed_before is not None:
-            # With more calls known, a walk either ends elsewhere or takes fewer calls if it changed.
+            # A walk that new calls have changed either ends elsewhere or takes fewer calls.
             unwritten = landed.join(landed_before, [*FETCH, "last_page", "calls"], "left_anti")
         still_open = fetches.where("NOT (landed AND is_final)").select(*FETCH, "started_at")
         keys = fetches.select(*FETCH)
@@ -58,4 +58,5 @@ def landing_job(
 def read_landed(store: TableStore) -> DataFrame:
     """List the landed fetches with their pages, records and key, and when the last page came."""
     pages = F.col("last_page").cast("bigint").alias("pages")
-    return store.read(LANDED_FETCHES).select(*FETCH, pages, "row_count", "object_key", "completed_at")
+    landed = store.read(LANDED_FETCHES)
+    return landed.select(*FETCH, pages, "row_count", "object_key", "completed_at")
