@@ -1,5 +1,7 @@
 """The jobs from end to end, as a scheduler starts them."""
 
+import shlex
+
 import pytest
 
 from tests.support import rows
@@ -38,7 +40,7 @@ def data_dir(tmp_path):
 def command(spark, data_dir, tmp_path):
     """Run a command line in which DATA and LAKE stand for folders, and return its exit code."""
     return lambda line: cli.main(
-        [word.replace("DATA", data_dir).replace("LAKE", str(tmp_path)) for word in line.split()]
+        shlex.split(line.replace("DATA", data_dir).replace("LAKE", str(tmp_path)))
     )
 
 
@@ -65,7 +67,10 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, command, tmp_pat
     assert command("alerts --gold LAKE/gold --output LAKE/outbox --dereg-within 1") == 0
     assert command("dashboard --gold LAKE/gold --output LAKE/pages --today 2026-03-02") == 0
     assert command("forecast --gold LAKE/gold --output LAKE/model") == 0
+    statement = "SELECT sum(net_flow_tao) AS net FROM subnet_latest"
+    assert command(f"sql '{statement}' --gold LAKE/gold --output LAKE/answer") == 0
 
+    assert spark.read.parquet(f"{tmp_path}/answer").first().net == 3.0
     assert TableStore(spark, f"{tmp_path}/pages").read(KPIS).first().absorbing == 1
     assert_same_rows(TableStore(spark, f"{tmp_path}/outbox").read(ALERTS).select("netuid"), [(2,)])
     assert TableStore(spark, f"{tmp_path}/model").read(FORECASTS).count() == 2

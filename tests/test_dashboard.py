@@ -21,7 +21,7 @@ def test_a_new_export_replaces_all_pages(spark, tmp_path):
 
     header, series = read_subnet_page(spark, output_root, 2)
     assert header.first().as_of_date == day(3)
-    assert [(row.position, row.alpha_price_tao) for row in series.collect()] == [(1, 0.0), (2, 3.0)]
+    assert [row.alpha_price_tao for row in series.collect()] == [0.0, 3.0]
     assert all(part.isEmpty() for part in read_subnet_page(spark, output_root, 1))
 
 

@@ -18,7 +18,7 @@ from tidemark.plans.daily.run import run_day
 from tidemark.plans.dashboard.export import export_dashboard
 from tidemark.plans.forecasts.scoring import score_latest
 from tidemark.plans.gold.backfill import rebuild_range
-from tidemark.plans.gold.build import DAILY, build_gold, failed_tests
+from tidemark.plans.gold.build import DAILY, build_gold, create_gold_views, failed_tests
 from tidemark.plans.gold.incremental import SUBNET_DAYS, merge_bronze, start_gold
 from tidemark.plans.ingest.sweep import CADENCES, run_sweep
 from tidemark.session import build_session
@@ -93,6 +93,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     catalog.named_queries()[args.name](spark, args.data).write.parquet(args.output)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL over the views subnet_daily and subnet_latest, and write to a new Parquet folder."""
+    create_gold_views(TableStore(spark, args.gold))
+    spark.sql(args.statement).write.parquet(args.output)
+
+
 def obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of a store that recent versions no longer use."""
     for folder in TableStore(spark, args.store).obsolete_folders(args.keep):
@@ -103,6 +109,7 @@ _DATE = {"type": dt.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD
 _OPTIONS = {
     "job": {"choices": catalog.STREAM_JOBS},
     "name": {"choices": catalog.named_queries(), "metavar": "NAME", "help": "%(choices)s"},
+    "statement": {},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--bronze": {"required": True, "help": "folder of JSON files, or a Parquet table of them"},
     "--gold": {"required": True, "help": "folder of the gold tables"},
@@ -138,6 +145,7 @@ _COMMANDS = {
     day: ("--data", "--output", *_METRICS, *_THRESHOLDS),
     stream: ("job", "--data", "--output", "--every"),
     query: ("name", "--data", "--output"),
+    sql: ("statement", "--gold", "--output"),
     obsolete: ("--store", "--keep"),
 }
 

@@ -37,7 +37,7 @@ def export_dashboard(
             MOVERS: datasets.flow_anomalies(latest),
             EMISSION_TREND: datasets.emission_trend(daily, latest, today),
             PAGE_HEADERS: latest,
-            PAGE_HISTORIES: datasets.chart_history(daily),
+            PAGE_HISTORIES: daily,
         }
     )
     export.publish(MANIFEST, _manifest(export), gold_version=gold.version, today=today.isoformat())

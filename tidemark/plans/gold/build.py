@@ -146,3 +146,9 @@ def daily_with_ranks(gold: TableStore) -> DataFrame:
         is_latest.alias("is_latest"),
         *[F.when(is_latest, F.col(name)).alias(name) for name in ranks],
     )
+
+
+def create_gold_views(gold: TableStore) -> None:
+    """Offer one version of gold to SQL as the views ``subnet_daily`` and ``subnet_latest``."""
+    for table in (DAILY, LATEST):
+        gold.read(table).createOrReplaceTempView(f"subnet_{table.name}")

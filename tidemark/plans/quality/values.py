@@ -69,7 +69,7 @@ def key_conflicts(pools: DataFrame, flows: DataFrame, attributes: DataFrame) ->
     )
     # Copies agree, so each record is counted under exactly one value.
     return (
-        records.join(repeated, key, "left_semi")
+        materialize(records.join(repeated, key, "left_semi"))
         .groupBy(*key, "value")
         .agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
         .groupBy(*key)
@@ -96,9 +96,9 @@ def wrongly_scaled_amounts(pools: DataFrame) -> DataFrame:
     ]
     widest_spans = pools.groupBy("netuid").agg(F.least(*spans).alias("span"))
     suspects = materialize(widest_spans.where(F.col("span") <= WRONG_UNIT_RATIO))
-    snapshots = pools.join(suspects, "netuid", "left_semi").select(*record, *AMOUNT_COLUMNS)
+    snapshots = pools.select(*record, *AMOUNT_COLUMNS).distinct()
     amounts = (
-        materialize(snapshots.distinct())
+        materialize(snapshots.join(suspects, "netuid", "left_semi"))
         .unpivot(record, list(AMOUNT_COLUMNS), "column_name", "value")
         .where(value > 0)
     )

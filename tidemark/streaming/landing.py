@@ -11,44 +11,46 @@ from tidemark.sources.store import Table, TableStore
 from tidemark.streaming.job import StreamJob
 
 _BY_DAY_OF_RUN = {"day": "cast(started_at AS date)"}
+_IS_SETTLED = "landed AND is_fully_logged"
 
+FETCHES = Table("fetches", _BY_DAY_OF_RUN)
 HELD_CALLS = Table("held_calls", _BY_DAY_OF_RUN)
-LANDED_FETCHES = Table("landed_fetches", _BY_DAY_OF_RUN)
 
 
 def landing_job(
     responses: DataFrame, runs: DataFrame, endpoints: DataFrame, bronze_root: str
 ) -> StreamJob:
-    """Write each fetch to bronze once all its pages are in, and list it in ``LANDED_FETCHES``.
+    """Write each fetch to bronze once all its pages are in, and keep its state in ``FETCHES``.
 
     The calls of a landed fetch are let go, unless an earlier attempt at one of its pages is still
     outstanding. In the rare case that this turns out to have been answered as well, it takes
-    precedence: the envelope is written anew, or leaves the list if the fetch is now incomplete.
+    precedence: the envelope is written anew, or counts as not landed if it is now incomplete.
     """
     targets = select_targets(runs, endpoints)
+    # A walk that new calls have changed either ends elsewhere or takes fewer calls.
+    walk = F.concat_ws("/", "last_page", "calls")
+    landed, written_walk = F.col("landed"), F.col("written_walk")
 
-    def apply(store: TableStore, arrived: DataFrame) -> None:
-        touched = targets.join(arrived.select(*FETCH).distinct(), FETCH)
-        calls, days, landed_before = arrived, None, None
-        if LANDED_FETCHES in store:
-            days = LANDED_FETCHES.partitions_of(touched)
-            landed_before = store.read(LANDED_FETCHES, days)
-            touched = materialize(touched.join(landed_before.where("is_final"), FETCH, "left_anti"))
-            held = store.read(HELD_CALLS, days).select(*arrived.columns)
-            calls = materialize(arrived.union(held).join(touched, FETCH, "left_semi"))
+    def apply(store: TableStore, calls: DataFrame) -> None:
+        touched, days = targets.join(calls.select(*FETCH).distinct(), FETCH), None
+        if FETCHES in store:
+            days = FETCHES.partitions_of(touched)
+            touched = materialize(_unsettled(touched, store.read(FETCHES, days)))
+            held = store.read(HELD_CALLS, days).select(*calls.columns)
+            calls = materialize(calls.union(held).join(touched, FETCH, "left_semi"))
+        else:
+            touched = touched.withColumn("written_walk", F.lit(None).cast("string"))
 
         pages = materialize(page_outcomes(calls))
         fetches = materialize(walk_fetches(touched, pages))
-        landed = unwritten = fetches.where("landed")
-        if landed_before is not None:
-            # A walk that new calls have changed either ends elsewhere or takes fewer calls.
-            unwritten = landed.join(landed_before, [*FETCH, "last_page", "calls"], "left_anti")
-        still_open = fetches.where("NOT (landed AND is_final)").select(*FETCH, "started_at")
+        due = landed_payloads(fetches.where(landed & ~walk.eqNullSafe(written_walk)), pages, calls)
+        states = fetches.withColumn("written_walk", F.when(landed, walk).otherwise(written_walk))
+        still_open = fetches.where(~F.expr(_IS_SETTLED)).select(*FETCH, "started_at")
         keys = fetches.select(*FETCH)
         run_together(
             store.spark,
-            lambda: land(landed_payloads(unwritten, pages, calls), bronze_root, replace=True),
-            lambda: store.replace_keys(LANDED_FETCHES, landed, keys, days),
+            lambda: land(due, bronze_root, replaces=written_walk.isNotNull()),
+            lambda: store.replace_keys(FETCHES, states, keys, days),
             lambda: store.replace_keys(HELD_CALLS, calls.join(still_open, FETCH), keys, days),
         )
 
@@ -58,5 +60,11 @@ def landing_job(
 def read_landed(store: TableStore) -> DataFrame:
     """List the landed fetches with their pages, records and key, and when the last page came."""
     pages = F.col("last_page").cast("bigint").alias("pages")
-    landed = store.read(LANDED_FETCHES)
+    landed = store.read(FETCHES).where("landed")
     return landed.select(*FETCH, pages, "row_count", "object_key", "completed_at")
+
+
+def _unsettled(targets: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep the targets that may still change, each with the walk that its file holds, if any."""
+    states = known.select(*FETCH, "written_walk", F.expr(_IS_SETTLED).alias("is_settled"))
+    return targets.join(states, FETCH, "left").where("is_settled IS NOT TRUE").drop("is_settled")
