@@ -16,6 +16,8 @@ from tidemark.sources.store import TableStore
 from tidemark.sources.tables import CALL_LOG_TABLES, read_tables
 from tidemark.streaming.flows import FLOW_TOTALS
 
+BACKFILL = "backfill --data DATA --gold LAKE/gold --first 2026-03-01 --last 2026-03-02"
+
 
 @pytest.fixture
 def data_dir(tmp_path):
@@ -79,8 +81,8 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, command, tmp_pat
 def test_gold_is_maintained_from_the_command_line(spark, command, tmp_path, capsys):
     command("sweep --data DATA --bronze LAKE/bronze")
     assert command("merge --data DATA --bronze LAKE/bronze --gold LAKE/gold") == 0
-    dates = "--first 2026-03-01 --last 2026-03-01"
-    assert command(f"backfill --data DATA --gold LAKE/gold {dates}") == 0
+    with pytest.raises(ValueError, match="undo a backfill"):
+        command(BACKFILL)
     assert command("obsolete --store LAKE/gold --keep 1") == 0
 
     gold = TableStore(spark, f"{tmp_path}/gold")
@@ -91,6 +93,15 @@ def test_gold_is_maintained_from_the_command_line(spark, command, tmp_path, caps
     assert not any(path.startswith(obsolete) for path in gold.paths(DAILY) + gold.paths(LATEST))
 
 
+def test_loaded_gold_is_backfilled_but_not_merged_into(spark, command, tmp_path):
+    assert command("load --data DATA --gold LAKE/gold") == 0
+    rows.deliver(tmp_path / "data", "pool_snapshots", [rows.pool(3, rows.at(0), 4.0)])
+    assert command(BACKFILL) == 0
+    assert TableStore(spark, f"{tmp_path}/gold").read(LATEST).first().alpha_price_tao == 4.0
+    with pytest.raises(ValueError, match="not started for merges"):
+        command("merge --data DATA --bronze LAKE/bronze --gold LAKE/gold")
+
+
 def test_queries_and_streams_run_by_name(spark, command, tmp_path):
     assert command("query flow_daily_totals --data DATA --output LAKE/result") == 0
     assert command("stream flow_totals --data DATA --output LAKE/live") == 0

@@ -57,6 +57,22 @@ def test_upsert_rewrites_only_the_weeks_it_touches(spark, tmp_path):
     assert untouched == {f"week={day(0)}", "week=none"}
 
 
+def test_the_newest_version_is_found(spark, tmp_path):
+    for expected in range(19):
+        store = TableStore(spark, str(tmp_path))
+        assert store.version == expected
+        store.commit()
+
+
+def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    store, added = TableStore(spark, str(tmp_path)), [(day(d), d) for d in (7, 0, 1, 2, 3)]
+    for row in added:
+        store.append(WEEKLY, amounts(spark, row))
+    assert_same_rows(store.read(WEEKLY), added)
+    assert len(store.paths(WEEKLY)) == 3
+
+
 def test_reading_an_unpublished_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, str(tmp_path)).read(PLAIN)

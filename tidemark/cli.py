@@ -18,8 +18,14 @@ from tidemark.plans.daily.run import run_day
 from tidemark.plans.dashboard.export import export_dashboard
 from tidemark.plans.forecasts.scoring import score_latest
 from tidemark.plans.gold.backfill import rebuild_range
-from tidemark.plans.gold.build import DAILY, build_gold, create_gold_views, failed_tests
-from tidemark.plans.gold.incremental import SUBNET_DAYS, merge_bronze, start_gold
+from tidemark.plans.gold.build import (
+    DAILY,
+    build_gold,
+    create_gold_views,
+    failed_tests,
+    publish_gold,
+)
+from tidemark.plans.gold.incremental import merge_bronze, start_gold
 from tidemark.plans.ingest.sweep import CADENCES, run_sweep
 from tidemark.session import build_session
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
@@ -40,16 +46,24 @@ def build(spark: SparkSession, args: Namespace) -> bool:
     return bool(failed_tests(gold))
 
 
-def merge(spark: SparkSession, args: Namespace) -> None:
+def load(spark: SparkSession, args: Namespace) -> bool:
+    """Build and test gold from the stored history instead of bronze."""
+    gold = publish_gold(read_history(spark, args.data), args.gold, _metrics(args))
+    return bool(failed_tests(gold))
+
+
+def merge(spark: SparkSession, args: Namespace) -> bool:
     """Merge new bronze files into gold, which starts from the stored history the first time."""
-    if SUBNET_DAYS not in TableStore(spark, args.gold):
+    if not TableStore(spark, args.gold).version:
         start_gold(read_history(spark, args.data), args.gold, _metrics(args))
-    merge_bronze(read_bronze(spark, args.bronze), args.gold)
+    return bool(failed_tests(merge_bronze(read_bronze(spark, args.bronze), args.gold)))
 
 
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a range of dates in the daily fact from the stored history."""
-    rebuild_range(read_history(spark, args.data), args.gold, args.first, args.last, _metrics(args))
+def backfill(spark: SparkSession, args: Namespace) -> bool:
+    """Rebuild a range of dates in gold that was loaded from the stored history."""
+    history = read_history(spark, args.data)
+    gold = rebuild_range(history, args.gold, args.first, args.last, _metrics(args))
+    return bool(failed_tests(gold))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -136,6 +150,7 @@ _THRESHOLDS = ("--flow-z", "--price-drop", "--dereg-within")
 _COMMANDS = {
     sweep: ("--data", "--bronze", "--cadence", "--only"),
     build: ("--bronze", "--gold", "--use-archive", *_METRICS),
+    load: ("--data", "--gold", *_METRICS),
     merge: ("--data", "--bronze", "--gold", *_METRICS),
     backfill: ("--data", "--gold", "--first", "--last", *_METRICS),
     compact: ("--bronze", "--archive", "--before"),

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import midnight
-from tidemark.plans.gold.build import DAILY, LATEST, refresh_latest
+from tidemark.plans.gold.build import DAILY, LATEST, commit_tested, refresh_latest
 from tidemark.plans.gold.fact import daily_fact, latest_fact, with_dereg_rank
+from tidemark.plans.gold.incremental import is_kept_by_merges
 from tidemark.plans.gold.rollups import PRICE, SUBNET_DAY, day_of
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.store import Table, TableStore, weeks_between
@@ -33,6 +34,10 @@ def rebuild_range(
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
+    gold = TableStore(history.pools.sparkSession, gold_root)
+    if is_kept_by_merges(gold):
+        raise ValueError("The next merge would undo a backfill; start this gold anew instead")
+
     end = midnight(F.date_add(F.lit(last), 1))
     until_end = replace(
         history,
@@ -40,14 +45,12 @@ def rebuild_range(
         flows=history.flows.where(F.col("flow_at") < end),
     )
     in_range = F.col("as_of_date").between(first, last)
-
-    gold = TableStore(history.pools.sparkSession, gold_root)
     weeks = weeks_between(gold.partitions(DAILY), first, last)
     other_dates = gold.read(DAILY, weeks).where(~in_range)
     gold.replace(DAILY, daily_fact(until_end, settings).where(in_range).union(other_dates), weeks)
     if LATEST in gold:
         refresh_latest(gold, gold.read(DAILY))
-    gold.commit()
+    commit_tested(gold)
     return gold
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
-from tidemark.plans.gold.build import DAILY, LATEST, UNREADABLE_FILES, refresh_latest
+from tidemark.plans.gold.build import DAILY, LATEST, UNREADABLE_FILES, commit_tested, refresh_latest
 from tidemark.plans.gold.fact import with_attributes, with_metrics
 from tidemark.plans.gold.rollups import ATTRIBUTE_COLUMNS, closed_days, combine_days, day_parts
 from tidemark.plans.staging.stage import STAGED_LOAD_ORDER, stage_once
@@ -48,10 +48,15 @@ def start_gold(
     )
     gold.replace(DAILY, _fact(gold.read(SUBNET_DAYS), gold.read(ATTRIBUTES), settings))
     refresh_latest(gold, gold.read(DAILY))
-    gold.commit(settings=asdict(settings))
+    commit_tested(gold, settings=asdict(settings))
     return gold
 
 
+def is_kept_by_merges(gold: TableStore) -> bool:
+    """Say whether gold was published by :func:`start_gold`."""
+    return SUBNET_DAYS in gold
+
+
 def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
     """Merge the files of ``bronze`` that were not merged before into gold from :func:`start_gold`.
 
@@ -59,6 +64,8 @@ def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
     weeks from the earliest change on are rewritten. Without new files, nothing is committed.
     """
     gold = TableStore(bronze.sparkSession, gold_root)
+    if not is_kept_by_merges(gold):
+        raise ValueError(f"The gold under {gold_root} was not started for merges")
     old_attributes = gold.read(ATTRIBUTES)
     with scratch_scope():
         files = _unmerged_files(bronze, gold)
@@ -75,7 +82,7 @@ def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
             lambda: gold.append(MERGED_FILES, files.select("object_key")),
         )
         _refresh_subnets(gold, _changed_subnets(parts, old_attributes, gold.read(ATTRIBUTES)))
-    gold.commit()
+    commit_tested(gold)
     return gold
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import from_epoch_micros
 from tidemark.sources import files
+from tidemark.sources.splits import bundle_small_files, spread_scan
 from tidemark.sources.tables import SCHEMAS, file_stream_options, table_path
 
 KEY_PREFIX = "bronze"
@@ -40,11 +41,11 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     Files that a filter on ``endpoint_name`` or ``dt`` rules out are never opened.
     """
     if root.rstrip("/").endswith(".parquet"):
-        return spread_files(spark.read.schema(SCHEMAS["bronze_files"]).parquet(root))
+        return spread_scan(spark.read.schema(SCHEMAS["bronze_files"]).parquet(root), "object_key")
     folders = _day_folders(spark, root)
     if not folders:
         return spark.createDataFrame([], SCHEMAS["bronze_files"])
-    contents = _as_bronze(spark.read.load(root, **_JSON_FILES))
+    contents = _as_bronze(bundle_small_files(spark.read.load(root, **_JSON_FILES)))
     return contents.unionByName(_empty_files(spark, root, folders))
 
 
@@ -74,17 +75,6 @@ def stream_bronze(
     return _as_bronze(spark.readStream.load(f"{root}/{endpoint_name}", **options))
 
 
-def spread_files(scan: DataFrame) -> DataFrame:
-    """Deal the files of a scan out to all cores if it would leave half of them idle.
-
-    JSON compresses so well that a single split can take long to parse. A large scan has enough
-    splits of its own, and is never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 2 * scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, "object_key") if is_narrow else scan
-
-
 def _as_bronze(json_files: DataFrame) -> DataFrame:
     """Take a file's place from its metadata, on which Spark evaluates filters before it reads."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -19,6 +19,12 @@ def task_uri(spark: SparkSession, path: str) -> str:
     return re.sub(r"^s3a:", "s3:", uri)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Say whether a file or folder exists."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List a folder's entries, without hidden ones; a missing folder has none."""
     file_system, hadoop_path = _open(spark, folder)

@@ -13,6 +13,8 @@ ever deleted. One job at a time may write to a store.
 import datetime as dt
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -29,6 +31,8 @@ from tidemark.sources.scratch import materialize
 
 Partition = tuple[str, ...]
 
+MAX_FOLDERS_PER_PARTITION = 32
+
 _NO_VALUE = "none"
 
 
@@ -99,10 +103,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = root
-        if version is None:
-            names = files.list_names(spark, f"{root}/versions")
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        self.version = version
+        self.version = version = self._newest_version() if version is None else version
         manifest = json.loads(files.read_text(spark, self._manifest(version))) if version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
@@ -174,8 +175,12 @@ class TableStore:
         self.replace(table, rows, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting any."""
+        """Add rows to a table. A partition is rewritten only when it has too many folders."""
         self.replace(table, rows, partitions=())
+        folders = Counter(map(tuple, self._folders(table).values()))
+        crowded = [each for each in folders if folders[each] > MAX_FOLDERS_PER_PARTITION]
+        if crowded:
+            self.replace(table, self.read(table, crowded), crowded)
 
     def upsert(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -232,6 +237,17 @@ class TableStore:
             if (name, write_id) not in in_use
         ]
 
+    def _newest_version(self) -> int:
+        """Search by doubling and halving, as a stream leaves too many manifests to list them."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest(version))
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
