@@ -14,7 +14,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def run_sql(sql: str, data_dir: Path | str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run DuckDB SQL over the tables in ``data_dir``; return its Spark column types and rows."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "3GB"}) as connection:
         for name in SCHEMAS:
             path = Path(table_path(str(data_dir), name))
             if path.exists():

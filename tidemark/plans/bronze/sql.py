@@ -29,21 +29,20 @@ WHERE endpoint_name IN ('pools', 'tao_flow', 'subnets') AND {integer_at("netuid"
 
 REPEATED_FILES = f"""
 WITH contents AS (
-    SELECT object_key, endpoint_name, landed_at, len(elements) AS records,
+    SELECT object_key, max(position) + 1 AS records,
         list_sort(list([
-            node.fullkey,
+            position || node.fullkey,
             {json_type_of("node.value")},
             CASE WHEN node.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN node.atom::DOUBLE::VARCHAR
                 ELSE node.atom::VARCHAR END
         ])) AS nodes
-    FROM ({ENVELOPES}), json_tree(json_extract(envelope, '$.data')) AS node
-    WHERE len(elements) > 0
-    GROUP BY ALL
+    FROM ({ELEMENTS}), json_tree(coalesce(record, 'null')) AS node
+    GROUP BY object_key
 )
 SELECT object_key, endpoint_name,
     first(object_key) OVER (same ORDER BY landed_at, object_key) AS original_key,
     records, count(*) OVER same AS copies
-FROM contents
+FROM contents JOIN bronze_files USING (object_key)
 WINDOW same AS (PARTITION BY endpoint_name, nodes)
 QUALIFY object_key <> original_key"""
 

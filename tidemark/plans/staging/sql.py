@@ -46,11 +46,13 @@ FROM (
 )"""
 
 ELEMENTS = f"""
-SELECT object_key, endpoint_name, dt,
-    {_time("json_extract_string(envelope, '$.fetched_at')")} AS fetched_at,
-    unnest(range(len(elements))) AS position,
-    unnest(elements) AS record
-FROM ({ENVELOPES})"""
+WITH files AS MATERIALIZED (
+    SELECT object_key, endpoint_name, dt, elements,
+        {_time("json_extract_string(envelope, '$.fetched_at')")} AS fetched_at
+    FROM ({ENVELOPES})
+)
+SELECT * EXCLUDE (elements), unnest(range(len(elements))) AS position, unnest(elements) AS record
+FROM files"""
 
 STAGED_POOLS = f"""
 SELECT object_key, position,
