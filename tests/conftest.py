@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never run long enough to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # This lets the many short streams share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,12 +1,14 @@
 """The models: accuracy on held-out dates, no look into the future, and exact scores."""
 
 import datetime as dt
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.rows import at, deliver, flow, pool
 from tidemark.plans.forecasts import backtests, behaviour, models, queries, scores, sql
 from tidemark.plans.forecasts.backtests import PREDICTIONS, SCORES
 from tidemark.plans.forecasts.features import FEATURES, lag_features
@@ -27,6 +29,25 @@ def features(daily):
     return materialize(lag_features(daily))
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """A made-up market in which a subnet's id fixes its kind, and flows give away its trend."""
+    random, pools, flows = Random(6), [], []
+    for netuid in range(60):
+        trend, noise = [(-0.04, 0.005), (-0.01, 0.03), (0.01, 0.005), (0.04, 0.03)][netuid % 4]
+        price = 1.0
+        for day in range(-40, 60):
+            price *= 1 + random.gauss(trend, noise)
+            shown = random.choices([price, None, 0.0, -1.0], [60, 1, 1, 1])[0]
+            net = random.choices([random.gauss(trend, 0.01) * price * 3e5, None], [9, 1])[0]
+            pools += [pool(netuid, at(day), shown)] * random.choices([1, 0, 2], [40, 1, 1])[0]
+            flows.append(flow(netuid, at(day), net))
+    folder = tmp_path_factory.mktemp("planted")
+    deliver(folder, "pool_snapshots", pools)
+    deliver(folder, "flow_records", flows)
+    return str(folder)
+
+
 def assert_useful(forecasts, reported):
     """Check forecasts of returns against the bar, and the scores reported for them."""
     assert np.isfinite(forecasts.predicted_return).all()
@@ -97,6 +118,26 @@ def test_a_forecast_is_the_same_without_the_days_after_it(daily, features, tmp_p
     assert_same_rows(without_future, with_future.where(first_day))
 
 
+@pytest.mark.parametrize(
+    "query", [queries.ml_return_forecast, queries.ml_walk_forward, queries.ml_daily_scoring]
+)
+def test_planted_trends_are_forecast(spark, planted_dir, query):
+    forecasts = query(spark, planted_dir).toPandas()
+    by_kind = forecasts.groupby(forecasts.netuid % 4).predicted_return.mean()
+    weekly = [(1 + trend) ** 7 - 1 for trend in (-0.04, -0.01, 0.01, 0.04)]
+    assert list(by_kind) == pytest.approx(weekly, abs=0.06)
+
+
+def test_planted_drops_are_foreseen(spark, planted_dir):
+    forecasts = queries.ml_price_drop_classifier(spark, planted_dir).toPandas().dropna()
+    assert ((forecasts.drop_probability > 0.5) == forecasts.dropped).mean() > 0.9
+
+
+def test_planted_kinds_become_the_segments(spark, planted_dir):
+    segments = queries.subnet_segments(spark, planted_dir).select("netuid", "segment")
+    assert_same_rows(segments, [(netuid, netuid % 4) for netuid in range(60)])
+
+
 def test_importance_finds_the_one_feature_that_matters(features):
     planted = features.withColumn("target_return", F.tanh("absorption_lag7") / 10)
     report = backtests.feature_importance(planted, HOLDOUT_FROM).orderBy("position").collect()

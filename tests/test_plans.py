@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans.dashboard import queries as dashboard
 from tidemark.plans.gold.fact import daily_fact
 from tidemark.plans.staging import queries as staging
+from tidemark.sources.scratch import materialize
+from tidemark.sources.splits import spread_scan
 from tidemark.sources.tables import read_history
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -55,3 +58,13 @@ def test_the_largest_anomalies_need_no_full_sort(spark, sample_dir, plan_of):
     plan = plan_of(dashboard.dashboard_flow_anomalies(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    ("rows", "files_per_core", "is_spread"), [(10, 0, False), (40_000, 0, True), (40_000, 1, False)]
+)
+def test_only_a_sizeable_scan_with_few_splits_is_spread(spark, rows, files_per_core, is_spread):
+    cores = spark.sparkContext.defaultParallelism
+    ids = spark.range(rows, numPartitions=files_per_core * cores or 1)
+    scan = materialize(ids.withColumn("text", F.sha2(F.col("id").cast("string"), 256)))
+    assert (spread_scan(scan, "id") is not scan) == (is_spread and cores > 1)

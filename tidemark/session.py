@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One build or micro-batch generates more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -22,6 +22,8 @@ def landing_job(
 ) -> StreamJob:
     """Write each fetch to bronze once all its pages are in, and keep its state in ``FETCHES``.
 
+    ``runs`` and ``endpoints`` are fixed while the job runs, and calls of other runs are ignored.
+
     The calls of a landed fetch are let go, unless an earlier attempt at one of its pages is still
     outstanding. In the rare case that this turns out to have been answered as well, it takes
     precedence: the envelope is written anew, or counts as not landed if it is now incomplete.
