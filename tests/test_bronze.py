@@ -100,4 +100,4 @@ def test_staging_skips_archived_files_but_not_a_month_with_late_ones(spark, tmp_
     staged = stage_with_archive(read_bronze(spark, root), archive_root)
     from_json = stage(table(spark, "bronze_files", [*FILES, late]), POOLS)
     assert_same_rows(staged.records(POOLS), from_json)
-    assert staged.unreadable_count == 2
+    assert staged.unreadable_files().count() == 2

@@ -18,6 +18,7 @@ from tests.support.rows import (
 from tidemark.plans.gold import backfill, build, incremental, sql
 from tidemark.plans.gold.build import DAILY, LATEST
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
+from tidemark.plans.staging.stage import UNREADABLE_FILES
 from tidemark.settings import MetricSettings
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_history
@@ -80,7 +81,7 @@ def test_a_build_reports_bad_input_and_a_stopped_one_changes_nothing(spark, tmp_
     assert_same_rows(gold.read(DAILY).select("netuid", "as_of_date"), [(1, None)])
     assert build.failed_tests(gold) == ["daily.date_not_null"]
     assert gold.read(build.FAILING_ROWS).count() == 1
-    assert_same_rows(gold.read(build.UNREADABLE_FILES).select("body"), [(files[1]["body"],)])
+    assert_same_rows(gold.read(UNREADABLE_FILES).select("body"), [(files[1]["body"],)])
 
 
 def test_merging_in_overlapping_batches_with_a_stop_equals_a_full_build(

@@ -10,7 +10,7 @@ from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import at, deliver, flow, page_text, response
 from tidemark.catalog import STREAM_JOBS, stream_job
-from tidemark.plans.gold.build import UNREADABLE_FILES
+from tidemark.plans.staging.stage import UNREADABLE_FILES
 from tidemark.sources.bronze import stream_bronze
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import stream_tables

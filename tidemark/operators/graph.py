@@ -4,11 +4,15 @@ Both run until nothing changes, with no limit on path length. Each step is writt
 storage, so plans don't grow and a lost executor costs at most one step.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_summary
-from tidemark.sources.scratch import materialize, materialize_and_count
+from tidemark.sources.scratch import materialize
+
+HOPS_PER_STEP = 3
 
 
 def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -16,24 +20,21 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
 
     Returns ``node``, ``hops`` and ``goal``, the least of the goals at that distance, for each node
     that has a path. One search runs backwards from all goals at once, so its state is one row per
-    node reached, however many goals and paths there are.
+    node reached, however many goals and paths there are. A step takes several hops, which share one
+    shuffle of the links.
     """
-    links = materialize(links.where(F.col("source") != F.col("target")).distinct())
-    reached = goals.select("node", F.lit(0).cast("bigint").alias("hops"), goals.node.alias("goal"))
-    distance = 0
-    while True:
-        frontier = reached.where(F.col("hops") == distance)
-        offers = links.join(frontier, F.col("target") == F.col("node")).select(
-            F.col("source").alias("node"), (F.col("hops") + 1).alias("hops"), "goal"
-        )
-        best = F.min(F.struct("hops", "goal")).alias("best")
-        distance += 1
-        reached, newly_reached = materialize_and_count(
-            reached.unionByName(offers).groupBy("node").agg(best).select("node", "best.*"),
-            F.col("hops") == distance,
-        )
-        if not newly_reached:
-            return reached
+    links = links.where(F.col("source") != F.col("target")).distinct()
+    links = materialize(links.withColumnRenamed("target", "node"))
+    start = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("goal"))
+    reached = frontier = goals.select("node", start.alias("path"))
+    for distance in count(HOPS_PER_STEP, HOPS_PER_STEP):
+        for _ in range(HOPS_PER_STEP):
+            frontier = _one_hop_back(links, frontier)
+            reached = reached.union(frontier)
+        reached = materialize(reached.groupBy("node").agg(F.min("path").alias("path")))
+        frontier = reached.where(F.col("path.hops") == distance)
+        if frontier.isEmpty():
+            return reached.select("node", "path.*")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -51,11 +52,18 @@ def component_roots(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        edges, moved = materialize_and_count(_small_star(_large_star(edges)), F.col("moved"))
-        if not moved:
+        edges = materialize(_small_star(_large_star(edges)))
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _one_hop_back(links: DataFrame, paths: DataFrame) -> DataFrame:
+    """Give each node that links to one of ``paths`` the best of these, made one hop longer."""
+    longer = F.col("path").withField("hops", F.col("path.hops") + 1)
+    offers = join_summary(links, paths, ["node"])
+    return offers.groupBy(F.col("source").alias("node")).agg(F.min(longer).alias("path"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's own least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))

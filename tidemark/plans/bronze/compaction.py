@@ -81,9 +81,8 @@ def stage_with_archive(
         "fetched_at": read_time(F.col("fetched_at")),
         "unreadable_body": F.lit(None).cast("string"),
     }
-    return StagedBronze.of(
-        typed_files(files, models).unionByName(typed_records(records.withColumns(parsed), models))
-    )
+    from_archive = typed_records(records.withColumns(parsed), models)
+    return StagedBronze(materialize(typed_files(files, models).unionByName(from_archive)))
 
 
 def _lies_in(partitions: Collection[Partition]) -> Column:

@@ -10,7 +10,7 @@ from tidemark.functions.metrics import price_return
 from tidemark.plans.forecasts.features import daily_return
 from tidemark.plans.gold.fact import subnet_timeline
 from tidemark.plans.gold.rollups import PRICE
-from tidemark.sources.scratch import materialize_and_count
+from tidemark.sources.scratch import materialize
 
 MIN_PAIRS = 10
 MIN_RETURNS = 30
@@ -63,13 +63,13 @@ def segments(daily: DataFrame, count: int = SEGMENTS) -> DataFrame:
     Segments are numbered from the worst mean return to the best, so that a number keeps its rough
     meaning from one run to the next.
     """
-    subnets, subnet_count = materialize_and_count(traits(daily), F.lit(True))
-    if not subnet_count:
+    subnets = materialize(traits(daily))
+    if subnets.isEmpty():
         return subnets.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=count, seed=1, maxIter=100, tol=0.01),
+        KMeans(k=count, seed=1, maxIter=100, tol=1e-3),
     ]
     pipeline = Pipeline(stages=stages).fit(subnets)
     centres = pipeline.stages[-1].clusterCenters()

@@ -11,6 +11,7 @@ from tidemark.operators.key_tests import KeyTests
 from tidemark.plans.bronze.compaction import stage_with_archive
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
 from tidemark.plans.staging.stage import StagedBronze, stage_once
+from tidemark.session import run_together
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.bronze import read_bronze
 from tidemark.sources.scratch import scratch_scope
@@ -21,7 +22,6 @@ log = logging.getLogger(__name__)
 
 DAILY = weekly_table("daily", "as_of_date", "netuid")
 LATEST = Table("latest")
-UNREADABLE_FILES = Table("unreadable_files")
 TEST_RESULTS = Table("test_results")
 FAILING_ROWS = Table("failing_rows")
 
@@ -56,14 +56,14 @@ def publish_staged(
     build: ask :func:`failed_tests` whether to trust it.
     """
     gold = TableStore.blank(staged.rows.sparkSession, gold_root)
-    if staged.unreadable_count:
-        log.warning("%d unreadable bronze files were set aside", staged.unreadable_count)
     history = staged.history()
-    gold.replace_all(
-        {DAILY: daily_fact(history, settings), UNREADABLE_FILES: staged.unreadable_files()}
+    run_together(
+        gold.spark,
+        lambda: gold.replace(DAILY, daily_fact(history, settings)),
+        lambda: staged.set_unreadable_aside(gold),
     )
     refresh_latest(gold, gold.read(DAILY))
-    commit_tested(gold, {POOL_TESTS: history.pools}, unreadable_files=staged.unreadable_count)
+    commit_tested(gold, {POOL_TESTS: history.pools})
     return gold
 
 

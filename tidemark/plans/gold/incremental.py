@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
-from tidemark.plans.gold.build import DAILY, LATEST, UNREADABLE_FILES, commit_tested, refresh_latest
+from tidemark.plans.gold.build import DAILY, LATEST, commit_tested, refresh_latest
 from tidemark.plans.gold.fact import with_attributes, with_metrics
 from tidemark.plans.gold.rollups import ATTRIBUTE_COLUMNS, closed_days, combine_days, day_parts
 from tidemark.plans.staging.stage import STAGED_LOAD_ORDER, stage_once
@@ -78,7 +78,7 @@ def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
             gold.spark,
             lambda: gold.upsert(SUBNET_DAYS, parts, combine_days),
             lambda: gold.upsert(ATTRIBUTES, history.attributes, _newest_attributes),
-            lambda: gold.append(UNREADABLE_FILES, staged.unreadable_files()),
+            lambda: staged.set_unreadable_aside(gold),
             lambda: gold.append(MERGED_FILES, files.select("object_key")),
         )
         _refresh_subnets(gold, _changed_subnets(parts, old_attributes, gold.read(ATTRIBUTES)))

@@ -1,5 +1,6 @@
 """Applying the staging models to bronze files."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.staging.models import GOLD_MODELS, StagingModel
 from tidemark.sources.envelopes import with_records
-from tidemark.sources.scratch import materialize_and_count
+from tidemark.sources.scratch import materialize
+from tidemark.sources.store import Table, TableStore
 from tidemark.sources.tables import History
 
+log = logging.getLogger(__name__)
+
 STAGED_LOAD_ORDER = ("object_key", "position")
 DRIFT_JUMP = 0.5
+UNREADABLE_FILES = Table("unreadable_files")
 
 
 @dataclass(frozen=True)
@@ -20,17 +25,10 @@ class StagedBronze:
     """The outcome of one pass over bronze.
 
     Attributes:
-        rows: the typed records of all models, and one row for each unreadable file.
-        unreadable_count: the number of files that are not one valid JSON object.
+        rows: a materialized result of :func:`typed_records`.
     """
 
     rows: DataFrame
-    unreadable_count: int
-
-    @classmethod
-    def of(cls, typed: DataFrame) -> "StagedBronze":
-        """Compute and keep a result of :func:`typed_records`."""
-        return cls(*materialize_and_count(typed, F.col("unreadable_body").isNotNull()))
 
     def records(self, model: StagingModel) -> DataFrame:
         """Return the staged records of one model."""
@@ -41,12 +39,19 @@ class StagedBronze:
         return History(*map(self.records, GOLD_MODELS), load_order=STAGED_LOAD_ORDER)
 
     def unreadable_files(self) -> DataFrame:
-        """Return the files that could not be read, with their bodies."""
+        """Return the files that are not one valid JSON object, with their bodies."""
         body = F.col("unreadable_body")
         return self.rows.where(body.isNotNull()).select(
             "object_key", "endpoint_name", "dt", body.alias("body")
         )
 
+    def set_unreadable_aside(self, store: TableStore) -> None:
+        """Add the unreadable files to the store's ``UNREADABLE_FILES``, and report their number."""
+        if count := self.unreadable_files().count():
+            log.warning("%d unreadable bronze files were set aside", count)
+        if count or UNREADABLE_FILES not in store:
+            store.append(UNREADABLE_FILES, self.unreadable_files())
+
 
 def stage(bronze: DataFrame, model: StagingModel) -> DataFrame:
     """Return one typed row per record with a readable ``netuid``. Repeats stay."""
@@ -62,7 +67,7 @@ def stage_as_view(bronze: DataFrame, model: StagingModel) -> DataFrame:
 
 def stage_once(bronze: DataFrame, models: Sequence[StagingModel] = GOLD_MODELS) -> StagedBronze:
     """Parse each file once, for jobs that use the records several times or need the bad files."""
-    return StagedBronze.of(typed_files(bronze, models))
+    return StagedBronze(materialize(typed_files(bronze, models)))
 
 
 def null_rates(bronze: DataFrame, jump: float = DRIFT_JUMP) -> DataFrame:

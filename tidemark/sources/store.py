@@ -7,7 +7,8 @@ a new folder, and a commit adds one small manifest that lists the folders now in
     <root>/<table>/<write id>/week=2026-04-06/part-*.parquet
 
 A job that stops before its commit has changed nothing. Old versions stay readable, and nothing is
-ever deleted. One job at a time may write to a store.
+ever deleted; whoever clears out old folders must leave all manifests in place. One job at a time
+may write to a store.
 """
 
 import datetime as dt
