@@ -54,6 +54,13 @@ def test_staged_records_are_offered_to_sql(spark):
     assert_same_rows(staged, [(1, 0.5), (3, None), (4, None)])
 
 
+def test_the_last_of_a_repeated_key_counts_in_either_parser(spark):
+    record = '{"netuid": 1, "netuid": 2}'
+    bodies = {"fits": f'{{"data": [{record}]}}', "misfits": f'{{"data": [{record}, 0]}}'}
+    files = table(spark, "bronze_files", [bronze_file("pools", *each) for each in bodies.items()])
+    assert_same_rows(stage(files, POOLS).select("netuid"), [(2,), (2,)])
+
+
 def test_the_quarantine_keeps_bad_files_and_records_whole(spark, tmp_path):
     bronze = table(spark, "bronze_files", FILES)
     validation.quarantine_files(bronze, str(tmp_path))

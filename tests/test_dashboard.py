@@ -2,10 +2,33 @@
 
 import pytest
 
-from tests.support.rows import at, day, history, pool
-from tidemark.plans.dashboard.datasets import is_subnet
+from tests.support.compare import assert_same_rows
+from tests.support.rows import at, bronze_file, day, envelope, history, pool, write_bronze
+from tidemark.plans.dashboard.datasets import is_subnet, kpis, screener
 from tidemark.plans.dashboard.export import MANIFEST, export_dashboard, read_subnet_page
-from tidemark.plans.gold.build import publish_gold
+from tidemark.plans.gold.build import DAILY, LATEST, build_gold, publish_gold
+
+
+def test_three_subnets_from_json_files_to_the_index_page(spark, tmp_path):
+    def file(endpoint_name, day_number, fields_of):
+        records = [{"netuid": netuid} | fields_of(netuid) for netuid in (1, 3, 64)]
+        return bronze_file(endpoint_name, "run", envelope(records, at(day_number, 5)), day_number)
+
+    files = [
+        file("pools", 0, lambda n: {"price": str(n * 0.01)}),
+        file("pools", 1, lambda n: {"price": str(n * 0.0105), "market_cap": str(n * 15 * 10**13)}),
+        file("tao_flow", 1, lambda n: {"net_tao_flow": str((n - 2) * 10**12)}),
+        file("subnets", 1, lambda n: {"emission": n * 0.02}),
+    ]
+    gold = build_gold(spark, write_bronze(tmp_path, files), str(tmp_path / "gold"))
+
+    assert gold.read(DAILY).count() == 6
+    assert kpis(gold.read(LATEST)).first() == (3, 10_200_000, 62_000, 2)
+    shown = ("position", "subnet", "absorption_ratio", "dereg_risk_rank")
+    assert_same_rows(
+        screener(gold.read(LATEST)).select(*shown),
+        [(1, "SN64", 6.4070767196, 3), (2, "SN3", 2.2045855379, 2), (3, "SN1", -6.6137566138, 1)],
+    )
 
 
 def test_a_new_export_replaces_all_pages(spark, tmp_path):

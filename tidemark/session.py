@@ -1,6 +1,7 @@
 """A Spark session set up for the jobs of this library.
 
-No result depends on these settings, so any other session works as well.
+Any other session works as well. Only one setting can change a result: without it, Spark rejects
+JSON in which an object repeats a key.
 """
 
 from collections.abc import Callable, Mapping
@@ -20,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
