@@ -8,32 +8,32 @@ from tidemark.functions.times import epoch_micros
 from tidemark.plans.gold.rollups import PRICE, SUBNET_DAY, closed_days, combine_days, day_parts
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 
-_HOUR_MICROS = 3_600_000_000
-_DAY_MICROS = 24 * _HOUR_MICROS
+_SECOND_MICROS = 1_000_000
+_DAY_MICROS = 86_400 * _SECOND_MICROS
 
 
 def daily_candles(pools: DataFrame) -> DataFrame:
     """Return open, high, low, close and time-weighted price per subnet and day.
 
     A tick is the last loaded snapshot of an instant, if its price is above 0. A price holds until
-    the next tick, and the day's last one until midnight. Ticks are first reduced to hours, so no
-    window sees more than one hour of a subnet's ticks.
+    the next tick, and the day's last one until midnight. Ticks are first reduced to seconds, so
+    the clock bounds both windows: a second has a million instants, and a day 86,400 seconds.
     """
-    next_hour = F.lead("first_at", 1, _DAY_MICROS).over(
-        Window.partitionBy(*SUBNET_DAY).orderBy("hour")
+    next_second = F.lead("first_at", 1, _DAY_MICROS).over(
+        Window.partitionBy(*SUBNET_DAY).orderBy("second")
     )
-    close_area = F.col("close_price") * (next_hour - F.col("last_at"))
+    close_area = F.col("close_price") * (next_second - F.col("last_at"))
     high, low = F.max("high_price"), F.min("low_price")
     mean = F.sum("area") / (_DAY_MICROS - F.min("first_at"))
     return (
-        _tick_hours(pools)
+        _tick_seconds(pools)
         .withColumn("area", F.zeroifnull("area") + close_area)
         .groupBy(*SUBNET_DAY)
         .agg(
-            F.min_by("open_price", "hour").alias("open_price"),
+            F.min_by("open_price", "second").alias("open_price"),
             high.alias("high_price"),
             low.alias("low_price"),
-            F.max_by("close_price", "hour").alias("close_price"),
+            F.max_by("close_price", "second").alias("close_price"),
             # Rounding must not push the mean of equal prices past them.
             F.least(F.greatest(mean, low), high).alias("time_weighted_price"),
             F.sum("ticks").alias("ticks"),
@@ -92,8 +92,8 @@ def network_totals(
     )
 
 
-def _tick_hours(pools: DataFrame) -> DataFrame:
-    """Sum up each hour's ticks. ``area`` is price times microseconds, up to its last tick."""
+def _tick_seconds(pools: DataFrame) -> DataFrame:
+    """Sum up each second's ticks. ``area`` is price times microseconds, up to its last tick."""
     at, price = F.col("at"), F.col("price")
     ticks = (
         pools.groupBy("netuid", "snapshot_at")
@@ -101,12 +101,12 @@ def _tick_hours(pools: DataFrame) -> DataFrame:
         .where(price > 0)
         .withColumn("as_of_date", F.col("snapshot_at").cast("date"))
         .withColumn("at", F.pmod(epoch_micros(F.col("snapshot_at")), F.lit(_DAY_MICROS)))
-        .withColumn("hour", F.floor(at / _HOUR_MICROS))
+        .withColumn("second", F.floor(at / _SECOND_MICROS))
     )
-    next_tick = F.lead(at).over(Window.partitionBy(*SUBNET_DAY, "hour").orderBy(at))
+    next_tick = F.lead(at).over(Window.partitionBy(*SUBNET_DAY, "second").orderBy(at))
     return (
         ticks.withColumn("area", price * (next_tick - at))
-        .groupBy(*SUBNET_DAY, "hour")
+        .groupBy(*SUBNET_DAY, "second")
         .agg(
             F.min_by(price, at).alias("open_price"),
             F.max(price).alias("high_price"),
