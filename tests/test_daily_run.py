@@ -8,10 +8,12 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tidemark import cli
 from tidemark.plans.alerts.outbox import ALERTS, DIGEST
+from tidemark.plans.bronze.compaction import compact_bronze
 from tidemark.plans.daily import run
 from tidemark.plans.dashboard.export import KPIS
 from tidemark.plans.forecasts.scoring import FORECASTS
 from tidemark.plans.gold.build import DAILY, LATEST
+from tidemark.sources.bronze import read_bronze
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import CALL_LOG_TABLES, read_tables
 from tidemark.streaming.flows import FLOW_TOTALS
@@ -54,7 +56,9 @@ def test_a_run_survives_failed_alerts_and_can_be_repeated(spark, data_dir, tmp_p
     assert (first.failed_fetches, first.alert_error) == (1, "division by zero")
     assert TableStore(spark, f"{tmp_path}/dashboard").read(KPIS).first().net_flow_today == 3.0
 
-    second = run.run_day(*call_log, str(tmp_path))
+    bronze = read_bronze(spark, f"{tmp_path}/bronze")
+    archive = compact_bronze(bronze, f"{tmp_path}/archive", rows.day(31))
+    second = run.run_day(*call_log, str(tmp_path), archive_root=archive.root)
     assert second.alert_error is None
     assert_same_rows(run.subnet_summary(second.gold), run.subnet_summary(first.gold))
     assert TableStore(spark, f"{tmp_path}/outbox").read(DIGEST).first().line_count == 2

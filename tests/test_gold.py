@@ -84,6 +84,19 @@ def test_a_build_reports_bad_input_and_a_stopped_one_changes_nothing(spark, tmp_
     assert_same_rows(gold.read(UNREADABLE_FILES).select("body"), [(files[1]["body"],)])
 
 
+@pytest.mark.parametrize(("deduplicate", "net_flow"), [(False, 5.0), (True, 3.0)])
+def test_a_revised_flow_counts_again_unless_deduplicated(spark, tmp_path, deduplicate, net_flow):
+    record = {"netuid": 1, "timestamp": str(day(0))}
+    files = [
+        bronze_file("pools", "run", envelope([record])),
+        bronze_file("tao_flow", "first", envelope([record | {"net_flow": 2e9}], at(0, 5))),
+        bronze_file("tao_flow", "again", envelope([record | {"net_flow": 3e9}], at(0, 6))),
+    ]
+    bronze_root, gold_root = write_bronze(tmp_path, files), str(tmp_path / "gold")
+    gold = build.build_gold(spark, bronze_root, gold_root, deduplicate_flows=deduplicate)
+    assert gold.read(DAILY).first().net_flow_tao == net_flow
+
+
 def test_merging_in_overlapping_batches_with_a_stop_equals_a_full_build(
     spark, tmp_path, awkward_dir, awkward_rows, monkeypatch
 ):

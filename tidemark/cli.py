@@ -42,7 +42,14 @@ def sweep(spark: SparkSession, args: Namespace) -> bool:
 
 def build(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild and test gold from all bronze."""
-    gold = build_gold(spark, args.bronze, args.gold, _metrics(args), args.use_archive)
+    gold = build_gold(
+        spark,
+        args.bronze,
+        args.gold,
+        _metrics(args),
+        archive_root=args.use_archive,
+        deduplicate_flows=args.deduplicate_flows,
+    )
     return bool(failed_tests(gold))
 
 
@@ -88,8 +95,13 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 def day(spark: SparkSession, args: Namespace) -> bool:
     """Run sweep, build, alerts and dashboard in order."""
-    call_log = read_tables(spark, args.data, *CALL_LOG_TABLES)
-    run = run_day(*call_log, args.output, settings=_metrics(args), thresholds=_thresholds(args))
+    run = run_day(
+        *read_tables(spark, args.data, *CALL_LOG_TABLES),
+        args.output,
+        archive_root=args.use_archive,
+        settings=_metrics(args),
+        thresholds=_thresholds(args),
+    )
     return bool(run.failed_fetches or failed_tests(run.gold))
 
 
@@ -129,6 +141,7 @@ _OPTIONS = {
     "--gold": {"required": True, "help": "folder of the gold tables"},
     "--archive": {"required": True, "help": "folder of the compacted months"},
     "--use-archive": {"metavar": "ARCHIVE", "help": "read compacted months from this folder"},
+    "--deduplicate-flows": {"action": "store_true", "help": "count a flow pulled again only once"},
     "--output": {"required": True, "help": "folder to write to"},
     "--store": {"required": True, "help": "a folder that a job has published to"},
     "--keep": {"type": int, "default": 7, "help": "versions that must stay readable"},
@@ -149,7 +162,7 @@ _METRICS = ("--zscore-window", "--alpha-emission")
 _THRESHOLDS = ("--flow-z", "--price-drop", "--dereg-within")
 _COMMANDS = {
     sweep: ("--data", "--bronze", "--cadence", "--only"),
-    build: ("--bronze", "--gold", "--use-archive", *_METRICS),
+    build: ("--bronze", "--gold", "--use-archive", "--deduplicate-flows", *_METRICS),
     load: ("--data", "--gold", *_METRICS),
     merge: ("--data", "--bronze", "--gold", *_METRICS),
     backfill: ("--data", "--gold", "--first", "--last", *_METRICS),
@@ -157,7 +170,7 @@ _COMMANDS = {
     alerts: ("--gold", "--output", *_THRESHOLDS),
     dashboard: ("--gold", "--output", "--today"),
     forecast: ("--gold", "--output"),
-    day: ("--data", "--output", *_METRICS, *_THRESHOLDS),
+    day: ("--data", "--output", "--use-archive", *_METRICS, *_THRESHOLDS),
     stream: ("job", "--data", "--output", "--every"),
     query: ("name", "--data", "--output"),
     sql: ("statement", "--gold", "--output"),

@@ -49,8 +49,8 @@ def compact_bronze(bronze: DataFrame, archive_root: str, cutoff_month: dt.date)
     store = TableStore(bronze.sparkSession, archive_root)
     old_files = bronze.where(F.col("dt") < cutoff_month.replace(day=1))
     for month, file_counts in sorted(_unfinished_months(old_files, store).items()):
-        partitions = {(endpoint, month) for endpoint in file_counts}
-        _archive(store, old_files.where(_lies_in(partitions)), partitions)
+        files = old_files.where(_lies_in([month]) & F.col("endpoint_name").isin(*file_counts))
+        _archive(store, files, {(endpoint, month) for endpoint in file_counts})
         store.commit(**{month: store.notes.get(month, {}) | file_counts})
         log.info("Archived %d files of %s", sum(file_counts.values()), month)
     if ARCHIVE not in store:
@@ -68,13 +68,10 @@ def stage_with_archive(
     archived is read from JSON again, so the result is always that of staging every file.
     """
     store = TableStore(bronze.sparkSession, archive_root)
-    unfinished = _unfinished_months(bronze, store)
-    archived = {
-        (endpoint, month)
-        for endpoint, month in store.partitions(DAY_COUNTS)
-        if endpoint not in unfinished[month]
-    }
-    files = bronze.where(~_lies_in(archived)).unionByName(store.read(UNUSABLE_FILES, archived))
+    stored = store.partitions(DAY_COUNTS)
+    months = {month for _, month in stored} - _unfinished_months(bronze, store).keys()
+    archived = {(endpoint, month) for endpoint, month in stored if month in months}
+    files = bronze.where(~_lies_in(months)).unionByName(store.read(UNUSABLE_FILES, archived))
     records = store.read(ARCHIVE, archived).where(is_staged_by(models))
     parsed = {
         "record": F.from_json("record", record_type(models)),
@@ -85,13 +82,10 @@ def stage_with_archive(
     return StagedBronze(materialize(typed_files(files, models).unionByName(from_archive)))
 
 
-def _lies_in(partitions: Collection[Partition]) -> Column:
-    """Return a condition on files that a scan can use to skip folders and row groups."""
-    conditions = [
-        (F.col("endpoint_name") == endpoint)
-        & F.col("dt").between(F.to_date(F.lit(month)), F.last_day(F.lit(month)))
-        for endpoint, month in sorted(partitions)
-    ]
+def _lies_in(months: Collection[str]) -> Column:
+    """Return a condition on ``dt`` that a scan can use to skip files and row groups."""
+    first_days = [F.to_date(F.lit(month)) for month in sorted(months)]
+    conditions = [F.col("dt").between(first, F.last_day(first)) for first in first_days]
     return reduce(operator.or_, conditions, F.lit(False))
 
 

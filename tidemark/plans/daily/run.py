@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.plans.alerts.outbox import raise_alerts, write_digest
 from tidemark.plans.alerts.rules import fired_rule_names
 from tidemark.plans.dashboard.export import export_dashboard
-from tidemark.plans.gold.build import DAILY, LATEST, publish_staged
+from tidemark.plans.gold.build import DAILY, LATEST, build_gold_from_files
 from tidemark.plans.ingest.sweep import run_sweep
-from tidemark.plans.staging.stage import stage_once
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
 from tidemark.sources.bronze import read_bronze, read_bronze_over
 from tidemark.sources.store import TableStore
@@ -42,6 +41,7 @@ def run_day(
     lake_root: str,
     *,
     earlier_bronze: DataFrame | None = None,
+    archive_root: str | None = None,
     today: dt.date | None = None,
     settings: MetricSettings = DEFAULT_METRICS,
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
@@ -57,6 +57,7 @@ def run_day(
         responses: the log of API calls.
         lake_root: holds the folders ``bronze``, ``gold``, ``outbox`` and ``dashboard``.
         earlier_bronze: files kept elsewhere; a file in the lake replaces one with the same key.
+        archive_root: compacted months, which are then read in place of their JSON.
         today: the last day of the dashboard's trend; by default the newest date in gold.
         settings: parameters of the metrics.
         thresholds: levels of the alert rules.
@@ -69,7 +70,7 @@ def run_day(
         bronze = read_bronze(spark, bronze_root)
     else:
         bronze = read_bronze_over(earlier_bronze, bronze_root)
-    gold = publish_staged(stage_once(bronze), f"{lake_root}/gold", settings)
+    gold = build_gold_from_files(bronze, f"{lake_root}/gold", settings, archive_root=archive_root)
 
     alert_error = None
     try:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.key_tests import KeyTests
 from tidemark.plans.bronze.compaction import stage_with_archive
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
-from tidemark.plans.staging.stage import StagedBronze, stage_once
+from tidemark.plans.gold.rollups import last_pulls
+from tidemark.plans.staging.stage import stage_once
 from tidemark.session import run_together
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.bronze import read_bronze
@@ -35,28 +37,42 @@ def build_gold(
     bronze_root: str,
     gold_root: str,
     settings: MetricSettings = DEFAULT_METRICS,
+    *,
     archive_root: str | None = None,
+    deduplicate_flows: bool = False,
 ) -> TableStore:
-    """Rebuild gold from all files under ``bronze_root``, as :func:`publish_staged` describes.
-
-    With an ``archive_root``, the months that were compacted into it are read from there.
-    """
-    bronze = read_bronze(spark, bronze_root)
-    with scratch_scope():
-        staged = stage_with_archive(bronze, archive_root) if archive_root else stage_once(bronze)
-        return publish_staged(staged, gold_root, settings)
+    """Rebuild gold from all files under ``bronze_root``, as :func:`build_gold_from_files` does."""
+    return build_gold_from_files(
+        read_bronze(spark, bronze_root),
+        gold_root,
+        settings,
+        archive_root=archive_root,
+        deduplicate_flows=deduplicate_flows,
+    )
 
 
-def publish_staged(
-    staged: StagedBronze, gold_root: str, settings: MetricSettings = DEFAULT_METRICS
+@scratch_scope()
+def build_gold_from_files(
+    bronze: DataFrame,
+    gold_root: str,
+    settings: MetricSettings = DEFAULT_METRICS,
+    *,
+    archive_root: str | None = None,
+    deduplicate_flows: bool = False,
 ) -> TableStore:
-    """Build and test both gold tables from staged bronze, and publish them in one commit.
+    """Stage bronze files, build and test both gold tables, and publish them in one commit.
+
+    With an ``archive_root``, the months that were compacted into it are read from there. With
+    ``deduplicate_flows``, a flow that was pulled several times counts once, as last pulled.
 
     Unreadable files are set aside in ``UNREADABLE_FILES``. Neither they nor a failed test stop the
     build: ask :func:`failed_tests` whether to trust it.
     """
-    gold = TableStore.blank(staged.rows.sparkSession, gold_root)
+    gold = TableStore.blank(bronze.sparkSession, gold_root)
+    staged = stage_with_archive(bronze, archive_root) if archive_root else stage_once(bronze)
     history = staged.history()
+    if deduplicate_flows:
+        history = replace(history, flows=last_pulls(history.flows, history.load_order))
     run_together(
         gold.spark,
         lambda: gold.replace(DAILY, daily_fact(history, settings)),

@@ -70,16 +70,17 @@ def daily_flows(flows: DataFrame) -> DataFrame:
     )
 
 
+def last_pulls(
+    flows: DataFrame, load_order: Sequence[str] = STORED_LOAD_ORDER, **aggregates: Column
+) -> DataFrame:
+    """Keep only the last pull of each flow record, with ``aggregates`` over all of its pulls."""
+    return latest_per_key(flows, ["netuid", "flow_at"], ["fetched_at", *load_order], **aggregates)
+
+
 def deduplicated_daily_flows(flows: DataFrame) -> DataFrame:
     """Sum flows per subnet and day from only the last pull of each record, beside the plain sum."""
-    last_pulls = latest_per_key(
-        flows,
-        ["netuid", "flow_at"],
-        ["fetched_at", *STORED_LOAD_ORDER],
-        deliveries=F.count("*"),
-        raw_net_flow_tao=F.sum("net_flow_tao"),
-    )
-    return last_pulls.groupBy("netuid", day_of("flow_at")).agg(
+    kept = last_pulls(flows, deliveries=F.count("*"), raw_net_flow_tao=F.sum("net_flow_tao"))
+    return kept.groupBy("netuid", day_of("flow_at")).agg(
         *flow_sums(),
         F.count("*").alias("kept_records"),
         F.sum(F.col("deliveries") - 1).alias("dropped_records"),
