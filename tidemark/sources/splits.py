@@ -1,21 +1,20 @@
-"""Choosing the number of tasks for a scan of JSON, where Spark's own choice is a poor one.
+"""Choosing the number of tasks for a scan of text, where Spark's own choice is a poor one.
 
 Both functions take a plain scan. Neither changes a scan of many large files.
 """
 
 from pyspark.sql import DataFrame
 
-_WORTH_A_SHUFFLE_BYTES = 1 << 20
 _BYTES_PER_TASK = 32 << 20
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out to all cores, by ``keys``, if the scan would leave half of them idle.
 
-    JSON compresses so well that a single split of Parquet can take long to parse.
+    Text compresses so well that a single split of Parquet can take long to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _stored_bytes(scan) < _WORTH_A_SHUFFLE_BYTES or 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, *keys)
 
