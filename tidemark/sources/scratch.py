@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +17,15 @@ _scope_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch",
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a folder that ends with this process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -40,13 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     need, and Spark chooses their joins by the table's true size. The table lasts until the end of
     the enclosing :func:`scratch_scope`, or else of the application.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_root(spark))
-    scope = _scope_folders.get()
-    if scope is not None:
-        scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_and_read(rows, _scope_folders.get())
+
+
+def materialize_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what ``job`` returns, and free all that it materialized on the way."""
+    outer = _scope_folders.get()
+    with scratch_scope():
+        return _write_and_read(job(*arguments), outer)
 
 
 @contextmanager
@@ -60,3 +61,17 @@ def scratch_scope() -> Iterator[None]:
         _scope_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _write_and_read(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if scope is not None:
+        scope.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tidemark-", ignore_cleanup_errors=True)
