@@ -1,7 +1,6 @@
 """BPE against the tiktoken library, and as an exact round trip."""
 
 import hashlib
-import os
 import random
 import struct
 
@@ -15,8 +14,7 @@ from tidemark.llm.tables import read_corpus_table
 
 @pytest.fixture(scope="module")
 def vocabulary() -> byte_pairs.Vocabulary:
-    folder = os.environ["TOKENIZER_DIR"]
-    return byte_pairs.read_vocabulary(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    return byte_pairs.read_vocabulary()
 
 
 def library_ids(vocabulary: byte_pairs.Vocabulary, texts: list[str | None]) -> list[list[int]]:

@@ -10,6 +10,7 @@ no ids, and bytes that are not UTF-8 are encoded as U+FFFD.
 
 import base64
 import heapq
+import os
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -88,8 +89,12 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
 
 
-def read_vocabulary(path: str, pattern: str = WORD_PATTERN) -> Vocabulary:
-    """Read a file of lines ``<base64 token> <rank>``. Executors need no access to it."""
+def read_vocabulary(path: str | None = None, pattern: str = WORD_PATTERN) -> Vocabulary:
+    """Read a file of lines ``<base64 token> <rank>``. Executors need no access to it.
+
+    The default is the 50k vocabulary in the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 

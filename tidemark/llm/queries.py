@@ -1,19 +1,20 @@
 """Each corpus operator applied, with its production settings, to a whole table in ``data_dir``."""
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pairs, simhash
-from tidemark.llm.tables import read_documents
+from tidemark.llm import byte_pairs, language, mixing, quality, simhash, toxicity
+from tidemark.llm.neighbours import nearest_neighbours
+from tidemark.llm.projection_forest import embedding_groups
+from tidemark.llm.suffixes.dedup import remove_repeats
+from tidemark.llm.tables import read_corpus_table, read_documents
+from tidemark.llm.texts import text_bytes
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's BPE tokens, and hash its ids and the bytes that they decode to."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_documents(spark, data_dir)
-    return byte_pairs.encode_and_decode(docs, byte_pairs.read_vocabulary(path)).select(
+    return byte_pairs.encode_and_decode(docs, byte_pairs.read_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -25,3 +26,75 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint, in hex, and the least id among its near copies."""
     groups = simhash.simhash_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each document lies in repeated 200-byte strings, and hash the rest."""
+    size = F.length(text_bytes()).cast("bigint")
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, with a model that has not seen a third of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, folds=3)
+    model = quality.fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select(_verdict_columns(held_out, "quality_score", quality.THRESHOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, with a model that has not seen a quarter of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, folds=4)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    verdict = _verdict_columns(held_out, "toxicity", toxicity.THRESHOLD)
+    return scored.select(*verdict, F.col("toxicity_spans").alias("spans"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's language, with a model that has not seen a quarter of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, folds=4)
+    return language.identify_languages(docs, language.fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.col("lang_rejected").alias("rejected"),
+    )
+
+
+def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its chance in a sample with flatter shares, and say if it is drawn."""
+    return mixing.balance_corpus(read_documents(spark, data_dir)).select(
+        "doc_id", *mixing.DIMENSIONS, mixing.word_count().alias("n_tokens"), "probability", "drawn"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the 20 nearest to each one whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that chains of cosines of 0.9 or more connect, and keep one of each."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _verdict_columns(held_out: Column, score: str, threshold: float) -> list[Column]:
+    return [
+        F.col("doc_id"),
+        held_out.alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    ]

@@ -93,8 +93,8 @@ def describe_texts(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in bounded_slices(_sizes(texts), slice_bytes, slice_rows):
-                yield as_batch(describe(texts[part]), schema).to_struct_array()
+            for part in text_slices(texts, slice_bytes, slice_rows):
+                yield as_batch(describe(part), schema).to_struct_array()
 
     # The mark keeps the optimiser from copying the call into a later filter on its result.
     function = F.arrow_udf(run, StructType.fromDDL(ddl)).asNondeterministic()
@@ -117,7 +117,12 @@ def bounded_slices(sizes: np.ndarray, max_size: int, max_rows: int = 1 << 30) ->
         start = stop
 
 
-def _sizes(texts: pa.Array) -> np.ndarray:
+def text_slices(
+    texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
+) -> Iterator[pa.Array]:
+    """Cut an array of texts into bounded slices of whole texts."""
     if pa.types.is_list(texts.type):
-        return texts.value_lengths().to_numpy() * np.int64(texts.type.value_type.byte_width)
-    return pc.binary_length(texts).to_numpy()
+        sizes = texts.value_lengths().to_numpy() * np.int64(texts.type.value_type.byte_width)
+    else:
+        sizes = pc.binary_length(texts).to_numpy()
+    return (texts[part] for part in bounded_slices(sizes, max_bytes, max_rows))
