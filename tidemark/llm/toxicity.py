@@ -14,24 +14,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidemark.llm.arrays import as_lists, sigmoid
+from tidemark.llm.arrays import as_lists, offsets_of, sigmoid
 from tidemark.llm.chains import forward_backward, pair_marginals
 from tidemark.llm.fitting import fit_logistic, minimize
 from tidemark.llm.samples import SampleBound, labelled_sample
-from tidemark.llm.tasks import Columns, describe_texts, text_slices
+from tidemark.llm.tasks import Columns, bounded_slices, describe_texts, text_slices
 from tidemark.llm.texts import Characters, readable_text
 
 THRESHOLD = 0.3
 TRAINING_BOUND = SampleBound(rows=20_000, bytes=32 << 20)
 STEM_LENGTHS = (5, 7)
 
-# A toxic word is taken to multiply a document's odds by this, and one word in so many to be toxic.
+# A toxic word is taken to multiply a text's odds by this, and about so many to exist a priori.
 _ODDS_RATIO = 100
-_RARITY = 1000
+_EXPECTED_WORDS = 4
 # In training, words this far from any known feature are represented by one weighted stretch.
 _CONTEXT = 3
 _PLAIN_STRETCH = 1000
-_PENALTY = 0.01
+_PENALTY = 0.3
+_WORDS_PER_STEP = 1 << 16
 # Without evidence to the contrary, one sure word makes a text toxic, whatever its length.
 _DEFAULT_CALIBRATION = np.array([-4.0, 4.0, 0.0])
 
@@ -159,21 +160,41 @@ def _words_without_near_copies(texts: pa.Array) -> tuple[_Words, np.ndarray]:
 
 
 def _derived_tags(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
-    """Tag the words of toxic texts that have a feature more likely to be toxic than neutral."""
+    """Tag the words of toxic texts that have a feature more likely to be toxic than neutral.
+
+    The toxic texts in which little was found are then examined without the others, so that a rarer
+    kind of abuse, such as that of a small language, stands out as well.
+    """
     in_toxic = is_toxic[words.text]
-    tags = np.zeros(len(in_toxic), bool)
-    if in_toxic.all() or not in_toxic.any():
-        return tags
-    # The log Bayes factor of a feature gains log(ratio) per toxic text, and loses this per text.
-    cost = np.log1p((_ODDS_RATIO - 1) * in_toxic.mean())
+    # A word counts once per text, and a stem once for each of its words.
+    counted, sizes = np.zeros(len(in_toxic), bool), np.bincount(words.text)
+    offsets = offsets_of(sizes)
+    for texts in bounded_slices(sizes, _WORDS_PER_STEP):
+        part = slice(offsets[texts.start], offsets[texts.stop])
+        uses = words.features[0, part] | words.text[part].astype(np.int64) << 32
+        counted[part][np.unique(uses, return_index=True)[1]] = True
+    evidence = _log_odds(words, counted & in_toxic, counted & ~in_toxic)
+    sure = np.bincount(words.text[evidence > np.log(_ODDS_RATIO)], minlength=len(is_toxic))
+    unexplained = counted & in_toxic & (sure[words.text] < 2)
+    further = _log_odds(words, unexplained, counted & ~in_toxic)
+    return in_toxic & (np.maximum(evidence, further) > 0)
+
+
+def _log_odds(words: _Words, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
+    """Return, for each word, the log odds that its most telling feature is toxic, or else zero."""
+    evidence = np.zeros(len(words.text), np.float32)
+    if not toxic_uses.any() or not clean_uses.any():
+        return evidence
+    share = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
+    cost = np.log1p((_ODDS_RATIO - 1) * share)
     for feature in words.features:
-        candidates = pc.unique(feature[in_toxic])
-        slot = pc.index_in(feature, value_set=candidates).fill_null(len(candidates)).to_numpy()
-        uses = np.sort(slot.astype(np.int64) << 32 | words.text)
-        uses = uses[np.diff(uses, prepend=-1) != 0]
-        gains = np.log(_ODDS_RATIO) * is_toxic[uses & 0xFFFFFFFF] - cost
-        tags |= in_toxic & (np.bincount(uses >> 32, gains) > np.log(_RARITY))[slot]
-    return tags
+        seen = pc.unique(feature[toxic_uses])
+        slot = pc.index_in(feature, value_set=seen).fill_null(len(seen)).to_numpy()
+        toxic, clean = (np.bincount(slot[uses], None, len(seen) + 1) for uses in (toxic_uses, clean_uses))
+        prior = -np.log1p(len(seen) / _EXPECTED_WORDS)
+        odds = prior + toxic * np.log(_ODDS_RATIO) - (toxic + clean) * cost
+        np.maximum(evidence, odds.astype(np.float32)[slot], out=evidence)
+    return evidence
 
 
 def _fit_field(

@@ -46,7 +46,7 @@ def split_urls(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": lowered, "path": path})
 
 
-def fit_url_model(examples: DataFrame, penalty: float = 0.01) -> LogisticRegressionModel | None:
+def fit_url_model(examples: DataFrame, penalty: float = 0.002) -> LogisticRegressionModel | None:
     """Fit to all rows of ``url`` and boolean ``blocked``. Without any label, there is no model."""
     labelled = examples.where(F.col("blocked").isNotNull())
     if labelled.isEmpty():
