@@ -54,7 +54,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     ]
     for made in tables.values():
         random.shuffle(made)
-    return tables
+    stored_ids = [row["transfer_id"] for row in tables["transfers"][:10]]
+    return tables | {"bronze_feed_files": list(_feed_files(random, stored_ids))}
 
 
 def _with_copies(random: Random, made: Iterator[dict]) -> Iterator[dict]:
@@ -234,3 +235,33 @@ def _responses(random: Random, run_ids: list[str]) -> Iterator[dict]:
                     call = {"attempt": attempt, "status": status, "received_at": time}
                     payload = _payload(random, name, page, last_page)
                     yield rows.response(run_id, name, page, payload, **call)
+
+
+def _feed_files(random: Random, stored_ids: list[int]) -> Iterator[dict]:
+    def address(field: str, flat_field: str, values: tuple) -> dict:
+        value = _maybe(random, random.choice(values), "", 5, ["ex1"], " ex1")
+        shapes = ({field: {"ss58": value}}, {flat_field: value}, {field: value, flat_field: ""})
+        return random.choice(shapes)
+
+    def listing() -> dict:
+        return address("hotkey", "validator_hotkey", ("a", "A", "new")) | {
+            "netuid": _maybe(random, random.choice(NETUIDS), *BAD_NETUIDS),
+            random.choice(("stake", "alpha_stake")): _maybe(random, 8e9, *NUMBERS),
+            "apy": random.choice((1.25, *NUMBERS)),
+            "apy_percentage": _maybe(random, "350", *NUMBERS),
+        }
+
+    def pull() -> dict:
+        sender = address("from", "from_coldkey", WALLETS[:12])
+        return (sender | address("to", "to_coldkey", EXCHANGES)) | {
+            "id": _maybe(random, random.choice((*stored_ids, *range(-60, 0))), "5-01", 2**63),
+            "transfer_id": _maybe(random, str(2**53 + random.randrange(9))),
+            "timestamp": _maybe(random, str(at(random.choice(DAYS), 3)), *TIMES),
+            random.choice(("amount", "amount_rao")): _maybe(random, 10**11 + 1, "2.5", 2**64),
+        }
+
+    for number in range(60):
+        name, make = random.choice((("validator_yield", listing), ("transfers", pull)))
+        records = [_maybe(random, make(), *NON_RECORDS) for _ in range(random.randrange(12))]
+        body = rows.envelope(records, _maybe(random, at(random.choice((30, 62, 70)))))
+        yield rows.bronze_file(name, f"feed{number}", _maybe(random, body) or "{", number)

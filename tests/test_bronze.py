@@ -4,12 +4,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import bronze_file, envelope, table, write_bronze
-from tidemark.plans.bronze import compaction, validation
+from tests.support.rows import bronze_file, day, envelope, table, write_bronze
+from tidemark.plans.bronze import compaction, profile, validation
 from tidemark.plans.bronze.compaction import ARCHIVE, compact_bronze, stage_with_archive
-from tidemark.plans.staging.models import POOLS
+from tidemark.plans.staging.models import POOLS, SUBNETS
 from tidemark.plans.staging.stage import stage, stage_as_view
 from tidemark.sources.bronze import read_bronze, read_bronze_over
 from tidemark.sources.store import TableStore
@@ -54,11 +55,67 @@ def test_staged_records_are_offered_to_sql(spark):
     assert_same_rows(staged, [(1, 0.5), (3, None), (4, None)])
 
 
-def test_the_last_of_a_repeated_key_counts_in_either_parser(spark):
+def test_a_read_of_one_day_lists_only_that_day(spark, tmp_path):
+    root = write_bronze(tmp_path, [*FILES, bronze_file("subnets", "may", "{}", 70)])
+    bronze = read_bronze(spark, root, ["pools"], first=day(70), last=day(70))
+    assert [path.rpartition("/bronze/")[2] for path in bronze.inputFiles()] == [
+        f"pools/dt={day(70)}/may.json"
+    ]
+    assert bronze.count() == 1
+
+
+def test_a_plain_session_takes_the_last_of_a_repeated_key_and_no_trailing_junk(spark):
     record = '{"netuid": 1, "netuid": 2}'
-    bodies = {"fits": f'{{"data": [{record}]}}', "misfits": f'{{"data": [{record}, 0]}}'}
-    files = table(spark, "bronze_files", [bronze_file("pools", *each) for each in bodies.items()])
+    bodies = {
+        "alone": f'{{"row_count": 1, "data": [{record}]}}',
+        "beside": f'{{"row_count": 2, "data": [{record}, 0]}}',
+        "junk": '{"row_count":0,"data":[]},null]} junk',
+        "object": f'{{"data": {record}, "row_count": 1}}',
+    }
+    rows = [bronze_file("pools", *each) for each in bodies.items()]
+    files = table(spark.newSession(), "bronze_files", rows)
     assert_same_rows(stage(files, POOLS).select("netuid"), [(2,), (2,)])
+    checked = validation.reconcile(files).orderBy("object_key").select("status", "declared")
+    assert checked.collect() == [("ok", 1), ("ok", 2), ("unreadable", None), ("no_array", 1)]
+
+
+def test_a_record_stages_the_same_alone_beside_junk_and_from_the_archive(spark, tmp_path):
+    record = """{"netuid": 9007199254740993.0, "registration_block": 2.49999999999999999999,
+        "subnet_emission_enabled": 1, "name": {"b": 1e2, "a": 2}, "emission": 1e400}"""
+    bodies = {"alone": f'{{"data": [{record}]}}', "beside": f'{{"data": [{record}, 5]}}'}
+    files = table(spark, "bronze_files", [bronze_file("subnets", *each) for each in bodies.items()])
+    compact_bronze(files, str(tmp_path), MAY)
+    from_archive = stage_with_archive(files, str(tmp_path)).records(SUBNETS)
+
+    rows = stage(files, SUBNETS).union(from_archive).drop("object_key").collect()
+    assert len(rows) == 4 and len(set(rows)) == 1
+    assert (rows[0].netuid, rows[0].registration_block) == (2**53 + 1, 2)
+    assert (rows[0].emission_enabled, rows[0].emission_share) == (True, None)
+
+
+def test_the_archive_and_the_quarantine_round_no_number(spark, tmp_path):
+    literals = ["1e400", "-1.2345678901234567891e19", str(10**41 + 1), '"1e400"', '{"a":[2E-400]}']
+    body = f'{{"run_id": 1e3, "data": [{" , ".join(literals)}, {{"netuid": 1e1}}]}}'
+    files = table(spark, "bronze_files", [bronze_file("pools", "numbers", body)])
+    archived = compact_bronze(files, str(tmp_path), MAY).read(ARCHIVE).orderBy("position").collect()
+    assert [row.record for row in archived] == [*literals, '{"netuid":1e1}']
+    assert archived[0].run_id == "1e3"
+    rejected = validation.rejected_records(files).orderBy("position").collect()
+    assert [row.record for row in rejected] == literals
+
+
+def test_a_file_larger_than_any_variant_is_read_in_full(spark):
+    record = F.lit(json.dumps({"netuid": 1, "note": "x" * 10_000}) + ",")
+    records = F.repeat(record, (F.col("id") + 14_000).cast("int"))
+    body = F.concat(F.lit('{"row_count": 14001, "data": ['), records, F.lit("5]}"))
+    columns = {name: F.lit(value) for name, value in FILES[0].items()} | {"body": body}
+    file = spark.range(1, numPartitions=1).withColumns(columns).drop("id")
+
+    assert validation.reconcile(file).select("found", "status").collect() == [(14_001, "ok")]
+    assert stage(file, POOLS).count() == 14_000
+    assert profile.first_records(file).first().field_names == "netuid,note"
+    twice = file.union(file.withColumn("object_key", F.lit("copy"))).coalesce(1)
+    assert validation.repeated_files(twice).select("records", "copies").collect() == [(14_001, 2)]
 
 
 def test_the_quarantine_keeps_bad_files_and_records_whole(spark, tmp_path):

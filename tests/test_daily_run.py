@@ -13,10 +13,12 @@ from tidemark.plans.daily import run
 from tidemark.plans.dashboard.export import KPIS
 from tidemark.plans.forecasts.scoring import FORECASTS
 from tidemark.plans.gold.build import DAILY, LATEST
+from tidemark.plans.staging.stage import UNREADABLE_FILES
 from tidemark.sources.bronze import read_bronze
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import CALL_LOG_TABLES, read_tables
 from tidemark.streaming.flows import FLOW_TOTALS
+from tidemark.streaming.pools import DAILY_CLOSES
 
 BACKFILL = "backfill --data DATA --gold LAKE/gold --first 2026-03-01 --last 2026-03-02"
 
@@ -87,6 +89,8 @@ def test_gold_is_maintained_from_the_command_line(spark, command, tmp_path, caps
     assert command("merge --data DATA --bronze LAKE/bronze --gold LAKE/gold") == 0
     with pytest.raises(ValueError, match="undo a backfill"):
         command(BACKFILL)
+    assert command("publish --gold LAKE/gold --output LAKE/open") == 0
+    assert spark.read.parquet(f"{tmp_path}/open/latest").count() == 3
     assert command("obsolete --store LAKE/gold --keep 1") == 0
 
     gold = TableStore(spark, f"{tmp_path}/gold")
@@ -111,3 +115,28 @@ def test_queries_and_streams_run_by_name(spark, command, tmp_path):
     assert command("stream flow_totals --data DATA --output LAKE/live") == 0
     assert spark.read.parquet(f"{tmp_path}/result").first().net_flow_tao == 2.0
     assert TableStore(spark, f"{tmp_path}/live").read(FLOW_TOTALS).first().net_flow_tao == 2.0
+
+
+def test_a_stream_follows_the_folder_that_a_sweep_lands_in(spark, command, tmp_path):
+    assert command("sweep --data DATA --bronze LAKE/bronze --only pools") == 0
+    assert command("stream daily_close --data DATA --json-folder LAKE/bronze --output LAKE/live") == 0
+    closes = TableStore(spark, f"{tmp_path}/live").read(DAILY_CLOSES)
+    assert_same_rows(closes.select("netuid", "alpha_price_tao"), [(1, 0.5), (2, 0.25)])
+
+
+def test_the_hourly_run_counts_each_file_once_however_often_it_runs(spark, command, tmp_path):
+    hourly = tmp_path / "hourly"
+    runs = [rows.run("h1", "hourly"), rows.run("h2", "hourly"), rows.run("daily")]
+    page = '[{"netuid": 1, "price": 2}]'
+    rows.deliver(hourly, "ingest_runs", runs)
+    rows.deliver(hourly, "endpoints", [rows.endpoint("pools", "hourly")])
+    rows.deliver(hourly, "api_responses", [rows.response(r, "pools", 1, page) for r in ("h1", "daily")])
+    earlier = rows.bronze_file("pools", "earlier", rows.envelope([{"netuid": 1, "price": 1}]))
+    rows.write_bronze(tmp_path, [earlier, rows.bronze_file("pools", "empty", "")])
+
+    for _ in range(2):
+        assert command("hour --data LAKE/hourly --bronze LAKE/bronze --output LAKE/live") == 1
+        live = TableStore(spark, f"{tmp_path}/live")
+        closes = live.read(DAILY_CLOSES).select("alpha_price_tao", "snapshots", "new_snapshots")
+        assert closes.collect() == [(2.0, 2, 1)]
+        assert live.read(UNREADABLE_FILES).count() == 1

@@ -82,6 +82,7 @@ def test_time_helpers_ignore_the_session_zone(evaluate, new_york_session):
 @pytest.mark.parametrize("parse", [json_values.parse_json, json_values.parse_fitting_json])
 def test_a_document_must_be_exactly_one_json_value(evaluate, parse):
     damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}']
+    damaged += ['{"a": 1},null]} junk', '{"a": 1}],"values":[{"a": 1}', '{"a": 1, "b": [1,,2]}']
     expected = {' {\n"b": [], "a": 1}\n': "1"} | dict.fromkeys([*damaged, ""])
     assert evaluate(lambda text: parse(text, "struct<a: string>")["a"], expected) == expected
 
@@ -99,13 +100,37 @@ def test_canonical_json_is_equal_exactly_for_equal_values(evaluate):
         ["[0]", "[-0.0]", "[-0e0]"],
         ['[1e0, ":1.0E3,"]', '[1, ":1.0E3\\u002c"]'],
         ['[1, ":1000,"]'],
+        ["[1e400]", "[10.0E+399]"],
+        ["[2e400]"],
+        ['["Infinity"]'],
+        ["[9007199254740993e0]", "[9007199254740993]"],
+        ["[9007199254740992]"],
+        ["[-1.25e1, 25e-4]", "[-12.5, 0.0025]"],
+        ["[1e37]", f"[{10**37}]", f"[{10**37}.0]"],
+        ["[1e41]", f"[{10**41}]"],
+        [f"[{10**41 + 1}]"],
     ]
     texts = [text for same in equal_sets for text in same]
-    canonical = evaluate(lambda text: json_values.canonical_json(F.parse_json(text)), texts)
+
+    def canonical_form(text):
+        return json_values.canonical_json(F.parse_json(json_values.guard_numbers(text)))
+
+    canonical = evaluate(canonical_form, texts)
     assert all(len({canonical[text] for text in same}) == 1 for same in equal_sets)
     assert len(set(canonical.values())) == len(equal_sets)
 
 
+def test_a_member_is_cut_out_as_it_was_written(evaluate):
+    deep = "[" * 50 + "1e400" + "]" * 50
+    expected = {
+        '{"a": {"data": 0}, "data" : [ 1.50, "]\\"" ] , "b": "}"}': '[ 1.50, "]\\"" ]',
+        '{"data": 1, "d\\u0061ta": true}': "true",
+        '{"a": [{"data": 0}]}': None,
+        f'{{"data": {deep}}}': deep,
+    }
+    assert evaluate(lambda text: json_values.member_text(text, "data"), expected) == expected
+
+
 def test_numbers_are_worded_as_python_formats_them(evaluate):
     numbers = [0.0, 0.25, 0.35, 2.25, 2.75, -2.45, -0.04, -0.3, 0.5, 1.5, -1234567.5, 1e15, -15.25]
     tenths = evaluate(wording.signed_tenths, numbers, "double")

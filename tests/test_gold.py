@@ -1,5 +1,7 @@
 """The metrics, and the jobs that build, update and version gold."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,10 +14,11 @@ from tests.support.rows import (
     flow,
     history,
     pool,
+    record,
     table,
     write_bronze,
 )
-from tidemark.plans.gold import backfill, build, incremental, sql
+from tidemark.plans.gold import backfill, build, incremental, publication, sql
 from tidemark.plans.gold.build import DAILY, LATEST
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
 from tidemark.plans.staging.stage import UNREADABLE_FILES
@@ -63,6 +66,38 @@ def test_the_fact_is_written_by_date_and_subnet(spark, tmp_path):
     assert build.failed_tests(gold) == []
 
 
+def keys_by_file(folders):
+    files = [file for folder in folders for file in sorted(Path(folder).rglob("*.parquet"))]
+    tables = [pq.ParquetFile(file).read().to_pydict() for file in files]
+    return [list(zip(rows["as_of_date"], rows["netuid"])) for rows in tables]
+
+
+def test_a_week_of_several_files_is_ordered_across_them(spark, tmp_path, many_partitions):
+    records = history(spark, [pool(n, at(d), 1.0) for n in range(20) for d in range(10)])
+    keys = keys_by_file(build.publish_daily(records, str(tmp_path)).paths(DAILY))
+    assert len(keys) >= 8
+    assert sum(keys, []) == [(day(d), n) for d in range(10) for n in range(20)]
+
+
+def test_fixed_paths_hold_exactly_the_current_rows(spark, tmp_path, many_partitions, monkeypatch):
+    root, folder = str(tmp_path / "gold"), tmp_path / "published"
+    build.publish_gold(rising_prices(spark), root)
+    publication.publish_at_fixed_paths(spark, root, str(folder))
+    gold = build.publish_gold(rising_prices(spark, 2.0).where(f"fetched_at < '{at(20)}'"), root)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(publication.files, "create_text", stop)
+        publication.publish_at_fixed_paths(spark, root, str(folder))
+    assert pq.read_table(folder / "daily").num_rows == 60
+
+    publication.publish_at_fixed_paths(spark, root, str(folder))
+    published = sorted(folder.rglob("*"))
+    publication.publish_at_fixed_paths(spark, root, str(folder))
+    assert sorted(folder.rglob("*")) == published
+    assert sum(keys_by_file([folder / "daily"]), []) == [(day(d), n) for d in range(20) for n in (1, 2)]
+    for each in (DAILY, LATEST):
+        assert_same_rows(spark.read.parquet(str(folder / each.name)), gold.read(each))
+
+
 def test_a_build_reports_bad_input_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
     # The second file is cut off on purpose for this test.
     files = [
@@ -126,6 +161,38 @@ def test_a_merge_leaves_earlier_weeks_alone(spark, tmp_path):
     assert_same_rows(ranks, [(2, day(30), 1), (1, day(29), 2)])
 
 
+def test_new_attributes_rewrite_only_their_bucket_and_equal_a_full_build(spark, tmp_path):
+    pools = [pool(n, at(2 * d), d + n) for n in (1, 2, 3) for d in range(40)]
+    before = incremental.start_gold(history(spark, pools), str(tmp_path))
+    files = [
+        bronze_file("subnets", "new", envelope([{"netuid": 1, "name": "One", "emission": 0.5}])),
+        bronze_file("pools", "late", envelope([{"netuid": 2, "price": 9}], at(71))),
+    ]
+    after = incremental.merge_bronze(table(spark, "bronze_files", files), str(tmp_path))
+
+    kept = [Path(path).name for path in set(before.paths(DAILY)) & set(after.paths(DAILY))]
+    assert sorted(kept) == ["bucket=2"] * 10 + ["bucket=3"] * 12
+    labels = [record(1, at(0), subnet_name="One", emission_share=0.5)]
+    everything = history(spark, [*pools, pool(2, at(71), 9.0)], [], labels)
+    assert_same_rows(after.read(DAILY), daily_fact(everything))
+    assert_same_rows(after.read(LATEST), ranked_latest(everything))
+    assert after.read(build.TEST_RESULTS).where("passed").count() == 5
+
+
+def test_a_backfill_rolls_up_only_its_range_and_each_subnets_own_context(spark):
+    pools = [pool(step, at(d), 1.0) for step in (1, 5) for d in range(0, 100, step)]
+    needed = backfill.records_for_range(history(spark, pools), day(50), day(55), rows=3)
+    expected = [(1, at(d)) for d in range(47, 56)] + [(5, at(d)) for d in range(35, 56, 5)]
+    assert_same_rows(needed.pools.select("netuid", "snapshot_at"), expected)
+
+
+def test_a_subnet_that_loses_its_last_weeks_falls_back_on_an_earlier_row(spark, tmp_path):
+    corrected = rising_prices(spark).where(f"netuid = 1 OR fetched_at < '{at(14)}'")
+    build.publish_gold(rising_prices(spark), str(tmp_path))
+    gold = backfill.rebuild_range(corrected, str(tmp_path), day(14), day(29))
+    assert_same_rows(gold.read(LATEST), ranked_latest(corrected))
+
+
 def test_a_backfill_replaces_exactly_its_dates(spark, tmp_path):
     old, corrected = rising_prices(spark), rising_prices(spark, factor=2.0)
     corrected = corrected.where(f"fetched_at != '{at(12)}'")

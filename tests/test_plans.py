@@ -34,7 +34,7 @@ def test_the_fact_reduces_before_it_shuffles_and_forces_no_broadcast(spark, samp
 def test_all_models_are_staged_in_one_scan_and_one_parse(spark, sample_dir, plan_of):
     plan = plan_of(staging.staging_null_rates(spark, sample_dir))
     assert plan.count("FileScan") == 1
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(data,") == 1
     assert "Python" not in plan
 
 
@@ -61,9 +61,9 @@ def test_the_largest_anomalies_need_no_full_sort(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("rows", "files_per_core", "is_spread"), [(10, 0, False), (40_000, 0, True), (40_000, 1, False)]
+    ("rows", "files_per_core", "is_spread"), [(10, 0, True), (40_000, 0, True), (40_000, 1, False)]
 )
-def test_only_a_sizeable_scan_with_few_splits_is_spread(spark, rows, files_per_core, is_spread):
+def test_a_scan_with_few_splits_is_spread_at_any_size(spark, rows, files_per_core, is_spread):
     cores = spark.sparkContext.defaultParallelism
     ids = spark.range(rows, numPartitions=files_per_core * cores or 1)
     scan = materialize(ids.withColumn("text", F.sha2(F.col("id").cast("string"), 256)))

@@ -13,6 +13,8 @@ from tidemark.plans.daily import queries as daily
 from tidemark.plans.daily import sql as daily_sql
 from tidemark.plans.dashboard import queries as dashboard
 from tidemark.plans.dashboard import sql as dashboard_sql
+from tidemark.plans.feeds import queries as feeds
+from tidemark.plans.feeds import sql as feeds_sql
 from tidemark.plans.forecasts import queries as forecasts
 from tidemark.plans.forecasts import sql as forecasts_sql
 from tidemark.plans.gold import queries as gold
@@ -48,6 +50,8 @@ SQL_OF_QUERY = {
     staging.stage_flow_records: staging_sql.STAGED_FLOWS,
     staging.stage_subnet_snapshots: staging_sql.STAGED_SUBNETS,
     staging.stage_dereg_standings: staging_sql.STAGED_STANDINGS,
+    staging.stage_validator_yields: staging_sql.STAGED_YIELDS,
+    staging.stage_transfers: staging_sql.STAGED_TRANSFERS,
     staging.staging_null_rates: staging_sql.NULL_RATES,
     gold.pool_daily_close: gold_sql.COUNTED_CLOSES,
     gold.flow_daily_totals: gold_sql.FLOW_TOTALS,
@@ -59,6 +63,7 @@ SQL_OF_QUERY = {
     gold.gold_build_from_archive: gold_sql.GOLD_FROM_BRONZE,
     gold.gold_data_tests: gold_sql.DATA_TESTS,
     gold.gold_incremental_merge: gold_sql.MERGED_FACT,
+    gold.gold_publish: gold_sql.PUBLISHED_TOTALS,
     gold.gold_rebuild_range: gold_sql.REBUILT_RANGE,
     gold.gold_restatements: gold_sql.RESTATEMENTS,
     gold.gold_time_travel: gold_sql.LATEST_VERSIONS,
@@ -91,6 +96,9 @@ SQL_OF_QUERY = {
     dashboard.subnet_page_header: dashboard_sql.PAGE_HEADER,
     dashboard.subnet_page_history: dashboard_sql.PAGE_HISTORY,
     daily.daily_run: daily_sql.RUN_SUMMARY,
+    daily.hourly_run: daily_sql.LIVE_CLOSES,
+    feeds.feed_history_merge: feeds_sql.MERGED_DAYS,
+    feeds.feed_alert_run: feeds_sql.FINDINGS,
     quality.snapshot_gaps: quality_sql.SNAPSHOT_GAPS,
     quality.subnet_freshness: quality_sql.FRESHNESS,
     quality.fact_join_coverage: quality_sql.JOIN_COVERAGE,

@@ -1,6 +1,5 @@
 """Publishing tables, and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -42,19 +41,20 @@ def test_the_second_of_two_competing_commits_fails(spark, tmp_path):
         second.commit()
 
 
-def test_upsert_rewrites_only_the_weeks_it_touches(spark, tmp_path):
+def test_an_upsert_writes_only_its_changes(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("date").agg(F.sum("amount").alias("amount"))
 
-    store = TableStore(spark, str(tmp_path))
-    store.upsert(WEEKLY, amounts(spark, (day(0), 1), (day(7), 2), (day(8), 3), (None, 4)), add_up)
-    before = set(store.paths(WEEKLY))
-    store.upsert(WEEKLY, amounts(spark, (day(7), 10), (day(14), 20)), add_up)
+    store, totals = TableStore(spark, str(tmp_path)), weekly_table("totals", "date", combine=add_up)
+    store.append(totals, amounts(spark, (day(0), 1), (day(7), 2), (day(8), 3), (None, 4)))
+    before = set(store.paths(totals))
+    store.append(totals, amounts(spark, (day(7), 4), (day(7), 6), (day(14), 20)))
 
     expected = [(day(0), 1), (day(7), 12), (day(8), 3), (day(14), 20), (None, 4)]
-    assert_same_rows(store.read(WEEKLY), expected)
-    untouched = {Path(path).name for path in before & set(store.paths(WEEKLY))}
-    assert untouched == {f"week={day(0)}", "week=none"}
+    assert_same_rows(store.read(totals), expected)
+    assert before < set(store.paths(totals))
+    written = spark.read.parquet(*set(store.paths(totals)) - before)
+    assert_same_rows(written, [(day(7), 10), (day(14), 20)])
 
 
 def test_the_newest_version_is_found(spark, tmp_path):
@@ -65,7 +65,7 @@ def test_the_newest_version_is_found(spark, tmp_path):
 
 
 def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tidemark.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr("tidemark.sources.store.MAX_FOLDERS_PER_TIER", 2)
     store, added = TableStore(spark, str(tmp_path)), [(day(d), d) for d in (7, 0, 1, 2, 3)]
     for row in added:
         store.append(WEEKLY, amounts(spark, row))

@@ -2,6 +2,9 @@
 
 import json
 import os
+from dataclasses import replace
+from pathlib import Path
+from statistics import median
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +24,7 @@ RESULTS = {
     "daily_close": (lambda s: s.read(pools.DAILY_CLOSES).drop("position"), sql.BRONZE_DAILY_CLOSES),
     "hourly_candles": (pools.read_hourly_candles, sql.HOURLY_CANDLES),
     "absorption": (pools.read_absorption, sql.ABSORPTION),
-    "latest_table": (lambda s: s.read(pools.RANKED_LATEST), sql.RANKED_NEWEST_RECORDS),
+    "latest_table": (pools.read_ranked_latest, sql.RANKED_NEWEST_RECORDS),
     "flow_totals": (lambda s: s.read(flows.FLOW_TOTALS), sql.DISTINCT_FLOW_TOTALS),
     "flow_alerts": (lambda s: s.read(flows.FLOW_ALERTS), sql.FLOW_ALERTS),
     "owner_sell": (lambda s: s.read(owners.OWNER_SELL_ALERTS), sql.OWNER_DEPOSITS),
@@ -115,6 +118,20 @@ def test_an_envelope_is_written_once_its_pages_are_in(catch_up, tmp_path):
     assert store.read(landing.HELD_CALLS).isEmpty()
 
 
+def test_bronze_holds_exactly_the_landed_fetches_after_a_landing_is_undone(catch_up, tmp_path):
+    deliver(tmp_path, "ingest_runs", [rows.run("r1"), rows.run("r2")])
+    deliver(tmp_path, "endpoints", [rows.endpoint("pools")])
+    retries = [response(run_id, "pools", 1, "[1]", attempt=2) for run_id in ("r1", "r2")]
+    catch_up("landing", api_responses=retries)
+    # The first attempt's answer is an error page that is made up for this test.
+    store = catch_up("landing", api_responses=[response("r1", "pools", 1, "<html>")])
+
+    (landed,) = landing.read_landed(store).collect()
+    assert landed.run_id == "r2"
+    assert list(tmp_path.glob("bronze/**/*.json")) == [tmp_path / landed.object_key]
+    assert len(list(tmp_path.glob("bronze/_withdrawn/**/*_r1.json.*"))) == 1
+
+
 def test_a_running_stream_follows_a_folder_of_json_files(spark, tmp_path):
     def pools_file(name, price, time):
         return rows.bronze_file("pools", name, rows.envelope([{"netuid": 1, "price": price}], time))
@@ -146,3 +163,38 @@ def test_a_stream_without_input_publishes_empty_tables_and_goes_on(spark, tmp_pa
         deliver(tmp_path, "flow_records", [flow(1, at(0), net)])
     store = job.catch_up(root)
     assert (store.version, store.read(flows.FLOW_TOTALS).first().net_flow_tao) == (3, 3.0)
+
+
+def test_bytes_written_follow_the_batch_and_stored_bytes_level_off(spark, tmp_path):
+    def sizes() -> dict[Path, int]:
+        return {file: file.stat().st_size for file in (tmp_path / "store").rglob("*.parquet")}
+
+    deliver(tmp_path, "pool_snapshots", [rows.pool(n, at(0), 1 / (n + 1)) for n in range(20_000)])
+    job = pools.hourly_candle_job(*stream_tables(spark, str(tmp_path), "pool_snapshots"))
+    query = replace(job, kept_versions=2).follow(str(tmp_path / "store"), "0 seconds")
+    stored = []
+    try:
+        for batch in range(24):
+            query.processAllAvailable()
+            stored.append(sizes())
+            arrived = deliver(tmp_path / "on the way", "pool_snapshots", [rows.pool(1, at(0), 2 + batch)])
+            arrived.rename(tmp_path / "pool_snapshots.parquet" / arrived.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    table_bytes = sum(stored[0].values())
+    written = [sum(new[file] for file in new.keys() - old) for old, new in zip(stored, stored[1:])]
+    assert median(written) < table_bytes / 100 and sum(written) < 1.2 * table_bytes
+    assert max(sum(each.values()) for each in stored[10:]) < 1.1 * table_bytes
+    store = TableStore(spark, str(tmp_path / "store"))
+    for version, close in ((store.version, 25.0), (store.version - 1, 24.0)):
+        candles = pools.read_hourly_candles(TableStore(spark, store.root, version))
+        assert (candles.count(), candles.where("netuid = 1").first().close_price) == (20_000, close)
+
+
+def test_a_record_older_than_the_remembered_dates_still_finds_its_baseline(catch_up):
+    catch_up("flow_alerts", flow_records=[flow(1, at(d), float(d % 2)) for d in range(130)])
+    store = catch_up("flow_alerts", flow_records=[flow(1, at(20), 50.0), flow(1, at(130), 50.0)])
+    dates = store.read(flows.FLOW_ALERTS).select("flow_date")
+    assert_same_rows(dates, [(rows.day(20),), (rows.day(130),)])

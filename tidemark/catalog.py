@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import plans
+from tidemark.plans.staging.models import POOLS
+from tidemark.sources.bronze import stream_bronze
 from tidemark.sources.tables import read_tables, stream_tables
 from tidemark.streaming import flows, landing, owners, pools
 from tidemark.streaming.job import StreamJob
@@ -39,8 +41,15 @@ def named_queries() -> dict[str, Query]:
     return dict(sorted(found.items()))
 
 
-def stream_job(spark: SparkSession, name: str, data_dir: str, bronze_root: str) -> StreamJob:
-    """Set a streaming job up over the tables in ``data_dir``; only landing writes to bronze."""
+def stream_job(
+    spark: SparkSession, name: str, data_dir: str, bronze_root: str, json_folder: str | None = None
+) -> StreamJob:
+    """Set a streaming job up over the tables in ``data_dir``; only landing writes to bronze.
+
+    With a ``json_folder``, landing writes there instead, and the daily closes follow its files.
+    """
     make, followed, fixed = STREAM_JOBS[name]
+    if json_folder and name == "daily_close":
+        return make(stream_bronze(spark, json_folder, POOLS.endpoint_name))
     tables = [*stream_tables(spark, data_dir, *followed), *read_tables(spark, data_dir, *fixed)]
-    return make(*tables, bronze_root) if name == "landing" else make(*tables)
+    return make(*tables, json_folder or bronze_root) if name == "landing" else make(*tables)

@@ -14,8 +14,11 @@ from pyspark.sql import SparkSession
 from tidemark import catalog
 from tidemark.plans.alerts.outbox import raise_alerts, write_digest
 from tidemark.plans.bronze.compaction import compact_bronze
+from tidemark.plans.daily.hourly import run_hour
 from tidemark.plans.daily.run import run_day
 from tidemark.plans.dashboard.export import export_dashboard
+from tidemark.plans.feeds.alerts import FeedThresholds, raise_feed_alerts
+from tidemark.plans.feeds.history import merge_feeds, read_feeds, start_feeds
 from tidemark.plans.forecasts.scoring import score_latest
 from tidemark.plans.gold.backfill import rebuild_range
 from tidemark.plans.gold.build import (
@@ -26,7 +29,9 @@ from tidemark.plans.gold.build import (
     publish_gold,
 )
 from tidemark.plans.gold.incremental import merge_bronze, start_gold
+from tidemark.plans.gold.publication import publish_at_fixed_paths
 from tidemark.plans.ingest.sweep import CADENCES, run_sweep
+from tidemark.plans.staging.models import FEED_ENDPOINTS, GOLD_ENDPOINTS
 from tidemark.session import build_session
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
 from tidemark.sources.bronze import read_bronze
@@ -63,7 +68,26 @@ def merge(spark: SparkSession, args: Namespace) -> bool:
     """Merge new bronze files into gold, which starts from the stored history the first time."""
     if not TableStore(spark, args.gold).version:
         start_gold(read_history(spark, args.data), args.gold, _metrics(args))
-    return bool(failed_tests(merge_bronze(read_bronze(spark, args.bronze), args.gold)))
+    bronze = read_bronze(spark, args.bronze, GOLD_ENDPOINTS, first=args.since)
+    return bool(failed_tests(merge_bronze(bronze, args.gold)))
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy gold to the fixed paths daily and latest, which any Parquet reader can open."""
+    publish_at_fixed_paths(spark, args.gold, args.output)
+
+
+def merge_feed_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge new yield, standing and transfer files into a copy of their stored history."""
+    if not TableStore(spark, args.output).version:
+        start_feeds(read_feeds(spark, args.data), args.output)
+    merge_feeds(read_bronze(spark, args.bronze, FEED_ENDPOINTS, first=args.since), args.output)
+
+
+def feed_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Word yield traps, owner sales and deregistration risks into an outbox."""
+    thresholds = FeedThresholds(args.min_apy, args.sale_tao, args.dereg_within)
+    raise_feed_alerts(spark, args.data, [args.bronze], args.output, thresholds)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> bool:
@@ -75,7 +99,7 @@ def backfill(spark: SparkSession, args: Namespace) -> bool:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Archive old months of bronze as Parquet."""
-    compact_bronze(read_bronze(spark, args.bronze), args.archive, args.before)
+    compact_bronze(read_bronze(spark, args.bronze, last=args.before), args.archive, args.before)
 
 
 def alerts(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +118,7 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 
 def day(spark: SparkSession, args: Namespace) -> bool:
-    """Run sweep, build, alerts and dashboard in order."""
+    """Run sweep, build, alerts, dashboard and publish in order."""
     run = run_day(
         *read_tables(spark, args.data, *CALL_LOG_TABLES),
         args.output,
@@ -102,12 +126,19 @@ def day(spark: SparkSession, args: Namespace) -> bool:
         settings=_metrics(args),
         thresholds=_thresholds(args),
     )
+    publish_at_fixed_paths(spark, run.gold.root, f"{args.output}/published")
     return bool(run.failed_fetches or failed_tests(run.gold))
 
 
+def hour(spark: SparkSession, args: Namespace) -> bool:
+    """Sweep the hourly runs into bronze, and bring the live daily closes up to date from it."""
+    call_log = read_tables(spark, args.data, *CALL_LOG_TABLES)
+    return run_hour(*call_log, args.bronze, args.output).failed_fetches > 0
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good."""
-    job = catalog.stream_job(spark, args.job, args.data, f"{args.output}/bronze")
+    job = catalog.stream_job(spark, args.job, args.data, f"{args.output}/bronze", args.json_folder)
     if args.every:
         job.follow(args.output, args.every).awaitTermination()
     else:
@@ -146,6 +177,8 @@ _OPTIONS = {
     "--store": {"required": True, "help": "a folder that a job has published to"},
     "--keep": {"type": int, "default": 7, "help": "versions that must stay readable"},
     "--every": {"help": "keep running, and look for input at this interval, like '1 minute'"},
+    "--json-folder": {"help": "bronze folder that landing writes to, or that daily_close follows"},
+    "--since": {**_DATE, "required": False, "help": "don't list the folders of earlier runs"},
     "--cadence": {"choices": CADENCES, "default": "daily"},
     "--only": {"nargs": "+", "default": (), "metavar": "ENDPOINT"},
     "--first": _DATE,
@@ -157,6 +190,8 @@ _OPTIONS = {
     "--flow-z": {"type": float, "default": DEFAULT_THRESHOLDS.flow_z},
     "--price-drop": {"type": float, "default": DEFAULT_THRESHOLDS.price_drop},
     "--dereg-within": {"type": int, "default": DEFAULT_THRESHOLDS.dereg_within},
+    "--min-apy": {"type": float, "default": FeedThresholds.min_apy},
+    "--sale-tao": {"type": float, "default": FeedThresholds.sale_tao},
 }
 _METRICS = ("--zscore-window", "--alpha-emission")
 _THRESHOLDS = ("--flow-z", "--price-drop", "--dereg-within")
@@ -164,14 +199,18 @@ _COMMANDS = {
     sweep: ("--data", "--bronze", "--cadence", "--only"),
     build: ("--bronze", "--gold", "--use-archive", "--deduplicate-flows", *_METRICS),
     load: ("--data", "--gold", *_METRICS),
-    merge: ("--data", "--bronze", "--gold", *_METRICS),
+    merge: ("--data", "--bronze", "--gold", "--since", *_METRICS),
+    publish: ("--gold", "--output"),
+    merge_feed_history: ("--data", "--bronze", "--output", "--since"),
+    feed_alerts: ("--data", "--bronze", "--output", "--min-apy", "--sale-tao", "--dereg-within"),
     backfill: ("--data", "--gold", "--first", "--last", *_METRICS),
     compact: ("--bronze", "--archive", "--before"),
     alerts: ("--gold", "--output", *_THRESHOLDS),
     dashboard: ("--gold", "--output", "--today"),
     forecast: ("--gold", "--output"),
     day: ("--data", "--output", "--use-archive", *_METRICS, *_THRESHOLDS),
-    stream: ("job", "--data", "--output", "--every"),
+    hour: ("--data", "--bronze", "--output"),
+    stream: ("job", "--data", "--output", "--every", "--json-folder"),
     query: ("name", "--data", "--output"),
     sql: ("statement", "--gold", "--output"),
     obsolete: ("--store", "--keep"),
@@ -183,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__)
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])

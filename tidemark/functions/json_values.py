@@ -1,6 +1,8 @@
 """Strict JSON parsing and inspection."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sharing import computed_once
@@ -8,49 +10,111 @@ from tidemark.functions.sharing import computed_once
 # Reading a value with this type only tells objects (not null) from the rest, and copies nothing.
 ANY_OBJECT = "struct<>"
 
-_END_MARK = "end of document"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A word that no input can hold, as it is drawn anew by each process. It never reaches a result.
+_MARK = f"mark{uuid.uuid4().hex}"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 # JSON type names, by the first letters of the SQL type that Spark reports for a variant.
 _JSON_TYPES = {"ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^",:\[\]{}]+|.'
-_DOUBLE_SPELLING = r"-?\d+\.(?:0|\d+E-?\d+)"
-_ALL_DIGITS_FORMAT = "0." + "#" * 340
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# A variant holds numbers of up to so many characters, without exponent, as exact decimals.
+_DECIMAL_WIDTH = 38
+_UP_TO_INEXACT = rf'(?:{_STRING}|[^"\d-]++|-?+[\d.]{{1,{_DECIMAL_WIDTH}}}+(?![\d.eE]))*+'
+_MATCHED_DEPTH = 32
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. By default, Spark rejects such JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_json(text: Column, schema: str = "variant") -> Column:
     """Parse text that is exactly one JSON value into ``schema``; any other text gives null.
 
-    Parts of the value that don't fit the schema become null one by one. Spark's parsers ignore
-    whatever follows the first value, so the text is parsed inside an array with an end mark, which
-    has to come out as the second element.
+    This goes through one variant, which Spark limits to 128 MiB, so it suits pages but not files.
+    Spark's parsers ignore whatever follows the first value, so the text is parsed inside an array
+    with an end mark, which has to come out as the second element.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
     def first_element(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _MARK
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema))
 
     return computed_once(marked, first_element)
 
 
 def parse_fitting_json(text: Column, schema: str) -> Column:
-    """Like :func:`parse_json` and about twice as fast, but null unless all parts fit the schema."""
+    """Parse exactly one JSON object, of any size, into a struct; null unless all its parts fit."""
+    element = f"{schema.removesuffix('>')}, {_MARK}: boolean>"
     marked = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(",null]}")),
-        f"struct<values: array<{schema}>, misfit: string>",
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"struct<{_MARK}: array<{element}>, misfit: string>",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
 
     def first_element(parsed: Column) -> Column:
-        values = parsed["values"]
-        is_whole = (F.array_size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(parsed["misfit"].isNull() & is_whole, F.get(values, 0))
+        is_whole = parsed["misfit"].isNull() & F.get(parsed[_MARK], 1)[_MARK]
+        return F.when(is_whole, F.get(parsed[_MARK], 0).dropFields(_MARK))
 
     return computed_once(marked, first_element)
 
 
+def member_text(valid_object: Column, name: str) -> Column:
+    """Cut the value of a top-level member, named in plain letters, out of a JSON object's text.
+
+    The value is left exactly as it was written, unless it is nested dozens of levels deep.
+    """
+    inner = rf'(?:{_STRING}|[^"\[\]{{}}]++)*+'
+    for _ in range(_MATCHED_DEPTH):
+        inner = rf'(?:{_STRING}|[^"\[\]{{}}]++|[\[{{]{inner}[\]}}])*+'
+    value = rf'(?:{_STRING}|[\[{{]{inner}[\]}}]|[^"\[{{}},\s]++)'
+    key = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    member = rf'\s*+(?:"{key}"\s*+:\s*+({value})|{_STRING}\s*+:\s*+{value})\s*+,?+'
+    found = F.regexp_extract(valid_object, rf"\A\s*+\{{(?:{member})*+\}}", 1)
+    parsed = F.try_variant_get(parse_json(guard_numbers(valid_object)), f"$.{name}", "variant")
+    return computed_once(found, lambda text: F.when(text != "", text).otherwise(exact_json(parsed)))
+
+
+def guard_numbers(text: Column) -> Column:
+    """Turn the numbers that a variant would round into marked strings; validity doesn't change."""
+    pattern = rf"\G({_UP_TO_INEXACT})({_NUMBER})(?=\s*[,\]}}])"
+    may_have_any = text.rlike(rf"\d(?:[eE][-+]?\d++\s*+[,\]}}]|[\d.]{{{_DECIMAL_WIDTH}}})")
+    guarded = F.regexp_replace(text, pattern, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(may_have_any, guarded).otherwise(text)
+
+
+def exact_json(guarded: Column) -> Column:
+    """Write a variant that was parsed after :func:`guard_numbers`, with every number's value."""
+    return unguarded_text(F.to_json(guarded))
+
+
+def unguarded_text(text: Column) -> Column:
+    """Undo :func:`guard_numbers` in the text of a parsed value."""
+    return F.regexp_replace(text, f'"?{_MARK}([^"]*){_MARK}"?', "$1")
+
+
+def canonical_json(guarded: Column) -> Column:
+    """Like :func:`exact_json`, but equal JSON values, and only they, get equal text.
+
+    Spark already sorts keys, drops white space and strips zeros from decimals. The guarded numbers
+    are brought into the same form digit by digit, so that 1e3 equals 1000.
+    """
+
+    def respelled(part: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, _canonical_number(part)).otherwise(part)
+
+    parts = F.split(F.to_json(guarded), f'"{_MARK}|{_MARK}"')
+    return F.array_join(F.transform(parts, respelled), "")
+
+
 def variant_type(value: Column) -> Column:
     """Name a variant's JSON type: object, array, string, number, boolean or null (as text)."""
     names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
@@ -81,22 +145,33 @@ def array_length(value: Column, path: str) -> Column:
     return F.array_size(F.try_variant_get(value, path, f"array<{ANY_OBJECT}>"))
 
 
-def canonical_json(value: Column) -> Column:
-    """Write a variant so that equal JSON values get equal text.
-
-    Spark already sorts keys, drops white space and strips zeros from decimals. What remains are
-    numbers that came with an exponent: these are written out in full, so that 1e3 equals 1000.
-    """
+def json_string(value: Column) -> Column:
+    """Return the content of a variant that is a JSON string; any other value gives null."""
+    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
 
-    def in_full(token: Column) -> Column:
-        # Adding zero turns a negative zero into a plain one.
-        number = token.cast("double") + 0.0
-        digits = F.call_function("format_number", number, F.lit(_ALL_DIGITS_FORMAT))
-        return F.when(token.rlike(rf"\A{_DOUBLE_SPELLING}\z"), digits).otherwise(token)
 
-    def respelled(text: Column) -> Column:
-        tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), in_full)
-        has_double = text.rlike(rf"[:,\[]{_DOUBLE_SPELLING}[,\]}}]")
-        return F.when(has_double, F.array_join(tokens, "")).otherwise(text)
+def _canonical_number(literal: Column) -> Column:
+    """Write a number as a plain decimal if it is short enough to be one, else with an exponent."""
+    sign, whole, fraction, power = (
+        F.regexp_extract(literal, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", part) for part in (1, 2, 3, 4)
+    )
+    significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(power == "", 0).otherwise(power.try_cast("decimal(30,0)"))
+    # The value is 0.<digits> times ten to the power of <point>.
+    parts = F.struct(
+        F.rtrim(significant, F.lit("0")).alias("digits"),
+        (shift + F.length(significant) - F.length(fraction)).alias("point"),
+    )
 
-    return computed_once(F.to_json(value), respelled)
+    def spelled(number: Column) -> Column:
+        digits, point = number["digits"], number["point"].try_cast("int")
+        is_far = F.abs(number["point"]) > _DECIMAL_WIDTH
+        unsigned = (
+            F.when(is_far, F.format_string("0.%se%s", digits, number["point"].cast("string")))
+            .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+            .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+        )
+        return F.when(digits == "", "0").otherwise(F.coalesce(F.concat(sign, unsigned), literal))
+
+    return computed_once(parts, spelled)

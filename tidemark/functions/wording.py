@@ -9,6 +9,16 @@ def subnet_code(netuid: Column) -> Column:
     return F.concat(F.lit("SN"), netuid.cast("string"))
 
 
+def shown_name() -> Column:
+    """Return ``subnet_name``, or a stand-in if that is null or empty."""
+    return F.coalesce(F.nullif(F.col("subnet_name"), F.lit("")), F.lit("unnamed"))
+
+
+def subnet_message(statement: Column) -> Column:
+    """Put the label and name of a row's subnet in front of a statement about it."""
+    return F.format_string("**%s** (%s): %s", subnet_code(F.col("netuid")), shown_name(), statement)
+
+
 def flow_direction(net_flow: Column) -> Column:
     """Name the direction of a flow; money leaving is written in capitals to stand out."""
     return F.when(net_flow < 0, "OUTFLOW").otherwise("inflow")

@@ -45,9 +45,14 @@ def raise_alerts(
         log.info("The daily fact has %d rows", gold.read(DAILY).count())
     except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
         raise UnreadableGoldError(f"The daily fact under {gold_root} can't be read") from error
+    return write_messages(alert_messages(gold.read(LATEST), thresholds), outbox_root)
 
+
+def write_messages(messages: DataFrame, outbox_root: str) -> DataFrame:
+    """Put numbered messages in place of the outbox's, as a table and a list; return the table."""
+    spark = messages.sparkSession
     outbox = TableStore.blank(spark, outbox_root)
-    outbox.replace(ALERTS, alert_messages(gold.read(LATEST), thresholds))
+    outbox.replace(ALERTS, messages)
     alerts = outbox.read(ALERTS)
     if alerts.isEmpty():
         outbox.publish(BULLETIN, spark.range(1).select(F.lit(NO_ALERTS_NOTE).alias("value")))

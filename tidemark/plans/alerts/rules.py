@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.wording import flow_direction, grouped_whole, signed_tenths, subnet_code
+from tidemark.functions.wording import flow_direction, grouped_whole, signed_tenths, subnet_message
 from tidemark.operators.ranking import with_rank
 from tidemark.settings import DEFAULT_THRESHOLDS, AlertThresholds
 
@@ -83,12 +83,7 @@ def alert_messages(
 ) -> DataFrame:
     """Word one message per finding in the latest table, numbered by rule and then by urgency."""
     rules = standard_rules(thresholds)
-    message = F.format_string(
-        "**%s** (%s): %s",
-        subnet_code(F.col("netuid")),
-        F.coalesce(F.nullif(F.col("subnet_name"), F.lit("")), F.lit("unnamed")),
-        _of_fired_rule(rule.wording for rule in rules),
-    )
+    message = subnet_message(_of_fired_rule(rule.wording for rule in rules))
     order = ["rule_order", "urgency", "netuid"]
     worded = (
         findings(latest, rules)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import read_time
-from tidemark.functions.json_values import ANY_OBJECT
+from tidemark.functions.json_values import exact_json, unguarded_text
 from tidemark.plans.staging.models import GOLD_MODELS, StagingModel
 from tidemark.plans.staging.stage import (
     StagedBronze,
@@ -21,7 +21,7 @@ from tidemark.plans.staging.stage import (
     typed_records,
 )
 from tidemark.session import run_together
-from tidemark.sources.envelopes import with_envelope
+from tidemark.sources.envelopes import with_envelope, with_guarded_numbers
 from tidemark.sources.scratch import materialize, scratch_scope
 from tidemark.sources.store import Partition, Table, TableStore
 
@@ -31,7 +31,7 @@ _BY_ENDPOINT_AND_MONTH = {"endpoint": "endpoint_name", "month": "trunc(dt, 'mont
 _DAY = ["endpoint_name", "dt"]
 
 # Each task reads files of one month, so it can write its records without a shuffle.
-ARCHIVE = Table("records", _BY_ENDPOINT_AND_MONTH, rebalance=False)
+ARCHIVE = Table("records", _BY_ENDPOINT_AND_MONTH, shuffle="none")
 UNUSABLE_FILES = Table("unusable_files", _BY_ENDPOINT_AND_MONTH)
 DAY_COUNTS = Table("day_counts", _BY_ENDPOINT_AND_MONTH)
 
@@ -74,7 +74,7 @@ def stage_with_archive(
     files = bronze.where(~_lies_in(months)).unionByName(store.read(UNUSABLE_FILES, archived))
     records = store.read(ARCHIVE, archived).where(is_staged_by(models))
     parsed = {
-        "record": F.from_json("record", record_type(models)),
+        "record": F.try_variant_get(F.parse_json("record"), "$", record_type(models)),
         "fetched_at": read_time(F.col("fetched_at")),
         "unreadable_body": F.lit(None).cast("string"),
     }
@@ -121,7 +121,7 @@ def _archive(store: TableStore, files: DataFrame, partitions: set[Partition]) ->
 
 def _measure_files(files: DataFrame) -> DataFrame:
     elements = F.array_size("envelope.data")
-    return with_envelope(files, ANY_OBJECT).select(
+    return with_envelope(files).select(
         "object_key",
         *_DAY,
         "landed_at",
@@ -132,19 +132,20 @@ def _measure_files(files: DataFrame) -> DataFrame:
 
 def _archive_rows(files: DataFrame) -> DataFrame:
     return (
-        with_envelope(files, "variant")
+        with_envelope(with_guarded_numbers(files))
         .select(
             "object_key",
             *_DAY,
             "landed_at",
-            "envelope.fetched_at",
-            F.col("envelope.endpoint").alias("path"),
-            "envelope.run_id",
-            F.to_json("envelope.row_count").alias("row_count"),
+            unguarded_text(F.col("envelope.fetched_at")).alias("fetched_at"),
+            unguarded_text(F.col("envelope.endpoint")).alias("path"),
+            unguarded_text(F.col("envelope.run_id")).alias("run_id"),
+            exact_json(F.col("envelope.row_count")).alias("row_count"),
             F.posexplode_outer("envelope.data").alias("position", "record"),
         )
         .where(F.col("position").isNotNull())
-        .withColumns({"position": F.col("position").cast("bigint"), "record": F.to_json("record")})
+        .withColumn("position", F.col("position").cast("bigint"))
+        .withColumn("record", exact_json(F.col("record")))
     )
 
 

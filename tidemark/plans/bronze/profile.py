@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_values import ANY_OBJECT, parse_json, variant_type
-from tidemark.sources.envelopes import with_records
+from tidemark.functions.json_values import ANY_OBJECT, variant_type
+from tidemark.sources.envelopes import with_envelope, with_records
 
 
 def field_drift(bronze: DataFrame) -> DataFrame:
@@ -40,14 +40,13 @@ def field_drift(bronze: DataFrame) -> DataFrame:
 
 def first_records(bronze: DataFrame) -> DataFrame:
     """Show the field names of the first record of each endpoint and day, and if they changed."""
-    first_record = F.try_variant_get(
-        parse_json(F.col("body")), "$.data[0]", f"map<string, {ANY_OBJECT}>"
-    )
+    first_record = F.try_variant_get(F.get("envelope.data", 0), "$", f"map<string, {ANY_OBJECT}>")
     names = F.col("field_names")
     first_file = F.min(F.when(names.isNotNull(), F.struct("object_key", names)))
     by_day = Window.partitionBy("endpoint_name").orderBy("dt")
     return (
-        bronze.withColumn("field_names", F.array_join(F.sort_array(F.map_keys(first_record)), ","))
+        with_envelope(bronze)
+        .withColumn("field_names", F.array_join(F.sort_array(F.map_keys(first_record)), ","))
         .groupBy("endpoint_name", "dt")
         .agg(first_file.alias("file"))
         .where(F.col("file").isNotNull())

@@ -4,18 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import read_integer
-from tidemark.functions.json_values import (
-    ANY_OBJECT,
-    array_length,
-    canonical_json,
-    is_object,
-    json_integer,
-    parse_json,
-)
+from tidemark.functions.json_values import canonical_json, exact_json, is_object, json_integer
 from tidemark.operators.joins import join_summary
 from tidemark.plans.staging.models import GOLD_MODELS
 from tidemark.plans.staging.stage import is_staged_by
-from tidemark.sources.envelopes import with_envelope, with_records
+from tidemark.sources.envelopes import with_envelope, with_guarded_numbers, with_records
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Table, TableStore
 
@@ -38,7 +31,7 @@ def reconcile(bronze: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        with_envelope(bronze, ANY_OBJECT)
+        with_envelope(bronze)
         .withColumn("declared", json_integer(F.col("envelope.row_count")))
         .withColumn("found", F.array_size("envelope.data").cast("bigint"))
         .withColumn("status", status)
@@ -57,21 +50,25 @@ def quarantine_files(bronze: DataFrame, quarantine_root: str) -> DataFrame:
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
     """Return the elements that staging drops for lack of a readable netuid, each with a reason."""
-    netuid_text = F.try_variant_get("record", "$.netuid", "string")
+    files = with_guarded_numbers(bronze.where(is_staged_by(GOLD_MODELS)))
+    # Staging reads unguarded numbers, so the netuid is parsed again in that form.
+    netuid = exact_json(F.try_variant_get("record", "$.netuid", "variant"))
+    netuid_text = F.col("netuid_text")
     reason = (
         F.when(~is_object(F.col("record")), "not_object")
         .when(netuid_text.isNull(), "no_netuid")
         .otherwise("bad_netuid")
     )
     return (
-        with_records(bronze.where(is_staged_by(GOLD_MODELS)), "variant")
+        with_records(files, "variant")
+        .withColumn("netuid_text", F.try_parse_json(netuid).cast("string"))
         .where(F.col("position").isNotNull() & read_integer(netuid_text).isNull())
         .select(
             "object_key",
             "position",
             "endpoint_name",
             reason.alias("reason"),
-            F.to_json("record").alias("record"),
+            exact_json(F.col("record")).alias("record"),
         )
     )
 
@@ -90,11 +87,11 @@ def repeated_files(bronze: DataFrame) -> DataFrame:
     """
     data = F.col("envelope.data")
     fingerprints = materialize(
-        bronze.withColumn("envelope", parse_json(F.col("body"), "struct<data: variant>")).select(
+        with_envelope(with_guarded_numbers(bronze)).select(
             "object_key",
             "endpoint_name",
             "landed_at",
-            array_length(data, "$").cast("bigint").alias("records"),
+            F.array_size(data).cast("bigint").alias("records"),
             F.unhex(F.sha2(canonical_json(data), 256)).alias("fingerprint"),
         )
     ).where(F.col("records") > 0)

@@ -1 +1 @@
-"""The scheduled run from end to end: ingest, transform, alerts and dashboard export."""
+"""The scheduled runs: daily and hourly."""

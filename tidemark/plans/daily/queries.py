@@ -1,11 +1,14 @@
-"""The daily run over the tables in ``data_dir``."""
+"""The scheduled runs over the tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans.daily.hourly import run_hour
 from tidemark.plans.daily.run import run_day, subnet_summary
 from tidemark.sources.bronze import read_bronze_table
+from tidemark.sources.landing import unpack_bronze
 from tidemark.sources.scratch import new_workspace
 from tidemark.sources.tables import CALL_LOG_TABLES, read_tables
+from tidemark.streaming.pools import DAILY_CLOSES
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +19,11 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         earlier_bronze=read_bronze_table(spark, data_dir),
     )
     return subnet_summary(run.gold)
+
+
+def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack bronze into a folder, sweep the hourly runs into it, and return the live closes."""
+    lake = new_workspace(spark, "lake")
+    unpack_bronze(read_bronze_table(spark, data_dir), f"{lake}/bronze")
+    run = run_hour(*read_tables(spark, data_dir, *CALL_LOG_TABLES), f"{lake}/bronze", f"{lake}/live")
+    return run.live.read(DAILY_CLOSES).drop("position")

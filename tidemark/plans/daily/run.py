@@ -12,6 +12,7 @@ from tidemark.plans.alerts.rules import fired_rule_names
 from tidemark.plans.dashboard.export import export_dashboard
 from tidemark.plans.gold.build import DAILY, LATEST, build_gold_from_files
 from tidemark.plans.ingest.sweep import run_sweep
+from tidemark.plans.staging.models import GOLD_ENDPOINTS
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
 from tidemark.sources.bronze import read_bronze, read_bronze_over
 from tidemark.sources.store import TableStore
@@ -58,7 +59,7 @@ def run_day(
         lake_root: holds the folders ``bronze``, ``gold``, ``outbox`` and ``dashboard``.
         earlier_bronze: files kept elsewhere; a file in the lake replaces one with the same key.
         archive_root: compacted months, which are then read in place of their JSON.
-        today: the last day of the dashboard's trend; by default the newest date in gold.
+        today: the last day of the dashboard's trend; by default that of the last run.
         settings: parameters of the metrics.
         thresholds: levels of the alert rules.
     """
@@ -67,7 +68,7 @@ def run_day(
     sweep = run_sweep(runs, endpoints, responses, bronze_root)
 
     if earlier_bronze is None:
-        bronze = read_bronze(spark, bronze_root)
+        bronze = read_bronze(spark, bronze_root, GOLD_ENDPOINTS)
     else:
         bronze = read_bronze_over(earlier_bronze, bronze_root)
     gold = build_gold_from_files(bronze, f"{lake_root}/gold", settings, archive_root=archive_root)
@@ -79,7 +80,7 @@ def run_day(
         log.exception("The alert stage failed")
         alert_error = str(error)
 
-    today = today or gold.read(LATEST).agg(F.max("as_of_date")).first()[0] or dt.date.max
+    today = today or runs.agg(F.max("started_at").cast("date")).first()[0] or dt.date.max
     export_dashboard(spark, gold.root, f"{lake_root}/dashboard", today)
     return DailyRun(sweep.failures, gold, alert_error)
 

@@ -6,12 +6,13 @@ The export reads published gold. The single datasets build only as much of gold
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import absorption_ratio
 from tidemark.plans.dashboard import datasets
 from tidemark.plans.dashboard.export import MANIFEST, export_dashboard
 from tidemark.plans.gold.build import publish_gold
-from tidemark.plans.gold.fact import daily_fact, latest_fact, ranked_latest, with_dereg_rank
+from tidemark.plans.gold.fact import daily_fact, latest_fact, ranked_latest
 from tidemark.plans.gold.rollups import (
     PRICE,
     SUBNET_DAY,
@@ -67,8 +68,15 @@ def subnet_page_header(spark: SparkSession, data_dir: str, netuid: int = PAGE_NE
     """Look up one subnet's latest row. Only its rank looks at other subnets, and only at prices."""
     wanted = datasets.is_subnet(netuid)
     history = read_history(spark, data_dir)
-    ranks = with_dereg_rank(last_snapshots(history.pools, PRICE).select("netuid", PRICE))
-    return latest_fact(history.where(wanted)).join(ranks.where(wanted).drop(PRICE), "netuid")
+    own = last_snapshots(history.pools.where(wanted), PRICE).agg(F.max(PRICE)).scalar()
+    prices = last_snapshots(history.pools, PRICE).withColumn("own_price", own)
+    is_cheaper = F.coalesce(F.col(PRICE) < F.col("own_price"), F.col(PRICE).isNotNull())
+    standing = prices.agg(
+        F.max(F.when(wanted, F.col("netuid"))).alias("netuid"),
+        (F.count_if(is_cheaper) + 1).alias("dereg_risk_rank"),
+        F.count("*").alias("active_subnets"),
+    )
+    return latest_fact(history.where(wanted)).join(standing, "netuid")
 
 
 def subnet_page_history(spark: SparkSession, data_dir: str, netuid: int = PAGE_NETUID) -> DataFrame:

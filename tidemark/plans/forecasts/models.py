@@ -59,10 +59,10 @@ class Model:
         return cls(**json.loads(files.read_text(store.spark, _model_path(store))))
 
 
-def fit_return_model(features: DataFrame) -> Model:
-    """Fit the next week's log return on all rows that have a target."""
+def fit_return_model(features: DataFrame, max_log_return: float = MAX_LOG_RETURN) -> Model:
+    """Fit the next week's log return, cut off at ``max_log_return``, on all rows with a target."""
     log_return = F.log1p("target_return")
-    label = F.least(F.greatest(log_return, F.lit(-MAX_LOG_RETURN)), F.lit(MAX_LOG_RETURN))
+    label = F.least(F.greatest(log_return, F.lit(-max_log_return)), F.lit(max_log_return))
     examples = features.where(F.col("target_return").isNotNull()).withColumn("label", label)
     return _fit(examples, LinearRegression(solver="normal", regParam=REGULARIZATION))
 

@@ -9,17 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import midnight
-from tidemark.plans.gold.build import DAILY, LATEST, commit_tested, refresh_latest
-from tidemark.plans.gold.fact import daily_fact, latest_fact, with_dereg_rank
+from tidemark.plans.gold.build import DAILY, DAILY_TESTS, LATEST, commit_tested, refresh_latest
+from tidemark.plans.gold.fact import (
+    context_start,
+    daily_fact,
+    latest_fact,
+    subnet_calendars,
+    with_dereg_rank,
+)
 from tidemark.plans.gold.incremental import is_kept_by_merges
 from tidemark.plans.gold.rollups import PRICE, SUBNET_DAY, day_of
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
+from tidemark.sources.scratch import materialize, scratch_scope
 from tidemark.sources.store import Table, TableStore, weeks_between
 from tidemark.sources.tables import STORED_LOAD_ORDER, History
 
 LATEST_VERSIONS = Table("latest_versions", {"day": "known_on"}, ("netuid",))
 
 
+@scratch_scope()
 def rebuild_range(
     history: History,
     gold_root: str,
@@ -29,8 +37,8 @@ def rebuild_range(
 ) -> TableStore:
     """Replace the dates from ``first`` to ``last`` in the published fact, in one commit.
 
-    The new rows equal those of a full build. Windows count rows, so they may reach back any number
-    of days, but later snapshots and flows are never read. Other weeks keep their files.
+    The new rows equal those of a full build, yet only the range and the rows that its windows reach
+    are rolled up. Other weeks keep their files, and are not tested again.
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
@@ -38,22 +46,48 @@ def rebuild_range(
     if is_kept_by_merges(gold):
         raise ValueError("The next merge would undo a backfill; start this gold anew instead")
 
-    end = midnight(F.date_add(F.lit(last), 1))
-    until_end = replace(
-        history,
-        pools=history.pools.where(F.col("snapshot_at") < end),
-        flows=history.flows.where(F.col("flow_at") < end),
-    )
+    needed = records_for_range(history, first, last, settings.context_rows)
     in_range = F.col("as_of_date").between(first, last)
     weeks = weeks_between(gold.partitions(DAILY), first, last)
     other_dates = gold.read(DAILY, weeks).where(~in_range)
-    gold.replace(DAILY, daily_fact(until_end, settings).where(in_range).union(other_dates), weeks)
+    gold.replace(DAILY, daily_fact(needed, settings).where(in_range).union(other_dates), weeks)
+
+    written = gold.read(DAILY, weeks_between(gold.partitions(DAILY), first, last))
     if LATEST in gold:
-        refresh_latest(gold, gold.read(DAILY))
-    commit_tested(gold)
+        latest = gold.read(LATEST).select(*written.columns)
+        candidates = written.union(latest.where(~in_range.eqNullSafe(True)))
+        # Only a subnet whose last rows have vanished needs the rest of its history.
+        orphans = latest.select("netuid").join(candidates, "netuid", "left_anti")
+        if not orphans.isEmpty():
+            candidates = candidates.union(gold.read(DAILY).join(orphans, "netuid", "left_semi"))
+        refresh_latest(gold, candidates)
+    commit_tested(gold, {DAILY_TESTS: written})
     return gold
 
 
+def records_for_range(history: History, first: dt.date, last: dt.date, rows: int) -> History:
+    """Keep the pools and flows of a range of dates, and of each subnet's ``rows`` closes before it.
+
+    Windows count rows, so gaps stretch them. Two columns of the snapshots tell how far.
+    """
+    end = midnight(F.date_add(F.lit(last), 1))
+    days = history.pools.where(F.col("snapshot_at") < end).select("netuid", day_of("snapshot_at"))
+    start = context_start(F.col("dates"), F.lit(first), rows).alias("start")
+    gapless_start = first - dt.timedelta(days=rows)
+    starts = subnet_calendars(days).select("netuid", start)
+    stretched = materialize(starts.where(F.col("start") < gapless_start))
+    earliest = stretched.agg(F.min("start")).first()[0] or gapless_start
+
+    def needed(records: DataFrame, time: Column) -> DataFrame:
+        lower, middle = (midnight(F.lit(day)) for day in (earliest, gapless_start))
+        older = records.where((time >= lower) & (time < middle)).join(stretched, "netuid")
+        reached = older.where(time >= midnight(F.col("start"))).drop("start")
+        return records.where((time >= middle) & (time < end)).unionByName(reached)
+
+    pools = needed(history.pools, F.col("snapshot_at"))
+    return replace(history, pools=pools, flows=needed(history.flows, F.col("flow_at")))
+
+
 def restatements(pools: DataFrame, flows: DataFrame) -> DataFrame:
     """List the subnet days that late records added or touched, as first seen and as they ended.
 

@@ -12,6 +12,7 @@ from tidemark.operators.key_tests import KeyTests
 from tidemark.plans.bronze.compaction import stage_with_archive
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
 from tidemark.plans.gold.rollups import last_pulls
+from tidemark.plans.staging.models import GOLD_ENDPOINTS
 from tidemark.plans.staging.stage import stage_once
 from tidemark.session import run_together
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
@@ -22,7 +23,7 @@ from tidemark.sources.tables import History
 
 log = logging.getLogger(__name__)
 
-DAILY = weekly_table("daily", "as_of_date", "netuid")
+DAILY = weekly_table("daily", "as_of_date", "netuid", shuffle="range")
 LATEST = Table("latest")
 TEST_RESULTS = Table("test_results")
 FAILING_ROWS = Table("failing_rows")
@@ -43,7 +44,7 @@ def build_gold(
 ) -> TableStore:
     """Rebuild gold from all files under ``bronze_root``, as :func:`build_gold_from_files` does."""
     return build_gold_from_files(
-        read_bronze(spark, bronze_root),
+        read_bronze(spark, bronze_root, GOLD_ENDPOINTS),
         gold_root,
         settings,
         archive_root=archive_root,
@@ -122,10 +123,13 @@ def refresh_latest(gold: TableStore, daily: DataFrame) -> None:
 def commit_tested(
     gold: TableStore, inputs: Mapping[KeyTests, DataFrame] | None = None, **notes: object
 ) -> None:
-    """Test the written gold tables and any ``inputs``, and commit the tables with the results."""
+    """Test the written gold tables and any ``inputs``, and commit the tables with the results.
+
+    An input may stand in for a gold table, so that an update tests only the partitions it wrote.
+    """
     models = dict(inputs or {})
     for tests, table in ((DAILY_TESTS, DAILY), (LATEST_TESTS, LATEST)):
-        if table in gold:
+        if table in gold and tests not in models:
             models[tests] = gold.read(table)
     results = [tests.run(rows) for tests, rows in models.items()]
     gold.replace(TEST_RESULTS, reduce(DataFrame.union, results))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import absorption_ratio, relative_change, zscore
@@ -30,6 +30,17 @@ def subnet_timeline() -> WindowSpec:
     return Window.partitionBy("netuid").orderBy(F.asc_nulls_last("as_of_date"))
 
 
+def context_start(dates: Column, since: Column, rows: int) -> Column:
+    """Say from which of a subnet's sorted ``dates`` on windows of ``rows`` rows reach ``since``."""
+    earlier = F.filter(dates, lambda date: date < since)
+    return F.coalesce(F.try_element_at(earlier, F.lit(-rows)), F.get(earlier, 0), since)
+
+
+def subnet_calendars(days: DataFrame) -> DataFrame:
+    """List each subnet's distinct ``dates`` in order. The calendar bounds the list."""
+    return days.groupBy("netuid").agg(F.sort_array(F.collect_set("as_of_date")).alias("dates"))
+
+
 def with_metrics(days: DataFrame, settings: MetricSettings = DEFAULT_METRICS) -> DataFrame:
     """Add the weekly and monthly return, the flow z-score and the absorption ratio to subnet days.
 
@@ -78,7 +89,7 @@ def latest_fact(history: History, settings: MetricSettings = DEFAULT_METRICS) ->
     recent = (
         _days(history)
         .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= 1 + max(MONTH_ROWS, settings.zscore_window))
+        .where(F.col("age") <= 1 + settings.context_rows)
     )
     newest = with_metrics(recent, settings).where(F.col("age") == 1)
     return with_attributes(newest, _attributes(history))

@@ -4,51 +4,54 @@ The fact alone can't be updated: it has forgotten when its closes were taken, an
 without a snapshot. So three more tables are kept beside it: the combined subnet days, each subnet's
 newest attributes, and the keys of the merged files. All are published in one commit with the fact,
 so a job that stops midway has neither lost nor doubled a file.
+
+Here the fact lies in folders by week and by bucket of subnets, and a merge rewrites only those in
+which a row changes.
 """
 
 import datetime as dt
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
-from tidemark.plans.gold.build import DAILY, LATEST, commit_tested, refresh_latest
-from tidemark.plans.gold.fact import with_attributes, with_metrics
+from tidemark.plans.gold.build import DAILY, DAILY_TESTS, LATEST, commit_tested, refresh_latest
+from tidemark.plans.gold.fact import context_start, subnet_calendars, with_attributes, with_metrics
 from tidemark.plans.gold.rollups import ATTRIBUTE_COLUMNS, closed_days, combine_days, day_parts
+from tidemark.plans.staging.merging import MERGED_FILES, before_all_staged, unmerged_files
 from tidemark.plans.staging.stage import STAGED_LOAD_ORDER, stage_once
 from tidemark.session import run_together
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.scratch import materialize, scratch_scope
-from tidemark.sources.store import Table, TableStore, weekly_table, weeks_between
+from tidemark.sources.store import Partition, Table, TableStore, weekly_table, weeks_between
 from tidemark.sources.tables import History
 
-SUBNET_DAYS = weekly_table("subnet_days", "as_of_date", "netuid")
+SUBNET_DAYS = weekly_table("subnet_days", "as_of_date", "netuid", combine=combine_days)
 ATTRIBUTES = Table("attributes")
-MERGED_FILES = Table("merged_files")
+BUCKETS = 4
 
 _ATTRIBUTE_ORDER = ("fetched_at", *STAGED_LOAD_ORDER)
 
 
 def start_gold(
-    stored: History, gold_root: str, settings: MetricSettings = DEFAULT_METRICS
+    stored: History,
+    gold_root: str,
+    settings: MetricSettings = DEFAULT_METRICS,
+    buckets: int = BUCKETS,
 ) -> TableStore:
-    """Publish gold from the stored history, with all that :func:`merge_bronze` needs to go on."""
+    """Publish gold from the stored history, with all that :func:`merge_bronze` needs to go on.
+
+    Choose as many ``buckets`` as leave each a file of useful size per week.
+    """
     gold = TableStore.blank(stored.pools.sparkSession, gold_root)
-    # A null key is the least, so that on equal times any staged record beats a stored one.
-    as_staged = {"object_key": F.lit(None).cast("string"), "position": F.col("record_id")}
-    history = History(
-        stored.pools.withColumns(as_staged), stored.flows, stored.attributes.withColumns(as_staged)
-    )
-    gold.replace_all(
-        {
-            SUBNET_DAYS: combine_days(_day_parts(history)),
-            ATTRIBUTES: _newest_attributes(history.attributes),
-        }
-    )
-    gold.replace(DAILY, _fact(gold.read(SUBNET_DAYS), gold.read(ATTRIBUTES), settings))
+    pools, attributes = before_all_staged(stored.pools), before_all_staged(stored.attributes)
+    days = combine_days(_day_parts(replace(stored, pools=pools)))
+    gold.replace_all({SUBNET_DAYS: days, ATTRIBUTES: _newest_attributes(attributes)})
+    fact = _fact(gold.read(SUBNET_DAYS), gold.read(ATTRIBUTES), settings)
+    gold.replace(_bucketed_fact(buckets), fact)
     refresh_latest(gold, gold.read(DAILY))
-    commit_tested(gold, settings=asdict(settings))
+    commit_tested(gold, settings=asdict(settings), buckets=buckets)
     return gold
 
 
@@ -60,40 +63,36 @@ def is_kept_by_merges(gold: TableStore) -> bool:
 def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
     """Merge the files of ``bronze`` that were not merged before into gold from :func:`start_gold`.
 
-    Only the bodies of new files are read, only the subnets they touch are recomputed, and only the
-    weeks from the earliest change on are rewritten. Without new files, nothing is committed.
+    Only the bodies of new files are read. Each subnet is recomputed from its own first changed date,
+    and only the folders written are tested. Without new files, nothing is committed.
     """
     gold = TableStore(bronze.sparkSession, gold_root)
     if not is_kept_by_merges(gold):
         raise ValueError(f"The gold under {gold_root} was not started for merges")
     old_attributes = gold.read(ATTRIBUTES)
     with scratch_scope():
-        files = _unmerged_files(bronze, gold)
+        files = unmerged_files(bronze, gold)
         if files.select("object_key").isEmpty():
             return gold
         staged = stage_once(files)
         history = staged.history()
         parts = _day_parts(history)
+        both = _newest_attributes(history.attributes).unionByName(old_attributes)
         run_together(
             gold.spark,
-            lambda: gold.upsert(SUBNET_DAYS, parts, combine_days),
-            lambda: gold.upsert(ATTRIBUTES, history.attributes, _newest_attributes),
+            lambda: gold.append(SUBNET_DAYS, parts),
+            lambda: gold.replace(ATTRIBUTES, _newest_attributes(both)),
             lambda: staged.set_unreadable_aside(gold),
             lambda: gold.append(MERGED_FILES, files.select("object_key")),
         )
-        _refresh_subnets(gold, _changed_subnets(parts, old_attributes, gold.read(ATTRIBUTES)))
-    commit_tested(gold)
+        written = _refresh_subnets(gold, _changed_subnets(gold, parts, old_attributes))
+        commit_tested(gold, {DAILY_TESTS: gold.read(DAILY, written)})
     return gold
 
 
-def _unmerged_files(bronze: DataFrame, gold: TableStore) -> DataFrame:
-    """Find the new files by key alone, and then read only the days that they belong to."""
-    if MERGED_FILES not in gold:
-        return bronze
-    keys = bronze.select("object_key", "dt")
-    new_keys = materialize(keys.join(gold.read(MERGED_FILES), "object_key", "left_anti"))
-    days = [row.dt for row in new_keys.select("dt").distinct().collect()]
-    return bronze.where(F.col("dt").isin(days)).join(new_keys, "object_key", "left_semi")
+def _bucketed_fact(buckets: int) -> Table:
+    levels = {**DAILY.partition_by, "bucket": f"pmod(netuid, {buckets})"}
+    return replace(DAILY, partition_by=levels, shuffle="folder")
 
 
 def _day_parts(history: History) -> DataFrame:
@@ -110,26 +109,44 @@ def _fact(days: DataFrame, attributes: DataFrame, settings: MetricSettings) -> D
     return with_attributes(with_metrics(closed_days(days), settings), attributes)
 
 
-def _changed_subnets(parts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """List the subnets with new parts or changed attributes, and the first date that is affected.
+def _changed_subnets(gold: TableStore, parts: DataFrame, old_attributes: DataFrame) -> DataFrame:
+    """List the subnets with new parts or attributes, with the ``dates`` that the fact has for them.
 
-    Attributes are shown on all of a subnet's days, so for them that date is null.
+    ``since`` is the first date with a new part, if any, and ``start`` where its windows begin.
     """
     shown = ["netuid", *ATTRIBUTE_COLUMNS]
-    relabelled = after.select(*shown).subtract(before.select(*shown)).select("netuid")
+    relabelled = gold.read(ATTRIBUTES).select(*shown).subtract(old_attributes.select(*shown))
     updated = parts.groupBy("netuid").agg(F.min("as_of_date").alias("since"))
-    return materialize(updated.unionByName(relabelled, allowMissingColumns=True))
-
-
-def _refresh_subnets(gold: TableStore, subnets: DataFrame) -> None:
-    """Upsert the fact rows of some subnets, and refresh the latest table from the new weeks."""
-    earliest = subnets.orderBy(F.asc_nulls_first("since")).first()
-    if earliest is None:
-        return
-    weeks = weeks_between(gold.partitions(SUBNET_DAYS), earliest.since or dt.date.min, dt.date.max)
-    days = gold.read(SUBNET_DAYS).join(subnets, "netuid", "left_semi")
-    rows = _fact(days, gold.read(ATTRIBUTES), MetricSettings(**gold.notes["settings"]))
-    gold.replace_keys(DAILY, rows, subnets.select("netuid"), weeks)
-
-    earlier_latest = gold.read(LATEST).where(~DAILY.holds(weeks)).select(*rows.columns)
-    refresh_latest(gold, gold.read(DAILY, weeks).union(earlier_latest))
+    changed = updated.join(relabelled.select("netuid", F.lit(True).alias("relabelled")), "netuid", "full")
+    rows = MetricSettings(**gold.notes["settings"]).context_rows
+    dated = changed.join(subnet_calendars(gold.read(DAILY)), "netuid", "left")
+    return materialize(dated.withColumn("start", context_start(F.col("dates"), F.col("since"), rows)))
+
+
+def _refresh_subnets(gold: TableStore, changes: DataFrame) -> set[Partition]:
+    """Upsert the changed fact rows, refresh the latest table, and return the partitions written."""
+    fact, attributes = _bucketed_fact(gold.notes["buckets"]), gold.read(ATTRIBUTES)
+    date = F.col("as_of_date")
+    start = changes.agg(F.min("start")).first()[0] or dt.date.max
+    days = gold.read(SUBNET_DAYS, weeks_between(gold.partitions(SUBNET_DAYS), start, dt.date.max))
+    spans = changes.select("netuid", "start", "since")
+    reached = days.join(spans, "netuid").where(date >= F.col("start"))
+    recomputed = _fact(reached, attributes, MetricSettings(**gold.notes["settings"]))
+    fresh = recomputed.join(spans, "netuid").where(date >= F.col("since"))
+    fresh = materialize(fresh.select(*recomputed.columns))
+
+    # New attributes are shown on all of a subnet's days, which takes a join but no window.
+    relabelled = changes.where("relabelled").select("netuid", F.explode("dates").alias("as_of_date"))
+    written = fact.partitions_of(relabelled.union(fresh.select(*relabelled.columns)))
+    if not written:
+        return written
+    stored = gold.read(fact, written).join(changes, "netuid", "left")
+    earlier = stored.where(F.col("since").isNull() | (date < F.col("since")))
+    unlabelled = earlier.where("relabelled").drop(*ATTRIBUTE_COLUMNS)
+    numbered = unlabelled.withColumn("day_number", F.array_position("dates", date))
+    unchanged = earlier.where("relabelled IS NULL").select(*fresh.columns)
+    gold.replace(fact, fresh.union(with_attributes(numbered, attributes)).union(unchanged), written)
+
+    other_latest = gold.read(LATEST).where(~fact.holds(written)).select(*fresh.columns)
+    refresh_latest(gold, gold.read(fact, written).union(other_latest))
+    return written

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans.bronze.compaction import compact_bronze
 from tidemark.plans.bronze.queries import CUTOFF_MONTH
-from tidemark.plans.gold import backfill, build, incremental, rollups
+from tidemark.plans.gold import backfill, build, incremental, publication, rollups
 from tidemark.plans.gold.build import DAILY, LATEST, TEST_RESULTS
 from tidemark.plans.gold.rollups import SUBNET_DAY
 from tidemark.settings import DEFAULT_METRICS, MetricSettings
 from tidemark.sources.bronze import read_bronze, read_bronze_table
-from tidemark.sources.scratch import new_workspace
+from tidemark.sources.scratch import materialize, new_workspace
 from tidemark.sources.tables import (
     STORED_LOAD_ORDER,
     read_history,
@@ -106,6 +106,22 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.read(DAILY).join(old_days, SUBNET_DAY, "left").fillna({"is_new": True})
 
 
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold at fixed paths before and after a merge, and sum up what a reader finds."""
+    workspace = new_workspace(spark, "lake")
+    gold_root, folder = f"{workspace}/gold", f"{workspace}/published"
+
+    def publish(number: int) -> DataFrame:
+        publication.publish_at_fixed_paths(spark, gold_root, folder)
+        found = publication.published_totals(spark, folder)
+        return materialize(found.select(F.lit(number).cast("bigint").alias("publication"), "*"))
+
+    incremental.start_gold(read_history(spark, data_dir), gold_root)
+    before = publish(1)
+    incremental.merge_bronze(read_bronze_table(spark, data_dir), gold_root)
+    return before.union(publish(2))
+
+
 def gold_rebuild_range(
     spark: SparkSession,
     data_dir: str,

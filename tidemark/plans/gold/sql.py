@@ -71,17 +71,22 @@ FROM (
         ROWS BETWEEN 30 PRECEDING AND CURRENT ROW EXCLUDE CURRENT ROW)
 )"""
 
-RANKED_LATEST = f"""
+
+def _ranked_latest(fact: str) -> str:
+    return f"""
 SELECT *, rank() OVER (ORDER BY alpha_price_tao NULLS LAST) AS dereg_risk_rank,
     count(*) OVER () AS active_subnets
-FROM (SELECT DISTINCT ON (netuid) * FROM ({DAILY_FACT}) ORDER BY as_of_date DESC NULLS LAST)"""
+FROM (SELECT DISTINCT ON (netuid) * FROM ({fact}) ORDER BY as_of_date DESC NULLS LAST)"""
+
+
+RANKED_LATEST = _ranked_latest(DAILY_FACT)
 
-_AS_STORED = "SELECT (object_key, position) AS record_id, * EXCLUDE (object_key, position)"
+AS_STORED = "SELECT (object_key, position) AS record_id, * EXCLUDE (object_key, position)"
 
 GOLD_FROM_BRONZE = f"""
-WITH pool_snapshots AS ({_AS_STORED} FROM ({STAGED_POOLS})),
-    flow_records AS ({_AS_STORED} FROM ({STAGED_FLOWS})),
-    subnet_snapshots AS ({_AS_STORED} FROM ({STAGED_SUBNETS}))
+WITH pool_snapshots AS ({AS_STORED} FROM ({STAGED_POOLS})),
+    flow_records AS ({AS_STORED} FROM ({STAGED_FLOWS})),
+    subnet_snapshots AS ({AS_STORED} FROM ({STAGED_SUBNETS}))
 SELECT d.*, l.netuid IS NOT NULL AS is_latest, dereg_risk_rank, active_subnets
 FROM ({DAILY_FACT}) AS d LEFT JOIN ({RANKED_LATEST}) AS l
     ON d.netuid = l.netuid AND d.as_of_date IS NOT DISTINCT FROM l.as_of_date"""
@@ -102,21 +107,38 @@ WITH daily AS ({GOLD_FROM_BRONZE}), latest AS (FROM daily WHERE is_latest), resu
 )
 SELECT *, failures = 0 AS passed FROM results"""
 
-_BEFORE_ALL_STAGED = "SELECT * REPLACE (('', record_id) AS record_id)"
+BEFORE_ALL_STAGED = "SELECT * REPLACE (('', record_id) AS record_id)"
 
 MERGED_FACT = f"""
 WITH old_days AS (SELECT DISTINCT netuid, snapshot_at::DATE AS as_of_date FROM main.pool_snapshots),
 pool_snapshots AS (
-    {_BEFORE_ALL_STAGED} FROM main.pool_snapshots
-    UNION ALL {_AS_STORED} FROM ({STAGED_POOLS}) WHERE snapshot_at IS NOT NULL
+    {BEFORE_ALL_STAGED} FROM main.pool_snapshots
+    UNION ALL {AS_STORED} FROM ({STAGED_POOLS}) WHERE snapshot_at IS NOT NULL
 ), flow_records AS (
-    {_BEFORE_ALL_STAGED} FROM main.flow_records UNION ALL {_AS_STORED} FROM ({STAGED_FLOWS})
+    {BEFORE_ALL_STAGED} FROM main.flow_records UNION ALL {AS_STORED} FROM ({STAGED_FLOWS})
 ), subnet_snapshots AS (
-    {_BEFORE_ALL_STAGED} FROM main.subnet_snapshots UNION ALL {_AS_STORED} FROM ({STAGED_SUBNETS})
+    {BEFORE_ALL_STAGED} FROM main.subnet_snapshots UNION ALL {AS_STORED} FROM ({STAGED_SUBNETS})
 )
 SELECT d.*, old_days.netuid IS NULL AS is_new
 FROM ({DAILY_FACT}) AS d LEFT JOIN old_days USING (netuid, as_of_date)"""
 
+PUBLISHED_TOTALS = f"""
+WITH loaded AS MATERIALIZED ({DAILY_FACT}), merged AS MATERIALIZED ({MERGED_FACT}), published AS (
+    SELECT 1 AS publication, 'daily' AS table_name, * FROM loaded
+    UNION ALL BY NAME SELECT 2 AS publication, 'daily' AS table_name, * FROM merged
+    UNION ALL BY NAME
+    SELECT 1 AS publication, 'latest' AS table_name, * FROM ({_ranked_latest("FROM loaded")})
+    UNION ALL BY NAME
+    SELECT 2 AS publication, 'latest' AS table_name, * FROM ({_ranked_latest("FROM merged")})
+)
+SELECT publication::BIGINT AS publication, table_name, as_of_date, count(*) AS row_count,
+    count(DISTINCT netuid) AS subnets, sum(market_cap_tao) AS total_mcap_tao,
+    sum(net_flow_tao) AS total_net_flow_tao, sum(emission_share) AS total_emission_share,
+    sum(dereg_risk_rank)::BIGINT AS total_rank, min(price_7d_pct) AS min_price_7d_pct,
+    max(flow_zscore) AS max_flow_zscore
+FROM published
+GROUP BY ALL"""
+
 REBUILT_RANGE = f"""
 FROM ({DAILY_FACT}) WHERE as_of_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-15'"""
 

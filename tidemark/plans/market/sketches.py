@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.gold.rollups import PRICE, day_of, last_snapshots
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, scratch_scope
 from tidemark.sources.store import Table, TableStore
 
 DAILY_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 ACTIVE_WINDOW_DAYS = (1, 7, 30)
-ACTIVITY_SKETCHES = Table("activity_sketches")
 
 # A quantile's rank is off by at most 1 / accuracy.
 _QUANTILE_ACCURACY = 1000
@@ -18,6 +17,15 @@ _PERCENTILE_STEPS = 200
 _SKETCH_BITS = 14
 
 
+def _merge_sketches(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("as_of_date").agg(
+        F.sum("snapshots").alias("snapshots"), F.hll_union_agg("subnets").alias("subnets")
+    )
+
+
+ACTIVITY_SKETCHES = Table("activity_sketches", combine=_merge_sketches)
+
+
 def daily_price_quantiles(pools: DataFrame) -> DataFrame:
     """Describe each date's prices over all snapshots: exact extremes and approximate quantiles."""
     quantiles = F.percentile_approx(PRICE, list(DAILY_QUANTILES.values()), _QUANTILE_ACCURACY)
@@ -49,13 +57,23 @@ def price_percentiles(pools: DataFrame) -> DataFrame:
 
 
 def record_activity(pools: DataFrame, root: str) -> DataFrame:
-    """Merge new snapshots into the stored daily sketches of active subnets, and return all."""
-    sketches = pools.groupBy(day_of("snapshot_at")).agg(
-        F.count("*").alias("snapshots"), F.hll_sketch_agg("netuid", _SKETCH_BITS).alias("subnets")
-    )
+    """Merge new snapshots into the stored daily sketches of active subnets, and return all.
+
+    A batch is known by a checksum of its ids, so repeating the last run changes nothing.
+    """
     store = TableStore(pools.sparkSession, root)
-    store.upsert(ACTIVITY_SKETCHES, sketches, _merge_sketches)
-    store.commit()
+    with scratch_scope():
+        sketches = materialize(
+            pools.groupBy(day_of("snapshot_at")).agg(
+                F.count("*").alias("snapshots"),
+                F.hll_sketch_agg("netuid", _SKETCH_BITS).alias("subnets"),
+                F.sum(F.xxhash64("record_id").cast("decimal(20,0)")).alias("checksum"),
+            )
+        )
+        checksum = str(sketches.agg(F.sum("checksum")).first()[0])
+        if checksum != store.notes.get("last_batch"):
+            store.append(ACTIVITY_SKETCHES, sketches)
+            store.commit(last_batch=checksum)
     return store.read(ACTIVITY_SKETCHES)
 
 
@@ -77,9 +95,3 @@ def active_subnets(sketches: DataFrame) -> DataFrame:
         )
         .where(F.col("snapshots").isNotNull())
     )
-
-
-def _merge_sketches(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("as_of_date").agg(
-        F.sum("snapshots").alias("snapshots"), F.hll_union_agg("subnets").alias("subnets")
-    )

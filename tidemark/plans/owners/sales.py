@@ -119,8 +119,16 @@ def _ownership_marks(ownership: DataFrame, busy_days: DataFrame) -> DataFrame:
         F.struct(begins.alias("at"), F.lit(1).alias("sign")),
         F.struct(ends.alias("at"), F.lit(-1).alias("sign")),
     )
+    # A stretch meets only the busy days of its own months, and ends with the last such day.
+    last_day = F.least(F.col("valid_to").cast("date"), busy_days.agg(F.max("sell_date")).scalar())
+    months = (
+        ownership.withColumns({"first": F.trunc("valid_from", "month"), "last": last_day})
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("month", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))))
+    )
+    busy_days = busy_days.withColumn("month", F.trunc("sell_date", "month"))
     return (
-        join_summary(ownership, busy_days, ["owner_coldkey"])
+        join_summary(months, busy_days, ["owner_coldkey", "month"])
         .where(begins < ends)
         .withColumn("receiver", F.explode("receivers"))
         .select(*_SALE, "version", "receiver", F.inline(marks))

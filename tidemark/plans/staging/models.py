@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tidemark.functions.casts import read_flag, read_integer, read_number, read_time
 from tidemark.settings import RAO_PER_TAO
@@ -13,10 +14,14 @@ Reader = Callable[[Column], Column]
 
 
 class Source(NamedTuple):
-    """A record's field, with dots for nesting, and the cast that its text goes through."""
+    """A record's field, with dots for nesting, and the cast that its text goes through.
+
+    With ``strings_only``, any JSON value but a string has no text.
+    """
 
     path: str
     read: Reader
+    strings_only: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +34,7 @@ class StagingModel:
         columns: the sources of each column; the first readable one is taken.
         event_time: the column that falls back on the envelope's ``fetched_at``, if any.
         measures: the columns whose null rate is watched for drift.
+        required: the columns without which a record is left out.
     """
 
     endpoint_name: str
@@ -36,12 +42,21 @@ class StagingModel:
     columns: Mapping[str, list[Source]]
     event_time: str | None
     measures: tuple[str, ...]
+    required: tuple[str, ...] = ("netuid",)
 
 
 def _sources(read: Reader, *paths: str) -> list[Source]:
     return [Source(path, read) for path in paths]
 
 
+def _address_sources(*paths: str) -> list[Source]:
+    return [Source(path, _address, strings_only=True) for path in paths]
+
+
+def _address(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
 def _text(text: Column) -> Column:
     return text
 
@@ -129,4 +144,37 @@ STANDINGS = StagingModel(
     measures=("standing", "is_immune"),
 )
 
+YIELDS = StagingModel(
+    endpoint_name="validator_yield",
+    view_name="staged_validator_yields",
+    columns={
+        "netuid": _sources(read_integer, "netuid"),
+        "validator_hotkey": _address_sources("hotkey.ss58", "validator_hotkey", "hotkey"),
+        "stake_alpha": _sources(_rao, "stake", "alpha_stake"),
+        "apy": [Source("apy", read_number), Source("apy_percentage", _percent)],
+    },
+    event_time=None,
+    measures=("stake_alpha", "apy"),
+    required=("netuid", "validator_hotkey"),
+)
+
+TRANSFERS = StagingModel(
+    endpoint_name="transfers",
+    view_name="staged_transfers",
+    columns={
+        "transfer_id": _sources(read_integer, "id", "transfer_id"),
+        "transferred_at": _sources(read_time, "timestamp"),
+        "block_number": _sources(read_integer, "block_number"),
+        "from_coldkey": _address_sources("from.ss58", "from_coldkey", "from"),
+        "to_coldkey": _address_sources("to.ss58", "to_coldkey", "to"),
+        "amount_rao": _sources(read_integer, "amount", "amount_rao"),
+    },
+    event_time="transferred_at",
+    measures=("from_coldkey", "to_coldkey", "amount_rao"),
+    required=("transfer_id", "transferred_at"),
+)
+
 GOLD_MODELS = (POOLS, FLOWS, SUBNETS)
+FEED_MODELS = (YIELDS, STANDINGS, TRANSFERS)
+GOLD_ENDPOINTS = tuple(model.endpoint_name for model in GOLD_MODELS)
+FEED_ENDPOINTS = tuple(model.endpoint_name for model in FEED_MODELS)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.staging.models import FLOWS, POOLS, STANDINGS, SUBNETS
-from tidemark.plans.staging.stage import null_rates, stage_as_view
+from tidemark.plans.staging.models import FLOWS, POOLS, STANDINGS, SUBNETS, TRANSFERS, YIELDS
+from tidemark.plans.staging.stage import first_deliveries, null_rates, stage, stage_as_view
 from tidemark.sources.bronze import read_bronze_table
 
 
@@ -27,6 +27,21 @@ def stage_dereg_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_as_view(read_bronze_table(spark, data_dir), STANDINGS)
 
 
+def stage_validator_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the yield envelopes into typed listings, also as view ``staged_validator_yields``."""
+    return stage_as_view(read_bronze_table(spark, data_dir, "bronze_feed_files"), YIELDS)
+
+
+def stage_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the transfer envelopes into one row per transfer, also as view ``staged_transfers``."""
+    pulls = stage(read_bronze_table(spark, data_dir, "bronze_feed_files"), TRANSFERS)
+    transfers = first_deliveries(pulls).select(
+        *TRANSFERS.columns, "fetched_at", "object_key", "position", "deliveries"
+    )
+    transfers.createOrReplaceTempView(TRANSFERS.view_name)
+    return transfers
+
+
 def staging_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot schema drift that staging hides: sudden jumps in a measure's daily null rate."""
     return null_rates(read_bronze_table(spark, data_dir))

@@ -34,6 +34,14 @@ def _flag(path: str) -> str:
         WHEN lower({text_at(path)}) IN ('false', 'f', 'no', 'n', '0') THEN false END"""
 
 
+def _address(*paths: str) -> str:
+    readings = (
+        f"if(json_type(record, '$.{path}') = 'VARCHAR', nullif({text_at(path)}, ''), NULL)"
+        for path in paths
+    )
+    return f"coalesce({', '.join(readings)})"
+
+
 ENVELOPES = """
 SELECT *,
     CASE WHEN json_type(envelope, '$.data') = 'ARRAY'
@@ -106,6 +114,35 @@ SELECT object_key, position,
 FROM ({ELEMENTS})
 WHERE endpoint_name = 'dereg_ranking' AND netuid IS NOT NULL"""
 
+_FEED_ELEMENTS = f"WITH bronze_files AS (FROM bronze_feed_files) FROM ({ELEMENTS})"
+
+STAGED_YIELDS = f"""
+SELECT object_key, position,
+    {integer_at("netuid")} AS netuid,
+    {_address("hotkey.ss58", "validator_hotkey", "hotkey")} AS validator_hotkey,
+    {_number("stake", "alpha_stake")} / 1e9 AS stake_alpha,
+    coalesce({_number("apy")}, {_number("apy_percentage")} / 100) AS apy,
+    fetched_at
+FROM ({_FEED_ELEMENTS})
+WHERE endpoint_name = 'validator_yield' AND netuid IS NOT NULL AND validator_hotkey IS NOT NULL"""
+
+STAGED_TRANSFERS = f"""
+WITH pulls AS MATERIALIZED (
+    SELECT coalesce({integer_at("id")}, {integer_at("transfer_id")}) AS transfer_id,
+        coalesce({_time(text_at("timestamp"))}, fetched_at) AS transferred_at,
+        {integer_at("block_number")} AS block_number,
+        {_address("from.ss58", "from_coldkey", "from")} AS from_coldkey,
+        {_address("to.ss58", "to_coldkey", "to")} AS to_coldkey,
+        coalesce({integer_at("amount")}, {integer_at("amount_rao")}) AS amount_rao,
+        fetched_at, object_key, position
+    FROM ({_FEED_ELEMENTS})
+    WHERE endpoint_name = 'transfers'
+)
+SELECT *, count(*) OVER (PARTITION BY transfer_id) AS deliveries
+FROM pulls
+WHERE transfer_id IS NOT NULL AND transferred_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transfer_id ORDER BY object_key, position) = 1"""
+
 NULL_RATES = f"""
 WITH cells AS (
     SELECT object_key, column_name, value IS NULL AS is_null FROM ({STAGED_POOLS})

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.staging.models import GOLD_MODELS, StagingModel
+from tidemark.functions.json_values import json_string
+from tidemark.plans.staging.models import GOLD_MODELS, Source, StagingModel
 from tidemark.sources.envelopes import with_records
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Table, TableStore
@@ -54,10 +55,24 @@ class StagedBronze:
 
 
 def stage(bronze: DataFrame, model: StagingModel) -> DataFrame:
-    """Return one typed row per record with a readable ``netuid``. Repeats stay."""
+    """Return one typed row per record with the model's required columns. Repeats stay."""
     return _accepted(typed_files(bronze, [model]), model)
 
 
+def first_deliveries(transfers: DataFrame) -> DataFrame:
+    """Keep each transfer as it was first landed, and count its ``deliveries``.
+
+    A row without an ``object_key`` comes before all others. The result may be passed in again,
+    together with other results.
+    """
+    if "deliveries" not in transfers.columns:
+        transfers = transfers.withColumn("deliveries", F.lit(1))
+    content = F.struct(*transfers.drop("transfer_id", "deliveries").columns)
+    first = F.min_by(content, F.struct(*STAGED_LOAD_ORDER)).alias("first")
+    counted = transfers.groupBy("transfer_id").agg(first, F.sum("deliveries").alias("deliveries"))
+    return counted.select("transfer_id", "first.*", "deliveries")
+
+
 def stage_as_view(bronze: DataFrame, model: StagingModel) -> DataFrame:
     """Stage one model, and also offer the result to SQL under the model's view name."""
     staged = stage(bronze, model)
@@ -122,17 +137,20 @@ def typed_records(records: DataFrame, models: Sequence[StagingModel]) -> DataFra
     """
     record, field_types = F.col("record"), _field_types(models)
 
-    def text_at(path: str) -> Column:
-        name = path.partition(".")[0]
+    def text_of(source: Source) -> Column:
+        name = source.path.partition(".")[0]
         if field_types[name] == "string":
             return record[name]
-        return F.try_variant_get(record[name], "$" + path.removeprefix(name), "string")
+        inner_path = "$" + source.path.removeprefix(name)
+        if source.strings_only:
+            return json_string(F.try_variant_get(record[name], inner_path, "variant"))
+        return F.try_variant_get(record[name], inner_path, "string")
 
     columns = {}
     for model in models:
         for name, sources in model.columns.items():
             if name not in columns:
-                readings = [source.read(text_at(source.path)) for source in sources]
+                readings = [source.read(text_of(source)) for source in sources]
                 fallback = ["fetched_at"] if name == model.event_time else []
                 columns[name] = F.coalesce(*readings, *fallback)
     return records.withColumns(columns).select(
@@ -142,12 +160,13 @@ def typed_records(records: DataFrame, models: Sequence[StagingModel]) -> DataFra
 
 def _field_types(models: Sequence[StagingModel]) -> dict[str, str]:
     columns = [sources for model in models for sources in model.columns.values()]
-    paths = [source.path for sources in columns for source in sources]
-    flat = {path: "string" for path in paths if "." not in path}
-    return flat | {path.partition(".")[0]: "variant" for path in paths if "." in path}
+    sources = [source for alternatives in columns for source in alternatives]
+    inspected = [source.path for source in sources if source.strings_only or "." in source.path]
+    flat = {source.path: "string" for source in sources if "." not in source.path}
+    return flat | {path.partition(".")[0]: "variant" for path in inspected}
 
 
 def _accepted(typed: DataFrame, model: StagingModel) -> DataFrame:
-    return typed.where(F.col("netuid").isNotNull()).select(
-        *STAGED_LOAD_ORDER, *model.columns, "fetched_at"
-    )
+    for name in model.required:
+        typed = typed.where(F.col(name).isNotNull())
+    return typed.select(*STAGED_LOAD_ORDER, *model.columns, "fetched_at")

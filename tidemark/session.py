@@ -1,8 +1,4 @@
-"""A Spark session set up for the jobs of this library.
-
-Any other session works as well. Only one setting can change a result: without it, Spark rejects
-JSON in which an object repeats a key.
-"""
+"""A Spark session tuned for the jobs of this library. Any other session gives the same results."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_ACTIONS = 6
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,7 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A store names each of its folders, and listing a few hundred is faster than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
@@ -44,6 +42,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Waits for all of them, and then returns their results or raises the first one's error.
     """
     in_this_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, in_this_job_group(each)) for each in actions]
     return [future.result() for future in futures]

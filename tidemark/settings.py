@@ -27,6 +27,11 @@ class MetricSettings:
         if self.zscore_window < 1:
             raise ValueError(f"zscore_window must be at least 1, got {self.zscore_window}")
 
+    @property
+    def context_rows(self) -> int:
+        """The number of earlier daily rows on which a row's metrics depend."""
+        return max(MONTH_ROWS, self.zscore_window)
+
 
 @dataclass(frozen=True)
 class AlertThresholds:

@@ -5,7 +5,8 @@ row per file. Both are read into the same columns: ``object_key``, ``endpoint_na
 ``landed_at`` and ``body``.
 """
 
-from collections.abc import Iterator
+import datetime as dt
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 import pyarrow.fs
@@ -35,23 +36,41 @@ def object_key(endpoint_name: Column, day: Column, file_name: Column) -> Column:
     )
 
 
-def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Read all bronze files under ``root``; a root that ends in ``.parquet`` is a table of files.
+def read_bronze(
+    spark: SparkSession,
+    root: str,
+    endpoints: Collection[str] | None = None,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """Read the bronze files under ``root``; a root that ends in ``.parquet`` is a table of files.
 
-    Files that a filter on ``endpoint_name`` or ``dt`` rules out are never opened.
+    Folders outside the given ``endpoints`` and the days ``first`` to ``last`` are not even listed.
+    Files that a later filter on ``endpoint_name`` or ``dt`` rules out are listed but never opened.
     """
     if root.rstrip("/").endswith(".parquet"):
-        return spread_scan(spark.read.schema(SCHEMAS["bronze_files"]).parquet(root), "object_key")
-    folders = _day_folders(spark, root)
+        table = spark.read.schema(SCHEMAS["bronze_files"]).parquet(root)
+        if endpoints is not None:
+            table = table.where(F.col("endpoint_name").isin(list(endpoints)))
+        table = table.where(F.col("dt") >= first) if first else table
+        table = table.where(F.col("dt") <= last) if last else table
+        return spread_scan(table, "object_key")
+    folders = _day_folders(spark, root, endpoints, first, last)
     if not folders:
         return spark.createDataFrame([], SCHEMAS["bronze_files"])
-    contents = _as_bronze(bundle_small_files(spark.read.load(root, **_JSON_FILES)))
+    paths = [f"{root}/{endpoint}/dt={day}" for endpoint, day in folders]
+    contents = _as_bronze(bundle_small_files(spark.read.load(paths, **_JSON_FILES)))
     return contents.unionByName(_empty_files(spark, root, folders))
 
 
-def read_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the table of bronze files that lies among the input tables."""
-    return read_bronze(spark, table_path(data_dir, "bronze_files"))
+def read_bronze_table(spark: SparkSession, data_dir: str, name: str = "bronze_files") -> DataFrame:
+    """Read a table of bronze files that lies among the input tables."""
+    return read_bronze(spark, table_path(data_dir, name))
+
+
+def read_empty_files(spark: SparkSession, root: str, endpoint_name: str) -> DataFrame:
+    """List one endpoint's files of zero bytes, which :func:`stream_bronze` never delivers."""
+    return _empty_files(spark, root, _day_folders(spark, root, [endpoint_name]))
 
 
 def read_bronze_over(earlier: DataFrame, root: str) -> DataFrame:
@@ -70,7 +89,8 @@ def read_bronze_over(earlier: DataFrame, root: str) -> DataFrame:
 def stream_bronze(
     spark: SparkSession, root: str, endpoint_name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow one endpoint's folder of JSON files as a stream."""
+    """Follow one endpoint's folder of JSON files as a stream, even before its first file."""
+    files.make_folder(spark, f"{root}/{endpoint_name}")
     options = _JSON_FILES | file_stream_options(files_per_batch)
     return _as_bronze(spark.readStream.load(f"{root}/{endpoint_name}", **options))
 
@@ -91,13 +111,19 @@ def _as_bronze(json_files: DataFrame) -> DataFrame:
     )
 
 
-def _day_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """List the endpoint and day of each folder of files."""
+def _day_folders(
+    spark: SparkSession,
+    root: str,
+    endpoints: Collection[str] | None = None,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> list[tuple[str, str]]:
+    """List the endpoint and day of each folder of files within the given bounds."""
     return [
         (endpoint, folder.removeprefix("dt="))
-        for endpoint in files.list_names(spark, root)
+        for endpoint in (files.list_names(spark, root) if endpoints is None else endpoints)
         for folder in files.list_names(spark, f"{root}/{endpoint}")
-        if folder.startswith("dt=")
+        if f"dt={first or dt.date.min}" <= folder <= f"dt={last or dt.date.max}"
     ]
 
 

@@ -1,47 +1,59 @@
-"""Opening the JSON envelope in which each bronze file wraps its records."""
+"""Opening the JSON envelope in which each bronze file wraps its records.
+
+Each record becomes a variant of its own. So a file may have any size, and a record reads the same
+whatever stands beside it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import read_time
-from tidemark.functions.json_values import parse_fitting_json, parse_json
-
+from tidemark.functions.json_values import allow_repeated_keys, guard_numbers, parse_fitting_json
+from tidemark.functions.sharing import computed_once
 
-def envelope_schema(record_type: str) -> str:
-    """Return the declared schema of an envelope whose records are read as ``record_type``."""
-    return (
-        "struct<fetched_at: string, endpoint: string, run_id: string, row_count: variant, "
-        f"data: array<{record_type}>>"
-    )
+_HEADER_FIELDS = "fetched_at: string, endpoint: string, run_id: string, row_count: variant"
+ENVELOPE_SCHEMA = f"struct<{_HEADER_FIELDS}, data: array<variant>>"
 
 
-def with_envelope(bronze: DataFrame, record_type: str) -> DataFrame:
+def with_envelope(bronze: DataFrame) -> DataFrame:
     """Parse each body into the column ``envelope``.
 
     It is null unless the body is one valid JSON object, and its ``data`` is null unless that is an
-    array. Ask for no more of the records than is needed: only that much is copied out. The few
-    files with parts that don't fit go through the slower parser, which nulls just those parts.
+    array. Only the few files without such an array are read again, for their other fields.
     """
-    body, schema = F.col("body"), envelope_schema(record_type)
-    envelope = F.coalesce(parse_fitting_json(body, schema), parse_json(body, schema))
+    allow_repeated_keys(bronze.sparkSession)
+    body = F.col("body")
+    without_data = parse_fitting_json(body, f"struct<{_HEADER_FIELDS}>")
+    no_records = F.lit(None).cast("array<variant>")
+    envelope = F.coalesce(
+        parse_fitting_json(body, ENVELOPE_SCHEMA),
+        computed_once(without_data, lambda header: header.withField("data", no_records)),
+    )
     return bronze.withColumn("envelope", envelope)
 
 
+def with_guarded_numbers(bronze: DataFrame) -> DataFrame:
+    """Prepare the bodies for a job that writes records back as JSON, and must round no number."""
+    return bronze.withColumn("body", guard_numbers(F.col("body")))
+
+
 def with_records(bronze: DataFrame, record_type: str) -> DataFrame:
     """Give each element of each envelope's data a row, with ``position`` (from 0) and ``record``.
 
-    The envelope's ``fetched_at`` is added as a time. A file without elements keeps one row with a
-    null position, so no file vanishes here; if it is unreadable, that row has ``unreadable_body``.
+    The parts of a record that don't fit ``record_type`` are null. The envelope's ``fetched_at`` is
+    added as a time. A file without elements keeps one row with a null position, so no file vanishes
+    here; if it is unreadable, that row has ``unreadable_body``.
     """
+    records = F.transform("envelope.data", lambda each: F.try_variant_get(each, "$", record_type))
     return (
-        with_envelope(bronze, record_type)
+        with_envelope(bronze)
         .withColumns(
             {
                 "fetched_at": read_time(F.col("envelope.fetched_at")),
                 "unreadable_body": F.when(F.col("envelope").isNull(), F.col("body")),
             }
         )
-        .select("*", F.posexplode_outer("envelope.data").alias("position", "record"))
+        .select("*", F.posexplode_outer(records).alias("position", "record"))
         .withColumn("position", F.col("position").cast("bigint"))
         .drop("body", "envelope")
     )

@@ -34,6 +34,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with all its parents, unless it exists."""
+    file_system, hadoop_path = _open(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, target = _open(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_open(spark, path)[1], target):
+        raise OSError(f"Can't rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     file_system, hadoop_path = _open(spark, path)
@@ -59,16 +73,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder that is removed on request or when the application ends."""
+class OwnFolder:
+    """A folder under a new, unique name. Only its maker can remove it, or parts of it."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._hadoop_path = _open(spark, self.path)
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or its subfolder ``part``, with all that was written to it."""
+        self._file_system.delete(self._hadoop_path.suffix(part and f"/{part}"), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "scratch")
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
-    def remove(self) -> None:
-        """Remove the folder with all that was written to it."""
-        self._file_system.delete(self._hadoop_path, True)
-        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+    def remove(self, part: str = "") -> None:
+        super().remove(part)
+        if not part:
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)

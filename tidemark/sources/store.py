@@ -6,20 +6,19 @@ a new folder, and a commit adds one small manifest that lists the folders now in
     <root>/versions/0000000002.json
     <root>/<table>/<write id>/week=2026-04-06/part-*.parquet
 
-A job that stops before its commit has changed nothing. Old versions stay readable, and nothing is
-ever deleted; whoever clears out old folders must leave all manifests in place. One job at a time
-may write to a store.
+A job that stops before its commit has changed nothing. Old versions stay readable; whoever clears
+out old folders must leave all manifests in place. One job at a time may write to a store.
 """
 
 import datetime as dt
 import json
-import uuid
+import re
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +27,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import run_together
 from tidemark.sources import files
-from tidemark.sources.scratch import materialize
 
 Partition = tuple[str, ...]
 
-MAX_FOLDERS_PER_PARTITION = 32
+MAX_FOLDERS_PER_TIER = 7
 
 _NO_VALUE = "none"
 
@@ -46,15 +44,19 @@ class Table:
         partition_by: name and SQL expression of each level of subfolders.
         sort_by: order of the rows; in a partitioned table, the order within each file.
         file_format: a Spark data source name.
-        rebalance: whether rows are first shuffled by partition, which splits a large one over many
-            tasks and keeps small ones from being written as many tiny files.
+        shuffle: how a partitioned table's rows reach the writing tasks. ``folder`` splits a large
+            partition over many tasks and keeps a small one in one file. ``range`` does so too, and
+            at the price of a sampling pass also keeps ``sort_by`` across a partition's files.
+        combine: for a table that is kept by appending changes, reduces rows of its shape to one per
+            key. It is applied to any groups of rows in turn, so the grouping must not matter.
     """
 
     name: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
-    rebalance: bool = True
+    shuffle: Literal["folder", "range", "none"] = "folder"
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def partition_columns(self) -> dict[str, Column]:
         """Return the expressions that place a row in its subfolder."""
@@ -74,21 +76,21 @@ class Table:
         return place.isin(["/".join(partition) for partition in partitions])
 
 
-def weekly_table(name: str, time_column: str, *sort_by: str) -> Table:
+def weekly_table(name: str, time_column: str, *sort_by: str, **options: Any) -> Table:
     """Lay a table out in one folder per week, ordered by time and then by ``sort_by``.
 
     Records arrive up to two weeks late, so an update touches about as much data as it would with
     daily folders, in far fewer files.
     """
     week = f"trunc(cast({time_column} AS date), 'week')"
-    return Table(name, {"week": week}, (time_column, *sort_by))
+    return Table(name, {"week": week}, (time_column, *sort_by), **options)
 
 
 def weeks_between(weeks: Collection[Partition], first: dt.date, last: dt.date) -> set[Partition]:
     """Choose those partitions of a weekly table that overlap the dates ``first`` to ``last``."""
     monday = first - dt.timedelta(days=first.weekday())
-    dated = (week for week in weeks if week != (_NO_VALUE,))
-    return {week for week in dated if monday <= dt.date.fromisoformat(*week) <= last}
+    dated = (week for week in weeks if week[0] != _NO_VALUE)
+    return {week for week in dated if monday <= dt.date.fromisoformat(week[0]) <= last}
 
 
 class TableStore:
@@ -99,6 +101,7 @@ class TableStore:
     Attributes:
         version: the number of the version; 0 for a store without a commit.
         notes: small facts that were committed with the tables.
+        written: the folders that this object wrote, each with the names of its leaf folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
@@ -107,6 +110,7 @@ class TableStore:
         self.version = version = self._newest_version() if version is None else version
         manifest = json.loads(files.read_text(spark, self._manifest(version))) if version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
+        self.written: dict[files.OwnFolder, list[str]] = {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
 
     @classmethod
@@ -124,20 +128,19 @@ class TableStore:
         return {tuple(partition) for partition in self._folders(table).values()}
 
     def paths(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
-        """List the folders that hold a table or some of its partitions, for any Parquet reader."""
-        return [
-            f"{self.root}/{folder}"
-            for folder, partition in self._folders(table).items()
-            if partitions is None or tuple(partition) in partitions
-        ]
+        """List the folders that hold a table or some of its partitions, in order of partition."""
+        return [f"{self.root}/{folder}" for folder in self._folders(table, partitions)]
+
+    def paths_in_use(self) -> set[str]:
+        """Return the folders of all tables."""
+        tables = self._tables.values()
+        return {f"{self.root}/{folder}" for table in tables for folder in table["folders"]}
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Read a table, or only the given partitions of it."""
+        """Read a table, or only the given partitions of it, with appended changes folded in."""
         if table not in self:
             raise FileNotFoundError(f"No table '{table.name}' is published under {self.root}")
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        reader = self.spark.read.schema(schema).format(table.file_format)
-        return reader.load(self.paths(table, partitions))
+        return self._read(table, self._folders(table, partitions))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
@@ -176,30 +179,17 @@ class TableStore:
         self.replace(table, rows, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table. A partition is rewritten only when it has too many folders."""
-        self.replace(table, rows, partitions=())
-        folders = Counter(map(tuple, self._folders(table).values()))
-        crowded = [each for each in folders if folders[each] > MAX_FOLDERS_PER_PARTITION]
-        if crowded:
-            self.replace(table, self.read(table, crowded), crowded)
-
-    def upsert(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Fold ``changes`` into a table, rewriting only the partitions they fall into.
+        """Add rows to a table; if it has a ``combine``, this is an upsert. Only they are written.
 
-        ``combine`` reduces rows of the table's shape to one per key. It is applied to the changes,
-        and then to these together with the stored rows, so it must not depend on the grouping.
+        When a partition has too many folders of one tier, these become one of the next tier. So a
+        row is rewritten only a logarithmic number of times, and a read opens few folders.
         """
-        changes = combine(changes)
-        if table not in self:
-            self.replace(table, changes)
-            return
-        touched = None
-        if table.partition_by:
-            changes = materialize(changes)
-            touched = table.partitions_of(changes)
-        self.replace(table, combine(self.read(table, touched).unionByName(changes)), touched)
+        self.replace(table, table.combine(rows) if table.combine else rows, partitions=())
+        while crowded := self._crowded_folders(table):
+            tier = _tier(next(iter(crowded)))
+            merged = self._write(table, self._read(table, crowded), tier + 1)
+            kept = dict(self._folders(table).items() - crowded.items())
+            self._tables[table.name]["folders"] = kept | merged
 
     def drop(self, table: Table) -> None:
         """Leave a table out of the next version. Its files stay."""
@@ -252,21 +242,45 @@ class TableStore:
     def _manifest(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
-    def _folders(self, table: Table) -> dict[str, Partition]:
-        return self._tables[table.name]["folders"] if table in self else {}
+    def _folders(
+        self, table: Table, partitions: Collection[Partition] | None = None
+    ) -> dict[str, Partition]:
+        listed = self._tables[table.name]["folders"] if table in self else {}
+        placed = sorted((tuple(partition), folder) for folder, partition in listed.items())
+        return {folder: place for place, folder in placed if partitions is None or place in partitions}
+
+    def _crowded_folders(self, table: Table) -> dict[str, Partition]:
+        """Return the folders of the lowest tier of which any partition has too many."""
+        groups: dict[tuple[int, Partition], list[str]] = defaultdict(list)
+        for folder, partition in self._folders(table).items():
+            groups[_tier(folder), partition].append(folder)
+        crowded = sorted(key for key in groups if len(groups[key]) > MAX_FOLDERS_PER_TIER)
+        lowest = [key for key in crowded if key[0] == crowded[0][0]]
+        return {folder: partition for tier, partition in lowest for folder in groups[tier, partition]}
+
+    def _read(self, table: Table, folders: Mapping[str, Partition]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table.name]["schema"])
+        reader = self.spark.read.schema(schema).format(table.file_format)
+        rows = reader.load([f"{self.root}/{folder}" for folder in folders])
+        has_changes = len(set(folders.values())) < len(folders)
+        return table.combine(rows) if table.combine and has_changes else rows
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, Partition]:
+    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> dict[str, Partition]:
         """Write rows to a new folder, and return its leaf folders with their partitions."""
         levels = list(table.partition_by)
         if levels:
             rows = rows.withColumns(table.partition_columns())
-            rows = rows.hint("rebalance", *levels) if table.rebalance else rows
+            if table.shuffle == "range":
+                rows = rows.repartitionByRange(*levels, *table.sort_by)
+            elif table.shuffle == "folder":
+                rows = rows.hint("rebalance", *levels)
             rows = rows.sortWithinPartitions(*levels, *table.sort_by)
         elif table.sort_by:
             rows = rows.orderBy(*table.sort_by)
-        top = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.format(table.file_format).partitionBy(*levels).save(f"{self.root}/{top}")
+        own = files.OwnFolder(self.spark, f"{self.root}/{table.name}", f"tier{tier}")
+        rows.write.format(table.file_format).partitionBy(*levels).save(own.path)
 
+        top = f"{table.name}/{own.name}"
         folders: dict[str, Partition] = {top: ()}
         for _ in levels:
             folders = {
@@ -274,4 +288,10 @@ class TableStore:
                 for folder, partition in folders.items()
                 for name in files.list_names(self.spark, f"{self.root}/{folder}")
             }
+        self.written[own] = [folder.removeprefix(top).lstrip("/") for folder in folders]
         return folders
+
+
+def _tier(folder: str) -> int:
+    named = re.match(r"[^/]+/tier(\d+)-", folder)
+    return int(named[1]) if named else 0

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_FILES = "object_key string, endpoint_name string, dt date, landed_at timestamp_ntz, body string"
+
 SCHEMAS = {
     "endpoints": """
         endpoint_name string, path string, paginated boolean, params string, enabled boolean,
@@ -17,8 +19,8 @@ SCHEMAS = {
     "api_responses": """
         run_id string, endpoint_name string, page int, attempt int, status int,
         received_at timestamp_ntz, payload string""",
-    "bronze_files": """
-        object_key string, endpoint_name string, dt date, landed_at timestamp_ntz, body string""",
+    "bronze_files": _FILES,
+    "bronze_feed_files": _FILES,
     "pool_snapshots": """
         record_id bigint, netuid bigint, snapshot_at timestamp_ntz, block_number bigint,
         alpha_price_tao double, root_prop double, fear_greed double, tao_reserve double,

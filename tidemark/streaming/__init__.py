@@ -2,5 +2,5 @@
 
 Records may arrive in any order and any number of days late, and none may be dropped. A watermark
 could therefore never free Spark's own state. So these jobs keep their state in the tables they
-publish, laid out by time, and each micro-batch rewrites only the folders that it touches.
+publish. A micro-batch appends only its own changes, which reads fold in and the store compacts.
 """

@@ -7,20 +7,45 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import zscore
 from tidemark.functions.wording import flow_direction
+from tidemark.plans.gold.fact import context_start
 from tidemark.plans.gold.rollups import FLOW_COLUMNS, flow_sums
 from tidemark.session import run_together
 from tidemark.settings import DEFAULT_METRICS, DEFAULT_THRESHOLDS, AlertThresholds, MetricSettings
 from tidemark.sources.scratch import materialize
-from tidemark.sources.store import TableStore, weekly_table, weeks_between
+from tidemark.sources.store import Table, TableStore, weekly_table, weeks_between
 from tidemark.streaming.job import StreamJob
 
-FLOW_TOTALS = weekly_table("flow_totals", "flow_date", "netuid")
+_FLOW_DAY = ["netuid", "flow_date"]
+_REMEMBERED_DATES = 100
+
+
+def _combine_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_FLOW_DAY).agg(
+        *flow_sums(),
+        F.sum("records").alias("records"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+    )
+
+
+def _combine_net_flows(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_FLOW_DAY).agg(F.sum("net_flow_tao").alias("net_flow_tao"))
+
+
+def _combine_dates(subnets: DataFrame) -> DataFrame:
+    """Keep each subnet's newest dates in order; one long ago stands for all others."""
+    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates"))))
+    newest = F.slice(dates, -_REMEMBERED_DATES, _REMEMBERED_DATES)
+    all_others = F.to_date(F.lit("1600-01-01"))
+    shortened = F.when(F.size(dates) > _REMEMBERED_DATES, F.array_prepend(newest, all_others))
+    return subnets.groupBy("netuid").agg(shortened.otherwise(dates).alias("dates"))
+
+
+FLOW_TOTALS = weekly_table("flow_totals", "flow_date", "netuid", combine=_combine_totals)
 COUNTED_RECORDS = weekly_table("counted_records", "flow_date")
-NET_FLOWS = weekly_table("net_flows", "flow_date", "netuid")
+NET_FLOWS = weekly_table("net_flows", "flow_date", "netuid", combine=_combine_net_flows)
+RECENT_DATES = Table("recent_dates", combine=_combine_dates)
 FLOW_ALERTS = weekly_table("flow_alerts", "flow_date", "netuid")
 
-_FLOW_DAY = ["netuid", "flow_date"]
-
 
 def daily_totals_job(flows: DataFrame) -> StreamJob:
     """Keep ``FLOW_TOTALS``, in which each record counts once however often it is delivered.
@@ -28,13 +53,6 @@ def daily_totals_job(flows: DataFrame) -> StreamJob:
     A copy has the date of its original, so only the ids of the weeks in a batch are looked up.
     """
 
-    def combine(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*_FLOW_DAY).agg(
-            *flow_sums(),
-            F.sum("records").alias("records"),
-            F.max("last_fetched_at").alias("last_fetched_at"),
-        )
-
     def apply(store: TableStore, delivered: DataFrame) -> None:
         new = materialize(delivered.distinct())
         if COUNTED_RECORDS in store:
@@ -43,7 +61,7 @@ def daily_totals_job(flows: DataFrame) -> StreamJob:
         run_together(
             store.spark,
             lambda: store.append(COUNTED_RECORDS, new.select("record_id", "flow_date")),
-            lambda: store.upsert(FLOW_TOTALS, new.withColumn("records", F.lit(1)), combine),
+            lambda: store.append(FLOW_TOTALS, new.withColumn("records", F.lit(1))),
         )
 
     records = _with_flow_date(flows).select(
@@ -59,13 +77,11 @@ def flow_alert_job(
 ) -> StreamJob:
     """Keep ``FLOW_ALERTS``: the flow days whose z-score is beyond the threshold as things stand.
 
-    A late record changes its own day and the baseline of later ones. So the subnets in a batch are
-    judged anew from its earliest week on, which also withdraws alerts that no longer hold.
+    A late record changes its own day and the baseline of later ones. So each subnet in a batch is
+    judged anew from its earliest new date on, which also withdraws alerts that no longer hold. Its
+    remembered dates tell how many weeks have to be read for that.
     """
 
-    def combine(days: DataFrame) -> DataFrame:
-        return days.groupBy(*_FLOW_DAY).agg(F.sum("net_flow_tao").alias("net_flow_tao"))
-
     def alerts_of(days: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("netuid").orderBy("flow_date")
         net_flow = F.col("net_flow_tao")
@@ -77,16 +93,30 @@ def flow_alert_job(
         ).where(F.abs("flow_zscore") >= thresholds.flow_z)
 
     def apply(store: TableStore, new: DataFrame) -> None:
-        store.upsert(NET_FLOWS, new, combine)
-        days = store.read(NET_FLOWS)
+        arrived = new.groupBy("netuid").agg(F.collect_set("flow_date").alias("dates"))
+        run_together(
+            store.spark,
+            lambda: store.append(NET_FLOWS, new),
+            lambda: store.append(RECENT_DATES, arrived),
+        )
         if FLOW_ALERTS not in store:
-            store.replace(FLOW_ALERTS, alerts_of(days))
+            store.replace(FLOW_ALERTS, alerts_of(store.read(NET_FLOWS)))
             return
-        subnets = materialize(new.groupBy("netuid").agg(F.min("flow_date").alias("since")))
-        if since := subnets.agg(F.min("since")).first()[0]:
-            weeks = weeks_between(store.partitions(NET_FLOWS), since, dt.date.max)
-            alerts = alerts_of(days.join(subnets, "netuid", "left_semi"))
-            store.replace_keys(FLOW_ALERTS, alerts, subnets.select("netuid"), weeks)
+
+        start = context_start(F.col("dates"), F.col("since"), settings.zscore_window)
+        touched = arrived.select("netuid", F.array_min("dates").alias("since"))
+        known = touched.join(store.read(RECENT_DATES), "netuid")
+        spans = materialize(known.select("netuid", "since", start.alias("start")))
+        earliest = spans.agg(F.min("start")).first()[0] or dt.date.max
+        weeks = weeks_between(store.partitions(NET_FLOWS), earliest, dt.date.max)
+        reached = store.read(NET_FLOWS, weeks).join(spans, "netuid").where("flow_date >= start")
+        current, outdated = (
+            alerts.where("flow_date >= since").drop("since", "start")
+            for alerts in (alerts_of(reached), store.read(FLOW_ALERTS, weeks).join(spans, "netuid"))
+        )
+        current = materialize(current)
+        if revised := FLOW_ALERTS.partitions_of(current.union(outdated)):
+            store.replace_keys(FLOW_ALERTS, current, outdated.select(*_FLOW_DAY), revised)
 
     return StreamJob(_with_flow_date(flows).select(*_FLOW_DAY, "net_flow_tao"), apply)
 

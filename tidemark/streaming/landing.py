@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.ingest.pages import FETCH, page_outcomes
-from tidemark.plans.ingest.sweep import land, landed_payloads, select_targets, walk_fetches
+from tidemark.plans.ingest.sweep import land, select_targets, walk_fetches
 from tidemark.session import run_together
+from tidemark.sources.landing import withdraw_files
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Table, TableStore
 from tidemark.streaming.job import StreamJob
@@ -26,7 +27,7 @@ def landing_job(
 
     The calls of a landed fetch are let go, unless an earlier attempt at one of its pages is still
     outstanding. In the rare case that this turns out to have been answered as well, it takes
-    precedence: the envelope is written anew, or counts as not landed if it is now incomplete.
+    precedence: the envelope is written anew, or is withdrawn if the fetch is now incomplete.
     """
     targets = select_targets(runs, endpoints)
     # A walk that new calls have changed either ends elsewhere or takes fewer calls.
@@ -45,13 +46,15 @@ def landing_job(
 
         pages = materialize(page_outcomes(calls))
         fetches = materialize(walk_fetches(touched, pages))
-        due = landed_payloads(fetches.where(landed & ~walk.eqNullSafe(written_walk)), pages, calls)
-        states = fetches.withColumn("written_walk", F.when(landed, walk).otherwise(written_walk))
+        due = fetches.where(landed & ~walk.eqNullSafe(written_walk))
+        undone = fetches.where(~landed & written_walk.isNotNull())
+        states = fetches.withColumn("written_walk", F.when(landed, walk))
         still_open = fetches.where(~F.expr(_IS_SETTLED)).select(*FETCH, "started_at")
         keys = fetches.select(*FETCH)
         run_together(
             store.spark,
-            lambda: land(due, bronze_root, replaces=written_walk.isNotNull()),
+            lambda: land(due, calls, bronze_root, replaces=written_walk.isNotNull()),
+            lambda: withdraw_files(undone, bronze_root),
             lambda: store.replace_keys(FETCHES, states, keys, days),
             lambda: store.replace_keys(HELD_CALLS, calls.join(still_open, FETCH), keys, days),
         )

@@ -40,7 +40,7 @@ def stream_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pool and attribute streams into one current, ranked row per subnet."""
     streams = stream_tables(spark, data_dir, "pool_snapshots", "subnet_snapshots")
-    return _caught_up(spark, pools.latest_table_job(*streams)).read(pools.RANKED_LATEST)
+    return pools.read_ranked_latest(_caught_up(spark, pools.latest_table_job(*streams)))
 
 
 def stream_flow_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
