@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,6 @@ def _fetch(docs: DataFrame, ordered: DataFrame, bound: SampleBound) -> tuple[pa.
     draws = np.array([row.draw for row in chosen])
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"draw": draws})))
     texts = docs.select(F.xxhash64("text").alias("draw"), "text").join(wanted, "draw", "left_semi")
-    found = texts.dropDuplicates(["draw"]).withColumn("text", readable_text()).toArrow().sort_by("draw")
-    in_order = found["text"].take(np.searchsorted(found["draw"].to_numpy(), draws))
-    return in_order.combine_chunks(), [row.label for row in chosen]
+    found = texts.dropDuplicates(["draw"]).withColumn("text", readable_text()).toArrow()
+    in_order = found["text"].take(pc.index_in(draws, value_set=found["draw"]))
+    return in_order.chunk(0), [row.label for row in chosen]

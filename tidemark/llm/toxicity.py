@@ -102,18 +102,22 @@ def fit_toxicity(
     """
     texts, is_toxic = labelled_sample(docs, labels, "toxic", bound)
     words, kept = _words_without_near_copies(texts)
+    del texts
+    pa.default_memory_pool().release_unused()
     tags = _derived_tags(words, is_toxic)
     features = np.unique(words.features[:, tags])
-    slots = words.slots(features)
 
-    has_feature = np.pad((slots < len(features)).any(axis=0), _CONTEXT)
-    near = np.any([has_feature[at : at + len(tags)] for at in range(2 * _CONTEXT + 1)], axis=0)
-    slots, text = slots[:, near], words.text[near]
+    near = np.zeros(len(tags), bool)
+    for feature in words.features:
+        found = np.flatnonzero(pc.is_in(feature, value_set=pa.array(features)))
+        near[np.clip(found[:, None] + np.arange(-_CONTEXT, _CONTEXT + 1), 0, len(near) - 1)] = True
+    text = words.text[near]
+    slots = _Words(text, words.features[:, near]).slots(features)
     opens = np.diff(text, prepend=-1) != 0
     weights, transitions = _fit_field(slots, opens, tags[near], len(features), np.sum(~near))
 
     marginals = forward_backward(weights[slots].sum(axis=0), transitions, opens).marked
-    summary = _summary(marginals, text, np.bincount(words.text, minlength=len(texts)))
+    summary = _summary(marginals, text, np.bincount(words.text, minlength=len(kept)))
     calibration = _DEFAULT_CALIBRATION
     if len(features):
         calibration = fit_logistic(summary[kept], is_toxic[kept], _DEFAULT_CALIBRATION)
