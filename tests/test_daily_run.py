@@ -119,7 +119,8 @@ def test_queries_and_streams_run_by_name(spark, command, tmp_path):
 
 def test_a_stream_follows_the_folder_that_a_sweep_lands_in(spark, command, tmp_path):
     assert command("sweep --data DATA --bronze LAKE/bronze --only pools") == 0
-    assert command("stream daily_close --data DATA --json-folder LAKE/bronze --output LAKE/live") == 0
+    stream = "stream daily_close --data DATA --json-folder LAKE/bronze --output LAKE/live"
+    assert command(stream) == 0
     closes = TableStore(spark, f"{tmp_path}/live").read(DAILY_CLOSES)
     assert_same_rows(closes.select("netuid", "alpha_price_tao"), [(1, 0.5), (2, 0.25)])
 
@@ -130,7 +131,8 @@ def test_the_hourly_run_counts_each_file_once_however_often_it_runs(spark, comma
     page = '[{"netuid": 1, "price": 2}]'
     rows.deliver(hourly, "ingest_runs", runs)
     rows.deliver(hourly, "endpoints", [rows.endpoint("pools", "hourly")])
-    rows.deliver(hourly, "api_responses", [rows.response(r, "pools", 1, page) for r in ("h1", "daily")])
+    responses = [rows.response(run_id, "pools", 1, page) for run_id in ("h1", "daily")]
+    rows.deliver(hourly, "api_responses", responses)
     earlier = rows.bronze_file("pools", "earlier", rows.envelope([{"netuid": 1, "price": 1}]))
     rows.write_bronze(tmp_path, [earlier, rows.bronze_file("pools", "empty", "")])
 

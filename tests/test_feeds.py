@@ -3,8 +3,18 @@
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, bronze_file, day, deliver, envelope, pool, record, table
-from tests.support.rows import transfer, write_bronze
+from tests.support.rows import (
+    at,
+    bronze_file,
+    day,
+    deliver,
+    envelope,
+    pool,
+    record,
+    table,
+    transfer,
+    write_bronze,
+)
 from tidemark import cli
 from tidemark.plans.alerts.outbox import BULLETIN, DIGEST, NO_ALERTS_NOTE
 from tidemark.plans.feeds import alerts, history
@@ -14,10 +24,11 @@ from tidemark.sources.store import TableStore
 
 STORED = transfer("owner", "exchange", at(5), 60 * 10**9) | {"transfer_id": 1}
 PULLED = {"timestamp": str(at(5, 1)), "from": {"ss58": "owner"}, "to_coldkey": "exchange"}
+LISTING = {"netuid": 1, "hotkey": "v", "apy": 2.5}
 FILES = [
     bronze_file("transfers", "a", envelope([PULLED | {"id": n, "amount": "5e10"} for n in (1, 2)])),
     bronze_file("transfers", "b", envelope([PULLED | {"transfer_id": "2", "amount_rao": 9e12}])),
-    bronze_file("validator_yield", "a", envelope([{"netuid": 1, "hotkey": "v", "apy": 2.5}], at(7))),
+    bronze_file("validator_yield", "a", envelope([LISTING], at(7))),
     bronze_file("dereg_ranking", "a", envelope([{"netuid": 2, "standing": "3"}], at(7))),
     bronze_file("pools", "a", envelope([{"netuid": 1, "price": 1}], at(7))),
 ]
@@ -40,12 +51,15 @@ def data_dir(tmp_path):
 
 def test_only_a_filled_string_is_a_hotkey_and_a_zero_does_not_fall_through(spark):
     listings = [
-        {"netuid": 1, "hotkey": {"ss58": ""}, "validator_hotkey": " A", "apy": 0, "apy_percentage": 5},
+        {"netuid": 1, "hotkey": {"ss58": ""}, "validator_hotkey": " A", "apy": 0}
+        | {"apy_percentage": 5},
         {"netuid": 1, "validator_hotkey": 7, "hotkey": "b", "apy": "N/A", "apy_percentage": "50"},
         {"netuid": 1, "hotkey": {"hex": "0x"}},
     ]
-    files = table(spark, "bronze_feed_files", [bronze_file("validator_yield", "a", envelope(listings))])
-    assert stage(files, YIELDS).select("validator_hotkey", "apy").collect() == [(" A", 0), ("b", 0.5)]
+    file = bronze_file("validator_yield", "a", envelope(listings))
+    files = table(spark, "bronze_feed_files", [file])
+    staged = stage(files, YIELDS).select("validator_hotkey", "apy")
+    assert staged.collect() == [(" A", 0), ("b", 0.5)]
 
 
 def test_a_transfer_is_merged_once_whatever_the_order_of_its_files(spark, data_dir, tmp_path):
@@ -73,7 +87,8 @@ def test_findings_are_worded_and_a_rerun_replaces_them(spark, data_dir, tmp_path
     alerts.raise_feed_alerts(spark, data_dir, [bronze], outbox, alerts.FeedThresholds(3, 110, 0))
     assert TableStore(spark, outbox).read(BULLETIN).collect() == [(NO_ALERTS_NOTE,)]
 
-    assert cli.main(["feed-alerts", "--data", data_dir, "--bronze", bronze, "--output", outbox]) == 0
+    arguments = ["--data", data_dir, "--bronze", bronze, "--output", outbox]
+    assert cli.main(["feed-alerts", *arguments]) == 0
     expected = [
         "- **SN1** (One): yield trap: validator v on 2026-03-09 advertises 250% APY"
         " in a falling token",

@@ -93,7 +93,8 @@ def test_fixed_paths_hold_exactly_the_current_rows(spark, tmp_path, many_partiti
     published = sorted(folder.rglob("*"))
     publication.publish_at_fixed_paths(spark, root, str(folder))
     assert sorted(folder.rglob("*")) == published
-    assert sum(keys_by_file([folder / "daily"]), []) == [(day(d), n) for d in range(20) for n in (1, 2)]
+    keys = keys_by_file([folder / "daily"])
+    assert sum(keys, []) == [(day(d), n) for d in range(20) for n in (1, 2)]
     for each in (DAILY, LATEST):
         assert_same_rows(spark.read.parquet(str(folder / each.name)), gold.read(each))
 

@@ -54,7 +54,7 @@ def test_quantiles_are_within_one_percent_by_rank(spark, data_dir, snapshots):
 
 
 def test_active_subnets_are_within_five_percent(spark, data_dir, snapshots, tmp_path):
-    for part in (snapshots[::2], snapshots[1::2]):
+    for part in (snapshots[::2], snapshots[1::2], snapshots[1::2]):
         stored = sketches.record_activity(table(spark, "pool_snapshots", part), str(tmp_path))
 
     for result in (queries.approx_active_subnets(spark, data_dir), sketches.active_subnets(stored)):

@@ -177,7 +177,8 @@ def test_bytes_written_follow_the_batch_and_stored_bytes_level_off(spark, tmp_pa
         for batch in range(24):
             query.processAllAvailable()
             stored.append(sizes())
-            arrived = deliver(tmp_path / "on the way", "pool_snapshots", [rows.pool(1, at(0), 2 + batch)])
+            tick = rows.pool(1, at(0), 2 + batch)
+            arrived = deliver(tmp_path / "on the way", "pool_snapshots", [tick])
             arrived.rename(tmp_path / "pool_snapshots.parquet" / arrived.name)
         query.processAllAvailable()
     finally:

@@ -25,5 +25,6 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack bronze into a folder, sweep the hourly runs into it, and return the live closes."""
     lake = new_workspace(spark, "lake")
     unpack_bronze(read_bronze_table(spark, data_dir), f"{lake}/bronze")
-    run = run_hour(*read_tables(spark, data_dir, *CALL_LOG_TABLES), f"{lake}/bronze", f"{lake}/live")
+    call_log = read_tables(spark, data_dir, *CALL_LOG_TABLES)
+    run = run_hour(*call_log, f"{lake}/bronze", f"{lake}/live")
     return run.live.read(DAILY_CLOSES).drop("position")

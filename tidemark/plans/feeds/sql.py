@@ -50,14 +50,17 @@ findings(rule_order, rule, netuid, subject, finding_date, value, form) AS (
     FROM ({OWNER_SALES})
     UNION ALL
     SELECT 3, 'dereg_feed', netuid, source, snapshot_at::DATE,
-        if(source = 'feed', feed_rank, proxy_rank), 'dereg feed: at risk by {{}} on {{}}, rank #{{:,}}'
+        if(source = 'feed', feed_rank, proxy_rank),
+        'dereg feed: at risk by {{}} on {{}}, rank #{{:,}}'
     FROM ({FEED_RANK}) JOIN ({LAST_SNAPSHOTS}) USING (netuid)
     WHERE at_risk
 )
 SELECT row_number() OVER (
-        ORDER BY rule_order, round(if(rule_order = 3, value, -value), 9), netuid, finding_date, subject
+        ORDER BY rule_order, round(if(rule_order = 3, value, -value), 9), netuid, finding_date,
+            subject
     ) AS position,
-    rule, netuid, subject, finding_date, value, coalesce(nullif(subnet_name, ''), 'unnamed') AS name,
+    rule, netuid, subject, finding_date, value,
+    coalesce(nullif(subnet_name, ''), 'unnamed') AS name,
     format('**SN{{}}** ({{}}): ' || form, netuid, name, subject, finding_date,
         round_even(if(rule_order = 1, 100 * value, value), 0)::BIGINT) AS message
 FROM findings LEFT JOIN ({CURRENT_ATTRIBUTES}) USING (netuid)"""

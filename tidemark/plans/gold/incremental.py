@@ -63,7 +63,7 @@ def is_kept_by_merges(gold: TableStore) -> bool:
 def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
     """Merge the files of ``bronze`` that were not merged before into gold from :func:`start_gold`.
 
-    Only the bodies of new files are read. Each subnet is recomputed from its own first changed date,
+    Only the bodies of new files are read. Each subnet is recomputed from its own first change on,
     and only the folders written are tested. Without new files, nothing is committed.
     """
     gold = TableStore(bronze.sparkSession, gold_root)
@@ -117,10 +117,12 @@ def _changed_subnets(gold: TableStore, parts: DataFrame, old_attributes: DataFra
     shown = ["netuid", *ATTRIBUTE_COLUMNS]
     relabelled = gold.read(ATTRIBUTES).select(*shown).subtract(old_attributes.select(*shown))
     updated = parts.groupBy("netuid").agg(F.min("as_of_date").alias("since"))
-    changed = updated.join(relabelled.select("netuid", F.lit(True).alias("relabelled")), "netuid", "full")
+    marked = relabelled.select("netuid", F.lit(True).alias("relabelled"))
+    changed = updated.join(marked, "netuid", "full")
     rows = MetricSettings(**gold.notes["settings"]).context_rows
     dated = changed.join(subnet_calendars(gold.read(DAILY)), "netuid", "left")
-    return materialize(dated.withColumn("start", context_start(F.col("dates"), F.col("since"), rows)))
+    start = context_start(F.col("dates"), F.col("since"), rows)
+    return materialize(dated.withColumn("start", start))
 
 
 def _refresh_subnets(gold: TableStore, changes: DataFrame) -> set[Partition]:
@@ -136,7 +138,8 @@ def _refresh_subnets(gold: TableStore, changes: DataFrame) -> set[Partition]:
     fresh = materialize(fresh.select(*recomputed.columns))
 
     # New attributes are shown on all of a subnet's days, which takes a join but no window.
-    relabelled = changes.where("relabelled").select("netuid", F.explode("dates").alias("as_of_date"))
+    every_date = F.explode("dates").alias("as_of_date")
+    relabelled = changes.where("relabelled").select("netuid", every_date)
     written = fact.partitions_of(relabelled.union(fresh.select(*relabelled.columns)))
     if not written:
         return written

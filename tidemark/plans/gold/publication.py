@@ -21,7 +21,7 @@ from tidemark.sources.store import Table, TableStore
 
 
 def publish_at_fixed_paths(spark: SparkSession, gold_root: str, folder: str) -> None:
-    """Publish the newest gold, ordered by date and subnet. A table that is current stays as it is."""
+    """Publish the newest gold, ordered by date and subnet. A current table stays as it is."""
     gold = TableStore(spark, gold_root)
     drafts = files.OwnFolder(spark, f"{folder}/_drafts", f"version{gold.version}")
 
@@ -33,7 +33,7 @@ def publish_at_fixed_paths(spark: SparkSession, gold_root: str, folder: str) ->
         ordered.write.parquet(f"{drafts.path}/{table.name}")
         files.create_text(spark, f"{drafts.path}/{stamp(table)}", f"{gold.version}\n")
 
-    due = [table for table in (DAILY, LATEST) if not files.exists(spark, f"{folder}/{stamp(table)}")]
+    due = [each for each in (DAILY, LATEST) if not files.exists(spark, f"{folder}/{stamp(each)}")]
     try:
         run_together(spark, *[partial(write_draft, table) for table in due])
         for table in due:

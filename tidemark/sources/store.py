@@ -247,7 +247,9 @@ class TableStore:
     ) -> dict[str, Partition]:
         listed = self._tables[table.name]["folders"] if table in self else {}
         placed = sorted((tuple(partition), folder) for folder, partition in listed.items())
-        return {folder: place for place, folder in placed if partitions is None or place in partitions}
+        return {
+            folder: place for place, folder in placed if partitions is None or place in partitions
+        }
 
     def _crowded_folders(self, table: Table) -> dict[str, Partition]:
         """Return the folders of the lowest tier of which any partition has too many."""
@@ -256,7 +258,7 @@ class TableStore:
             groups[_tier(folder), partition].append(folder)
         crowded = sorted(key for key in groups if len(groups[key]) > MAX_FOLDERS_PER_TIER)
         lowest = [key for key in crowded if key[0] == crowded[0][0]]
-        return {folder: partition for tier, partition in lowest for folder in groups[tier, partition]}
+        return {folder: place for tier, place in lowest for folder in groups[tier, place]}
 
     def _read(self, table: Table, folders: Mapping[str, Partition]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
