@@ -1,8 +1,10 @@
 """Cutting repeated passages out of documents."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.suffixes.extension import MAX_GROUP, repeated_windows
@@ -10,6 +12,9 @@ from tidemark.llm.suffixes.index import SuffixIndex
 from tidemark.llm.suffixes.sampling import TEXT_KEY, Lengths, ranges_by_text
 from tidemark.llm.tasks import unused_name
 from tidemark.llm.texts import text_bytes
+from tidemark.sources.scratch import materialize_result
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -30,11 +35,8 @@ def remove_repeats(
     - ``kept_bytes``: all other bytes. It is empty for a null text.
     - ``kept_text``: the same as text, without what is left of characters that a cut went through.
     """
-    texts = keyed_texts(docs)
-    batch_of = F.pmod(F.xxhash64("doc"), F.lit(batches))
-    with SuffixIndex(docs.sparkSession, lengths) as index:
-        matches = [index.add(texts.where(batch_of == batch)) for batch in range(batches)]
-    repeats = repeated_windows(texts, reduce(DataFrame.union, matches), lengths, max_group)
+    with _freeing_shuffles(docs.sparkSession):
+        repeats = materialize_result(_find_repeats, keyed_texts(docs), lengths, batches, max_group)
 
     *key, ranges, data = (unused_name(docs, name) for name in (*TEXT_KEY, "ranges", "bytes"))
     found = ranges_by_text(repeats, reach=lengths.window).toDF(*key, ranges)
@@ -58,6 +60,24 @@ def remove_repeats(
     )
 
 
+def _find_repeats(texts: DataFrame, lengths: Lengths, batches: int, max_group: int) -> DataFrame:
+    batch_of = F.pmod(F.xxhash64("doc"), F.lit(batches))
+    with SuffixIndex(texts.sparkSession, lengths) as index:
+        matches = [index.add(texts.where(batch_of == batch)) for batch in range(batches)]
+    return repeated_windows(texts, reduce(DataFrame.union, matches), lengths, max_group)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files once its table is written, not at some later time."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _text_key() -> list[Column]:
     """Tell texts apart even if ids are null or repeated. Rows that share a key share their fate."""
     return [F.coalesce("doc_id", F.xxhash64("text")), F.hash("text")]
