@@ -59,10 +59,13 @@ def test_the_attention_network_has_the_gradient_of_its_loss():
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "folds", "least_f1"),
-    [(queries.toxicity_scores, "toxic", 2, 4, 0.8), (queries.quality_scores, "quality", 1, 3, 0.98)],
+    [
+        (queries.toxicity_scores, "toxic", 2, 4, 0.8),
+        (queries.quality_scores, "quality", 1, 3, 0.98),
+    ],
 )
 def test_held_out_labels_are_predicted(spark, sample_dir, query, label, fold, folds, least_f1):
-    truth = {row.doc_id: row[label] for row in read_corpus_table(spark, sample_dir, "labels").collect()}
+    truth = dict(read_corpus_table(spark, sample_dir, "labels").select("doc_id", label).collect())
     rows = query(spark, sample_dir).collect()
     assert len(rows) == read_corpus_table(spark, sample_dir, "documents").count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
@@ -75,7 +78,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir, query, label, fold, fo
 def test_held_out_languages_are_predicted(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
     unseen = queries.language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")
-    assert np.mean([row.lang == row.lang_pred and not row.rejected for row in unseen.collect()]) > 0.98
+    right = [row.lang == row.lang_pred and not row.rejected for row in unseen.collect()]
+    assert np.mean(right) > 0.98
 
 
 def test_toxic_spans_are_located_anywhere_and_odd_texts_are_clean(spark):
@@ -102,7 +106,9 @@ def test_attention_finds_the_passage_that_spoils_a_document(spark):
 
     labels = [1, 0] * 80
     sizes = [(chance.randint(0, 300), chance.randint(30, 300)) for _ in labels]
-    texts = [prose(chance, sum(size)) if good else spoiled(*size) for good, size in zip(labels, sizes)]
+    texts = [
+        prose(chance, sum(size)) if good else spoiled(*size) for good, size in zip(labels, sizes)
+    ]
     model = quality.fit_quality(documents(spark, texts), label_table(spark, "quality", labels))
 
     fine = prose(chance, 100_000)
@@ -119,7 +125,8 @@ def test_languages_may_have_several_scripts_and_foreign_texts_are_rejected(spark
     alphabets = ["aeklmnst", "абвгдежз", "ioupqrwz", "αβγδεζηθ"]
     latin, cyrillic, other, foreign = (vocabulary(1, letters=letters) for letters in alphabets)
     styles = [("xx", latin), ("xx", cyrillic), ("yy", other), (None, foreign)] * 15
-    rows = [(prose(chance, 80, words), name) for name, words in styles] + [(None, "zz"), ("1", "xx")]
+    rows = [(prose(chance, 80, words), name) for name, words in styles]
+    rows += [(None, "zz"), ("1", "xx")]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
 
     texts = [prose(chance, 30, words).upper() for words in (latin, cyrillic, foreign)]

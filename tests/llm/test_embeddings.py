@@ -28,7 +28,8 @@ def recall_of(rows, vectors: np.ndarray, k: int) -> float:
         assert [row.rank for row in found] == list(range(1, k + 1))
         assert found == sorted(found, key=lambda row: (-row.score, row.vec_id))
         assert [row.score for row in found] == pytest.approx(scores[[row.vec_id for row in found]])
-        hits += len({row.vec_id for row in found} & set(np.argsort(-scores.round(9), stable=True)[:k]))
+        nearest = np.argsort(-scores.round(9), stable=True)[:k]
+        hits += len({row.vec_id for row in found} & set(nearest))
     return hits / len(rows)
 
 
@@ -80,7 +81,8 @@ def test_groups_and_link_counts_equal_brute_force_in_crowded_leaves(spark):
     chance = np.random.default_rng(3)
     cloud = chance.normal(size=16) + chance.normal(0, 0.3, (120, 16))
     chain = np.cumsum(chance.normal(0, 0.3, (40, 16)), axis=0)
-    vectors = np.vstack([cloud, chain, chance.normal(size=(100, 16)), [cloud[0]] * 30, 3 * chain[:5]])
+    copies = [*[cloud[0]] * 30, *(3 * chain[:5])]
+    vectors = np.vstack([cloud, chain, chance.normal(size=(100, 16)), copies])
     near = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
     least = least_reachable(range(len(vectors)), zip(*np.nonzero(near)))
     table = embeddings(spark, enumerate(vectors.tolist()))

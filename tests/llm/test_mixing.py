@@ -75,4 +75,5 @@ def test_odd_and_repeated_rows_all_get_a_probability(spark):
     assert all(0 < row.probability <= 1 and row.cell == "mine" for row in rows)
     assert {row.topic for row in rows} == {"general", "legal"}
     assert mixing.balance_corpus(docs.limit(0)).collect() == []
-    assert {row.probability for row in mixing.balance_corpus(docs.where("text = ''")).collect()} == {0.6}
+    without_tokens = mixing.balance_corpus(docs.where("text = ''"))
+    assert {row.probability for row in without_tokens.collect()} == {0.6}

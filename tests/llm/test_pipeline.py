@@ -13,7 +13,8 @@ from tidemark.sources.scratch import materialize
 def test_the_run_encodes_a_clean_sample_without_copies(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     result = corpus_pipeline.run(spark, sample_dir)
-    rows = result.join(docs.select("doc_id", "text"), "doc_id").join(labels, "doc_id", "left").collect()
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id", "left")
+    rows = result.join(labelled, "doc_id").collect()
     assert 0.3 < len(rows) / docs.count() < 0.7
     assert len({row.text for row in rows}) == len(rows)
     assert all(row.decodes_exactly and len(row.packed_ids) == 4 * row.n_tokens for row in rows)

@@ -56,7 +56,8 @@ def test_links_connect_what_all_pairs_do_even_in_crowded_buckets(spark, distance
     for centre in (0, 2**64 - 1, chance.getrandbits(64)):
         walker = centre
         for _ in range(120):
-            flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, distance + 1)))
+            bits = chance.sample(range(64), chance.randint(1, distance + 1))
+            flips = sum(1 << bit for bit in bits)
             walker ^= flips
             values |= {(centre ^ flips) - 2**63, walker - 2**63}
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")

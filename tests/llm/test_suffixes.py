@@ -36,7 +36,8 @@ def assert_removes_all_repeats(docs, lengths: Lengths, **options) -> None:
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(
         map(tuple, docs.select("doc_id", "text").collect())
     )
-    for row, (spans, pieces) in zip(rows, plain_removal([row.text for row in rows], lengths.window)):
+    expected = plain_removal([row.text for row in rows], lengths.window)
+    for row, (spans, pieces) in zip(rows, expected):
         assert row.removed_spans == spans
         assert row.kept_bytes == b"".join(pieces)
         assert row.kept_text == "".join(piece.decode(errors="ignore") for piece in pieces)

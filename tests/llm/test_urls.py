@@ -34,7 +34,7 @@ def test_unseen_sites_are_judged_by_host_and_path(spark, model):
 
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     expected = {
-        "HTTP://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "HTTP://A.Example.NET/en/x?/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://net/a\nb": ("net", "/a\nb", "net/", "block"),

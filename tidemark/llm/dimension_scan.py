@@ -59,16 +59,19 @@ class Scan:
         limit = 2 - 2 * self._best[query, :1] / lengths + _ROUNDING
         cosines = np.zeros(alive.shape)
         for block, allowance in enumerate(_allowances(self._queries.vectors.shape[1])):
-            left, right = self._queries.blocks[block][query], self._candidates.blocks[block][candidate]
+            left = self._queries.blocks[block][query]
+            right = self._candidates.blocks[block][candidate]
             if np.count_nonzero(alive) > _SPARSE_SHARE * alive.size:
                 cosines += left @ right.T
             else:
                 row, column = np.nonzero(alive)
                 cosines[row, column] += row_products(left[row], right[column])
-            energy = self._queries.energies[block, query, None] + self._candidates.energies[block, candidate]
+            energy = self._candidates.energies[block, candidate]
+            energy = energy + self._queries.energies[block, query, None]
             alive &= energy - 2 * cosines <= allowance * limit
             hopeful = alive.any(axis=1)
-            query, alive, limit, cosines = (each[hopeful] for each in (query, alive, limit, cosines))
+            query, limit = query[hopeful], limit[hopeful]
+            alive, cosines = alive[hopeful], cosines[hopeful]
 
         scores = np.where(alive, cosines * lengths, -np.inf)
         both = np.hstack([self._best[query], scores])
@@ -84,7 +87,8 @@ class Scan:
         score = np.empty(len(query))
         for start in range(0, len(query), _PAIRS_PER_STEP):
             part = slice(start, start + _PAIRS_PER_STEP)
-            left, right = self._queries.vectors[query[part]], self._candidates.vectors[candidate[part]]
+            left = self._queries.vectors[query[part]]
+            right = self._candidates.vectors[candidate[part]]
             score[part] = row_products(left, right)
         order = np.lexsort((self._candidates.ids[candidate], -score, query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])

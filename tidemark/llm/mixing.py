@@ -65,7 +65,8 @@ def keyword_topic(keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Col
 
     def topic_of(text: Column) -> Column:
         matches = (
-            F.when(reduce(or_, map(text.contains, words)), topic) for topic, words in keywords.items()
+            F.when(reduce(or_, map(text.contains, words)), topic)
+            for topic, words in keywords.items()
         )
         return F.coalesce(*matches, F.lit("general"))
 
@@ -110,7 +111,8 @@ def fit_mixture(totals: DataFrame, targets: Targets, token_share: float) -> Mixt
     """
     if math.prod(len({*shares, None}) for shares in targets.values()) > MAX_CELLS:
         raise ValueError(f"The targets name more than {MAX_CELLS} combinations of values.")
-    cells = totals.groupBy(_cell(targets).alias("cell")).agg(F.sum("tokens")).orderBy("cell").collect()
+    sums = totals.groupBy(_cell(targets).alias("cell")).agg(F.sum("tokens"))
+    cells = sorted(sums.collect(), key=str)
     keys = [tuple(cell) for cell, _ in cells]
     tokens = np.array([total or 0 for _, total in cells], float)
     if not tokens.any():

@@ -124,13 +124,15 @@ def search(
     shard_rows = math.ceil(starts[-1] / math.ceil(starts[-1] / shard_rows))
     place = F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[F.col("list")])
     shard = F.floor((F.lit(starts)[F.col("list")] + place) / shard_rows)
+    sharded = index.rows.withColumn("shard", shard)
     first_shard, last_shard = starts[:-1] // shard_rows, (starts[1:] - 1) // shard_rows
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in _steps(batches):
             order = _probe_order(as_matrix(part["embedding"]), centroids)
             too_few = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
-            row, turn = np.nonzero((too_few | (np.arange(len(sizes)) < probes)) & (sizes[order] > 0))
+            is_due = too_few | (np.arange(len(sizes)) < probes)
+            row, turn = np.nonzero(is_due & (sizes[order] > 0))
             probed = order[row, turn]
             visit, step = enumerate_items(last_shard[probed] - first_shard[probed] + 1)
             stop = (first_shard[probed][visit] + step) * len(part) + row[visit]
@@ -146,7 +148,7 @@ def search(
     every_block = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     asking, offering = (
         rows.join(blocks, "shard").withColumn("block", block).drop("n").groupBy("shard", "block")
-        for rows, block in ((visits, own_block), (index.rows.withColumn("shard", shard), every_block))
+        for rows, block in ((visits, own_block), (sharded, every_block))
     )
 
     normal = np.random.default_rng(0).standard_normal((centroids.shape[1],) * 2)
@@ -155,7 +157,8 @@ def search(
     def scan(visitors: pa.Table, members: pa.Table) -> pa.Table:
         if not (visitors.num_rows and members.num_rows):
             return schema.empty_table()
-        return pa.Table.from_batches([as_batch(_scan_shard(visitors, members, rotation, k), schema)])
+        found = _scan_shard(visitors, members, rotation, k)
+        return pa.Table.from_batches([as_batch(found, schema)])
 
     found = asking.cogroup(offering).applyInArrow(scan, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

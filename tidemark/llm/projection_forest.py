@@ -50,7 +50,7 @@ class Forest:
         """Plant enough trees to miss a pair at cosine ``threshold`` only with ``miss_chance``."""
         depth = max(_LEAST_DEPTH, math.ceil(math.log(max(leaves, 1), 2 / (1 + spill))))
         # The middle and the half difference of a pair's projections are independent and normal.
-        # A node parts the pair if the half difference exceeds the middle's distance plus the margin.
+        # A node parts the pair if the latter exceeds the middle's height plus the margin.
         normal = NormalDist()
         middles = [normal.inv_cdf(0.5 + (step + 0.5) / 2000) for step in range(1000)]
         middle_spread, half_spread = ((1 + sign * threshold) / 2 + 1e-12 for sign in (1, -1))
@@ -189,7 +189,7 @@ def _tile_findings(
 
     one, other = np.nonzero(near)
     weights, target = copies[linked], node[linked]
-    links = np.bincount(one, weights[other], len(linked)) + np.bincount(other, weights[one], len(linked))
+    links = np.bincount(np.append(one, other), weights[np.append(other, one)], len(linked))
     member, root = spanning_links(len(linked), one, other)
     target[member] = node[linked[root]]
     return [values[links > 0] for values in (node[linked], target, links.astype(np.int64))]

@@ -147,7 +147,8 @@ def _train(passages: np.ndarray, bag_sizes: np.ndarray, labels: np.ndarray) -> _
 
 def _random_network(chance: np.random.Generator, inputs: int) -> _Network:
     attending = (_ENCODING_SIZE, _ATTENTION_SIZE)
-    sizes = [(inputs, _ENCODING_SIZE), attending, attending, (_ATTENTION_SIZE, 1), (_ENCODING_SIZE, 1)]
+    sizes = [(inputs, _ENCODING_SIZE), attending, attending]
+    sizes += [(_ATTENTION_SIZE, 1), (_ENCODING_SIZE, 1)]
     return _Network(*(chance.normal(0, rows**-0.5, (rows + 1, width)) for rows, width in sizes))
 
 

@@ -35,7 +35,7 @@ def labelled_sample(
 
 def sample_by_class(docs: DataFrame, label: str, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
     """Draw from all values of the column ``label`` in turn, up to 1,000 texts of each."""
-    candidates = _outlines(docs.where(F.col(label).isNotNull()), label).toDF("label", "draw", "size")
+    candidates = _outlines(docs.dropna(subset=label), label).toDF("label", "draw", "size")
     # Spark applies a limit of this size to each class before the shuffle.
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     in_turn = candidates.distinct().withColumn("turn", turn).where("turn <= 1000")

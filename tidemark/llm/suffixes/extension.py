@@ -97,7 +97,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], lengths: Lengths) -> Iterator[Col
             covered = zip(samples.first.tolist(), (samples.last + lengths.window).tolist())
             contexts = pa.array([data[start:end].tobytes() for start, end in covered], pa.binary())
             lead = pa.array(samples.suffix - samples.first)
-            yield from without_local_copies(batch.select(TEXT_KEY), offsets, samples, contexts, lead)
+            keys = batch.select(TEXT_KEY)
+            yield from without_local_copies(keys, offsets, samples, contexts, lead)
 
 
 def _settle_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

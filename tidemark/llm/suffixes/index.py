@@ -81,7 +81,7 @@ class SuffixIndex:
     def _suffix_array(self, texts: DataFrame) -> DataFrame:
         """Sort a batch's suffixes, and mark those whose neighbour in that order matches."""
         sample = partial(_heads, lengths=self._lengths)
-        sampled = map_batches(texts.select(*TEXT_KEY, "bytes"), sample, f"{RANGE_SCHEMA}, head binary")
+        sampled = map_batches(texts, sample, f"{RANGE_SCHEMA}, head binary")
         # Matches found within a task have no head. Their text's id spreads them over the buckets.
         entries = sampled.select(
             F.coalesce("head", F.col("doc").cast("string").cast("binary")).alias("head"),

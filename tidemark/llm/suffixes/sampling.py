@@ -139,5 +139,6 @@ def _sample_chunk(
     edges = np.flatnonzero(opens)
     owner = np.searchsorted(offsets, edges[:-1], side="right") - 1
     inside = edges[:-1] < past_last[owner]
-    starts, stops, shift = edges[:-1][inside], edges[1:][inside], (first - offsets[:-1])[owner[inside]]
+    starts, stops = edges[:-1][inside], edges[1:][inside]
+    shift = (first - offsets[:-1])[owner[inside]]
     return Samples(starts + shift, stops - 1 + shift, ranks[starts].astype(np.uint32) + shift)

@@ -135,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
 
 
 def _summary(marginals: np.ndarray, text: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-    """Pool each text's marginals as a noisy OR, on a log scale, beside a constant and its length."""
+    """Return for each text a constant, its marginals pooled as a noisy OR, and its length."""
     surprise = -np.log1p(-np.minimum(marginals, 0.999)) * (marginals > 0.01)
     pooled = np.bincount(text, surprise, minlength=len(word_counts))
     return np.column_stack([np.ones(len(pooled)), np.log1p(pooled), np.log1p(word_counts / 100)])
@@ -194,7 +194,8 @@ def _log_odds(words: _Words, toxic_uses: np.ndarray, clean_uses: np.ndarray) ->
     for feature in words.features:
         seen = pc.unique(feature[toxic_uses])
         slot = pc.index_in(feature, value_set=seen).fill_null(len(seen)).to_numpy()
-        toxic, clean = (np.bincount(slot[uses], None, len(seen) + 1) for uses in (toxic_uses, clean_uses))
+        toxic = np.bincount(slot[toxic_uses], minlength=len(seen) + 1)
+        clean = np.bincount(slot[clean_uses], minlength=len(seen) + 1)
         prior = -np.log1p(len(seen) / _EXPECTED_WORDS)
         odds = prior + toxic * np.log(_ODDS_RATIO) - (toxic + clean) * cost
         np.maximum(evidence, odds.astype(np.float32)[slot], out=evidence)
@@ -205,7 +206,8 @@ def _fit_field(
     slots: np.ndarray, opens: np.ndarray, tags: np.ndarray, features: int, plain_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the penalised likelihood of the tags, and of ``plain_words`` untagged ones."""
-    counts = np.append(np.ones(len(tags)), np.full(_PLAIN_STRETCH, 1 + plain_words / _PLAIN_STRETCH))
+    counts = np.ones(len(tags) + _PLAIN_STRETCH)
+    counts[len(tags) :] += plain_words / _PLAIN_STRETCH
     slots = np.pad(slots, [(0, 0), (0, _PLAIN_STRETCH)], constant_values=features)
     opens = np.append(opens, np.arange(_PLAIN_STRETCH) == 0)
     tags = np.pad(tags, (0, _PLAIN_STRETCH))

@@ -104,5 +104,6 @@ def _with_hashed_grams(rows: DataFrame, name: str) -> DataFrame:
 
 def _grams(part: str) -> Column:
     """List the overlapping n-grams of a column, each marked with the column's name."""
-    found = [F.regexp_extract_all(F.lower(part), F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS]
+    patterns = [F.lit(f"(?s)(?=(.{{{length}}}))") for length in GRAM_LENGTHS]
+    found = [F.regexp_extract_all(F.lower(part), pattern) for pattern in patterns]
     return F.transform(F.concat(*found), lambda gram: F.concat(F.lit(part), gram))
