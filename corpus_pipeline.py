@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes or more that repeats, and recount the characters.
 
-    A document of which only white space is left goes. One without repeats, null or not, stays as is.
+    A document goes if only white space is left. One without repeats, null or not, stays as it is.
     """
     untouched = F.size("removed_spans") == 0
     changes = {
