@@ -98,6 +98,22 @@ def test_toxic_spans_are_located_anywhere_and_odd_texts_are_clean(spark):
     assert all(row.toxicity < 0.1 and not row.toxicity_spans for row in odd)
 
 
+def test_annotated_spans_teach_that_a_word_offends_only_in_context(spark):
+    chance, phrase = random.Random(6), "blorptak face"
+    rows = [(None, []), ("unannotated", None)]
+    for _ in range(40):
+        before = prose(chance, 9)
+        rows.append((f"{before} {phrase} again", [(len(before) + 1, len(before) + 14)]))
+        rows += [(f"{prose(chance, 9)} face {prose(chance, 9)}", []) for _ in range(2)]
+    schema = "text string, toxic_spans array<struct<start: int, end: int>>"
+    model = toxicity.fit_toxicity_to_spans(spark.createDataFrame(rows, schema))
+
+    docs = documents(spark, [f"you {phrase} there", "your kind face there"])
+    rude, kind = toxicity.score_toxicity(docs, model).collect()
+    assert (rude.toxicity_spans, kind.toxicity_spans) == ([(4, 17)], [])
+    assert kind.toxicity < toxicity.THRESHOLD < rude.toxicity
+
+
 def test_attention_finds_the_passage_that_spoils_a_document(spark):
     chance = random.Random(4)
 

@@ -97,7 +97,7 @@ def probes_for_recall(
             products[ids[:, None] == part["vec_id"].to_numpy()] = -np.inf
             scores = np.hstack([scores, products])
             lists = np.hstack([lists, np.broadcast_to(part["list"].to_numpy(), products.shape)])
-            best = np.argsort(-scores, axis=1)[:, :k]
+            best = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
             scores, lists = (np.take_along_axis(each, best, axis=1) for each in (scores, lists))
         found = scores > -np.inf
         yield [np.nonzero(found)[0], lists[found], scores[found]]

@@ -43,6 +43,12 @@ def sample_by_class(docs: DataFrame, label: str, bound: SampleBound) -> tuple[pa
     return texts, np.array(found, object)
 
 
+def annotated_sample(docs: DataFrame, column: str, bound: SampleBound) -> tuple[pa.Array, list]:
+    """Draw texts whose ``column`` is not null; return the texts and its values."""
+    candidates = _outlines(docs.dropna(subset=column), column).toDF("label", "draw", "size")
+    return _fetch(docs, candidates.distinct().orderBy("draw", "label"), bound)
+
+
 def _outlines(docs: DataFrame, column: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     return docs.select(column, F.xxhash64("text").alias("draw"), size.alias("size"))

@@ -1,9 +1,9 @@
 """Toxic spans and documents, by a linear-chain conditional random field over words.
 
-The field is trained on tagged words. Labels say only which documents are toxic, so the tags are
+The field is trained on tagged words. Where labels say only which documents are toxic, the tags are
 derived first: a word of a toxic document is tagged if it, or its stem, is far more common in toxic
-documents than chance allows. Forward-backward marginals then give the offending spans, and their
-sum, weighed against the length of the text, gives the document's score.
+documents than chance allows. Forward-backward marginals then give the offending spans and, pooled
+and weighed against the length of the text, the document's score.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidemark.llm.arrays import as_lists, offsets_of, sigmoid
 from tidemark.llm.chains import forward_backward, pair_marginals
 from tidemark.llm.fitting import fit_logistic, minimize
-from tidemark.llm.samples import SampleBound, labelled_sample
+from tidemark.llm.samples import SampleBound, annotated_sample, labelled_sample
 from tidemark.llm.tasks import Columns, bounded_slices, describe_texts, text_slices
 from tidemark.llm.texts import Characters, readable_text
 
@@ -51,6 +51,10 @@ class _Words(NamedTuple):
         text = np.repeat(np.arange(characters.count, dtype=np.int32), characters.word_counts)
         return cls(text, np.stack(hashes))
 
+    @classmethod
+    def joined(cls, parts: list["_Words"]) -> "_Words":
+        return cls(*(np.concatenate(field, axis=-1) for field in zip(*parts)))
+
     def slots(self, known: np.ndarray) -> np.ndarray:
         """Look the features up in ``known``; unknown ones get the slot after its end."""
         found = pc.index_in(self.features.ravel(), value_set=pa.array(known)).fill_null(len(known))
@@ -102,11 +106,48 @@ def fit_toxicity(
     """
     texts, is_toxic = labelled_sample(docs, labels, "toxic", bound)
     words, kept = _words_without_near_copies(texts)
+    # From here on the hashes are enough, and the next steps need the memory.
     del texts
     pa.default_memory_pool().release_unused()
-    tags = _derived_tags(words, is_toxic)
-    features = np.unique(words.features[:, tags])
+    return _fit(words, _derived_tags(words, is_toxic), is_toxic, kept)
+
+
+def fit_toxicity_to_spans(docs: DataFrame, bound: SampleBound = TRAINING_BOUND) -> ToxicityModel:
+    """Fit to a sample of annotated texts: a word is toxic if it starts in one of ``toxic_spans``.
+
+    Spans are given as :func:`score_toxicity` returns them. An empty array marks a clean text, and
+    rows with null instead are ignored.
+    """
+    texts, annotations = annotated_sample(docs, "toxic_spans", bound)
+    parts, tags, count = [], [], 0
+    for part in (texts[:0], *text_slices(texts)):
+        characters = Characters(part)
+        is_covered = np.zeros(len(characters.codes), bool)
+        for number, spans in enumerate(annotations[count : count + len(part)]):
+            own = is_covered[slice(*characters.offsets[number : number + 2])]
+            for start, end in filter(None, spans):
+                own[start:end] = True
+        words = _Words.of(characters)
+        parts.append(words._replace(text=count + words.text))
+        tags.append(is_covered[characters.words[0]])
+        count += len(part)
+    is_toxic = np.array([any(spans) for spans in annotations], bool)
+    return _fit(_Words.joined(parts), np.concatenate(tags), is_toxic, np.ones(count, bool))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``toxicity``, from 0 to 1, and ``toxicity_spans`` for each whole ``text``.
 
+    A span is the ``start`` and exclusive ``end``, in characters, of a run of words that are more
+    likely toxic than not. A null or wordless text has none, and scores like a short clean one.
+    """
+    added = "toxicity double, toxicity_spans array<struct<start: int, end: int>>"
+    return describe_texts(docs, readable_text(), model.judge, added)
+
+
+def _fit(words: _Words, tags: np.ndarray, is_toxic: np.ndarray, kept: np.ndarray) -> ToxicityModel:
+    """Fit the field to the tags of words, and then the score to the labels of the kept texts."""
+    features = np.unique(words.features[:, tags])
     near = np.zeros(len(tags), bool)
     for feature in words.features:
         found = np.flatnonzero(pc.is_in(feature, value_set=pa.array(features)))
@@ -124,16 +165,6 @@ def fit_toxicity(
     return ToxicityModel(features, weights, transitions, calibration)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the score of each whole ``text``, from 0 to 1, as the column ``name``.
-
-    ``<name>_spans`` holds the ``start`` and exclusive ``end``, in characters, of each run of words
-    that are more likely toxic than not. A null or wordless text scores near 0 and has no spans.
-    """
-    added = f"{name} double, {name}_spans array<struct<start: int, end: int>>"
-    return describe_texts(docs, readable_text(), model.judge, added)
-
-
 def _summary(marginals: np.ndarray, text: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     """Return for each text a constant, its marginals pooled as a noisy OR, and its length."""
     surprise = -np.log1p(-np.minimum(marginals, 0.999)) * (marginals > 0.01)
@@ -160,7 +191,7 @@ def _words_without_near_copies(texts: pa.Array) -> tuple[_Words, np.ndarray]:
         stays = kept[count + words.text]
         parts.append(_Words(count + words.text[stays], words.features[:, stays]))
         count += len(part)
-    return _Words(*(np.concatenate(field, axis=-1) for field in zip(*parts))), kept
+    return _Words.joined(parts), kept
 
 
 def _derived_tags(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
