@@ -16,12 +16,12 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the tagger to the labelled ones among ``docs``, and keep what it doesn't reject.
+    """Fit the tagger to the labelled documents of the tables, and keep what it doesn't reject.
 
     Null and empty texts stay, and so does everything if no document is labelled toxic.
     """
-    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model)
+    examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples, labels))
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(DOCUMENT_COLUMNS)
 
 
