@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.rows import day
 from tidemark.sources import files
+from tidemark.sources.retention import Retention
 from tidemark.sources.scratch import materialize, scratch_scope, shared_root
 from tidemark.sources.store import Table, TableStore, weekly_table
 
@@ -73,6 +74,20 @@ def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch
     assert len(store.paths(WEEKLY)) == 3
 
 
+def test_retention_frees_only_what_its_own_run_has_superseded(spark, tmp_path):
+    root, retention = str(tmp_path), Retention(versions=1)
+    TableStore(spark, root).publish(WEEKLY, amounts(spark, (day(0), 1)))
+    for rows in ([(day(0), 2), (day(7), 3)], [(day(0), 4)]):
+        store = TableStore(spark, root)
+        store.replace(WEEKLY, amounts(spark, *rows), [(str(day(0)),)])
+        store.commit()
+        retention.after_commit(store)
+
+    versions = [TableStore(spark, root, version).paths(WEEKLY) for version in (1, 2, 3)]
+    left = [[files.exists(spark, path) for path in paths] for paths in versions]
+    assert left == [[True], [False, True], [True, True]]
+
+
 def test_reading_an_unpublished_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, str(tmp_path)).read(PLAIN)
