@@ -70,7 +70,7 @@ def map_batches(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch for batch in batches if batch.num_rows):
+        for columns in work(_filled(batches)):
             yield as_batch(columns, schema)
 
     return rows.mapInArrow(run, ddl)
@@ -92,7 +92,7 @@ def describe_texts(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _filled(batches):
             for part in text_slices(texts, slice_bytes, slice_rows):
                 yield as_batch(describe(part), schema).to_struct_array()
 
@@ -126,3 +126,13 @@ def text_slices(
     else:
         sizes = pc.binary_length(texts).to_numpy()
     return (texts[part] for part in bounded_slices(sizes, max_bytes, max_rows))
+
+
+def _filled[Batch: (pa.RecordBatch, pa.Array)](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Pass on the batches that have rows, and give the memory used for each back to the system.
+
+    A worker process outlives its task, and would otherwise keep its peak through all later stages.
+    """
+    for batch in filter(len, batches):
+        yield batch
+        pa.default_memory_pool().release_unused()
