@@ -178,7 +178,9 @@ def _words_without_near_copies(texts: pa.Array) -> tuple[_Words, np.ndarray]:
     Returns the words of the kept texts, and which texts these are.
     """
     kept, seen, count = np.zeros(len(texts), bool), set(), 0
-    parts = [_Words.of(Characters(texts[:0]))]
+    # There is room for the most words possible, but memory is taken only as it is filled.
+    room, filled = texts.nbytes // 2 + len(texts), 0
+    text, features = np.empty(room, np.int32), np.empty((1 + len(STEM_LENGTHS), room), np.uint32)
     for part in text_slices(texts):
         words = _Words.of(Characters(part))
         word = words.features[0].astype(np.uint64)
@@ -189,9 +191,10 @@ def _words_without_near_copies(texts: pa.Array) -> tuple[_Words, np.ndarray]:
             kept[number] = signature not in seen
             seen.add(signature)
         stays = kept[count + words.text]
-        parts.append(_Words(count + words.text[stays], words.features[:, stays]))
-        count += len(part)
-    return _Words.joined(parts), kept
+        place = slice(filled, filled + np.count_nonzero(stays))
+        text[place], features[:, place] = count + words.text[stays], words.features[:, stays]
+        count, filled = count + len(part), place.stop
+    return _Words(text[:filled], features[:, :filled]), kept
 
 
 def _derived_tags(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
@@ -210,9 +213,9 @@ def _derived_tags(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
         counted[part][np.unique(uses, return_index=True)[1]] = True
     evidence = _log_odds(words, counted & in_toxic, counted & ~in_toxic)
     sure = np.bincount(words.text[evidence > np.log(_ODDS_RATIO)], minlength=len(is_toxic))
-    unexplained = counted & in_toxic & (sure[words.text] < 2)
-    further = _log_odds(words, unexplained, counted & ~in_toxic)
-    return in_toxic & (np.maximum(evidence, further) > 0)
+    unexplained = counted & in_toxic & (sure < 2)[words.text]
+    evidence += _log_odds(words, unexplained, counted & ~in_toxic)
+    return in_toxic & (evidence > 0)
 
 
 def _log_odds(words: _Words, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
