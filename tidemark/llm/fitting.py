@@ -17,8 +17,10 @@ def minimize(objective: Objective, start: np.ndarray, steps: int = 80) -> np.nda
     for _ in range(steps):
         move = -_newton_step(gradient, history)
         for _ in range(30):
-            new_loss, new_gradient = objective(point + move)
-            if new_loss <= loss + 1e-4 * (move @ gradient):
+            # A trial step may be so long that it overflows. It is then halved like any bad one.
+            with np.errstate(all="ignore"):
+                new_loss, new_gradient = objective(point + move)
+            if -np.inf < new_loss <= loss + 1e-4 * (move @ gradient):
                 break
             move = move / 2
         if not loss - new_loss > 1e-7 * abs(loss):
