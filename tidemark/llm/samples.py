@@ -9,10 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import readable_text
+from tidemark.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -33,13 +34,15 @@ def labelled_sample(
     return texts, np.array(found, bool)
 
 
+@scratch_scope()
 def sample_by_class(docs: DataFrame, label: str, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
-    """Draw from all values of the column ``label`` in turn, up to 1,000 texts of each."""
-    candidates = _outlines(docs.dropna(subset=label), label).toDF("label", "draw", "size")
-    # Spark applies a limit of this size to each class before the shuffle.
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    in_turn = candidates.distinct().withColumn("turn", turn).where("turn <= 1000")
-    texts, found = _fetch(docs, in_turn.orderBy("turn", "label"), bound)
+    """Draw about equally from all values of the column ``label``, as far as their texts last."""
+    outlines = _outlines(docs.dropna(subset=label), label).toDF("label", "draw", "size")
+    candidates = materialize(outlines.distinct())
+    class_sizes = materialize(candidates.groupBy("label").agg(F.count("*").alias("class_size")))
+    # A hash tells about how many texts of the class come before it, so no class has to be sorted.
+    turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("class_size")
+    texts, found = _fetch(docs, candidates.join(class_sizes, "label").orderBy(turn, "label"), bound)
     return texts, np.array(found, object)
 
 
