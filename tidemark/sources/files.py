@@ -12,6 +12,12 @@ def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Return ``path`` in full, as the catalog would look for a relative one in its warehouse."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
     """Return ``path`` as a full URI that ``pyarrow.fs`` can open inside any task."""
     file_system, hadoop_path = _open(spark, path)
