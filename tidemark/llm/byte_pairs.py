@@ -9,7 +9,6 @@ no ids, and bytes that are not UTF-8 are encoded as U+FFFD.
 """
 
 import base64
-import heapq
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import as_lists, enumerate_items, flat_bytes, offsets_of
+from tidemark.llm.long_words import Tokens, encode_long_words
 from tidemark.llm.tasks import Columns, describe_texts
 from tidemark.llm.texts import readable_text
 
@@ -33,7 +33,7 @@ from tidemark.llm.texts import readable_text
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The query reads a whole word again for each contraction, which is quadratic in the word's length.
-# In words of more bytes than this, a heap finds the same pairs.
+# A word of more bytes than this goes through it in pieces, which are then spliced exactly.
 LONGEST_QUERY_WORD = 512
 _REMEMBERED_WORDS = 500_000
 _SLICE_BOUNDS = {"slice_bytes": 1 << 20, "slice_rows": 1 << 14}
@@ -171,14 +171,20 @@ class _Codec:
                 usual.append(word)
             else:
                 overlong.append(word)
-                ids = _contract_with_heap(spelling, self._ranks)
-                self._known[word] = np.array(ids, _ID).tobytes()
         if usual:
-            self._known.update(zip(usual, self._contract(usual)))
+            self._known.update(zip(usual, self._contract([word.encode() for word in usual])))
+        spliced = encode_long_words([word.encode() for word in overlong], self._contract_to_tokens)
+        for word, tokens in zip(overlong, spliced):
+            self._known[word] = np.fromiter(map(self._ranks.get, tokens), _ID).tobytes()
         return overlong
 
-    def _contract(self, words: list[str]) -> list[bytes]:
-        data, offsets = flat_bytes(pa.array(words, pa.string()))
+    def _contract_to_tokens(self, words: list[bytes]) -> list[Tokens]:
+        sequences = (np.frombuffer(packed, _ID).tolist() for packed in self._contract(words))
+        return [[self._spellings[token] for token in ids] for ids in sequences]
+
+    def _contract(self, words: list[bytes]) -> list[bytes]:
+        """Return the packed ids at which the recursive query settles for each word."""
+        data, offsets = flat_bytes(pa.array(words, pa.binary()))
         word, start = (each.astype(np.int32) for each in enumerate_items(np.diff(offsets)))
         token = self._byte_ids[data]
         next_token = np.roll(token, -1)
@@ -193,6 +199,10 @@ class _Codec:
         self._database.register(name, rows)
         return self._database.sql(sql).to_arrow_table()
 
+    @cached_property
+    def _spellings(self) -> dict[int, bytes]:
+        return {rank: spelling for spelling, rank in self._ranks.items()}
+
     @cached_property
     def _byte_ids(self) -> np.ndarray:
         return np.array([self._ranks[bytes([value])] for value in range(256)], np.int32)
@@ -225,28 +235,3 @@ class _Codec:
 def _unpacked(packed: pa.Array) -> pa.ListArray:
     data, offsets = flat_bytes(packed)
     return as_lists(data.view(_ID).astype(np.int32), np.diff(offsets) // _ID.itemsize)
-
-
-def _contract_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    stop_of = {start: start + 1 for start in range(len(word))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    pairs: list[tuple[int, int, int]] = []
-
-    def offer(start: int, stop: int) -> None:
-        if (rank := ranks.get(word[start:stop])) is not None:
-            heapq.heappush(pairs, (rank, start, stop))
-
-    for start in range(len(word) - 1):
-        offer(start, start + 2)
-    while pairs:
-        _, start, stop = heapq.heappop(pairs)
-        seam = stop_of.get(start)
-        if stop_of.get(seam) != stop:
-            continue
-        del stop_of[seam], start_of[seam]
-        stop_of[start], start_of[stop] = stop, start
-        if start in start_of:
-            offer(start_of[start], stop)
-        if stop in stop_of:
-            offer(start, stop_of[stop])
-    return [ranks[word[start:stop]] for start, stop in stop_of.items()]
