@@ -1,0 +1,14 @@
+"""The salted join against a plain one."""
+
+from pyspark.sql import functions as F
+
+from tidemark.llm.hot_keys import join_salted
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, many_partitions):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "'mine' AS salt")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("copies"))
+    joined = join_salted(rows, sizes, "key", sizes, F.col("id"))
+    assert sorted(joined.collect()) == sorted(rows.join(sizes, "key").collect())
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < 1.2 * min(loads)

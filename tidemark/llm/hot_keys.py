@@ -1,0 +1,31 @@
+"""Looking up one row per key for all rows of a table in which a few keys may hold most of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.llm.tasks import unused_name
+
+# A key is hot if it holds more than one of this many equal shares of all rows. So fewer keys than
+# this are hot, at any size, and their list can be broadcast.
+SHARES = 10_000
+
+
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, sizes: DataFrame, spread: Column
+) -> DataFrame:
+    """Join ``rows`` to the one row of ``summary`` that has their ``key``.
+
+    ``sizes`` gives the number of ``copies`` of each key in ``rows``. The rows of a hot key are
+    dealt out by the value of ``spread`` into parts of one share, and each part gets the summary.
+    """
+    parts, salt = (unused_name(rows.join(summary, key), stem) for stem in ("parts", "salt"))
+    share = 1 + (sizes.agg(F.sum("copies")).first()[0] or 0) // SHARES
+    hot = sizes.select(key, F.ceil(F.col("copies") / share).alias(parts)).where(F.col(parts) > 1)
+    count = F.coalesce(parts, F.lit(1))
+    own_part = F.pmod(F.xxhash64(spread), count)
+    every_part = F.explode(F.sequence(F.lit(0), count - 1))
+    left, right = (
+        side.join(F.broadcast(hot), key, "left").withColumn(salt, part).drop(parts)
+        for side, part in ((rows, own_part), (summary, every_part))
+    )
+    return left.join(right, [key, salt]).drop(salt)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import enumerate_items, offsets_of
+from tidemark.llm.hot_keys import join_salted
 from tidemark.llm.links import spanning_links
 from tidemark.llm.tasks import Columns, bounded_slices, describe_texts, map_batches, unused_name
 from tidemark.llm.texts import text_bytes
@@ -55,10 +56,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     group has an id. Repeated rows stay repeated, and other columns are ignored.
     """
     signed = _signed(docs, shingle_words)
-    members = _members(signed, max_distance)
+    distinct = _distinct(signed)
+    members = _members(distinct, max_distance)
     least = members.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     classes = join_summary(members, least, ["root"]).select("fingerprint", "component_id")
-    return signed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = join_salted(signed, classes, "fingerprint", distinct, F.col("doc_id"))
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -66,7 +69,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
     It is a row with the least ``doc_id``; one without an id stays only if its group has no other.
     """
-    members = _members(_signed(docs, shingle_words), max_distance)
+    members = _members(_distinct(_signed(docs, shingle_words)), max_distance)
     key = unused_name(docs, "identity")
     keepers = members.groupBy("root").agg(F.min("first").alias(key)).select(key)
     kept = docs.withColumn(key, _identity()).join(keepers, key, "left_semi")
@@ -112,9 +115,14 @@ def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(signed.select("doc_id", "fingerprint", _identity().alias("identity")))
 
 
-def _members(signed: DataFrame, max_distance: int) -> DataFrame:
-    """Give each distinct fingerprint its ``first`` row and the ``root`` that names its group."""
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("identity").alias("first")))
+def _distinct(signed: DataFrame) -> DataFrame:
+    """Reduce each fingerprint to its ``first`` row and the number of its ``copies``."""
+    summary = F.min("identity").alias("first"), F.count("*").alias("copies")
+    return materialize(signed.groupBy("fingerprint").agg(*summary))
+
+
+def _members(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Give each distinct fingerprint the ``root`` that names its group."""
     segments = _segment_count(distinct.count(), max_distance)
     roots = component_roots(hamming_links(distinct, max_distance, segments))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
