@@ -6,9 +6,10 @@ import pytest
 from tests.llm.corpus import with_clashes
 from tests.llm.graphs import least_reachable
 from tidemark.llm import neighbours, queries
+from tidemark.llm.cliques import find_cliques
 from tidemark.llm.dimension_scan import Layout, Scan
 from tidemark.llm.fitting import unit_rows
-from tidemark.llm.projection_forest import Forest, embedding_groups
+from tidemark.llm.projection_forest import Forest, embedding_groups, leaf_tiles
 from tidemark.llm.tables import read_corpus_table
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
@@ -91,6 +92,32 @@ def test_groups_and_link_counts_equal_brute_force_in_crowded_leaves(spark):
     ]
 
 
+def test_dense_groups_with_a_fringe_equal_brute_force(spark):
+    chance = np.random.default_rng(5)
+    centres = unit_rows(chance.normal(size=(2, 16)))
+    noise = chance.normal(size=(400, 16)) * chance.choice([0.01, 0.05, 0.1], (400, 1))
+    dense = centres[chance.integers(2, size=400)] + noise
+    vectors = np.vstack([dense, dense[:40], chance.normal(size=(60, 16))])
+    near = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
+    least = least_reachable(range(len(vectors)), zip(*np.nonzero(near)))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    assert sorted(embedding_groups(table, leaf_size=32, miss_chance=1e-7).collect()) == [
+        (row, near[row].sum() - 1, least[row], least[row] == row) for row in range(len(vectors))
+    ]
+
+
+def test_a_dense_group_meets_only_the_others_in_its_leaf(spark):
+    chance = np.random.default_rng(6)
+    vectors = np.vstack([1 + chance.normal(0, 0.05, (500, 8)), chance.normal(size=(5, 8))])
+    rows = [(node, 2, vector, [7]) for node, vector in enumerate(vectors.tolist())]
+    schema = "node bigint, copies bigint, embedding array<double>, leaves array<bigint>"
+    members = spark.createDataFrame(rows, schema).coalesce(2)
+    cliques = find_cliques(members, threshold=0.9, crowd=10)
+    assert sorted(cliques.collect()) == [(node, 0, 998) for node in range(500)]
+    placed = members.join(cliques, "node", "left").selectExpr("node", "clique", "7 AS leaf")
+    assert leaf_tiles(placed, block_size=10).count() == 500 + 5 * 51
+
+
 def test_a_forest_misses_about_as_many_borderline_pairs_as_it_was_planted_for():
     chance = np.random.default_rng(4)
     one, noise = unit_rows(chance.normal(size=(2000, 64))), chance.normal(size=(2000, 64))

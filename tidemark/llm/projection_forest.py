@@ -6,7 +6,8 @@ follow from a seed, so a tree is never stored and any task can route any vector.
 
 Exact copies are reduced to one weighted vector first, and a crowded leaf is compared in tiles. A
 pair counts only in the first leaf that it shares, so links are counted exactly although a task
-passes on only a count and one spanning link for each vector.
+passes on only a count and one spanning link for each vector. Pairs within the dense middle of a
+crowded leaf are linked by the triangle inequality, and are left out of the tiles.
 """
 
 import math
@@ -17,10 +18,13 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import SCATTER, as_lists
+from tidemark.llm.cliques import find_cliques
+from tidemark.llm.hot_keys import join_salted
 from tidemark.llm.links import spanning_links
 from tidemark.llm.tasks import Columns, arrow_schema, as_batch, map_batches
 from tidemark.llm.vectors import as_matrix, is_usable, polar, prevailing_shape, row_products
@@ -125,7 +129,9 @@ def embedding_groups(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     least = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    usable = rows.where(is_usable(dimension)).join(join_summary(linked, least, ["root"]), "digest")
+    classes = join_summary(linked, least, ["root"])
+    usable = rows.where(is_usable(dimension))
+    usable = join_salted(usable, classes, "digest", distinct, F.col("vec_id"))
     alone = vectors.where(~is_usable(dimension)).select("vec_id", F.lit(0), "vec_id")
     return (
         usable.select("vec_id", "n_links", "component_id")
@@ -150,18 +156,43 @@ def _compare_in_leaves(
         return pa.Table.from_batches([as_batch(found, schema)])
 
     members = distinct.select("node", "copies", "embedding")
-    members = map_batches(members, route, f"{members.schema.toDDL()}, leaves array<bigint>")
-    members = materialize(members).withColumn("leaf", F.explode("leaves")).drop("leaves")
-    sizes = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = (
-        members.join(materialize(sizes.where("blocks > 1")), "leaf", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    routed = f"{members.schema.toDDL()}, leaves array<bigint>"
+    members = materialize(map_batches(members, route, routed))
+    cliques = find_cliques(members, threshold, block_size)
+    placed = members.join(cliques.drop("links"), "node", "left")
+    tiles = leaf_tiles(placed.withColumn("leaf", F.explode("leaves")).drop("leaves"), block_size)
+    compared = tiles.groupBy("leaf", "low", "high").applyInArrow(compare, _FINDINGS)
+    return compared.union(cliques.select("node", "clique", "links"))
+
+
+def leaf_tiles(placed: DataFrame, block_size: int) -> DataFrame:
+    """Copy rows of ``node``, ``leaf`` and ``clique`` into tiles: the blocks ``low`` and ``high``.
+
+    The largest clique of a crowded leaf gets the last blocks, which don't meet each other. All
+    other pairs of a leaf share a tile.
+    """
+    inner = F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))
+    sizes = placed.groupBy("leaf", "clique").count().groupBy("leaf")
+    sizes = sizes.agg(F.sum("count").alias("size"), F.max(inner).alias("main"))
+    main_size = F.coalesce("main.count", F.lit(0))
+    layouts = sizes.where(F.col("size") > block_size).select(
+        "leaf",
+        F.col("main.clique").alias("main_clique"),
+        F.ceil(main_size / block_size).alias("main_blocks"),
+        F.ceil((F.col("size") - main_size) / block_size).alias("other_blocks"),
+    )
+    in_main = F.coalesce(F.col("clique") == F.col("main_clique"), F.lit(False))
+    main, others = F.coalesce("main_blocks", F.lit(0)), F.coalesce("other_blocks", F.lit(1))
+    draw = F.xxhash64("node")
+    block = F.when(in_main, others + F.pmod(draw, main)).otherwise(F.pmod(draw, others))
+    partners = F.when(in_main, others).otherwise(others + main)
+    return (
+        placed.join(materialize(layouts), "leaf", "left")
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+        .select(*placed.columns, "partner", block.alias("block"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .drop("partner")
     )
-    return tiles.groupBy("leaf", "low", "high").applyInArrow(compare, _FINDINGS)
 
 
 def _tile_findings(
@@ -171,6 +202,8 @@ def _tile_findings(
     directions, _ = polar(as_matrix(tile["embedding"]))
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     near = np.triu(directions @ directions.T >= threshold, 1)
+    clique = pc.coalesce(tile["clique"], tile["node"]).to_numpy()
+    near &= clique[:, None] != clique
     if across_blocks:
         near &= block[:, None] != block
     linked = np.flatnonzero(near.any(axis=0) | near.any(axis=1))
