@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clashes
 from tidemark.llm import queries
-from tidemark.llm.suffixes.dedup import keyed_texts, remove_repeats
+from tidemark.llm.suffixes.dedup import keyed_texts, remove_new_repeats, remove_repeats
 from tidemark.llm.suffixes.index import SuffixIndex
 from tidemark.llm.suffixes.sampling import Lengths
 from tidemark.llm.tables import read_corpus_table
@@ -109,6 +109,40 @@ def test_levels_merge_geometrically_and_still_match_later_batches(spark):
     assert not spark.catalog.listTables(pattern="suffix_level_*")
 
 
+def test_a_kept_index_cuts_each_delivery_against_all_earlier_ones(spark, tmp_path):
+    chance, root = random.Random(4), str(tmp_path / "the crawl's index")
+    shared, tail = prose(chance, 40)[:150], prose(chance, 40)[:100]
+    deliveries = [
+        [f"{prose(chance, 40)} {shared} {prose(chance, 40)}", f"{shared} {tail}", None],
+        [prose(chance, 80)],
+        [f"{prose(chance, 20)} {shared} {tail}", prose(chance, 80)],
+    ]
+    seen: list[tuple] = []
+    for texts in deliveries:
+        rows = list(enumerate(texts, len(seen)))
+        with SuffixIndex(spark, root=root) as index:
+            cut = remove_new_repeats(document_rows(spark, rows), document_rows(spark, seen), index)
+            found = [row.removed_spans for row in cut.orderBy("doc_id").collect()]
+        seen += rows
+        expected = plain_removal([text for _, text in seen], 200)[-len(rows) :]
+        assert found == [spans for spans, _ in expected]
+    assert found[0] and not found[1] and index.level_sizes == [2, 1]
+    assert not spark.catalog.listTables(pattern="suffix_level_*")
+
+
+def test_a_failed_job_leaves_a_kept_index_as_it_was(spark, tmp_path):
+    batch = keyed_texts(documents(spark, [prose(random.Random(5), 80)]))
+    with SuffixIndex(spark, root=str(tmp_path)) as index:
+        index.add(batch)
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(InterruptedError), SuffixIndex(spark, root=str(tmp_path)) as index:
+        assert not index.add(batch).isEmpty()
+        raise InterruptedError
+    assert sorted(tmp_path.rglob("*")) == before
+    with pytest.raises(ValueError), SuffixIndex(spark, Lengths(100), str(tmp_path)):
+        pass
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, []), batches=3).collect() == []
 

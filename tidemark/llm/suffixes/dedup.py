@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +36,27 @@ def remove_repeats(
     """
     with _freeing_shuffles(docs.sparkSession):
         repeats = materialize_result(_find_repeats, keyed_texts(docs), lengths, batches, max_group)
+    return _cut(docs, repeats, lengths)
 
+
+def remove_new_repeats(
+    docs: DataFrame, earlier: DataFrame, index: SuffixIndex, max_group: int = MAX_GROUP
+) -> DataFrame:
+    """Add ``docs`` to an open ``index`` as one batch, and cut out what repeats in all it holds.
+
+    ``earlier`` are the uncut documents of the index's other batches. They aren't sorted again, and
+    only their long matches are compared. The new documents get what :func:`remove_repeats` would
+    give them in the whole corpus. Write the result before the index's ``with`` block ends.
+    """
+    texts = keyed_texts(docs)
+    with _freeing_shuffles(docs.sparkSession):
+        index.add(texts)
+        corpus, matches = keyed_texts(earlier).union(texts), index.matches()
+        repeats = materialize_result(repeated_windows, corpus, matches, index.lengths, max_group)
+    return _cut(docs, repeats, index.lengths)
+
+
+def _cut(docs: DataFrame, repeats: DataFrame, lengths: Lengths) -> DataFrame:
     *key, ranges, data = (unused_name(docs, name) for name in (*TEXT_KEY, "ranges", "bytes"))
     found = ranges_by_text(repeats, reach=lengths.window).toDF(*key, ranges)
     spans = F.transform(
@@ -63,8 +82,9 @@ def remove_repeats(
 def _find_repeats(texts: DataFrame, lengths: Lengths, batches: int, max_group: int) -> DataFrame:
     batch_of = F.pmod(F.xxhash64("doc"), F.lit(batches))
     with SuffixIndex(texts.sparkSession, lengths) as index:
-        matches = [index.add(texts.where(batch_of == batch)) for batch in range(batches)]
-    return repeated_windows(texts, reduce(DataFrame.union, matches), lengths, max_group)
+        for batch in range(batches):
+            index.add(texts.where(batch_of == batch))
+    return repeated_windows(texts, index.matches(), lengths, max_group)
 
 
 @contextmanager

@@ -5,10 +5,11 @@ which it occurs. All levels are bucketed and sorted by head alike, so scanning o
 and merging two are sort-merge joins without a shuffle.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from typing import Self
 
 import pyarrow as pa
@@ -26,37 +27,57 @@ from tidemark.llm.suffixes.sampling import (
     without_local_copies,
 )
 from tidemark.llm.tasks import Columns, map_batches
-from tidemark.sources.files import TemporaryFolder
+from tidemark.sources import files
 from tidemark.sources.scratch import materialize, shared_root
 
 _SUFFIXES_PER_STEP = 200_000
+_ENTRY_SCHEMA = f"head binary, place struct<{RANGE_SCHEMA}>, indexed boolean"
 
 
 @dataclass(frozen=True)
 class _Level:
-    table: str
+    folder: str
     batches: int
 
 
 class SuffixIndex:
-    """Finds the long matches of batch after batch. Its tables go when its ``with`` block ends.
+    """Finds the long matches of batch after batch, inside a ``with`` block.
 
     After n batches there are about log n levels, and each suffix was rewritten about log n times.
+
+    Without a ``root``, the index ends with the block. With one, it goes on from what is kept there,
+    and keeps its new batches only if the block ends without an error, so a failed job can be run
+    again. One job at a time may use a root. Levels of earlier runs are never deleted; the newest
+    file under ``versions`` names those in use.
     """
 
-    def __init__(self, spark: SparkSession, lengths: Lengths = Lengths()) -> None:
+    def __init__(
+        self, spark: SparkSession, lengths: Lengths = Lengths(), root: str | None = None
+    ) -> None:
+        self.lengths = lengths
         self._spark = spark
-        self._lengths = lengths
+        self._lasts = root is not None
+        self._root = files.full_path(spark, root) if self._lasts else shared_root(spark)
         self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._version = 0
         self._levels: list[_Level] = []
-        self._folders: dict[str, TemporaryFolder] = {}
+        self._match_folders: list[str] = []
+        self._new_matches: list[DataFrame] = []
+        self._tables: dict[str, str] = {}
+        self._own: dict[str, files.OwnFolder] = {}
 
     def __enter__(self) -> Self:
+        if self._lasts and (versions := files.list_names(self._spark, f"{self._root}/versions")):
+            self._resume(int(versions[-1].removesuffix(".json")))
         return self
 
-    def __exit__(self, *_: object) -> None:
-        for table in list(self._folders):
-            self._drop(table)
+    def __exit__(self, error: type | None, *_: object) -> None:
+        try:
+            if self._lasts and self._new_matches and error is None:
+                self._commit()
+        finally:
+            for folder in {*self._tables, *self._own}:
+                self._drop(folder)
 
     @property
     def level_sizes(self) -> list[int]:
@@ -71,16 +92,24 @@ class SuffixIndex:
         """
         self._merge_equal_levels()
         batch = _Level(self._store(self._suffix_array(texts)), batches=1)
-        matches = self._spark.table(batch.table).where("matched").select("place.*")
+        matches = self._read(batch).where("matched").select("place.*")
         for level in self._levels:
             both = F.inline(F.array("older.place", "newer.place"))
             matches = matches.union(self._merge_scan(level, batch, "inner").select(both))
         self._levels.append(batch)
-        return materialize(matches)
+        self._new_matches.append(materialize(matches))
+        return self._new_matches[-1]
+
+    def matches(self) -> DataFrame:
+        """Return the long matches of all batches so far; there must have been one."""
+        reader = self._spark.read.schema(RANGE_SCHEMA)
+        paths = [f"{self._root}/{folder}" for folder in self._match_folders]
+        earlier = [reader.parquet(*paths)] if paths else []
+        return reduce(DataFrame.union, earlier + self._new_matches)
 
     def _suffix_array(self, texts: DataFrame) -> DataFrame:
         """Sort a batch's suffixes, and mark those whose neighbour in that order matches."""
-        sample = partial(_heads, lengths=self._lengths)
+        sample = partial(_heads, lengths=self.lengths)
         sampled = map_batches(texts, sample, f"{RANGE_SCHEMA}, head binary")
         # Matches found within a task have no head. Their text's id spreads them over the buckets.
         entries = sampled.select(
@@ -106,24 +135,68 @@ class SuffixIndex:
                 F.lit(True).alias("indexed"),
             )
             self._levels[-2:] = [_Level(self._store(merged), 2 * older.batches)]
-            self._drop(older.table)
-            self._drop(newer.table)
+            self._drop(older.folder)
+            self._drop(newer.folder)
 
     def _merge_scan(self, older: _Level, newer: _Level, how: str) -> DataFrame:
-        left, right = (self._spark.table(level.table).where("indexed") for level in (older, newer))
+        left, right = (self._read(level).where("indexed") for level in (older, newer))
         return left.alias("older").hint("merge").join(right.alias("newer"), "head", how)
 
+    def _read(self, level: _Level) -> DataFrame:
+        return self._spark.table(self._tables[level.folder])
+
     def _store(self, entries: DataFrame) -> str:
-        table = f"suffix_level_{uuid.uuid4().hex}"
-        folder = self._folders[table] = TemporaryFolder(self._spark, shared_root(self._spark))
+        folder = self._new_folder("level")
         writer = entries.write.bucketBy(self._buckets, "head").sortBy("head")
         options = {"path": f"{folder.path}/entries", "parquet.enable.dictionary": "false"}
-        writer.saveAsTable(table, format="parquet", **options)
-        return table
+        writer.saveAsTable(self._new_table(folder.name), format="parquet", **options)
+        return folder.name
+
+    def _new_folder(self, purpose: str) -> files.OwnFolder:
+        if self._lasts:
+            folder = files.OwnFolder(self._spark, self._root, purpose)
+        else:
+            folder = files.TemporaryFolder(self._spark, self._root)
+        return self._own.setdefault(folder.name, folder)
+
+    def _new_table(self, folder: str) -> str:
+        return self._tables.setdefault(folder, f"suffix_level_{uuid.uuid4().hex}")
+
+    def _drop(self, folder: str) -> None:
+        if folder in self._tables:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._tables.pop(folder)}")
+        if folder in self._own:
+            self._own.pop(folder).remove()
+
+    def _manifest(self, version: int) -> str:
+        return f"{self._root}/versions/{version:08d}.json"
+
+    def _resume(self, version: int) -> None:
+        state = json.loads(files.read_text(self._spark, self._manifest(version)))
+        if Lengths(**state["lengths"]) != self.lengths:
+            raise ValueError(f"The index in {self._root} was built for {state['lengths']}.")
+        self._version, self._buckets = version, state["buckets"]
+        self._match_folders = state["matches"]
+        self._levels = [_Level(**level) for level in state["levels"]]
+        for level in self._levels:
+            self._spark.sql(
+                f"CREATE TABLE {self._new_table(level.folder)} ({_ENTRY_SCHEMA}) USING parquet "
+                f"CLUSTERED BY (head) SORTED BY (head) INTO {self._buckets} BUCKETS LOCATION :path",
+                {"path": f"{self._root}/{level.folder}/entries"},
+            )
 
-    def _drop(self, table: str) -> None:
-        self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._folders.pop(table).remove()
+    def _commit(self) -> None:
+        folder = self._new_folder("matches")
+        reduce(DataFrame.union, self._new_matches).write.parquet(folder.path)
+        state = {
+            "lengths": asdict(self.lengths),
+            "buckets": self._buckets,
+            "levels": list(map(asdict, self._levels)),
+            "matches": [*self._match_folders, folder.name],
+        }
+        # The manifest may appear even if writing it reports an error, so its folders must stay.
+        self._own.clear()
+        files.create_text(self._spark, self._manifest(self._version + 1), json.dumps(state))
 
 
 def _heads(batches: Iterator[pa.RecordBatch], lengths: Lengths) -> Iterator[Columns]:
