@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import epoch_micros
+from tidemark.operators.ranges import with_running_totals
 from tidemark.plans.ingest.pages import CALL, HTTP_OK, HTTP_THROTTLED, PAGE, is_retryable
 
 # The API's allowances, and the first and the longest wait before a call is tried again.
@@ -83,20 +84,21 @@ def retry_audit(responses: DataFrame) -> DataFrame:
 def rate_audit(responses: DataFrame, limit: int = CALLS_PER_MINUTE) -> DataFrame:
     """Give each run its calls, retries, busiest 60 seconds and least gap between two calls.
 
-    The work is split by clock minute, so that even the longest run has no window over all calls.
+    The timeline is cut into ranges of equal size, so neither a long run nor a burst fills one task.
     """
-    gap_to_earlier_minute = F.col("first_call") - F.lag("last_call").over(
-        Window.partitionBy("run_id").orderBy("minute")
+    timeline = with_running_totals(
+        _instants(responses), ["at"], sums=["load"], minima=["negated_call"], within=["run_id"]
     )
+    since_last_call = F.col("at") + F.col("negated_call_so_far")
+    gap = F.when(F.col("calls") > 1, 0).otherwise(since_last_call)
     return (
-        _call_minutes(responses)
-        .withColumn("min_gap", F.least("min_gap", gap_to_earlier_minute))
+        timeline.where(F.col("calls") > 0)
         .groupBy("run_id")
         .agg(
             *[F.sum(name).alias(name) for name in ("calls", "retries", "throttled")],
-            F.max("peak").alias("peak_per_minute"),
-            (F.max("peak") > limit).alias("over_limit"),
-            (F.min("min_gap") / 1e6).alias("min_gap_seconds"),
+            F.max("load_so_far").alias("peak_per_minute"),
+            (F.max("load_so_far") > limit).alias("over_limit"),
+            (F.min(gap) / 1e6).alias("min_gap_seconds"),
         )
     )
 
@@ -106,40 +108,23 @@ def _calls(responses: DataFrame) -> DataFrame:
     return responses.select(*CALL, "status", "received_at").distinct()
 
 
-def _call_minutes(responses: DataFrame) -> DataFrame:
-    """Sum up each clock minute in which a run made calls.
+def _instants(responses: DataFrame) -> DataFrame:
+    """Sum up what happens in a run at each instant.
 
-    A call counts against the limit until it expires, 60 seconds later. The calls of one minute all
-    expire in the next, so the load at any instant is found within its own minute: the calls made
-    so far, plus the expiries that are still to come.
+    A call adds one to the ``load``, and takes it off 60 seconds later. From the microsecond after
+    it, it is an earlier call; its time is negated, so that a running minimum finds the latest.
     """
-    at, is_call = F.col("at"), F.col("is_call")
-    events = (
-        _calls(responses)
-        .withColumn("at", epoch_micros(F.col("received_at")))
-        .withColumn("is_call", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("at", F.when(is_call, at).otherwise(at + _MINUTE_MICROS))
-        .withColumn("minute", at - F.pmod(at, F.lit(_MINUTE_MICROS)))
-    )
-    so_far = Window.partitionBy("run_id", "minute").orderBy("at")
-    whole_minute = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    expiries_to_come = F.count_if(~is_call).over(whole_minute) - F.count_if(~is_call).over(so_far)
-    previous_call = F.max(F.when(is_call, at)).over(
-        so_far.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    called_at, delay = epoch_micros(F.col("received_at")), F.col("delay")
+    is_call = delay == 0
     return (
-        events.withColumns(
-            {"load": F.count_if(is_call).over(so_far) + expiries_to_come, "gap": at - previous_call}
-        )
-        .where(is_call)
-        .groupBy("run_id", "minute")
+        _calls(responses)
+        .withColumn("delay", F.explode(F.lit([0, 1, _MINUTE_MICROS])))
+        .groupBy("run_id", (called_at + delay).alias("at"))
         .agg(
-            F.count("*").alias("calls"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-            F.count_if(F.col("status") == HTTP_THROTTLED).alias("throttled"),
-            F.max("load").alias("peak"),
-            F.min("gap").alias("min_gap"),
-            F.min(at).alias("first_call"),
-            F.max(at).alias("last_call"),
+            F.count_if(is_call).alias("calls"),
+            F.count_if(is_call & (F.col("attempt") > 1)).alias("retries"),
+            F.count_if(is_call & (F.col("status") == HTTP_THROTTLED)).alias("throttled"),
+            (F.count_if(is_call) - F.count_if(delay == _MINUTE_MICROS)).alias("load"),
+            F.min(F.when(delay == 1, -called_at)).alias("negated_call"),
         )
     )
