@@ -85,5 +85,13 @@ def test_nulls_and_repeated_rows_are_grouped_and_one_of_each_group_stays(spark):
     ]
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, many_partitions):
+    kept = simhash.drop_near_copies(documents(spark, ["one text", "ONE text", "another"]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    one_for_each_side_of_the_join = 2
+    assert plan.count("Exchange") == one_for_each_side_of_the_join
+    assert sorted(kept.collect()) == [(0, "one text"), (2, "another")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.simhash_groups(documents(spark, [])).collect() == []

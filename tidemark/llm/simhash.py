@@ -71,9 +71,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """
     members = _members(_distinct(_signed(docs, shingle_words)), max_distance)
     key = unused_name(docs, "identity")
-    keepers = members.groupBy("root").agg(F.min("first").alias(key)).select(key)
-    kept = docs.withColumn(key, _identity()).join(keepers, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    keepers = materialize(members.groupBy("root").agg(F.min("first").alias(key)).select(key))
+    # With the very type of the written keys, one shuffle of the texts serves both steps.
+    keyed = docs.withColumn(key, _identity().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers, key).drop(key)
 
 
 def hamming_links(
