@@ -190,6 +190,20 @@ def test_scores_count_ties_as_half_and_are_null_where_undefined(spark, many_part
     assert scores.return_scores(constant).first() == (2, 2.0, 2.0, None)
 
 
+def test_the_rank_correlation_is_exact_if_many_rows_share_a_value(spark, many_partitions):
+    forecasts = spark.range(24_000).selectExpr(
+        "id",
+        "id % 2 AS fold",
+        "if(id % 3 = 0, 0, sin(id)) AS actual_return",
+        "if(id % 5 < 2, 0.25, sin(id) + cos(7 * id)) AS predicted_return",
+    )
+    reported = {row.fold: row for row in scores.return_scores(forecasts, ["fold"]).collect()}
+    for fold, rows in forecasts.toPandas().groupby("fold"):
+        correlation = rows.predicted_return.rank().corr(rows.actual_return.rank())
+        assert reported[fold].scored_rows == len(rows)
+        assert reported[fold].rank_correlation == pytest.approx(correlation)
+
+
 @pytest.mark.parametrize("dropped", [False, True])
 def test_one_row_without_features_is_enough_to_fit(spark, dropped):
     row = spark.range(1).withColumns(

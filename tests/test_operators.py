@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tidemark.operators.graph import component_roots, nearest_goal
-from tidemark.operators.joins import join_as_of
+from tidemark.operators.joins import join_as_of, join_salted
 from tidemark.operators.key_tests import KeyTests
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.order_statistics import exact_median, mid_ranks
@@ -80,7 +80,16 @@ def test_median_of_odd_and_even_groups(spark, skewed):
 
 def test_tied_values_share_the_mean_of_their_positions(spark):
     rows = spark.createDataFrame([(5,), (1,), (5,), (None,), (9,)], "value int")
-    assert_same_rows(mid_ranks(rows, "value", [], "rank"), [(1, 1.0), (5, 2.5), (9, 4.0)])
+    assert_same_rows(mid_ranks(rows, "value", [], "rank"), [(1, 1.0, 1), (5, 2.5, 2), (9, 4.0, 1)])
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "'mine' AS _salt")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("copies"))
+    joined = join_salted(rows, sizes, ["key"], sizes, F.col("id"))
+    assert sorted(joined.collect()) == sorted(rows.join(sizes, "key").collect())
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < 1.2 * min(loads)
 
 
 def test_the_latest_row_is_kept_whole_and_a_null_time_is_oldest(spark):

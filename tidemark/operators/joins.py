@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot if it holds more than one of this many equal shares of all rows. So fewer keys than
+# this are hot, at any size, and their list can be broadcast.
+SHARES = 10_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,6 +22,29 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], sizes: DataFrame, spread: Column
+) -> DataFrame:
+    """Join ``rows`` to the one row of ``summary`` that has their ``keys``.
+
+    ``sizes`` gives the number of ``copies`` of each key in ``rows``. The rows of a hot key are
+    dealt out by the value of ``spread`` into parts of one share, and each part gets the summary.
+    """
+    parts, salt = "_parts", "_salt"
+    while {parts, salt} & {name.lower() for name in rows.columns + summary.columns}:
+        parts, salt = f"_{parts}", f"_{salt}"
+    share = 1 + (sizes.agg(F.sum("copies")).first()[0] or 0) // SHARES
+    hot = sizes.select(*keys, F.ceil(F.col("copies") / share).alias(parts)).where(F.col(parts) > 1)
+    count = F.coalesce(parts, F.lit(1))
+    own_part = F.pmod(F.xxhash64(spread), count)
+    every_part = F.explode(F.sequence(F.lit(0), count - 1))
+    left, right = (
+        side.join(F.broadcast(hot), list(keys), "left").withColumn(salt, part).drop(parts)
+        for side, part in ((rows, own_part), (summary, every_part))
+    )
+    return left.join(right, [*keys, salt]).drop(salt)
+
+
 def join_as_of(
     rows: DataFrame,
     lookup: DataFrame,

@@ -23,9 +23,10 @@ def exact_median(rows: DataFrame, value: str, within: Sequence[str], name: str)
 
 
 def mid_ranks(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
-    """Return each group's distinct non-null values with the mean of their positions, from 1."""
-    mid_rank = F.col("count_so_far") - (F.col("count") - 1) / 2
-    return _sorted_values(rows, value, within).select(*within, value, mid_rank.alias(name))
+    """Give each group's distinct non-null values their mean position, from 1, and ``copies``."""
+    copies = F.col("count")
+    added = (F.col("count_so_far") - (copies - 1) / 2).alias(name), copies.alias("copies")
+    return _sorted_values(rows, value, within).select(*within, value, *added)
 
 
 def _sorted_values(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:

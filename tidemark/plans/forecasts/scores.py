@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_salted
 from tidemark.operators.order_statistics import mid_ranks
 from tidemark.operators.ranges import with_running_totals
 from tidemark.session import run_together
@@ -22,16 +23,15 @@ def return_scores(forecasts: DataFrame, within: Sequence[str] = ()) -> DataFrame
         lambda: mid_ranks(scored, "actual_return", within, "actual_rank"),
         lambda: mid_ranks(scored, "predicted_return", within, "predicted_rank"),
     )
-    return (
-        scored.join(actual_ranks, [*within, "actual_return"])
-        .join(predicted_ranks, [*within, "predicted_return"])
-        .groupBy(*within)
-        .agg(
-            F.count("*").alias("scored_rows"),
-            F.avg(F.abs(predicted - actual)).alias("mean_error"),
-            F.avg(F.abs(actual)).alias("mean_error_of_zero"),
-            _correlation("actual_rank", "predicted_rank").alias("rank_correlation"),
-        )
+    # A return of 0, or a constant prediction, may be that of most rows.
+    whole_row = F.struct(*forecasts.columns)
+    for value, ranks in (("actual_return", actual_ranks), ("predicted_return", predicted_ranks)):
+        scored = join_salted(scored, ranks.drop("copies"), [*within, value], ranks, whole_row)
+    return scored.groupBy(*within).agg(
+        F.count("*").alias("scored_rows"),
+        F.avg(F.abs(predicted - actual)).alias("mean_error"),
+        F.avg(F.abs(actual)).alias("mean_error_of_zero"),
+        _correlation("actual_rank", "predicted_rank").alias("rank_correlation"),
     )
 
 
