@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.plans.ingest.pages import FETCH, page_outcomes
+from tidemark.plans.ingest.pages import FETCH, join_fetches, page_outcomes
 from tidemark.plans.ingest.sweep import land, select_targets, walk_fetches
 from tidemark.session import run_together
 from tidemark.sources.landing import withdraw_files
@@ -40,7 +40,7 @@ def landing_job(
             days = FETCHES.partitions_of(touched)
             touched = materialize(_unsettled(touched, store.read(FETCHES, days)))
             held = store.read(HELD_CALLS, days).select(*calls.columns)
-            calls = materialize(calls.union(held).join(touched, FETCH, "left_semi"))
+            calls = materialize(join_fetches(calls.union(held), touched, "left_semi"))
         else:
             touched = touched.withColumn("written_walk", F.lit(None).cast("string"))
 
@@ -50,13 +50,13 @@ def landing_job(
         undone = fetches.where(~landed & written_walk.isNotNull())
         states = fetches.withColumn("written_walk", F.when(landed, walk))
         still_open = fetches.where(~F.expr(_IS_SETTLED)).select(*FETCH, "started_at")
-        keys = fetches.select(*FETCH)
+        keys, waiting = fetches.select(*FETCH), join_fetches(calls, still_open, "inner")
         run_together(
             store.spark,
             lambda: land(due, calls, bronze_root, replaces=written_walk.isNotNull()),
             lambda: withdraw_files(undone, bronze_root),
             lambda: store.replace_keys(FETCHES, states, keys, days),
-            lambda: store.replace_keys(HELD_CALLS, calls.join(still_open, FETCH), keys, days),
+            lambda: store.replace_keys(HELD_CALLS, waiting, keys, days),
         )
 
     return StreamJob(responses, apply)
