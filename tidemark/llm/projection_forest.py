@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import SCATTER, as_lists
 from tidemark.llm.cliques import find_cliques
-from tidemark.llm.hot_keys import join_salted
 from tidemark.llm.links import spanning_links
 from tidemark.llm.tasks import Columns, arrow_schema, as_batch, map_batches
 from tidemark.llm.vectors import as_matrix, is_usable, polar, prevailing_shape, row_products
 from tidemark.operators.graph import component_roots
-from tidemark.operators.joins import join_summary
+from tidemark.operators.joins import join_salted, join_summary
 from tidemark.sources.scratch import materialize
 
 _PLANES = 1024
@@ -131,7 +130,7 @@ def embedding_groups(
     least = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
     classes = join_summary(linked, least, ["root"])
     usable = rows.where(is_usable(dimension))
-    usable = join_salted(usable, classes, "digest", distinct, F.col("vec_id"))
+    usable = join_salted(usable, classes, ["digest"], distinct, F.col("vec_id"))
     alone = vectors.where(~is_usable(dimension)).select("vec_id", F.lit(0), "vec_id")
     return (
         usable.select("vec_id", "n_links", "component_id")

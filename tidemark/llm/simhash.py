@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import enumerate_items, offsets_of
-from tidemark.llm.hot_keys import join_salted
 from tidemark.llm.links import spanning_links
 from tidemark.llm.tasks import Columns, bounded_slices, describe_texts, map_batches, unused_name
 from tidemark.llm.texts import text_bytes
 from tidemark.operators.graph import component_roots
-from tidemark.operators.joins import join_summary
+from tidemark.operators.joins import join_salted, join_summary
 from tidemark.sources.scratch import materialize
 
 BITS = 64
@@ -60,7 +59,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     members = _members(distinct, max_distance)
     least = members.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     classes = join_summary(members, least, ["root"]).select("fingerprint", "component_id")
-    grouped = join_salted(signed, classes, "fingerprint", distinct, F.col("doc_id"))
+    grouped = join_salted(signed, classes, ["fingerprint"], distinct, F.col("doc_id"))
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
