@@ -77,3 +77,40 @@ def test_odd_and_repeated_rows_all_get_a_probability(spark):
     assert mixing.balance_corpus(docs.limit(0)).collect() == []
     without_tokens = mixing.balance_corpus(docs.where("text = ''"))
     assert {row.probability for row in without_tokens.collect()} == {0.6}
+
+
+@pytest.mark.parametrize("many, single", [("source", "lang"), ("lang", "source")])
+def test_each_of_a_thousand_values_gets_its_own_target(spark, many, single):
+    docs = spark.range(2997, numPartitions=2).selectExpr(
+        "id AS doc_id",
+        "'word' AS text",
+        f"if(id < 999, 'hot', concat('small', id % 999)) AS {many}",
+        f"'only' AS {single}",
+    )
+    found = dict(mixing.balance_corpus(docs).select(many, "probability").collect())
+    # The small ones grow by the full 1.3, which leaves the hot one 2/15 of the sample.
+    assert found.pop("hot") == pytest.approx(0.24)
+    assert list(found.values()) == pytest.approx([0.78] * 999)
+
+
+def test_what_a_value_may_not_take_goes_to_the_larger_ones(spark):
+    sizes = {"a": 1, "b": 199, "c": 300, "d": 400, None: 100}
+    sums = totals(spark, [(source, "en", size) for source, size in sizes.items()])
+    shares = dict(mixing.tempered_targets(sums, exponent=0)["source"].collect())
+    assert shares == pytest.approx({"a": 0.0013, "b": 0.2587, "c": 0.32, "d": 0.32, None: 0.1})
+
+
+def test_raking_as_a_table_equals_raking_in_memory(spark, monkeypatch, many_partitions):
+    cells = [(f"s{n}", "en", 50 + n + n % 7) for n in range(300)]
+    cells += [(f"s{n}", None, 50 + n) for n in range(300)]
+    cells += [("hot", "en", 9000), ("hot", "de", 90), ("s1", "de", 2), (None, "en", 70)]
+    sums = mixing.token_totals(
+        totals(spark, [*cells, ("mute", "en", 0)]), ("source", "lang"), F.col("tokens")
+    )
+    targets = mixing.tempered_targets(sums, 0.7)
+    in_memory = mixing.fit_mixture(sums, targets, 0.6)
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    as_table = mixing.fit_mixture(sums, targets, 0.6)
+    assert in_memory.meets_targets and as_table.meets_targets
+    assert as_table.cells.count() == sums.count()
+    assert as_table.probabilities == pytest.approx(in_memory.probabilities, rel=1e-9)

@@ -50,6 +50,28 @@ def materialize_result(job: Callable[..., DataFrame], *arguments: object) -> Dat
         return _write_and_read(job(*arguments), outer)
 
 
+def materialize_until(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    max_steps: int,
+) -> tuple[DataFrame, bool]:
+    """Repeat ``step`` until its result ``is_done``, and say if it is. Only the last one is kept."""
+    outer, held = _scope_folders.get(), []
+    try:
+        for _ in range(max_steps):
+            with scratch_scope():
+                rows = _write_and_read(step(rows), held)
+            if len(held) > 1:
+                held.pop(0).remove()
+            if is_done(rows):
+                return rows, True
+        return rows, False
+    finally:
+        if outer is not None:
+            outer.extend(held)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free what is materialized inside the block when it ends, as a long-lived stream must."""
