@@ -139,3 +139,27 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
         *((vec_id, 0, vec_id, True) for vec_id in (3, *range(10, 17))),
     ]
     assert embedding_groups(table.limit(0)).collect() == []
+
+
+def two_lengths(spark):
+    common = [[1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]]
+    rare = [[1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [3.0, 0.1, 0.0], [0.0, 0.0, 1.0]]
+    return embeddings(spark, [*enumerate(common), *enumerate(rare, 10)])
+
+
+def test_a_query_of_a_rare_length_finds_the_neighbours_of_that_length(spark):
+    table = two_lengths(spark)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 10 = 0"), k=2).collect()
+    assert sorted(found) == [(0, 1, 1, 2.0), (0, 2, 2, 0.0), (10, 1, 12, 3.0), (10, 2, 11, 1.0)]
+
+
+def test_copies_of_a_rare_length_are_grouped(spark):
+    assert sorted(embedding_groups(two_lengths(spark)).collect()) == [
+        (0, 1, 0, True),
+        (1, 1, 0, False),
+        *((vec_id, 0, vec_id, True) for vec_id in (2, 3, 4)),
+        (10, 2, 10, True),
+        (11, 2, 10, False),
+        (12, 2, 10, False),
+        (13, 0, 13, True),
+    ]

@@ -11,6 +11,7 @@ the number is set to what reaches the wanted recall for them.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tidemark.llm.arrays import as_lists, enumerate_items, offsets_of
 from tidemark.llm.dimension_scan import Layout, Scan
 from tidemark.llm.fitting import spherical_centroids
 from tidemark.llm.tasks import Columns, arrow_schema, as_batch, map_batches
-from tidemark.llm.vectors import as_matrix, is_usable, polar, prevailing_shape
+from tidemark.llm.vectors import as_matrix, counts_by_length, is_usable, polar
 from tidemark.sources.scratch import materialize
 
 SAMPLE_ROWS = 32_768
@@ -52,19 +53,32 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the lesser id, and a query gets
     fewer rows only if there are fewer candidates. Repeated rows count once. A row takes no part if
-    its id is null, or if its vector is null, zero, not finite or not of the most common length.
+    its id is null, or if its vector is null, zero or not finite. Each length of vector has its own
+    index, and a query's candidates are the vectors of its length.
     """
-    index = build_index(vectors)
-    if index is None:
+    found = []
+    for dimension, count in counts_by_length(vectors).items():
+        index = build_index(vectors, shape=(dimension, count))
+        found.append(search(index, queries, k, probes_for_recall(index, queries, k, recall)))
+    if not found:
         return vectors.sparkSession.createDataFrame([], _RANKED)
-    return search(index, queries, k, probes_for_recall(index, queries, k, recall))
+    # An id that is asked for in several lengths still gets a single ranking.
+    return _best(reduce(DataFrame.union, found), k) if len(found) > 1 else found[0]
 
 
-def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ListIndex | None:
-    """Fit centroids to at most ``sample_rows`` vectors, and file all. None if none is usable."""
-    count, dimension = prevailing_shape(vectors)
-    if not count:
+def build_index(
+    vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, shape: tuple[int, int] | None = None
+) -> ListIndex | None:
+    """Fit centroids to at most ``sample_rows`` vectors, and file all. None if none is usable.
+
+    If there are several lengths, ``shape`` must give one of them and the number of its vectors.
+    """
+    shapes = [shape] if shape else list(counts_by_length(vectors).items())
+    if not shapes:
         return None
+    if len(shapes) > 1:
+        raise ValueError("An index holds vectors of one length. Choose it with 'shape'.")
+    dimension, count = shapes[0]
     rows = _usable(vectors, dimension)
     sample, _ = polar(as_matrix(_sample(rows, sample_rows)["embedding"]))
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
@@ -160,7 +174,10 @@ def search(
         found = _scan_shard(visitors, members, rotation, k)
         return pa.Table.from_batches([as_batch(found, schema)])
 
-    found = asking.cogroup(offering).applyInArrow(scan, _FOUND)
+    return _best(asking.cogroup(offering).applyInArrow(scan, _FOUND), k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -13,7 +13,7 @@ crowded leaf are linked by the triangle inequality, and are left out of the tile
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -26,7 +26,7 @@ from tidemark.llm.arrays import SCATTER, as_lists
 from tidemark.llm.cliques import find_cliques
 from tidemark.llm.links import spanning_links
 from tidemark.llm.tasks import Columns, arrow_schema, as_batch, map_batches
-from tidemark.llm.vectors import as_matrix, is_usable, polar, prevailing_shape, row_products
+from tidemark.llm.vectors import as_matrix, counts_by_length, is_usable, polar, row_products
 from tidemark.operators.graph import component_roots
 from tidemark.operators.joins import join_salted, join_summary
 from tidemark.sources.scratch import materialize
@@ -99,16 +99,14 @@ def embedding_groups(
 
     Every link is verified in double precision. One right at the threshold is missed with about
     ``miss_chance`` at any corpus size, and closer ones far more rarely. A repeated row links with
-    its copies. A row links with nothing if its id is null, or if its vector is null, zero, not
-    finite or not of the most common length. Other columns are ignored.
+    its copies. A row links with nothing if its id is null, or if its vector is null, zero or not
+    finite. Each length of vector has its own forest. Other columns are ignored.
     """
     vectors = vectors.select("vec_id", "embedding")
-    count, dimension = prevailing_shape(vectors)
-    forest = Forest.for_recall(dimension, count / leaf_size, spill, threshold, miss_chance)
-    digest = F.when(is_usable(dimension), F.unhex(F.sha2(F.to_json("embedding"), 256)))
+    digest = F.when(is_usable(), F.unhex(F.sha2(F.to_json("embedding"), 256)))
     rows = vectors.withColumn("digest", digest)
     distinct = materialize(
-        rows.where(is_usable(dimension))
+        rows.where(is_usable())
         .groupBy("digest")
         .agg(
             F.min("vec_id").alias("least_id"),
@@ -117,7 +115,12 @@ def embedding_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    findings = materialize(_compare_in_leaves(distinct, forest, threshold, 2 * leaf_size))
+    found = [vectors.sparkSession.createDataFrame([], _FINDINGS).limit(0)]
+    for dimension, count in counts_by_length(vectors).items():
+        forest = Forest.for_recall(dimension, count / leaf_size, spill, threshold, miss_chance)
+        members = distinct.where(F.size("embedding") == dimension)
+        found.append(_compare_in_leaves(members, forest, threshold, 2 * leaf_size))
+    findings = materialize(reduce(DataFrame.union, found))
 
     links = findings.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     linked = distinct.join(links, "node", "left").join(component_roots(findings), "node", "left")
@@ -129,9 +132,9 @@ def embedding_groups(
     )
     least = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
     classes = join_summary(linked, least, ["root"])
-    usable = rows.where(is_usable(dimension))
+    usable = rows.where(is_usable())
     usable = join_salted(usable, classes, ["digest"], distinct, F.col("vec_id"))
-    alone = vectors.where(~is_usable(dimension)).select("vec_id", F.lit(0), "vec_id")
+    alone = vectors.where(~is_usable()).select("vec_id", F.lit(0), "vec_id")
     return (
         usable.select("vec_id", "n_links", "component_id")
         .union(alone)

@@ -15,11 +15,10 @@ def is_usable(dimension: int | None = None) -> Column:
     return F.coalesce(usable & F.col("vec_id").isNotNull(), F.lit(False))
 
 
-def prevailing_shape(vectors: DataFrame) -> tuple[int, int]:
-    """Count the usable vectors of the most common length, and return count and length."""
+def counts_by_length(vectors: DataFrame) -> dict[int, int]:
+    """Count the usable vectors of each length."""
     lengths = vectors.where(is_usable()).groupBy(F.size("embedding").alias("dimension")).count()
-    common = lengths.orderBy(F.desc("count"), "dimension").first()
-    return (common["count"], common["dimension"]) if common else (0, 1)
+    return dict(sorted(lengths.collect()))
 
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
