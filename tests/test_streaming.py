@@ -153,6 +153,38 @@ def test_a_running_stream_follows_a_folder_of_json_files(spark, tmp_path):
     assert store.read(UNREADABLE_FILES).count() == 1
 
 
+def small_pool_files(lake, count):
+    bodies = [rows.envelope([{"netuid": 1, "price": price}]) for price in range(count)]
+    files = [rows.bronze_file("pools", f"{n:06d}", body) for n, body in enumerate(bodies)]
+    return rows.write_bronze(lake, files)
+
+
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    count = 200 * cores
+    bronze = stream_bronze(spark, small_pool_files(tmp_path, count), "pools")
+    query = pools.daily_close_job(bronze).follow(str(tmp_path / "store"), "0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= max(4 * cores, 8)
+    closes = TableStore(spark, str(tmp_path / "store")).read(pools.DAILY_CLOSES)
+    assert closes.select("alpha_price_tao", "snapshots").collect() == [(count - 1, count)]
+
+
+def test_a_backlog_of_files_is_taken_whole_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.bronze.FILES_PER_BATCH", 2)
+    bronze = stream_bronze(spark, small_pool_files(tmp_path, 5), "pools")
+    for _ in range(2):
+        store = pools.daily_close_job(bronze).catch_up(str(tmp_path / "store"))
+        closes = store.read(pools.DAILY_CLOSES).select("alpha_price_tao", "snapshots")
+        assert (store.version, closes.collect()) == (3, [(4.0, 5)])
+
+
 def test_a_stream_without_input_publishes_empty_tables_and_goes_on(spark, tmp_path):
     (tmp_path / "flow_records.parquet").mkdir()
     (one_by_one,) = stream_tables(spark, str(tmp_path), "flow_records", files_per_batch=1)
