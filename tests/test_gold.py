@@ -99,6 +99,69 @@ def test_fixed_paths_hold_exactly_the_current_rows(spark, tmp_path, many_partiti
         assert_same_rows(spark.read.parquet(str(folder / each.name)), gold.read(each))
 
 
+@pytest.mark.parametrize(
+    ("weeks_per_task", "days_per_file"), [(1, [7, 7]), (0.5, [3, 3, 1] * 2), (0.2, [1] * 14)]
+)
+def test_the_fact_is_published_in_runs_of_days_that_fit_a_task(
+    spark, tmp_path, monkeypatch, weeks_per_task, days_per_file
+):
+    root, folder = str(tmp_path / "gold"), tmp_path / "published"
+    days = [d - day(0).weekday() for d in range(14)]
+    records = history(spark, [pool(n, at(d), 1.0) for n in range(9) for d in days])
+    gold = incremental.start_gold(records, root)
+    weeks = {Path(path).parent for path in gold.paths(DAILY)}
+    size = max(sum(file.stat().st_size for file in week.rglob("*.parquet")) for week in weeks)
+    monkeypatch.setattr(publication, "MAX_PIECE_BYTES", int(weeks_per_task * size), raising=False)
+    publication.publish_at_fixed_paths(spark, root, str(folder))
+
+    keys = keys_by_file([folder / "daily"])
+    assert [len(file) for file in keys] == [9 * count for count in days_per_file]
+    assert sum(keys, []) == [(day(d), n) for d in days for n in range(9)]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 1 << 20])
+def test_days_of_any_size_and_undated_rows_are_published_in_order(
+    spark, tmp_path, many_partitions, monkeypatch, capsys, piece_bytes
+):
+    root, folder = str(tmp_path / "gold"), tmp_path / "published"
+    pools = [pool(n, at(d), 1.0) for n in range(20) for d in (0, 9)]
+    undated = [pool(n, at(0), 1.0) | {"snapshot_at": None} for n in range(20)]
+    gold = build.publish_gold(history(spark, pools + undated), root)
+    monkeypatch.setattr(publication, "MAX_PIECE_BYTES", piece_bytes)
+    publication.publish_at_fixed_paths(spark, root, str(folder))
+    publication._ordered_fact(gold).explain()
+
+    dates, keys = [day(0), day(9), None], keys_by_file([folder / "daily"])
+    assert ("Exchange" in capsys.readouterr().out) == (len(keys) > 3) == (piece_bytes == 1)
+    assert sum(keys, []) == [(date, n) for date in dates for n in range(20)]
+    totals = publication.published_totals(spark, str(folder)).where("table_name = 'daily'")
+    counts = totals.select("as_of_date", "row_count", "subnets")
+    assert_same_rows(counts, [(date, 20, 20) for date in dates])
+
+
+def test_a_merge_reads_the_kept_rows_once_and_leaves_them_in_place(
+    spark, tmp_path, monkeypatch, capsys
+):
+    incremental.start_gold(rising_prices(spark), str(tmp_path))
+    write, layouts = TableStore.replace, []
+
+    def explain_and_write(store, written, rows, partitions=None):
+        if written.name == DAILY.name:
+            layouts.append(written.shuffle)
+            rows.explain("formatted")
+        write(store, written, rows, partitions)
+
+    monkeypatch.setattr(TableStore, "replace", explain_and_write)
+    file = bronze_file("subnets", "new", envelope([{"netuid": 1, "emission": 0.5}]))
+    gold = incremental.merge_bronze(table(spark, "bronze_files", [file]), str(tmp_path))
+
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location")]
+    assert (sum("/daily/" in scan for scan in scans), layouts) == (1, ["none"])
+    with_change = gold.read(DAILY).where("emission_share_7d_delta = 0")
+    expected = [(1, day(d)) for d in range(7, 30)]
+    assert_same_rows(with_change.select("netuid", "as_of_date"), expected)
+
+
 def test_a_build_reports_bad_input_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
     # The second file is cut off on purpose for this test.
     files = [

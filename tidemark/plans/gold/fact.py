@@ -67,17 +67,22 @@ def with_attributes(metrics: DataFrame, attributes: DataFrame) -> DataFrame:
     The newest attributes go on every date, so the share's weekly change is 0 wherever there is a
     row a week earlier. ``plans.market.attributes`` has the version in which it moves.
     """
-    share = F.col("emission_share")
+    share_change = weekly_share_change(F.col("emission_share"), F.col("day_number") > WEEK_ROWS)
     return metrics.join(attributes.select("netuid", *ATTRIBUTE_COLUMNS), "netuid", "left").select(
         *SUBNET_DAY,
         *ATTRIBUTE_COLUMNS,
         *POOL_COLUMNS,
         *FLOW_COLUMNS,
         *METRIC_COLUMNS,
-        F.when(F.col("day_number") > WEEK_ROWS, share - share).alias("emission_share_7d_delta"),
+        share_change.alias("emission_share_7d_delta"),
     )
 
 
+def weekly_share_change(share: Column, has_week_before: Column) -> Column:
+    """Return the weekly change of an emission share that is shown on all of a subnet's days."""
+    return F.when(has_week_before, share - share)
+
+
 def daily_fact(history: History, settings: MetricSettings = DEFAULT_METRICS) -> DataFrame:
     """Build the daily fact: one row per subnet and day with a pool snapshot."""
     return with_attributes(with_metrics(_days(history), settings), _attributes(history))

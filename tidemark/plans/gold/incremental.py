@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans.gold.build import DAILY, DAILY_TESTS, LATEST, commit_tested, refresh_latest
-from tidemark.plans.gold.fact import context_start, subnet_calendars, with_attributes, with_metrics
+from tidemark.plans.gold.fact import (
+    context_start,
+    subnet_calendars,
+    weekly_share_change,
+    with_attributes,
+    with_metrics,
+)
 from tidemark.plans.gold.rollups import ATTRIBUTE_COLUMNS, closed_days, combine_days, day_parts
 from tidemark.plans.staging.merging import MERGED_FILES, before_all_staged, unmerged_files
 from tidemark.plans.staging.stage import STAGED_LOAD_ORDER, stage_once
 from tidemark.session import run_together
-from tidemark.settings import DEFAULT_METRICS, MetricSettings
+from tidemark.settings import DEFAULT_METRICS, WEEK_ROWS, MetricSettings
 from tidemark.sources.scratch import materialize, scratch_scope
 from tidemark.sources.store import Partition, Table, TableStore, weekly_table, weeks_between
 from tidemark.sources.tables import History
@@ -130,10 +136,13 @@ def _refresh_subnets(gold: TableStore, changes: DataFrame) -> set[Partition]:
     fact, attributes = _bucketed_fact(gold.notes["buckets"]), gold.read(ATTRIBUTES)
     date = F.col("as_of_date")
     start = changes.agg(F.min("start")).first()[0] or dt.date.max
-    days = gold.read(SUBNET_DAYS, weeks_between(gold.partitions(SUBNET_DAYS), start, dt.date.max))
+    weeks = weeks_between(gold.partitions(SUBNET_DAYS), start, dt.date.max)
+    parts = gold.read(replace(SUBNET_DAYS, combine=None), weeks)
     spans = changes.select("netuid", "start", "since")
-    reached = days.join(spans, "netuid").where(date >= F.col("start"))
-    recomputed = _fact(reached, attributes, MetricSettings(**gold.notes["settings"]))
+    reached = parts.join(spans, "netuid").where(date >= F.col("start"))
+    # A day has one stored part per folder at most, so the windows' shuffle can combine them too.
+    days = combine_days(reached.repartition("netuid"))
+    recomputed = _fact(days, attributes, MetricSettings(**gold.notes["settings"]))
     fresh = recomputed.join(spans, "netuid").where(date >= F.col("since"))
     fresh = materialize(fresh.select(*recomputed.columns))
 
@@ -143,13 +152,28 @@ def _refresh_subnets(gold: TableStore, changes: DataFrame) -> set[Partition]:
     written = fact.partitions_of(relabelled.union(fresh.select(*relabelled.columns)))
     if not written:
         return written
-    stored = gold.read(fact, written).join(changes, "netuid", "left")
-    earlier = stored.where(F.col("since").isNull() | (date < F.col("since")))
-    unlabelled = earlier.where("relabelled").drop(*ATTRIBUTE_COLUMNS)
-    numbered = unlabelled.withColumn("day_number", F.array_position("dates", date))
-    unchanged = earlier.where("relabelled IS NULL").select(*fresh.columns)
-    gold.replace(fact, fresh.union(with_attributes(numbered, attributes)).union(unchanged), written)
+    # The kept rows come out of their folders, so only the fresh ones have to be sent to theirs.
+    placed = fresh.withColumns(fact.partition_columns()).hint("rebalance", *fact.partition_by)
+    kept = _kept_rows(gold.read(fact, written), changes, attributes)
+    gold.replace(replace(fact, shuffle="none"), placed.select(*kept.columns).union(kept), written)
 
     other_latest = gold.read(LATEST).where(~fact.holds(written)).select(*fresh.columns)
     refresh_latest(gold, gold.read(fact, written).union(other_latest))
     return written
+
+
+def _kept_rows(stored: DataFrame, changes: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Keep the fact rows before each subnet's first change, and show any new attributes on them."""
+    date, since = F.col("as_of_date"), F.col("since")
+    labels = F.when(F.col("relabelled"), F.struct(*ATTRIBUTE_COLUMNS)).alias("labels")
+    second_week = F.get("dates", WEEK_ROWS).alias("second_week")
+    news = changes.join(attributes, "netuid", "left").select("netuid", since, labels, second_week)
+    joined = stored.join(materialize(news), "netuid", "left")
+
+    newest = {name: F.col(f"labels.{name}") for name in ATTRIBUTE_COLUMNS}
+    share_change = weekly_share_change(newest["emission_share"], date >= F.col("second_week"))
+    shown = {
+        name: F.when(F.col("labels").isNotNull(), value).otherwise(F.col(name))
+        for name, value in {**newest, "emission_share_7d_delta": share_change}.items()
+    }
+    return joined.where(since.isNull() | (date < since)).withColumns(shown).select(*stored.columns)

@@ -9,16 +9,21 @@ system without atomic renames, readers should pause while a publication runs.
 """
 
 import hashlib
-from functools import partial
+from collections import defaultdict
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.gold.build import DAILY, LATEST
 from tidemark.session import run_together
 from tidemark.sources import files
+from tidemark.sources.splits import stored_bytes
 from tidemark.sources.store import Table, TableStore
 
+# One task sorts at most this much of the stored fact.
+MAX_PIECE_BYTES = 64 << 20
+
 
 def publish_at_fixed_paths(spark: SparkSession, gold_root: str, folder: str) -> None:
     """Publish the newest gold, ordered by date and subnet. A current table stays as it is."""
@@ -29,7 +34,7 @@ def publish_at_fixed_paths(spark: SparkSession, gold_root: str, folder: str) ->
         return f"{table.name}/_from_{hashlib.sha256(repr(gold.paths(table)).encode()).hexdigest()}"
 
     def write_draft(table: Table) -> None:
-        ordered = gold.read(table).orderBy(F.asc_nulls_last("as_of_date"), "netuid")
+        ordered = _ordered_fact(gold) if table is DAILY else gold.read(table).orderBy(*_order())
         ordered.write.parquet(f"{drafts.path}/{table.name}")
         files.create_text(spark, f"{drafts.path}/{stamp(table)}", f"{gold.version}\n")
 
@@ -52,9 +57,12 @@ def published_totals(spark: SparkSession, folder: str) -> DataFrame:
         for table in (DAILY, LATEST)
     )
     rows = daily.unionByName(latest, allowMissingColumns=True)
-    return rows.groupBy("table_name", "as_of_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("netuid").alias("subnets"),
+    day = ["table_name", "as_of_date"]
+    # Counting apart keeps the sums out of the shuffle of all rows that a distinct count needs.
+    counts = rows.groupBy(*day).agg(
+        F.count("*").alias("row_count"), F.count_distinct("netuid").alias("subnets")
+    )
+    totals = rows.groupBy(*day).agg(
         F.sum("market_cap_tao").alias("total_mcap_tao"),
         F.sum("net_flow_tao").alias("total_net_flow_tao"),
         F.sum("emission_share").alias("total_emission_share"),
@@ -62,3 +70,41 @@ def published_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.min("price_7d_pct").alias("min_price_7d_pct"),
         F.max("flow_zscore").alias("max_flow_zscore"),
     )
+    # Inside a struct, a null date joins like any other.
+    key = F.struct(*day).alias("day")
+    return counts.select("*", key).join(totals.select("*", key).drop(*day), "day").drop("day")
+
+
+def _order() -> list[Column]:
+    return [F.asc_nulls_last("as_of_date"), F.asc("netuid")]
+
+
+def _ordered_fact(gold: TableStore) -> DataFrame:
+    """Order the fact. Its folders part the weeks already, so each can be sorted where it lies."""
+    weeks = defaultdict(set)
+    for partition in gold.partitions(DAILY):
+        weeks[partition[0]].add(partition)
+    pieces = [
+        piece
+        for monday in sorted(weeks, key=_week_order)
+        for piece in _week_pieces(gold.read(DAILY, weeks[monday]), monday)
+    ]
+    # Starting from an empty scan also stops Spark from folding the single partitions into one.
+    return reduce(DataFrame.union, pieces, gold.read(DAILY, ())).sortWithinPartitions(*_order())
+
+
+def _week_order(monday: str) -> tuple[float, str]:
+    """Sort the names of weekly folders by date, with that of the undated rows last."""
+    return (int(monday[: -len("-MM-DD")]) if "-" in monday else float("inf")), monday
+
+
+def _week_pieces(week: DataFrame, monday: str) -> list[DataFrame]:
+    """Cut a week into runs of days that fit one task. Only days too large for that are shuffled."""
+    days = 7 * MAX_PIECE_BYTES // max(stored_bytes(week), 1)
+    if days >= 7:
+        return [week.coalesce(1)]
+    if days == 0 or "-" not in monday:
+        return [week.repartitionByRange(*_order())]
+    date, start = F.col("as_of_date"), F.lit(monday).cast("date")
+    runs = (date.between(start + first, start + (first + days - 1)) for first in range(0, 7, days))
+    return [week.where(run).coalesce(1) for run in runs]

@@ -23,7 +23,7 @@ def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
 def bundle_small_files(scan: DataFrame) -> DataFrame:
     """Give each task a fair amount of bytes. Spark would stop at 32 files, however small."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2 * cores, _stored_bytes(scan) // _BYTES_PER_TASK)
+    tasks = max(2 * cores, stored_bytes(scan) // _BYTES_PER_TASK)
     # Spark takes an unknown size to be enormous, and a number of tasks has to fit 32 bits.
     return scan.coalesce(min(tasks, 2**31 - 1))
 
@@ -38,5 +38,6 @@ def bundle_listings(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
 
 
-def _stored_bytes(scan: DataFrame) -> int:
+def stored_bytes(scan: DataFrame) -> int:
+    """Return the size of a scan's files, without reading them."""
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
