@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import (
     at,
     bronze_file,
     day,
+    deliver,
     envelope,
     flow,
     history,
@@ -18,9 +20,10 @@ from tests.support.rows import (
     table,
     write_bronze,
 )
-from tidemark.plans.gold import backfill, build, incremental, publication, sql
+from tidemark.plans.gold import backfill, build, incremental, publication, queries, sql
 from tidemark.plans.gold.build import DAILY, LATEST
 from tidemark.plans.gold.fact import daily_fact, latest_rows, ranked_latest, with_dereg_rank
+from tidemark.plans.staging.models import GOLD_MODELS
 from tidemark.plans.staging.stage import UNREADABLE_FILES
 from tidemark.settings import MetricSettings
 from tidemark.sources.store import TableStore
@@ -162,6 +165,87 @@ def test_a_merge_reads_the_kept_rows_once_and_leaves_them_in_place(
     assert_same_rows(with_change.select("netuid", "as_of_date"), expected)
 
 
+def test_a_merge_reads_each_kind_of_staged_row_without_the_others(spark, tmp_path, monkeypatch):
+    incremental.start_gold(rising_prices(spark), str(tmp_path))
+    stage_once, rows_in_file = incremental.stage_once, []
+
+    def stage_and_look(*args, **options):
+        staged = stage_once(*args, **options)
+        for kind in (*map(staged.records, GOLD_MODELS), staged.unreadable_files()):
+            (file,) = kind.select(F.input_file_name()).first()
+            rows_in_file.append(spark.read.parquet(file).count())
+        return staged
+
+    monkeypatch.setattr(incremental, "stage_once", stage_and_look)
+    # The second body is cut off on purpose for this test.
+    bodies = {"whole": envelope([{"netuid": 1}], at(30)), "cut": '{"data": ['}
+    endpoints = [model.endpoint_name for model in GOLD_MODELS]
+    files = [bronze_file(each, name, body) for each in endpoints for name, body in bodies.items()]
+    gold = incremental.merge_bronze(table(spark, "bronze_files", files).coalesce(1), str(tmp_path))
+
+    assert rows_in_file == [1] * 4
+    set_aside = gold.read(UNREADABLE_FILES).select("endpoint_name", "body")
+    assert_same_rows(set_aside, [(each, bodies["cut"]) for each in endpoints])
+
+
+def test_a_merge_finds_the_latest_of_odd_rows_without_reading_the_fact_again(
+    spark, tmp_path, many_partitions, monkeypatch
+):
+    pools = [pool(n, at(d), d + (n or 0.5)) for n in (None, 1, 2, 3, 4, 5) for d in range(9)]
+    pools += [pools[-1], pool(6, at(0), None)]
+    undated = pool(1, at(0), 1.0) | {"snapshot_at": None}
+    incremental.start_gold(history(spark, [*pools, undated]), str(tmp_path))
+    read = []
+
+    def look_and_refresh(gold, daily):
+        read.extend(daily.inputFiles())
+        build.refresh_latest(gold, daily)
+
+    monkeypatch.setattr(incremental, "refresh_latest", look_and_refresh)
+    files = [
+        bronze_file("subnets", "new", envelope([{"netuid": n, "emission": 0.5} for n in (1, 2)])),
+        bronze_file("tao_flow", "ahead", envelope([{"netuid": 2, "net_flow": 1e9}], at(20))),
+        bronze_file("pools", "late", envelope([{"netuid": 3, "price": 9}] * 2, at(1))),
+        bronze_file("pools", "first", envelope([{"netuid": 7}, {"netuid": None}], at(3))),
+        bronze_file("pools", "empty", envelope([])),
+        bronze_file("pools", "null", None),
+    ]
+    gold = incremental.merge_bronze(table(spark, "bronze_files", files), str(tmp_path))
+
+    pools += [pool(3, at(1), 9.0), pool(7, at(3), None)]
+    labels = [record(n, at(0), emission_share=0.5) for n in (1, 2)]
+    everything = history(spark, pools, [flow(2, at(20), 1.0)], labels)
+    assert_same_rows(gold.read(DAILY), daily_fact(everything))
+    assert_same_rows(gold.read(LATEST), ranked_latest(everything))
+    assert read and not any("/daily/" in file for file in read)
+
+
+def test_new_days_are_looked_up_only_in_the_weeks_that_got_records(spark, tmp_path):
+    pools = [pool(n, at(d), 1.0) for n in (1, None) for d in (0, 7, 14)]
+    files = [bronze_file("pools", f"{d}", envelope([{"netuid": 1}], at(d))) for d in (7, 8, 21)]
+    files += [bronze_file("subnets", "new", envelope([{"netuid": 1, "name": "One"}]))]
+    deliver(tmp_path, "pool_snapshots", pools * 2)
+    deliver(tmp_path, "bronze_files", files * 2)
+    for name in ("flow_records", "subnet_snapshots"):
+        deliver(tmp_path, name, [])
+    merged = queries.gold_incremental_merge(spark, str(tmp_path))
+
+    expected = [(1, day(d), d in (8, 21)) for d in (0, 7, 8, 14, 21)]
+    expected += [(None, day(d), True) for d in (0, 7, 14)]
+    assert_same_rows(merged.select("netuid", "as_of_date", "is_new"), expected)
+    folders = [f"week={day(d)}/bucket=1" for d in (0, 7, 14)]
+    assert [sum(each in file for file in merged.inputFiles()) for each in folders] == [1, 2, 1]
+
+
+def test_a_merge_of_files_without_records_only_notes_them(spark, tmp_path):
+    before = incremental.start_gold(rising_prices(spark), str(tmp_path))
+    bronze = table(spark, "bronze_files", [bronze_file("other", "new", envelope([{"netuid": 1}]))])
+    after = incremental.merge_bronze(bronze, str(tmp_path))
+
+    assert all(after.paths(each) == before.paths(each) for each in (DAILY, LATEST))
+    assert after.read(incremental.MERGED_FILES).count() == 1
+
+
 def test_a_build_reports_bad_input_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
     # The second file is cut off on purpose for this test.
     files = [

@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.rows import day
 from tidemark.sources import files
 from tidemark.sources.retention import Retention
-from tidemark.sources.scratch import materialize, scratch_scope, shared_root
+from tidemark.sources.scratch import materialize, materialize_apart, scratch_scope, shared_root
 from tidemark.sources.store import Table, TableStore, weekly_table
 
 PLAIN = Table("plain")
@@ -74,6 +74,18 @@ def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch
     assert len(store.paths(WEEKLY)) == 3
 
 
+def test_added_rows_can_be_read_alone_even_after_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.store.MAX_FOLDERS_PER_TIER", 1)
+    TableStore(spark, str(tmp_path)).publish(WEEKLY, amounts(spark, (day(0), 1)))
+    store, added = TableStore(spark, str(tmp_path)), [(day(1), 2), (day(7), 3), (None, 4)]
+    store.replace(PLAIN, spark.range(1))
+    assert store.read_added(WEEKLY).isEmpty()
+
+    store.append(WEEKLY, amounts(spark, *added))
+    assert len(store.paths(WEEKLY)) == 3
+    assert_same_rows(store.read_added(WEEKLY), added)
+
+
 def test_retention_frees_only_what_its_own_run_has_superseded(spark, tmp_path):
     root, retention = str(tmp_path), Retention(versions=1)
     TableStore(spark, root).publish(WEEKLY, amounts(spark, (day(0), 1)))
@@ -103,6 +115,18 @@ def test_a_scope_frees_only_what_was_materialized_in_it(spark):
     assert outside.count() == 3
 
 
+def test_rows_are_materialized_apart_without_a_lasting_setting(spark):
+    rows = spark.createDataFrame([("a", 1), (None, 2), ("a", 1)], "kind string, amount bigint")
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with scratch_scope():
+        apart = materialize_apart(rows.coalesce(1), ["kind"], groups=2)
+        written = apart.inputFiles()
+        assert_same_rows(apart, rows)
+        assert materialize_apart(rows.limit(0), ["kind"], groups=2).where("kind = 'a'").isEmpty()
+    assert [files.exists(spark, file) for file in written] == [False, False]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,7 +24,13 @@ from tidemark.plans.gold.fact import (
     with_attributes,
     with_metrics,
 )
-from tidemark.plans.gold.rollups import ATTRIBUTE_COLUMNS, closed_days, combine_days, day_parts
+from tidemark.plans.gold.rollups import (
+    ATTRIBUTE_COLUMNS,
+    SUBNET_DAY,
+    closed_days,
+    combine_days,
+    day_parts,
+)
 from tidemark.plans.staging.merging import MERGED_FILES, before_all_staged, unmerged_files
 from tidemark.plans.staging.stage import STAGED_LOAD_ORDER, stage_once
 from tidemark.session import run_together
@@ -80,7 +86,7 @@ def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
         files = unmerged_files(bronze, gold)
         if files.select("object_key").isEmpty():
             return gold
-        staged = stage_once(files)
+        staged = stage_once(files, apart=True)
         history = staged.history()
         parts = _day_parts(history)
         both = _newest_attributes(history.attributes).unionByName(old_attributes)
@@ -91,11 +97,30 @@ def merge_bronze(bronze: DataFrame, gold_root: str) -> TableStore:
             lambda: staged.set_unreadable_aside(gold),
             lambda: gold.append(MERGED_FILES, files.select("object_key")),
         )
-        written = _refresh_subnets(gold, _changed_subnets(gold, parts, old_attributes))
+        changes = _changed_subnets(gold, gold.read_added(SUBNET_DAYS), old_attributes)
+        written = _refresh_subnets(gold, changes)
         commit_tested(gold, {DAILY_TESTS: gold.read(DAILY, written)})
     return gold
 
 
+def daily_with_new_marked(before: TableStore, after: TableStore) -> DataFrame:
+    """Read the fact ``after`` merges, with ``is_new`` on rows whose key had no match ``before``.
+
+    Only a week whose subnet days have changed can have gained a row, so no other is compared.
+    """
+    changed_weeks = {
+        week
+        for week in after.partitions(SUBNET_DAYS)
+        if after.paths(SUBNET_DAYS, [week]) != before.paths(SUBNET_DAYS, [week])
+    }
+    compared = {each for each in after.partitions(DAILY) if each[:1] in changed_weeks}
+    old_days = before.read(DAILY, compared).select(*SUBNET_DAY, F.lit(False).alias("is_new"))
+    marked = after.read(DAILY, compared).join(old_days, SUBNET_DAY, "left").fillna({"is_new": True})
+    others = after.read(DAILY, after.partitions(DAILY) - compared)
+    # As in the join, a null key matches nothing.
+    return marked.union(others.withColumn("is_new", F.col("netuid").isNull()))
+
+
 def _bucketed_fact(buckets: int) -> Table:
     levels = {**DAILY.partition_by, "bucket": f"pmod(netuid, {buckets})"}
     return replace(DAILY, partition_by=levels, shuffle="folder")
@@ -119,11 +144,13 @@ def _changed_subnets(gold: TableStore, parts: DataFrame, old_attributes: DataFra
     """List the subnets with new parts or attributes, with the ``dates`` that the fact has for them.
 
     ``since`` is the first date with a new part, if any, and ``start`` where its windows begin.
+    ``labels`` holds the new attributes, if any.
     """
-    shown = ["netuid", *ATTRIBUTE_COLUMNS]
-    relabelled = gold.read(ATTRIBUTES).select(*shown).subtract(old_attributes.select(*shown))
+    attributes, shown = gold.read(ATTRIBUTES), ["netuid", *ATTRIBUTE_COLUMNS]
+    unchanged = [attributes[name].eqNullSafe(old_attributes[name]) for name in shown]
+    relabelled = attributes.join(old_attributes, unchanged, "left_anti")
     updated = parts.groupBy("netuid").agg(F.min("as_of_date").alias("since"))
-    marked = relabelled.select("netuid", F.lit(True).alias("relabelled"))
+    marked = relabelled.select("netuid", F.struct(*ATTRIBUTE_COLUMNS).alias("labels"))
     changed = updated.join(marked, "netuid", "full")
     rows = MetricSettings(**gold.notes["settings"]).context_rows
     dated = changed.join(subnet_calendars(gold.read(DAILY)), "netuid", "left")
@@ -148,27 +175,28 @@ def _refresh_subnets(gold: TableStore, changes: DataFrame) -> set[Partition]:
 
     # New attributes are shown on all of a subnet's days, which takes a join but no window.
     every_date = F.explode("dates").alias("as_of_date")
-    relabelled = changes.where("relabelled").select("netuid", every_date)
+    relabelled = changes.where(F.col("labels").isNotNull()).select("netuid", every_date)
     written = fact.partitions_of(relabelled.union(fresh.select(*relabelled.columns)))
     if not written:
         return written
+    second_week = F.get("dates", WEEK_ROWS).alias("second_week")
+    news = materialize(changes.select("netuid", "since", "labels", second_week))
     # The kept rows come out of their folders, so only the fresh ones have to be sent to theirs.
     placed = fresh.withColumns(fact.partition_columns()).hint("rebalance", *fact.partition_by)
-    kept = _kept_rows(gold.read(fact, written), changes, attributes)
+    kept = _kept_rows(gold.read(fact, written), news)
     gold.replace(replace(fact, shuffle="none"), placed.select(*kept.columns).union(kept), written)
 
-    other_latest = gold.read(LATEST).where(~fact.holds(written)).select(*fresh.columns)
-    refresh_latest(gold, gold.read(fact, written).union(other_latest))
+    # A merge removes no day, so a subnet's newest row is a fresh one or was its newest before.
+    latest, is_rewritten = gold.read(LATEST).select(*fresh.columns), fact.holds(written)
+    kept_latest = _kept_rows(latest.where(is_rewritten), news).union(latest.where(~is_rewritten))
+    refresh_latest(gold, fresh.union(kept_latest))
     return written
 
 
-def _kept_rows(stored: DataFrame, changes: DataFrame, attributes: DataFrame) -> DataFrame:
+def _kept_rows(stored: DataFrame, news: DataFrame) -> DataFrame:
     """Keep the fact rows before each subnet's first change, and show any new attributes on them."""
     date, since = F.col("as_of_date"), F.col("since")
-    labels = F.when(F.col("relabelled"), F.struct(*ATTRIBUTE_COLUMNS)).alias("labels")
-    second_week = F.get("dates", WEEK_ROWS).alias("second_week")
-    news = changes.join(attributes, "netuid", "left").select("netuid", since, labels, second_week)
-    joined = stored.join(materialize(news), "netuid", "left")
+    joined = stored.join(news, "netuid", "left")
 
     newest = {name: F.col(f"labels.{name}") for name in ATTRIBUTE_COLUMNS}
     share_change = weekly_share_change(newest["emission_share"], date >= F.col("second_week"))

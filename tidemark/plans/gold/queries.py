@@ -102,8 +102,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_root = new_workspace(spark, "gold")
     before = incremental.start_gold(read_history(spark, data_dir), gold_root)
     after = incremental.merge_bronze(read_bronze_table(spark, data_dir), gold_root)
-    old_days = before.read(DAILY).select(*SUBNET_DAY, F.lit(False).alias("is_new"))
-    return after.read(DAILY).join(old_days, SUBNET_DAY, "left").fillna({"is_new": True})
+    return incremental.daily_with_new_marked(before, after)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.files import TemporaryFolder
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# What Parquet buffers for one open file by default.
+_ROW_GROUP_BYTES = 128 << 20
+
 _scope_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -43,6 +47,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _scope_folders.get())
 
 
+def materialize_apart(rows: DataFrame, columns: Sequence[str], groups: int) -> DataFrame:
+    """Like :func:`materialize`, but a filter on ``columns`` then reads only its own rows.
+
+    The columns may form a few ``groups`` at most. Rather than sort its rows, each task keeps a file
+    open for every group, and these files share the buffer that a single one would have.
+    """
+    spark, scope = rows.sparkSession, _scope_folders.get()
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if scope is not None:
+        scope.append(folder)
+    writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES // groups)
+    # Spark has this limit only as a session setting, and starts to sort as soon as it is reached.
+    usual_limit = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, groups + 1)
+    try:
+        writer.partitionBy(*columns).parquet(folder.path)
+    finally:
+        spark.conf.set(_OPEN_FILES, usual_limit)
+    return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+
+
 def materialize_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Materialize what ``job`` returns, and free all that it materialized on the way."""
     outer = _scope_folders.get()

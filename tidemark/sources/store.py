@@ -142,6 +142,16 @@ class TableStore:
             raise FileNotFoundError(f"No table '{table.name}' is published under {self.root}")
         return self._read(table, self._folders(table, partitions))
 
+    def read_added(self, table: Table) -> DataFrame:
+        """Read only the rows that this object added to a table, even if it has compacted them."""
+        folders = {
+            f"{table.name}/{own.name}/{leaf}": (leaf,)
+            for own, leaves in self.written.items()
+            if own.path.startswith(f"{self.root}/{table.name}/tier0-")
+            for leaf in leaves
+        }
+        return self._read(table, folders)
+
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> None:
