@@ -142,6 +142,35 @@ def test_days_of_any_size_and_undated_rows_are_published_in_order(
     assert_same_rows(counts, [(date, 20, 20) for date in dates])
 
 
+@pytest.mark.parametrize("share_bytes", [100, 1 << 20])
+def test_published_totals_take_one_scan_per_table_even_of_odd_rows(
+    spark, tmp_path, monkeypatch, capsys, share_bytes
+):
+    schema = """netuid bigint, as_of_date date, market_cap_tao double, net_flow_tao double,
+        emission_share double, price_7d_pct double, flow_zscore double"""
+    rows = [(n, day(0), 1.0, 2.0, 0.5, float(n), float(n)) for n in (1, 1, -2, 2**40)]
+    rows += [(n, date, *[None] * 5) for n, date in [(None, day(0)), (None, day(1)), (1, None)]]
+    daily = spark.createDataFrame(rows, schema)
+    latest = daily.where("netuid = 1").withColumn("dereg_risk_rank", F.lit(3))
+    for name, written in {"daily": daily, "latest": latest}.items():
+        written.write.parquet(str(tmp_path / "full" / name))
+        written.limit(0).write.parquet(str(tmp_path / "empty" / name))
+    monkeypatch.setattr(publication, "SHARE_BYTES", share_bytes, raising=False)
+
+    totals = publication.published_totals(spark, str(tmp_path / "full"))
+    expected = [
+        ("daily", day(0), 5, 3, 4.0, 8.0, 2.0, None, -2.0, 2.0**40),
+        ("daily", day(1), 1, 0, None, None, None, None, None, None),
+        ("daily", None, 1, 1, None, None, None, None, None, None),
+        ("latest", day(0), 2, 1, 2.0, 4.0, 1.0, 6, 1.0, 1.0),
+        ("latest", None, 1, 1, None, None, None, 3, None, None),
+    ]
+    assert_same_rows(totals, expected)
+    assert publication.published_totals(spark, str(tmp_path / "empty")).isEmpty()
+    publication.published_totals(spark, str(tmp_path / "full")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_a_merge_reads_the_kept_rows_once_and_leaves_them_in_place(
     spark, tmp_path, monkeypatch, capsys
 ):

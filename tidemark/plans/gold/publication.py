@@ -23,6 +23,17 @@ from tidemark.sources.store import Table, TableStore
 
 # One task sorts at most this much of the stored fact.
 MAX_PIECE_BYTES = 64 << 20
+# The subnets that fill this much of the latest table are counted as one share.
+SHARE_BYTES = 1 << 20
+
+_TOTALS = {
+    "total_mcap_tao": (F.sum, "market_cap_tao"),
+    "total_net_flow_tao": (F.sum, "net_flow_tao"),
+    "total_emission_share": (F.sum, "emission_share"),
+    "total_rank": (F.sum, "dereg_risk_rank"),
+    "min_price_7d_pct": (F.min, "price_7d_pct"),
+    "max_flow_zscore": (F.max, "flow_zscore"),
+}
 
 
 def publish_at_fixed_paths(spark: SparkSession, gold_root: str, folder: str) -> None:
@@ -58,21 +69,19 @@ def published_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
     rows = daily.unionByName(latest, allowMissingColumns=True)
     day = ["table_name", "as_of_date"]
-    # Counting apart keeps the sums out of the shuffle of all rows that a distinct count needs.
-    counts = rows.groupBy(*day).agg(
-        F.count("*").alias("row_count"), F.count_distinct("netuid").alias("subnets")
+    # A distinct count would take every row's sums through the shuffle; sets take only netuids.
+    # The more subnets there are, the more shares they are dealt into, so that the sets stay small.
+    share = F.pmod(F.hash("netuid"), 1 + stored_bytes(latest) // SHARE_BYTES)
+    by_share = rows.groupBy(*day, share).agg(
+        F.count("*").alias("row_count"),
+        F.size(F.collect_set("netuid")).alias("subnets"),
+        *[total(column).alias(name) for name, (total, column) in _TOTALS.items()],
     )
-    totals = rows.groupBy(*day).agg(
-        F.sum("market_cap_tao").alias("total_mcap_tao"),
-        F.sum("net_flow_tao").alias("total_net_flow_tao"),
-        F.sum("emission_share").alias("total_emission_share"),
-        F.sum("dereg_risk_rank").alias("total_rank"),
-        F.min("price_7d_pct").alias("min_price_7d_pct"),
-        F.max("flow_zscore").alias("max_flow_zscore"),
+    return by_share.groupBy(*day).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("subnets").alias("subnets"),
+        *[total(name).alias(name) for name, (total, _) in _TOTALS.items()],
     )
-    # Inside a struct, a null date joins like any other.
-    key = F.struct(*day).alias("day")
-    return counts.select("*", key).join(totals.select("*", key).drop(*day), "day").drop("day")
 
 
 def _order() -> list[Column]:
