@@ -6,8 +6,10 @@ from dataclasses import replace
 from pathlib import Path
 from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -75,6 +77,48 @@ def test_a_batch_that_was_stopped_counts_once(catch_up, monkeypatch, committed):
     assert catch_up("flow_alerts").read(flows.NET_FLOWS).first().net_flow_tao == 11.0
 
 
+def test_candles_are_reduced_first_and_then_shuffled_and_sorted_once(
+    spark, tmp_path, monkeypatch, capsys
+):
+    save = DataFrameWriter.save
+
+    def explain_and_save(writer, path):
+        writer._df.explain()
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    ticks = [rows.pool(n, at(0, hour), 1.0) for n in (2, 1) for hour in (5, 3)]
+    job = pools.hourly_candle_job(rows.table(spark, "pool_snapshots", ticks))
+    store = TableStore(spark, str(tmp_path))
+    job.apply(store, job.source)
+
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "partial_min" in before_shuffle and after_shuffle.count("Sort [") == 1
+    (file,) = tmp_path.rglob("*.parquet")
+    written = pq.ParquetFile(file).read().to_pydict()
+    assert list(written) == job.source.columns
+    keys = list(zip(written["hour_start"], written["netuid"]))
+    assert keys == [(at(0, hour), n) for hour in (3, 5) for n in (1, 2)]
+
+
+def test_candles_of_odd_ticks_stay_one_per_key_through_a_compaction(catch_up, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.store.MAX_FOLDERS_PER_TIER", 2)
+    ticks = [rows.pool(1, at(0, 0.5), price) for price in (2.0, 4.0, 1.0, 3.0, 0.0, None)]
+    ticks += [ticks[0], rows.pool(None, at(7), 5.0), rows.pool(1, None, 6.0)]
+    expected = [
+        (1, at(0), 2.0, 4.0, 1.0, 3.0, at(0, 0.5)),
+        (None, at(7), 5.0, 5.0, 5.0, 5.0, at(7)),
+        (1, None, 6.0, 6.0, 6.0, 6.0, None),
+    ]
+    assert pools.read_hourly_candles(catch_up("hourly_candles", pool_snapshots=[])).isEmpty()
+    for folders in (3, 6, 3):
+        store = catch_up("hourly_candles", pool_snapshots=ticks)
+        assert len(store.paths(pools.HOURLY_CANDLES)) == folders
+        assert ("none",) in store.partitions(pools.HOURLY_CANDLES)
+        assert "week" not in store.read(pools.HOURLY_CANDLES).columns
+        assert_same_rows(pools.read_hourly_candles(store), expected)
+
+
 def test_a_file_with_an_old_time_still_counts(catch_up, tmp_path):
     catch_up("flow_totals", flow_records=[flow(1, at(0), 1.0)])
     os.utime(deliver(tmp_path, "flow_records", [flow(1, at(0), 2.0)]), (1, 1))

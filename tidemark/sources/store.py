stream_hourly_candles: write candles straight from their aggregate

Symptom: Each batch was shuffled by subnet and hour to form the candles, and nearly as many rows were then shuffled and sorted again by week to be written.
Evidence: On 0.04 GB the stream wrote and read 141 MB of shuffle: 68 MB for the aggregate and 73 MB for the write.
Fix: Group by week, hour and subnet, the order of the stored table, and write from those tasks. The map-side step stays, so a hot key is still reduced before the shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 324 -> 272 s, shuffle 1.43 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1148 -> 788 s, shuffle 8.68 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.94 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 287 -> 268 s, shuffle 1.20 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -33,6 +33,7 @@ Partition = tuple[str, ...]
 MAX_FOLDERS_PER_TIER = 7
 
 _NO_VALUE = "none"
+_SPARK_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,6 +48,9 @@ class Table:
         shuffle: how a partitioned table's rows reach the writing tasks. ``folder`` splits a large
             partition over many tasks and keeps a small one in one file. ``range`` does so too, and
             at the price of a sampling pass also keeps ``sort_by`` across a partition's files.
+            ``combine`` writes from the tasks of that aggregate, which saves a shuffle at the price
+            of a file per task and partition. If the aggregate groups by ``partition_by`` and then
+            ``sort_by``, and returns all these columns, the rows are not sorted again either.
         combine: for a table that is kept by appending changes, reduces rows of its shape to one per
             key. It is applied to any groups of rows in turn, so the grouping must not matter.
     """
@@ -55,7 +59,7 @@ class Table:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
-    shuffle: Literal["folder", "range", "none"] = "folder"
+    shuffle: Literal["folder", "range", "combine", "none"] = "folder"
     combine: Callable[[DataFrame], DataFrame] | None = None
 
     def partition_columns(self) -> dict[str, Column]:
@@ -65,6 +69,11 @@ class Table:
             for name, expression in self.partition_by.items()
         }
 
+    def levels_in(self, rows: DataFrame) -> list[str]:
+        """Name the columns of ``partition_by`` that ``combine`` has added to ``rows``."""
+        levels = self.partition_by if self.shuffle == "combine" else ()
+        return [name for name in levels if name in rows.columns]
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """Return the partitions that ``rows`` fall into, which are as few as the subfolders."""
         distinct = rows.select(*self.partition_columns().values()).distinct()
@@ -140,7 +149,7 @@ class TableStore:
         """Read a table, or only the given partitions of it, with appended changes folded in."""
         if table not in self:
             raise FileNotFoundError(f"No table '{table.name}' is published under {self.root}")
-        return self._read(table, self._folders(table, partitions))
+        return _without_levels(table, self._read(table, self._folders(table, partitions)))
 
     def read_added(self, table: Table) -> DataFrame:
         """Read only the rows that this object added to a table, even if it has compacted them."""
@@ -150,7 +159,7 @@ class TableStore:
             if own.path.startswith(f"{self.root}/{table.name}/tier0-")
             for leaf in leaves
         }
-        return self._read(table, folders)
+        return _without_levels(table, self._read(table, folders))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
@@ -162,7 +171,8 @@ class TableStore:
             if partitions is not None and tuple(partition) not in partitions
         }
         folders = kept | self._write(table, rows)
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        schema = _without_levels(table, rows).schema
+        self._tables[table.name] = {"schema": schema.jsonValue(), "folders": folders}
 
     def replace_all(
         self, contents: Mapping[Table, DataFrame], partitions: Collection[Partition] | None = None
@@ -281,7 +291,8 @@ class TableStore:
         """Write rows to a new folder, and return its leaf folders with their partitions."""
         levels = list(table.partition_by)
         if levels:
-            rows = rows.withColumns(table.partition_columns())
+            given = {name: F.col(name) for name in table.levels_in(rows)}
+            rows = rows.withColumns(table.partition_columns() | given)
             if table.shuffle == "range":
                 rows = rows.repartitionByRange(*levels, *table.sort_by)
             elif table.shuffle == "folder":
@@ -296,7 +307,7 @@ class TableStore:
         folders: dict[str, Partition] = {top: ()}
         for _ in levels:
             folders = {
-                f"{folder}/{name}": (*partition, unquote(name.partition("=")[2]))
+                f"{folder}/{name}": (*partition, _level_value(name))
                 for folder, partition in folders.items()
                 for name in files.list_names(self.spark, f"{self.root}/{folder}")
             }
@@ -304,6 +315,16 @@ class TableStore:
         return folders
 
 
+def _without_levels(table: Table, rows: DataFrame) -> DataFrame:
+    levels = table.levels_in(rows)
+    return rows.drop(*levels) if levels else rows
+
+
+def _level_value(subfolder: str) -> str:
+    value = unquote(subfolder.partition("=")[2])
+    return _NO_VALUE if value == _SPARK_NO_VALUE else value
+
+
 def _tier(folder: str) -> int:
     named = re.match(r"[^/]+/tier(\d+)-", folder)
     return int(named[1]) if named else 0
